@@ -1,7 +1,9 @@
 """Data quality for a bronze / silver / gold lake, written as Spark jobs."""
 
+from assayer.functions.numbers import Bounds
+from assayer.runs import Run
 from assayer.session import build_session
-from assayer.sources.lake import Lake, Schemas
+from assayer.sources.lake import Lake, SchemaNames
 from assayer.tables import Table, TableColumn
 
-__all__ = ["Lake", "Schemas", "Table", "TableColumn", "build_session"]
+__all__ = ["Bounds", "Lake", "Run", "SchemaNames", "Table", "TableColumn", "build_session"]

@@ -8,12 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tukey's fences lie this many interquartile ranges beyond the quartiles.
+FENCE_REACH = 1.5
+# Keeps a value that sits on a fence from being judged by rounding noise.
+FENCE_TOLERANCE = 1e-9
+
 
 def is_finite(number: Column) -> Column:
     """False for NaN and infinities, null for null. Spark sorts NaN above infinity."""
     return F.abs(number.cast("double")) < math.inf
 
 
+def finite_sql(number: str) -> str:
+    """:func:`finite` as a double, for expressions that are written as SQL."""
+    return f"IF(abs(CAST({number} AS DOUBLE)) < CAST('inf' AS DOUBLE), CAST({number} AS DOUBLE), NULL)"
+
+
 def finite(number: Column) -> Column:
     """The number, or null where it is NaN or infinite."""
     return F.when(is_finite(number), number)
@@ -30,6 +40,18 @@ def sample_deviation(number: Column) -> Column:
     return F.when(constant, 0.0).otherwise(F.stddev_samp(number))
 
 
+def fences(first_quartile: Column, third_quartile: Column) -> tuple[Column, Column]:
+    """The lower and upper limit of ordinary values."""
+    reach = FENCE_REACH * (third_quartile - first_quartile)
+    return first_quartile - reach, third_quartile + reach
+
+
+def is_outlier(number: Column, lower: Column, upper: Column) -> Column:
+    """Whether a finite number lies outside the fences. Fences that coincide have no outliers."""
+    outside = (number < lower - FENCE_TOLERANCE) | (number > upper + FENCE_TOLERANCE)
+    return is_finite(number) & (upper > lower) & outside
+
+
 @dataclass(frozen=True)
 class Bounds:
     """A range that includes its ends. An end that is None is open."""
@@ -47,7 +69,7 @@ class Bounds:
         """True for NaN too, even where both ends are open."""
         return F.isnan(number) | self.below(number) | self.above(number)
 
-    def __contains__(self, number: float) -> bool:
+    def __contains__(self, number: float | None) -> bool:
         low = -math.inf if self.low is None else self.low
         high = math.inf if self.high is None else self.high
-        return low <= number <= high
+        return number is not None and low <= number <= high

@@ -39,6 +39,14 @@ def anchored(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
+def with_strict_end(pattern: str) -> str:
+    """A user's pattern in which ``$`` means the very end of the text, unless it asks for multi-line mode."""
+    if re.search(r"\(\?[a-zA-Z]*m", pattern):
+        return pattern
+    quoted_or_dollar = r"(?s)\\Q.*?(?:\\E|\Z)|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\$"
+    return re.sub(quoted_or_dollar, lambda match: r"\z" if match.group() == "$" else match.group(), pattern)
+
+
 def matches_wholly(text: Column, pattern: str) -> Column:
     return text.rlike(anchored(pattern))
 

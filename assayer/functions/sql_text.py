@@ -27,4 +27,14 @@ def readable_name(name: str) -> str:
 
 def quote_text(text: str) -> str:
     """A SQL text literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return without_variables("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'")
+
+
+def without_variables(sql: str) -> str:
+    """SQL in which Spark will not replace ``${...}`` by a setting or environment variable, even in a literal."""
+    return sql.replace("${", "$\\{")
+
+
+def quote_number(number: float) -> str:
+    """A SQL double that reads back as exactly this number, NaN and infinities included."""
+    return f"CAST('{float(number)!r}' AS DOUBLE)"

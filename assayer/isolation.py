@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, Generic, TypeVar
@@ -53,6 +53,23 @@ def attempt_each(
         return [future.result() for future in futures]
 
 
+def attempt_jointly(
+    spark: SparkSession, items: Sequence[Item], work: Callable[[Sequence[Item]], Sequence[Result]]
+) -> list[Attempt[Item, Result]]:
+    """Let the items share one call of ``work``, and so one scan; it returns a result for each.
+
+    If that fails, the items are halved until the ones that cause it stand alone.
+    """
+    try:
+        return [Attempt(item, result) for item, result in zip(items, work(items), strict=True)] if items else []
+    except Exception as error:
+        if len(items) == 1:
+            return [Attempt(items[0], error=error)]
+    halves = items[: len(items) // 2], items[len(items) // 2 :]
+    first, second = for_each(spark, halves, lambda half: attempt_jointly(spark, half, work))
+    return first + second
+
+
 def survivors(spark: SparkSession, items: Iterable[Item], work: Callable[[Item], Result]) -> list[Result]:
     """The results of the items that worked; the others are logged and left out."""
     results = []
@@ -64,10 +81,15 @@ def survivors(spark: SparkSession, items: Iterable[Item], work: Callable[[Item],
     return results
 
 
-def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Run jobs that all have to succeed, and return their results in order."""
-    attempts = attempt_each(spark, jobs, lambda job: job())
+def for_each(spark: SparkSession, items: Iterable[Item], work: Callable[[Item], Result]) -> list[Result]:
+    """The results of work that has to succeed for every item, in order."""
+    attempts = attempt_each(spark, items, work)
     for attempt in attempts:
         if attempt.error is not None:
             raise attempt.error
     return [attempt.result for attempt in attempts]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run jobs that all have to succeed, and return their results in order."""
+    return for_each(spark, jobs, lambda job: job())

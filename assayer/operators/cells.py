@@ -1,18 +1,25 @@
-"""Treat many columns of many tables at once, instead of starting one job per column."""
+"""Treat many columns of many tables at once, instead of starting one job per column.
+
+Inside a plan a column is known by ``column_no``, its place in the list that was passed in. A small
+number is much cheaper to hash and shuffle than two names; :func:`labelled` puts the names back.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayer.functions.sql_text import quote_name, quote_text
+from assayer.functions.sql_text import quote_text
 from assayer.operators.frames import local_frame, union_all
 from assayer.tables import Table, TableColumn, grouped
 
-COLUMN_KEYS = ("table_name", "column_name")
+COLUMN_NO = "column_no"
+LABEL_COLUMNS = ("table_name", "column_name")
+
+Measures = Callable[[TableColumn], Mapping[str, str]]
 
 # Decimals up to this precision stay different from each other as doubles.
 _DOUBLE_DIGITS = 15
@@ -23,54 +30,48 @@ _SLOT_TYPES = {"text": "STRING", "number": "DOUBLE", "whole": "BIGINT", "moment"
 
 
 def melt(columns: Sequence[TableColumn], with_row_key: bool = False) -> DataFrame:
-    """One row per cell: ``table_name``, ``column_name``, ``value`` and, if asked for, ``row_key``.
+    """One row per cell: ``column_no``, ``value`` and, if asked for, ``row_key``.
 
     The columns need a common type. Each table is scanned once.
     """
-    parts = []
-    for table, own in grouped(columns, lambda column: column.table).items():
-        ids = ["_row_key"] if with_row_key else []
-        wide = table.frame.selectExpr(
-            *[f"{table.row_key.sql} AS {name}" for name in ids],
-            *[f"{column.sql} AS {quote_name(column.name)}" for column in own],
-        )
-        parts.append(
-            wide.unpivot(ids, None, "column_name", "value").selectExpr(
-                f"{quote_text(table.name)} AS table_name", "column_name", "value", *[f"{n} AS row_key" for n in ids]
-            )
-        )
-    return union_all(parts)
+    by_table = grouped(enumerate(columns), lambda pair: pair[1].table)
+    return union_all(_melt_table(table, own, with_row_key) for table, own in by_table.items())
 
 
-def column_frame(columns: Sequence[TableColumn]) -> DataFrame:
-    """One row per column, so that columns without values still appear in a result."""
-    labels = [column.label for column in columns]
-    return local_frame(columns[0].table.spark, labels, "table_name string, column_name string")
+def _melt_table(table: Table, numbered: Sequence[tuple[int, TableColumn]], with_row_key: bool = False) -> DataFrame:
+    ids = ["row_key"] if with_row_key else []
+    wide = table.frame.selectExpr(
+        *[f"{table.row_key.sql} AS {name}" for name in ids],
+        *[f"{column.sql} AS `{number}`" for number, column in numbered],
+    )
+    return wide.unpivot(ids, None, "name", "value").selectExpr(f"CAST(name AS INT) AS {COLUMN_NO}", "value", *ids)
 
 
 def value_counts(columns: Sequence[TableColumn]) -> DataFrame:
     """One row per column and different value, with its number of ``rows``, in a single shuffle.
 
     Columns may have any types. A value fills those of ``text``, ``number``, ``whole`` and ``moment``
-    that tell it apart and sort it; null fills none. NaN is one value and -0.0 equals 0.0.
+    that tell it apart and sort it. Null fills none and is marked ``is_null``. NaN is one value and
+    -0.0 equals 0.0.
     """
     parts = []
-    for data_type, own in grouped(columns, lambda column: column.data_type).items():
+    for (table, data_type), own in grouped(enumerate(columns), lambda pair: (pair[1].table, pair[1].data_type)).items():
         slots = _slots(data_type)
         typed = [f"CAST({slots.get(slot, 'NULL')} AS {kind}) AS {slot}" for slot, kind in _SLOT_TYPES.items()]
-        parts.append(melt(own).selectExpr(*COLUMN_KEYS, *typed))
-    return union_all(parts).groupBy(*COLUMN_KEYS, *_SLOT_TYPES).agg(F.count("*").alias("rows"))
+        parts.append(_melt_table(table, own).selectExpr(COLUMN_NO, *typed))
+    counts = union_all(parts).groupBy(COLUMN_NO, *_SLOT_TYPES).agg(F.count("*").alias("rows"))
+    return counts.withColumn("is_null", F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOT_TYPES)))
 
 
 def _slots(data_type: T.DataType) -> dict[str, str]:
     match data_type:
         case T.IntegralType():
-            return {"whole": "value", "number": "value"}
+            return {"whole": "value"}
         case T.DecimalType() if data_type.precision > _DOUBLE_DIGITS:
             return {"text": "value", "number": "value"}
         case T.FractionalType():
             return {"number": "value"}
-        case T.TimestampNTZType():
+        case T.TimestampNTZType() | T.DateType():
             return {"moment": "value"}
         case T.TimestampType():
             return {"moment": "value", "whole": "unix_micros(value)"}
@@ -82,23 +83,42 @@ def _slots(data_type: T.DataType) -> dict[str, str]:
             return {"text": "value"}
 
 
-def aggregate_columns(
-    table: Table, columns: Sequence[TableColumn], measures: Callable[[TableColumn], Mapping[str, str]]
-) -> DataFrame:
-    """One row per column with the SQL aggregates that ``measures`` names for it, from one scan."""
-    structs = []
-    for column in columns:
-        fields = {"table_name": quote_text(table.name), "column_name": quote_text(column.name), **measures(column)}
-        structs.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})")
-    return table.frame.selectExpr(f"array({', '.join(structs)}) AS measured").select(F.inline("measured"))
+def measure_columns(columns: Sequence[TableColumn], measures: Measures) -> DataFrame:
+    """One row per column with the SQL aggregates that ``measures`` names for it, from one scan per table."""
+    parts = []
+    for table, own in grouped(enumerate(columns), lambda pair: pair[1].table).items():
+        fields = [{COLUMN_NO: number, **measures(column)} for number, column in own]
+        structs = [f"struct({', '.join(f'{sql} AS {name}' for name, sql in named.items())})" for named in fields]
+        parts.append(table.frame.selectExpr(f"array({', '.join(structs)}) AS measured").selectExpr("inline(measured)"))
+    return union_all(parts)
+
+
+def read_measures(columns: Sequence[TableColumn], measures: Measures) -> dict[TableColumn, Row]:
+    """:func:`measure_columns` as a dictionary, for figures that later expressions are built from."""
+    return by_column(measure_columns(columns, measures), columns) if columns else {}
+
+
+def by_column(summary: DataFrame, columns: Sequence[TableColumn]) -> dict[TableColumn, Row]:
+    """A frame with at most one row per column as a dictionary; its size follows the schemas, not the data."""
+    rows = sorted(summary.collect(), key=lambda row: row[COLUMN_NO])
+    return {columns[row[COLUMN_NO]]: row for row in rows}
+
+
+def per_column(sql_values: Iterable[object]) -> Column:
+    """For each row, the SQL value that stands at the place of its column."""
+    return F.expr(f"array({', '.join(map(str, sql_values))})[{COLUMN_NO}]")
 
 
-def measure_columns(columns: Sequence[TableColumn], measures: Callable[[TableColumn], Mapping[str, str]]) -> DataFrame:
-    """:func:`aggregate_columns` over the columns of several tables."""
-    by_table = grouped(columns, lambda column: column.table)
-    return union_all(aggregate_columns(table, own, measures) for table, own in by_table.items())
+def with_every_column(summary: DataFrame, columns: Sequence[TableColumn]) -> DataFrame:
+    """Adds one row of nulls per column, so that columns without values survive the next grouping."""
+    numbers = local_frame(summary.sparkSession, [(number,) for number in range(len(columns))], f"{COLUMN_NO} int")
+    return union_all([summary, numbers])
 
 
-def by_label(per_column: DataFrame) -> dict[tuple[str, str], Row]:
-    """A frame with one row per column as a dictionary; its size follows the schemas, not the data."""
-    return {(row.table_name, row.column_name): row for row in per_column.collect()}
+def labelled(frame: DataFrame, columns: Sequence[TableColumn]) -> DataFrame:
+    """Replaces ``column_no`` by leading ``table_name`` and ``column_name``."""
+    return frame.select(
+        per_column(quote_text(column.table.name) for column in columns).alias("table_name"),
+        per_column(quote_text(column.name) for column in columns).alias("column_name"),
+        *[name for name in frame.columns if name != COLUMN_NO],
+    )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from operator import or_
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+
 CONFIGURATION_LIMIT = 100_000
 
 
@@ -32,12 +35,33 @@ def empty_like(frame: DataFrame) -> DataFrame:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    return _fold(list(frames), lambda left, right: left.unionByName(right, allowMissingColumns=True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one of the conditions is."""
+    return _fold(list(conditions), or_)
+
+
+def _fold(items: Sequence[Item], combine: Callable[[Item, Item], Item]) -> Item:
+    """Combine as a balanced tree, so that thousands of items do not make a plan thousands of levels deep."""
+    if not items:
+        raise ValueError("Nothing to combine")
+    if len(items) == 1:
+        return items[0]
+    middle = len(items) // 2
+    return combine(_fold(items[:middle], combine), _fold(items[middle:], combine))
+
+
+def take_if_few(frame: DataFrame, limit: int) -> list[Row] | None:
+    """All rows of a frame that has at most ``limit``, otherwise None."""
+    rows = frame.coalesce(1).take(limit + 1)
+    return rows if len(rows) <= limit else None
 
 
 def read_configuration(frame: DataFrame, what: str, limit: int = CONFIGURATION_LIMIT) -> list[Row]:
     """The rows of a table of rules or settings, which become expressions and so have to be few."""
-    rows = frame.coalesce(1).take(limit + 1)
-    if len(rows) > limit:
+    rows = take_if_few(frame, limit)
+    if rows is None:
         raise ValueError(f"More than {limit} {what}; run them in several parts")
     return rows

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import types as T
 
 from assayer.functions.sql_text import quote_name
 from assayer.session import pin, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.assayer.lookup.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
 
+_FIXED_WIDTH = T.NumericType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType
+
 
 class Lookup:
     """A frame with at most one row per key, computed once and measured before it is joined.
@@ -31,19 +33,22 @@ class Lookup:
         self.frame = pin(frame)
         self.rows, self.bytes = _measure(self.frame)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with the lookup's other columns added; ``how`` is any left or inner join type."""
-        spark = rows.sparkSession
-        keys, lookup = self.keys, self.frame
-        small = self.bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if not small:
-            rows, lookup = _salt_hot_keys(rows, lookup, keys)
-            keys = [*keys, "_salt"]
-        renames = {key: f"_lookup_{key}" for key in keys}
-        lookup = lookup.withColumnsRenamed(renames)
-        condition = F.expr(" AND ".join(f"{quote_name(key)} <=> {quote_name(twin)}" for key, twin in renames.items()))
-        joined = rows.join(F.broadcast(lookup) if small else lookup, condition, how)
-        return joined.drop("_salt", *renames.values())
+    def join(self, rows: DataFrame, how: str = "inner", on: Sequence[Column] | None = None) -> DataFrame:
+        """``rows`` with the lookup's other columns added; ``how`` is any left or inner join type.
+
+        ``on`` computes the keys from ``rows``; by default they are its columns of the same names.
+        """
+        sought = list(on or [F.col(quote_name(key)) for key in self.keys])
+        twins = [f"_lookup_key_{place}" for place in range(len(self.keys))]
+        lookup = self.frame.withColumnsRenamed(dict(zip(self.keys, twins, strict=True)))
+        condition = [key.eqNullSafe(F.col(twin)) for key, twin in zip(sought, twins, strict=True)]
+
+        if self.bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+            lookup = F.broadcast(lookup)
+        elif not rows.isStreaming:
+            rows, lookup = _salt_hot_keys(rows, sought, lookup, twins)
+            condition.append(F.col("_salt") == F.col("_lookup_salt"))
+        return rows.join(lookup, condition, how).drop("_salt", "_lookup_salt", *twins)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,27 +57,33 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def _measure(frame: DataFrame) -> tuple[int, int]:
-    """The rows of a frame of plain columns, and their bytes in memory."""
+    """The rows of a frame, and about how many bytes they take in memory."""
     fixed = 16 * (len(frame.columns) + 1)
-    texts = [
-        f"coalesce(octet_length({quote_name(field.name)}), 0)"
+    varying = [
+        f"coalesce(octet_length(CAST({quote_name(field.name)} AS STRING)), 0)"
         for field in frame.schema.fields
-        if isinstance(field.dataType, StringType)
+        if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    rows, size = frame.selectExpr("count(*)", f"sum({' + '.join([f'{fixed}L', *texts])})").first()
+    rows, size = frame.selectExpr("count(*)", f"sum({' + '.join([f'{fixed}L', *varying])})").first()
     return rows, size or 0
 
 
-def _salt_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(
+    rows: DataFrame, sought: Sequence[Column], lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of frequent keys over many salts, and copy their lookup rows to each salt.
 
-    The sample only decides the balance: every row finds its match whichever keys count as hot.
+    The sample only decides the balance: every row finds its match whichever keys count as hot. A
+    row's salt is the partition it comes from, which stays the same when a task is run again.
     """
-    key_hash = F.xxhash64(*map(quote_name, keys))
-    counts = rows.select(key_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
-    is_hot = key_hash.isin([row.key_hash for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)])
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    row_hash = F.xxhash64(*[key.try_cast(lookup.schema[name].dataType) for key, name in zip(sought, keys, strict=True)])
+    counts = rows.select(row_hash.alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
+    hot = [row.key_hash for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)]
+
+    def salts(key_hash: Column) -> Column:
+        return F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+
     return (
-        rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)),
-        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts(row_hash))),
+        lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts(F.xxhash64(*keys)) - 1))),
     )

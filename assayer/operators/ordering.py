@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from assayer.session import pin
 
 
-def _in_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _in_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Adds ``_block``, rising along the order, and ``_group``, in which null keys are equal."""
     ranged = frame.repartitionByRange(*keys, *order)
     return ranged.withColumns({"_block": F.spark_partition_id(), "_group": F.struct(*keys) if keys else F.lit(0)})
@@ -45,25 +45,38 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def offending_steps(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], offends: Callable[[Column], Column]
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], offends: Callable[[Column], Column]
 ) -> DataFrame:
     """The rows for which ``offends(previous)`` holds, with the row before them as struct ``previous``.
 
-    A group's first row has no predecessor and never offends. Rows must be unique in ``keys`` and
-    ``order``.
+    A group's first row has no predecessor and never offends. Rows that are equal in ``keys`` and
+    ``order`` must be copies of each other, and a copy must not offend against its twin.
     """
-    row = F.struct(*frame.columns, "_group")
+    row = F.struct(*frame.columns)
     previous = F.col("previous")
-    is_offence = (previous["_group"] == F.col("_group")) & offends(previous)
+    is_offence = previous.isNotNull() & offends(previous)
+    for key in keys:
+        is_offence &= previous[key].eqNullSafe(F.col(key))
 
+    # Sorting last by the partition a row comes from lets a flood of copies spread over many blocks.
+    blocks = _in_blocks(frame.withColumn("_source", F.spark_partition_id()), keys, [*order, "_source"])
     inside = Window.partitionBy("_block").orderBy(*keys, *order)
     candidates = (
-        _in_blocks(frame, keys, order)
-        .withColumns({"previous": F.lag(row).over(inside), "_next": F.lead("_block").over(inside)})
+        blocks.withColumns({"previous": F.lag(row).over(inside), "_next": F.lead("_block").over(inside)})
         .withColumn("_at_border", previous.isNull() | F.col("_next").isNull())
         .where(F.col("_at_border") | is_offence)
     )
     # The first and last rows of all blocks meet in one small window; the others stay with their block.
-    across = Window.partitionBy(F.when(~F.col("_at_border"), F.col("_block"))).orderBy(*keys, *order)
+    across = Window.partitionBy(F.when(~F.col("_at_border"), F.col("_block"))).orderBy("_block", previous.isNotNull())
     stitched = candidates.withColumn("previous", F.coalesce(previous, F.lag(row).over(across)))
-    return stitched.where(is_offence).select(*frame.columns, previous.dropFields("_group").alias("previous"))
+    return stitched.where(is_offence).select(*frame.columns, "previous")
+
+
+def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of each group, the row that sorts last in ``order``, null being least.
+
+    It is an aggregate, so every task passes on one row per group however many versions it read.
+    """
+    others = [name for name in frame.columns if name not in (*keys, *order)]
+    latest = frame.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*frame.columns)

@@ -1,22 +1,30 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of any number of values.
 
-Spark's ``percentile`` holds all different values of a group in the memory of one task. Here values
-are counted first and then ranked by running totals, so no task sees more than a block of them.
+With n finite values sorted and numbered from 0, quantile p is the value at position (n-1)*p,
+interpolated linearly between its neighbours. Spark's own ``percentile`` holds all different values
+of a group in the memory of one task, so it is not used.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from assayer.functions.numbers import is_finite
-from assayer.operators.cells import COLUMN_KEYS, melt
+from assayer.functions.sql_text import quote_number
+from assayer.operators.cells import COLUMN_NO, melt, per_column
 from assayer.operators.ordering import running_totals
 from assayer.tables import TableColumn
 
+BINS_PER_DOUBLING = 256
+BINS_PER_ZOOM = 16_384
+
 
 def count_finite_values(frame: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """One row per group and finite ``value``, with its number of ``rows``."""
@@ -24,34 +32,110 @@ def count_finite_values(frame: DataFrame, keys: Sequence[str], value: Column) ->
     return numbers.groupBy(*keys, "value").agg(F.count("*").alias("rows"))
 
 
-def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: Column, probabilities: Sequence[float]) -> DataFrame:
+def group_quantiles(frame: DataFrame, keys: Sequence[str], value: Column, probabilities: Sequence[float]) -> DataFrame:
     """One row per group that has finite values, with the array ``quantiles``.
 
-    With a group's n values sorted and numbered from 0, quantile p is the value at position
-    (n-1)*p, interpolated linearly between its neighbours.
+    Values are counted first and then ranked by running totals, so no task sees more than a block of them.
     """
     ranked = running_totals(count_finite_values(frame, keys, value), keys, ["value"], ["rows"])
-    quantiles = ", ".join(_quantile_sql(probability) for probability in probabilities)
-    return ranked.groupBy(*keys, "rows_total").agg(F.expr(f"array({quantiles})").alias("quantiles")).drop("rows_total")
-
-
-def column_quantiles(
-    columns: Sequence[TableColumn], probabilities: Sequence[float]
-) -> dict[tuple[str, str], list[float]]:
-    """The exact quantiles of whole columns by column label; columns without finite values are absent."""
-    if not columns:
-        return {}
-    numbers = melt([column.as_double() for column in columns])
-    rows = exact_quantiles(numbers, COLUMN_KEYS, F.col("value"), probabilities).collect()
-    return {(row.table_name, row.column_name): row.quantiles for row in rows}
-
-
-def _quantile_sql(probability: float) -> str:
-    if not 0 <= probability <= 1:
-        raise ValueError(f"A quantile lies from 0 to 1, not at {probability}")
-    # Multiplying before dividing keeps whole positions whole: 100 * 0.07 is not 7 in floating point.
-    share = Fraction(f"{probability:.15f}")
-    position = f"((rows_total - 1) * {share.numerator}D / {share.denominator}D)"
-    lower = f"min(IF(rows_upto > floor({position}), value, NULL))"
-    upper = f"min(IF(rows_upto > ceil({position}), value, NULL))"
-    return f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
+    quantiles = []
+    for share in _shares(probabilities):
+        position = _position_sql("rows_total", share)
+        lower = f"min(IF(rows_upto > floor({position}), value, NULL))"
+        upper = f"min(IF(rows_upto > ceil({position}), value, NULL))"
+        quantiles.append(f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))")
+    array = F.expr(f"array({', '.join(quantiles)})")
+    return ranked.groupBy(*keys, "rows_total").agg(array.alias("quantiles")).drop("rows_total")
+
+
+@dataclass(frozen=True)
+class _Bin:
+    """The values of a column from ``low`` to ``high``, and which places they take among its ``total``."""
+
+    column: TableColumn
+    low: float
+    high: float
+    places: range
+    total: int
+
+
+def column_quantiles(columns: Sequence[TableColumn], probabilities: Sequence[float]) -> dict[TableColumn, list[float]]:
+    """The quantiles of whole columns; columns without finite values are absent.
+
+    A histogram shows which bins hold the wanted positions, and further histograms zoom into those
+    bins until each holds a single value. That takes two to four scans for all columns together, and
+    nothing but bin counts is ever shuffled.
+    """
+    shares = _shares(probabilities)
+    bins = _first_bins(list(dict.fromkeys(columns)), shares) if columns else []
+    while wide := [found for found in bins if found.low < found.high]:
+        bins = [found for found in bins if found.low == found.high] + _zoom(wide, shares)
+
+    def quantile(own: list[_Bin], share: Fraction) -> float:
+        position = (own[0].total - 1) * share
+        lower = next(found.low for found in own if math.floor(position) in found.places)
+        upper = next(found.low for found in own if math.ceil(position) in found.places)
+        return lower + (upper - lower) * float(position % 1)
+
+    found_in = {column: [found for found in bins if found.column == column] for column in columns}
+    return {column: [quantile(own, share) for share in shares] for column, own in found_in.items() if own}
+
+
+def _first_bins(columns: Sequence[TableColumn], shares: Sequence[Fraction]) -> list[_Bin]:
+    """Bins on a logarithmic scale, which needs no knowledge of the values' range."""
+    cells = melt([column.as_double() for column in columns]).where(is_finite(F.col("value")))
+    scale = [F.signum("value"), F.floor(F.ln(F.abs("value")) * (BINS_PER_DOUBLING / math.log(2)))]
+    total = F.expr(f"sum(rows) OVER (PARTITION BY {COLUMN_NO})")
+    return _wanted_bins(cells, scale, F.lit(0), total, columns, shares)
+
+
+def _zoom(wide: Sequence[_Bin], shares: Sequence[Fraction]) -> list[_Bin]:
+    """Bins of equal width inside each of the given ones."""
+    inside = []
+    for found in wide:
+        number = found.column.as_double().sql
+        clipped = f"IF({number} BETWEEN {quote_number(found.low)} AND {quote_number(found.high)}, {number}, NULL)"
+        inside.append(found.column.derive(clipped, DoubleType()))
+    low = per_column(quote_number(found.low) for found in wide)
+    width = per_column(quote_number(found.high - found.low) for found in wide)
+    return _wanted_bins(
+        melt(inside).where("value IS NOT NULL"),
+        [F.floor((F.col("value") - low) / width * BINS_PER_ZOOM)],
+        per_column(f"{found.places.start}L" for found in wide),
+        per_column(f"{found.total}L" for found in wide),
+        [found.column for found in wide],
+        shares,
+    )
+
+
+def _wanted_bins(
+    cells: DataFrame,
+    bin_keys: Sequence[Column],
+    skipped: Column,
+    total: Column,
+    columns: Sequence[TableColumn],
+    shares: Sequence[Fraction],
+) -> list[_Bin]:
+    """The bins that hold a neighbour of a wanted position: at most two per column and quantile."""
+    histogram = cells.groupBy(COLUMN_NO, *bin_keys).agg(
+        F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    upto = skipped + F.expr(f"sum(rows) OVER (PARTITION BY {COLUMN_NO} ORDER BY low)")
+    positions = [_position_sql("total", share) for share in shares]
+    is_wanted = " OR ".join(f"(upto > floor({position}) AND upto - rows <= ceil({position}))" for position in positions)
+    wanted = histogram.withColumns({"upto": upto, "total": total}).where(is_wanted).collect()
+    return [
+        _Bin(columns[row[COLUMN_NO]], row.low, row.high, range(row.upto - row.rows, row.upto), row.total)
+        for row in wanted
+    ]
+
+
+def _shares(probabilities: Sequence[float]) -> list[Fraction]:
+    """Probabilities as fractions, which keep whole positions whole: 100 * 0.07 is not 7 in floating point."""
+    if not all(0 <= probability <= 1 for probability in probabilities):
+        raise ValueError(f"Quantiles lie from 0 to 1, unlike {list(probabilities)}")
+    return [Fraction(f"{probability:.15f}") for probability in probabilities]
+
+
+def _position_sql(total: str, share: Fraction) -> str:
+    return f"(({total} - 1) * {float(share):.15f}BD)"

@@ -1,0 +1,127 @@
+"""Apply users' conditions, which are true for bad rows, to every table that has the columns they need."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from assayer.functions.sql_text import without_variables
+from assayer.functions.verdicts import ERROR, FAILED, PASSED, RULE_FAILED
+from assayer.isolation import attempt_each, attempt_jointly, error_text, for_each
+from assayer.operators.frames import empty_like, local_frame, read_configuration, union_all
+from assayer.rules.guard import ACCEPTED, UNSAFE_SYNTAX, vet_rules
+from assayer.rules.records import RECORD_COLUMNS, RECORD_SCHEMA
+from assayer.rules.rows import RowCheck, count_failures, failing_rows
+from assayer.runs import Run
+from assayer.tables import Table, TableColumn, grouped
+
+USER_METRIC = "User Generated Rule"
+USER_RULE_SCHEMA = "rule_id bigint, rule string, rule_display_name string, rule_description string"
+SKIPPED = "Skipped"
+
+
+@dataclass(frozen=True)
+class Application:
+    """What came of one rule on one table, or of a rule that reached no table."""
+
+    rule: Row
+    status: str
+    table: Table | None = None
+    failing_rows: int | None = None
+    detail: str | None = None
+
+
+@dataclass(frozen=True)
+class UserRuleResult:
+    """The applications of a set of rules. The failing rows stay in Spark until they are asked for."""
+
+    spark: SparkSession
+    applications: Sequence[Application]
+
+    def coverage(self) -> DataFrame:
+        """Which tables took part in which rule, and why the other rules were skipped."""
+        rows = [
+            (done.rule.rule_id, done.table and done.table.name, done.status, done.failing_rows, done.detail)
+            for done in self.applications
+        ]
+        schema = "rule_id bigint, table_name string, status string, failing_rows bigint, detail string"
+        return local_frame(self.spark, rows, schema)
+
+    def execution_ids(self, run: Run) -> list[str]:
+        """Each rule is logged under an id of its own, which follows from the run's."""
+        return sorted({_execution_id(done.rule, run) for done in self.applications})
+
+    def records(self, run: Run) -> DataFrame:
+        """One record per failing row and required column, and one per table in which a rule found nothing."""
+        failed = [done for done in self.applications if done.status == FAILED]
+        parts = [self._headers([done for done in self.applications if done.status == PASSED], run)]
+        for table, own in grouped(failed, lambda done: done.table).items():
+            violations = failing_rows(check for done in own for check in _checks(done.rule, table)).selectExpr(
+                "rule_id", "column_name AS `Column`", "failed_value AS Failed_Value", "string(row_key) AS Failed_Row_ID"
+            )
+            one_row_per_rule = self._headers(own, run).drop("Column", "Failed_Value", "Failed_Row_ID")
+            parts.append(violations.join(F.broadcast(one_row_per_rule), "rule_id"))
+        return union_all(parts).select(*sorted(RECORD_COLUMNS))
+
+    def _headers(self, applications: Sequence[Application], run: Run) -> DataFrame:
+        rows = []
+        for done in applications:
+            rule, failure_type = done.rule, RULE_FAILED if done.status == FAILED else None
+            place = _required_columns(rule, done.table)[0].label
+            about = (rule.rule, rule.rule_display_name, rule.rule_description, USER_METRIC)
+            stamp = (_execution_id(rule, run), run.timestamp)
+            rows.append((rule.rule_id, *place, *about, done.status, failure_type, None, None, *stamp))
+        return local_frame(self.spark, rows, f"rule_id bigint, {RECORD_SCHEMA}")
+
+
+def apply_user_rules(rules: DataFrame, tables: Sequence[Table]) -> UserRuleResult:
+    """Vet the rules, then count their bad rows with one scan per table.
+
+    A rule that cannot be evaluated on a table is reported for that table and affects nothing else.
+    """
+    vetted = read_configuration(vet_rules(rules, tables, UNSAFE_SYNTAX), "user rules")
+    applications = [
+        Application(rule, SKIPPED, detail="no_table" if rule.verdict == ACCEPTED else rule.verdict)
+        for rule in vetted
+        if not rule.eligible_tables
+    ]
+    for own in for_each(rules.sparkSession, tables, lambda table: _apply_to(table, vetted)):
+        applications += own
+    return UserRuleResult(rules.sparkSession, applications)
+
+
+def _apply_to(table: Table, vetted: Sequence[Row]) -> list[Application]:
+    eligible = [rule for rule in vetted if table.name.lower() in (rule.eligible_tables or ())]
+    # Most mistakes show without any data, which spares the shared scan a second attempt.
+    no_rows = empty_like(table.frame)
+    trials = attempt_each(table.spark, eligible, lambda rule: no_rows.where(without_variables(rule.rule)).collect())
+    counts = attempt_jointly(
+        table.spark,
+        [trial.item for trial in trials if trial.error is None],
+        lambda rules: count_failures([_checks(rule, table)[0] for rule in rules]),
+    )
+    return [
+        Application(attempt.item, ERROR, table, detail=error_text(attempt.error))
+        if attempt.error is not None
+        else Application(attempt.item, FAILED if attempt.result.failed else PASSED, table, attempt.result.failed)
+        for attempt in [trial for trial in trials if trial.error is not None] + counts
+    ]
+
+
+def _required_columns(rule: Row, table: Table) -> list[TableColumn]:
+    return [column for column in table.columns() if column.name.lower() in rule.required_columns]
+
+
+def _checks(rule: Row, table: Table) -> list[RowCheck]:
+    fails, rule_id = F.expr(without_variables(rule.rule)), F.lit(rule.rule_id).cast("bigint")
+    return [
+        RowCheck(column, fails, {"rule_id": rule_id, "failed_value": column.as_text().value}, checks_nulls=True)
+        for column in _required_columns(rule, table)
+    ]
+
+
+def _execution_id(rule: Row, run: Run) -> str:
+    return run.part(f"rule {rule.rule_id}").execution_id

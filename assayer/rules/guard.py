@@ -1,0 +1,85 @@
+"""Vet the SQL conditions that users write, by their text alone: nothing is run."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from assayer.functions.sql_text import BACK_QUOTED, DOUBLE_QUOTED, SINGLE_QUOTED, quote_text
+from assayer.tables import Table
+
+ACCEPTED = "accepted"
+
+_LETTER = r"[\p{L}\p{Nd}_]"
+
+
+def _any_word(*words: str) -> str:
+    return rf"(?<!{_LETTER})(?:{'|'.join(words)})(?!{_LETTER})"
+
+
+_COMMENT_OR_SEMICOLON = r";|--|/\*"
+
+# What a condition is refused for when it is submitted: any word that belongs to a whole query.
+QUERY_SYNTAX = "|".join(
+    [_COMMENT_OR_SEMICOLON, _any_word("select", "from", "join", "having", "over", "union", r"(?:group|order)\s+by")]
+)
+# What is never run, however the rule got into the table: subqueries in any spelling, and calls into Java.
+UNSAFE_SYNTAX = "|".join(
+    [
+        _COMMENT_OR_SEMICOLON,
+        _any_word("select", "identifier", "reflect", "try_reflect", "java_method"),
+        r"\(\s*" + _any_word("from", "table", "values", "with"),
+    ]
+)
+
+_COLUMN_MARK = "\x01"
+_COMPARISON = "[<>=]|" + _any_word("like", "ilike", "rlike", "regexp", "in", "between", "distinct")
+
+
+def vet_rules(rules: DataFrame, tables: Sequence[Table], forbidden: str = QUERY_SYNTAX) -> DataFrame:
+    """Adds a ``verdict`` on each ``rule``: empty, forbidden, no_column, two_columns or accepted.
+
+    Accepted rules also get the sorted, lower-case arrays ``required_columns`` and ``eligible_tables``.
+    Letter case and the text inside single quotes are ignored; syntax and types are not judged.
+    """
+    columns_of = {table.name.lower(): [name.lower() for name in table.frame.columns] for table in tables}
+    known = sorted({name for names in columns_of.values() for name in names})
+
+    # Other quotes are matched too, so that an apostrophe inside them cannot hide the code that follows.
+    without_literals = F.regexp_replace("rule", f"({DOUBLE_QUOTED}|{BACK_QUOTED})|{SINGLE_QUOTED}", "$1 ")
+    words = F.regexp_extract_all("_code", F.lit(f"{_LETTER}+"), 0)
+    verdict = (
+        F.when(F.col("rule").isNull() | ~F.col("rule").rlike(r"\S"), "empty")
+        .when(F.col("_code").rlike(forbidden), "forbidden")
+        .when(F.size("_used") == 0, "no_column")
+        .when(_compares_two_columns(F.col("_code"), known), "two_columns")
+        .otherwise(ACCEPTED)
+    )
+    eligible = ", ".join(
+        f"IF(size(array_except(_used, {_text_array(names)})) = 0, {quote_text(table)}, NULL)"
+        for table, names in sorted(columns_of.items())
+    )
+    is_accepted = F.col("verdict") == ACCEPTED
+    return (
+        rules.withColumn("_code", F.lower(without_literals))
+        .withColumn("_used", F.sort_array(F.array_intersect(words, F.expr(_text_array(known)))))
+        .withColumn("verdict", verdict)
+        .withColumn("required_columns", F.when(is_accepted, F.col("_used")))
+        .withColumn("eligible_tables", F.when(is_accepted, F.expr(f"array_compact(array({eligible}))")))
+        .drop("_code", "_used")
+    )
+
+
+def _text_array(texts: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(map(quote_text, texts))}) AS ARRAY<STRING>)"
+
+
+def _compares_two_columns(code: Column, known: Sequence[str]) -> Column:
+    """Whether some part between AND, OR and the words of CASE has a column on each side of a comparison."""
+    marked = F.regexp_replace(code, _any_word(*map(re.escape, known)), _COLUMN_MARK)
+    whole_ranges = F.regexp_replace(marked, f"(?s)({_any_word('between')}.*?){_any_word('and')}", "$1")
+    parts = F.split(whole_ranges, _any_word("and", "or", "when", "then", "else"))
+    return F.exists(parts, lambda part: part.rlike(f"(?s){_COLUMN_MARK}.*(?:{_COMPARISON}).*{_COLUMN_MARK}"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -18,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Rules become thousands of expressions, and recording a Python call site for each is slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -38,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if re.fullmatch(r"local(\[.*\])?", context.master):
+        if context.master.startswith("local"):
             folder = tempfile.mkdtemp(prefix="assayer-")
         else:
             folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/assayer-checkpoints"

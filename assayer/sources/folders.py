@@ -13,7 +13,7 @@ def _open(spark: SparkSession, folder: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def list_entries(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
+def list_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, in code point order; none if the folder is absent.
 
     Names that start with a dot or an underscore are bookkeeping, as they are to Spark's readers.
@@ -21,11 +21,16 @@ def list_entries(spark: SparkSession, folder: str, folders_only: bool = False) -
     file_system, path = _open(spark, folder)
     if not file_system.exists(path):
         return []
-    entries = [entry for entry in file_system.listStatus(path) if not folders_only or entry.isDirectory()]
-    names = (entry.getPath().getName() for entry in entries)
+    names = (entry.getPath().getName() for entry in file_system.listStatus(path))
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def has_partition_folders(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds entries named ``column=value``."""
+    file_system, pattern = _open(spark, f"{literal_path(folder)}/*=*")
+    return len(file_system.globStatus(pattern)) > 0
+
+
 def qualified_folder(spark: SparkSession, folder: str) -> str:
     """The folder as Spark spells it in the paths of files, with scheme and without a final slash."""
     file_system, path = _open(spark, folder)

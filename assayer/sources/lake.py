@@ -4,133 +4,159 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayer.functions.sql_text import quote_name, quote_table, quote_text
 from assayer.isolation import survivors
 from assayer.session import scratch_folder
-from assayer.sources.folders import list_entries
+from assayer.sources.folders import has_partition_folders, list_entries
 from assayer.tables import Table, table_list
 
+TableNames = str | Iterable[str] | None
 
-@dataclass(frozen=True)
-class Schemas:
-    """The names of the lake's five schemas."""
-
-    bronze: str = "bronze"
-    silver: str = "silver"
-    gold: str = "gold"
-    metadata: str = "dq_metadata"
-    validation: str = "dq_validation"
 
-    def with_suffix(self, suffix: str) -> Schemas:
-        """The schemas of another environment, such as ``_testing``."""
-        return Schemas(*(name + suffix for name in astuple(self)))
-
-    @classmethod
-    def private(cls) -> Schemas:
-        """Schemas that no other run uses."""
-        return cls().with_suffix(f"_{uuid.uuid4().hex[:12]}")
-
-
-class Lake:
-    """Reads and writes tables by their ``schema.table`` names.
+@dataclass(frozen=True)
+class Schema:
+    """One schema of the catalog, and the ways to read and write its tables.
 
-    Without ``root`` new tables are managed by the catalog. With it their files go to
-    ``<root>/<schema>/<table>``.
+    Without ``location`` new tables are managed by the catalog. With it their files go to
+    ``<location>/<table>``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, table_format: str = "parquet"):
-        self.spark = spark
-        self.root = root.rstrip("/") if root else None
-        self.table_format = table_format
+    spark: SparkSession
+    name: str
+    location: str | None = None
+    table_format: str = "parquet"
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
-        """A lake whose files go to a new folder inside the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "lake"))
+    def create(self) -> None:
+        location = f" LOCATION {quote_text(self.location)}" if self.location else ""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_table(self.name)}{location}")
 
-    def create_schema(self, schema: str) -> None:
-        location = f" LOCATION {quote_text(f'{self.root}/{schema}')}" if self.root else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_table(schema)}{location}")
+    def in_session(self, spark: SparkSession) -> Schema:
+        """This schema as another session sees it; every stream runs in a session of its own."""
+        return replace(self, spark=spark)
 
-    def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(quote_table(name))
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._sql_name(table))
 
-    def table_names(self, schema: str) -> list[str]:
-        """The tables of a schema in alphabetical order, without temporary views."""
-        listed = self.spark.sql(f"SHOW TABLES IN {quote_table(schema)}").collect()
+    def table_names(self) -> list[str]:
+        """The tables in alphabetical order, without temporary views."""
+        listed = self.spark.sql(f"SHOW TABLES IN {quote_table(self.name)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.table(quote_table(name))
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(self._sql_name(table))
+
+    def refresh(self, table: str) -> None:
+        """Forget the table's cached file listing, after another session has written to it."""
+        self.spark.catalog.refreshTable(self._sql_name(table))
 
-    def open_tables(self, schema: str, names: str | Iterable[str] | None = None) -> list[Table]:
-        """The named tables of a schema, or all of them. One that cannot be opened is logged and left out."""
-        chosen = table_list(names) or self.table_names(schema)
-        return survivors(self.spark, chosen, lambda name: Table(name, self.read(f"{schema}.{name}")))
+    def open(self, names: TableNames = None) -> list[Table]:
+        """The tables of a comma list, or all of them. One that cannot be opened is logged and left out."""
+        return survivors(self.spark, table_list(names) or self.table_names(), lambda name: Table(name, self.read(name)))
 
-    def register(self, name: str, path: str, schema: StructType | None = None) -> None:
+    def register(self, table: str, path: str) -> None:
         """Make existing files known as a table, without copying them."""
-        self.create_schema(name.rpartition(".")[0])
-        self.spark.catalog.createTable(quote_table(name), path, self.table_format, schema)
-        if any(column.isPartition for column in self.spark.catalog.listColumns(quote_table(name))):
-            self.spark.catalog.recoverPartitions(quote_table(name))
+        self.create()
+        self.spark.catalog.createTable(self._sql_name(table), path, self.table_format)
+        if has_partition_folders(self.spark, path):
+            self.spark.catalog.recoverPartitions(self._sql_name(table))
 
     def attach(self) -> None:
-        """Register the tables that earlier sessions left under ``root``, for catalogs that forget them."""
-        for schema in list_entries(self.spark, self.root, folders_only=True):
-            self.create_schema(schema)
-            for table in list_entries(self.spark, f"{self.root}/{schema}", folders_only=True):
-                if not self.exists(f"{schema}.{table}"):
-                    self.register(f"{schema}.{table}", f"{self.root}/{schema}/{table}")
-
-    def overwrite(self, frame: DataFrame, name: str) -> DataFrame:
+        """Register the tables that earlier sessions left at ``location``, for catalogs that forget them."""
+        self.create()
+        unknown = [name for name in list_entries(self.spark, self.location) if not self.has(name)]
+        survivors(self.spark, unknown, lambda table: self.register(table, f"{self.location}/{table}"))
+
+    def create_table(self, table: str, columns: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Create an empty table, unless there is one of that name."""
+        self.create()
+        clauses = [f"({columns.toNullable().toDDL()}) USING {self.table_format}"]
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
+            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
+        if self.location:
+            clauses.append(f"LOCATION {quote_text(f'{self.location}/{table}')}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name(table)} {' '.join(clauses)}")
+
+    def overwrite(self, table: str, frame: DataFrame) -> DataFrame:
         """Replace a table's rows and columns, even by no rows, and return the stored table."""
-        self._creator(frame, name).mode("overwrite").saveAsTable(quote_table(name))
-        return self.read(name)
+        self.create()
+        options = {"path": f"{self.location}/{table}"} if self.location else {}
+        frame.write.saveAsTable(self._sql_name(table), self.table_format, "overwrite", **options)
+        return self.read(table)
 
-    def append(self, frame: DataFrame, name: str) -> DataFrame:
+    def append(self, table: str, frame: DataFrame) -> DataFrame:
         """Add rows to a table, which is created if missing, and return the stored table.
 
-        Columns are matched by name, ignoring case. The table gains those it lacks, and its own
-        columns that the new rows lack are null in them.
+        Columns are matched by name, ignoring case. The table gains those it lacks, without any old
+        file being rewritten, and its own columns that the new rows lack are null in them.
         """
-        if self.exists(name):
-            self._aligned(frame, name).write.insertInto(quote_table(name))
-        else:
-            self._creator(frame, name).saveAsTable(quote_table(name))
-        return self.read(name)
+        self.create_table(table, frame.schema)
+        self._aligned(table, frame).write.insertInto(self._sql_name(table))
+        return self.read(table)
 
-    def replace_partitions(self, frame: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+    def replace_partitions(self, table: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace just the partitions that ``frame`` has rows for, so that repeating it does no harm."""
-        if self.exists(name):
-            self._aligned(frame, name).write.insertInto(quote_table(name), overwrite=True)
-        else:
-            creator = self._creator(frame, name).partitionBy(*partition_by)
-            creator.option("partitionOverwriteMode", "dynamic").saveAsTable(quote_table(name))
-        self.spark.catalog.refreshTable(quote_table(name))
-
-    def _creator(self, frame: DataFrame, name: str) -> DataFrameWriter:
-        schema, _, table = name.rpartition(".")
-        self.create_schema(schema)
-        writer = frame.write.format(self.table_format)
-        return writer.option("path", f"{self.root}/{schema}/{table}") if self.root else writer
-
-    def _aligned(self, frame: DataFrame, name: str) -> DataFrame:
+        self.create_table(table, frame.schema, partition_by)
+        self._aligned(table, frame).write.insertInto(self._sql_name(table), overwrite=True)
+
+    def _sql_name(self, table: str) -> str:
+        return f"{quote_table(self.name)}.{quote_name(table)}"
+
+    def _aligned(self, table: str, frame: DataFrame) -> DataFrame:
         """``frame`` in the table's column order, after widening the table by the columns it lacks."""
-        stored = {column.lower() for column in self.read(name).columns}
-        added = StructType([field for field in frame.schema.fields if field.name.lower() not in stored])
+        stored = self.read(table).schema
+        known = {name.lower() for name in stored.names}
+        added = StructType([field for field in frame.schema.fields if field.name.lower() not in known])
         if added.fields:
-            self.spark.sql(f"ALTER TABLE {quote_table(name)} ADD COLUMNS ({added.toNullable().toDDL()})")
-        given = {column.lower() for column in frame.columns}
-        return frame.select(
-            *[
-                quote_name(field.name) if field.name.lower() in given else F.lit(None).cast(field.dataType)
-                for field in self.read(name).schema.fields
-            ]
-        )
+            self.spark.sql(f"ALTER TABLE {self._sql_name(table)} ADD COLUMNS ({added.toNullable().toDDL()})")
+            stored = self.read(table).schema
+        given = {name.lower(): quote_name(name) for name in frame.columns}
+        return frame.select(*[given.get(field.name.lower()) or F.lit(None).cast(field.dataType) for field in stored])
+
+
+@dataclass(frozen=True)
+class SchemaNames:
+    """The names of the lake's five schemas."""
+
+    bronze: str = "bronze"
+    silver: str = "silver"
+    gold: str = "gold"
+    metadata: str = "dq_metadata"
+    validation: str = "dq_validation"
+
+    def with_suffix(self, suffix: str) -> SchemaNames:
+        """The names in another environment, such as ``_testing``."""
+        return SchemaNames(*(name + suffix for name in astuple(self)))
+
+
+class Lake:
+    """The five schemas that the jobs read and write, in the catalog's care or in folders under ``root``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        names: SchemaNames | None = None,
+        root: str | None = None,
+        table_format: str = "parquet",
+    ):
+        self.spark = spark
+        self.schemas = [
+            Schema(spark, name, f"{root.rstrip('/')}/{name}" if root else None, table_format)
+            for name in astuple(names or SchemaNames())
+        ]
+        self.bronze, self.silver, self.gold, self.metadata, self.validation = self.schemas
+
+    @classmethod
+    def sandbox(cls, spark: SparkSession) -> Lake:
+        """An empty lake inside the session's shared folder, under schema names that nothing else uses."""
+        return cls(spark, SchemaNames().with_suffix(f"_{uuid.uuid4().hex[:12]}"), scratch_folder(spark, "lake"))
+
+    def create_schemas(self) -> None:
+        for schema in self.schemas:
+            schema.create()

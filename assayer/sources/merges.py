@@ -6,44 +6,48 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assayer.session import pin
-from assayer.sources.lake import Lake
+from assayer.sources.lake import Schema
 
 SHARD = "shard"
-MAX_SHARDS = 4096
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-def range_shard(number: Column, span: int) -> Column:
-    """A shard for ``span`` neighbouring numbers, so that recent ids or days touch few shards."""
-    return F.coalesce(F.pmod(F.floor(number / span), F.lit(MAX_SHARDS)), F.lit(0)).cast("int")
+
+def range_shard(number: Column, span: int, shards: int) -> Column:
+    """A shard for ``span`` neighbouring numbers, so that recent ids or days touch few of the shards."""
+    return F.coalesce(F.pmod(F.floor(number / span), F.lit(shards)), F.lit(0)).cast("int")
 
 
 def hash_shard(keys: Sequence[str], shards: int) -> Column:
     """A shard for keys that have no useful order."""
-    return F.pmod(F.xxhash64(*keys), F.lit(min(shards, MAX_SHARDS))).cast("int")
+    return F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")
+
+
+def create_merged(schema: Schema, table: str, columns: StructType) -> None:
+    """Create an empty table for :func:`merge_into`, unless there is one."""
+    schema.create_table(table, StructType(list(columns.fields)).add(SHARD, "integer"), [SHARD])
 
 
-def merge_into(
-    lake: Lake, name: str, updates: DataFrame, shard: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
+def merge_into(schema: Schema, table: str, updates: DataFrame, shard: Column, combine: Combine) -> None:
     """Store ``combine(stored, updates)``, reading and rewriting only the shards that the updates touch.
 
     ``shard`` is a function of the table's key and must stay the same for the table's life. If
     ``combine`` gives the same rows when it meets the same updates again, a merge can be replayed.
     """
     updates = pin(updates)
-    if lake.exists(name):
-        touched = [row[0] for row in updates.select(shard).distinct().collect()]
-        if not touched:
-            return
-        stored = lake.read(name).where(F.col(SHARD).isin(touched)).drop(SHARD)
-        # Pinned first, so that a retried task never reads files that the write is replacing.
-        updates = pin(combine(stored, updates))
-    lake.replace_partitions(updates.withColumn(SHARD, shard).hint("rebalance", SHARD), name, [SHARD])
+    touched = [row[0] for row in updates.select(shard).distinct().collect()]
+    if not touched:
+        return
+    stored = schema.read(table).where(F.col(SHARD).isin(touched)).drop(SHARD)
+    # New files replace the old ones only when the whole write commits, so a retried task reads the same input.
+    merged = combine(stored, updates).withColumn(SHARD, shard)
+    schema.replace_partitions(table, merged.hint("rebalance", SHARD), [SHARD])
 
 
-def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def replace_by_key(keys: Sequence[str]) -> Combine:
     """A ``combine`` for updates that are unique in ``keys`` and take the place of the stored rows."""
 
     def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -53,6 +57,7 @@ def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], Data
     return combine
 
 
-def read_merged(lake: Lake, name: str) -> DataFrame:
-    """A merged table without its bookkeeping column."""
-    return lake.read(name).drop(SHARD)
+def read_merged(schema: Schema, table: str) -> DataFrame:
+    """A merged table as it is now, without its bookkeeping column."""
+    schema.refresh(table)
+    return schema.read(table).drop(SHARD)

@@ -49,10 +49,9 @@ class Table:
 
     def column(self, name: str, nested: bool = True) -> TableColumn:
         """The column spelt exactly so; with ``nested``, ``a.b`` also finds field b of struct a."""
-        for top in self.columns():
-            for column in [top, *top.fields()] if nested else [top]:
-                if column.name == name:
-                    return column
+        for column in all_columns([self], with_fields=nested):
+            if column.name == name:
+                return column
         raise MissingColumn(f"Column {name} does not exist")
 
 
@@ -81,6 +80,11 @@ class TableColumn:
         """The declared type in lower case without spaces, such as ``decimal(12,2)``."""
         return self.data_type.simpleString().lower().replace(" ", "")
 
+    @property
+    def zoneless_type_name(self) -> str:
+        """Like :attr:`type_name`, but ``timestamp`` with or without a time zone."""
+        return "timestamp" if self.is_timestamp else self.type_name
+
     @property
     def is_text(self) -> bool:
         return isinstance(self.data_type, T.StringType | T.VarcharType | T.CharType)
@@ -111,6 +115,16 @@ class TableColumn:
         ]
         return [column for child in children for column in (child, *child.fields())]
 
+    def require_text(self) -> TableColumn:
+        if not self.is_text:
+            raise TypeError(f"{self} is {self.type_name}, not text")
+        return self
+
+    def require_numeric(self) -> TableColumn:
+        if not self.is_numeric:
+            raise TypeError(f"{self} is {self.type_name}, not a number")
+        return self
+
     def derive(self, sql: str, data_type: T.DataType) -> TableColumn:
         """This column, reported under its own name but read through another expression."""
         return replace(self, sql=sql, data_type=data_type)
@@ -122,9 +136,10 @@ class TableColumn:
         return self.derive(f"CAST({self.sql} AS DOUBLE)", T.DoubleType())
 
 
-def all_columns(tables: Iterable[Table]) -> list[TableColumn]:
-    """Every top-level column of the tables, in order."""
-    return [column for table in tables for column in table.columns()]
+def all_columns(tables: Iterable[Table], with_fields: bool = False) -> list[TableColumn]:
+    """Every top-level column of the tables, in order, each followed by its nested fields if asked for."""
+    tops = [top for table in tables for top in table.columns()]
+    return [column for top in tops for column in (top, *top.fields())] if with_fields else tops
 
 
 def grouped(items: Iterable[Item], key: Callable[[Item], object]) -> dict:
