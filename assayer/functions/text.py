@@ -30,7 +30,7 @@ def fold(text: Column) -> Column:
 
 def tidy_text(text: Column) -> Column:
     """Lower-case text of letters, digits, single spaces and a few signs; null if nothing is left."""
-    spaced = F.regexp_replace(text, r"[\t\n\r ]", " ")
+    spaced = F.regexp_replace(text, r"[\t\n\r\u00a0]", " ")
     plain = F.regexp_replace(spaced, rf"[^\p{{L}}\p{{M}}\p{{Nd}} {KEPT_SIGNS}]", "")
     return blank_to_null(fold(F.regexp_replace(plain, " {2,}", " ")))
 

@@ -8,9 +8,12 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from assayer.functions.sql_text import quote_name
+
 Item = TypeVar("Item")
 
 CONFIGURATION_LIMIT = 100_000
@@ -38,6 +41,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return _fold(list(frames), lambda left, right: left.unionByName(right, allowMissingColumns=True))
 
 
+def rows_missing_from(frame: DataFrame, known: DataFrame) -> DataFrame:
+    """The different rows of ``frame`` that ``known`` does not have, nulls counting as equal.
+
+    Unlike an anti join, this drops copies before the shuffle, so no row can be too frequent.
+    """
+    names = [quote_name(name) for name in frame.columns]
+    both = frame.selectExpr(*names, "false AS _known").union(known.selectExpr(*names, "true AS _known"))
+    return both.groupBy(*names).agg(F.max("_known").alias("_known")).where("NOT _known").drop("_known")
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
     return _fold(list(conditions), or_)
@@ -55,7 +68,7 @@ def _fold(items: Sequence[Item], combine: Callable[[Item, Item], Item]) -> Item:
 
 def take_if_few(frame: DataFrame, limit: int) -> list[Row] | None:
     """All rows of a frame that has at most ``limit``, otherwise None."""
-    rows = frame.coalesce(1).take(limit + 1)
+    rows = frame.take(limit + 1)
     return rows if len(rows) <= limit else None
 
 

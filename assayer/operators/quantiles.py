@@ -22,6 +22,8 @@ from assayer.operators.cells import COLUMN_NO, melt, per_column
 from assayer.operators.ordering import running_totals
 from assayer.tables import TableColumn
 
+QUARTILES = (0.25, 0.75)
+
 BINS_PER_DOUBLING = 256
 BINS_PER_ZOOM = 16_384
 
@@ -59,16 +61,19 @@ class _Bin:
     total: int
 
 
-def column_quantiles(columns: Sequence[TableColumn], probabilities: Sequence[float]) -> dict[TableColumn, list[float]]:
+def column_quantiles(
+    columns: Sequence[TableColumn], probabilities: Sequence[float], exact: bool = True
+) -> dict[TableColumn, list[float]]:
     """The quantiles of whole columns; columns without finite values are absent.
 
     A histogram shows which bins hold the wanted positions, and further histograms zoom into those
     bins until each holds a single value. That takes two to four scans for all columns together, and
-    nothing but bin counts is ever shuffled.
+    nothing but bin counts is ever shuffled. With ``exact=False`` the first scan has to do; its answers
+    are within 0.3% and still the same on every run.
     """
     shares = _shares(probabilities)
     bins = _first_bins(list(dict.fromkeys(columns)), shares) if columns else []
-    while wide := [found for found in bins if found.low < found.high]:
+    while exact and (wide := [found for found in bins if found.low < found.high]):
         bins = [found for found in bins if found.low == found.high] + _zoom(wide, shares)
 
     def quantile(own: list[_Bin], share: Fraction) -> float:

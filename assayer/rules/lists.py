@@ -14,7 +14,7 @@ from assayer.functions.sql_text import quote_text
 from assayer.functions.verdicts import status
 from assayer.isolation import for_each
 from assayer.operators.cells import COLUMN_NO, LABEL_COLUMNS
-from assayer.operators.frames import local_frame, read_configuration, take_if_few, union_all
+from assayer.operators.frames import local_frame, read_configuration, rows_missing_from, take_if_few
 from assayer.operators.lookups import Lookup
 from assayer.rules.rows import RowCheck, count_failures, failing_rows
 from assayer.tables import Table, TableColumn, all_columns, grouped
@@ -102,13 +102,8 @@ def in_master(column: TableColumn, master: TableColumn) -> RowCheck:
     Only the different keys of both sides are shuffled. What goes back to the rows is the set of unknown
     keys, which tends to be small even when the master is huge.
     """
-
-    def keys(side: TableColumn, known: bool) -> DataFrame:
-        return side.table.frame.select(side.value.alias("value"), F.lit(known).alias("known")).dropna()
-
-    both = union_all([keys(column, False), keys(master, True)])
-    unknown = both.groupBy("value").agg(F.max("known").alias("known")).where("NOT known")
-    return check_against(column, unknown, fail_if_found=True)
+    used, known = (side.table.frame.select(side.value.alias("value")) for side in (column, master))
+    return check_against(column, rows_missing_from(used, known), fail_if_found=True)
 
 
 def unapproved_values(tables: Sequence[Table], approved: ApprovedValues) -> DataFrame:

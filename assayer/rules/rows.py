@@ -149,10 +149,13 @@ def count_failures(checks: Sequence[RowCheck]) -> list[Tally]:
 
 
 def with_broken_rules(checks: Mapping[str, RowCheck]) -> DataFrame:
-    """All rows of the checks' table, with the array ``broken_rules`` of names in alphabetical order."""
+    """All rows of the checks' table, with ``failed_rules``, sorted and joined by commas, and their ``failure_count``."""
     own = list(checks.values())
-    names = F.array_compact(F.array(*[F.when(checks[name].fails, name) for name in sorted(checks)]))
-    return _prepared(own).select(*[column.sql for column in own[0].column.table.columns()], names.alias("broken_rules"))
+    return _prepared(own).select(
+        *[column.sql for column in own[0].column.table.columns()],
+        F.concat_ws(",", *[F.when(checks[name].fails, name) for name in sorted(checks)]).alias("failed_rules"),
+        sum(F.when(check.fails, 1).otherwise(0) for check in own).alias("failure_count"),
+    )
 
 
 def _prepared(checks: Sequence[RowCheck]) -> DataFrame:

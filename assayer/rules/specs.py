@@ -13,7 +13,7 @@ from assayer.functions.numbers import Bounds
 from assayer.functions.verdicts import FAILED, PASSED
 from assayer.operators.cells import LABEL_COLUMNS
 from assayer.operators.frames import read_configuration
-from assayer.rules.catalog import EXISTS, STANDARD_RULES, Rule
+from assayer.rules.catalog import EXISTS, KS_TEST, STANDARD_RULES, Rule
 from assayer.rules.rows import RowCheck
 from assayer.tables import Table, all_columns
 
@@ -49,6 +49,12 @@ class RuleSpec:
     def bounds(self) -> Bounds:
         return Bounds(self.min_value, self.max_value)
 
+    @property
+    def table_names(self) -> list[str]:
+        """The spec's own table, and the one that it is compared with."""
+        compared = [self.argument.partition(".")[0]] if self.rule == KS_TEST.name and self.argument else []
+        return [self.table_name, *compared]
+
     def required(self, parameter: str):
         """A parameter without which the rule cannot run."""
         if getattr(self, parameter) is None:

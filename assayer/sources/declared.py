@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from assayer.functions.parsing import READERS, matches_wholly, parse_boolean
 from assayer.functions.text import blank_to_null
+from assayer.operators.frames import any_of
 from assayer.tables import MissingColumn, Table
 
 LOADED = "loaded"
@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame, line_column: str, fields: Sequence[DeclaredFie
     texts = {field.name: blank_to_null(F.get("_parts", place)) for place, field in enumerate(fields)}
     typed = split.withColumns({field.name: field.read(texts[field.name]) for field in fields})
 
-    misfit = reduce(or_, [text.isNotNull() & F.col(name).isNull() for name, text in texts.items()])
+    misfit = any_of(text.isNotNull() & F.col(name).isNull() for name, text in texts.items())
     reason = F.when(F.size("_parts") != len(fields), "field_count").when(misfit, "bad_value")
     is_good = F.col("reason").isNull()
     return typed.withColumn("reason", reason).select(
@@ -58,11 +58,23 @@ _TEXT_READERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def conform(table: Table, name: str, type_name: str) -> Column:
-    """A column or nested field as the given type: null where it is absent or a value does not fit.
+def conformed(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The given columns and nested fields in the given types: null where one is absent or a value does not fit.
 
     One bad value makes Spark infer a wider type for a whole column. This recovers the good ones.
     """
+    table = Table("inferred", frame)
+    return frame.select(*[_conform(table, name, kind).alias(name.rpartition(".")[2]) for name, kind in types.items()])
+
+
+def with_elements(frame: DataFrame, array: str, place: str, element: str) -> DataFrame:
+    """One row per ``element`` of an array column, with its ``place`` from 1. Rows without any stay, with nulls."""
+    if array not in frame.columns or not isinstance(frame.schema[array].dataType, ArrayType):
+        return frame
+    return frame.select("*", F.posexplode_outer(array).alias(place, element)).withColumn(place, F.col(place) + 1)
+
+
+def _conform(table: Table, name: str, type_name: str) -> Column:
     try:
         column = table.column(name)
     except MissingColumn:

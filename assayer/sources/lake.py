@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +36,11 @@ class Schema:
         location = f" LOCATION {quote_text(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_table(self.name)}{location}")
 
-    def in_session(self, spark: SparkSession) -> Schema:
-        """This schema as another session sees it; every stream runs in a session of its own."""
-        return replace(self, spark=spark)
+    def sql_name(self, table: str) -> str:
+        return f"{quote_table(self.name)}.{quote_name(table)}"
 
     def has(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self._sql_name(table))
+        return self.spark.catalog.tableExists(self.sql_name(table))
 
     def table_names(self) -> list[str]:
         """The tables in alphabetical order, without temporary views."""
@@ -49,11 +48,11 @@ class Schema:
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self._sql_name(table))
+        return self.spark.table(self.sql_name(table))
 
     def refresh(self, table: str) -> None:
-        """Forget the table's cached file listing, after another session has written to it."""
-        self.spark.catalog.refreshTable(self._sql_name(table))
+        """Forget the table's cached file listing, after a stream or another session has written to it."""
+        self.spark.catalog.refreshTable(self.sql_name(table))
 
     def open(self, names: TableNames = None) -> list[Table]:
         """The tables of a comma list, or all of them. One that cannot be opened is logged and left out."""
@@ -62,9 +61,9 @@ class Schema:
     def register(self, table: str, path: str) -> None:
         """Make existing files known as a table, without copying them."""
         self.create()
-        self.spark.catalog.createTable(self._sql_name(table), path, self.table_format)
+        self.spark.catalog.createTable(self.sql_name(table), path, self.table_format)
         if has_partition_folders(self.spark, path):
-            self.spark.catalog.recoverPartitions(self._sql_name(table))
+            self.spark.catalog.recoverPartitions(self.sql_name(table))
 
     def attach(self) -> None:
         """Register the tables that earlier sessions left at ``location``, for catalogs that forget them."""
@@ -81,13 +80,13 @@ class Schema:
             clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
         if self.location:
             clauses.append(f"LOCATION {quote_text(f'{self.location}/{table}')}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name(table)} {' '.join(clauses)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} {' '.join(clauses)}")
 
     def overwrite(self, table: str, frame: DataFrame) -> DataFrame:
         """Replace a table's rows and columns, even by no rows, and return the stored table."""
         self.create()
         options = {"path": f"{self.location}/{table}"} if self.location else {}
-        frame.write.saveAsTable(self._sql_name(table), self.table_format, "overwrite", **options)
+        frame.write.saveAsTable(self.sql_name(table), self.table_format, "overwrite", **options)
         return self.read(table)
 
     def append(self, table: str, frame: DataFrame) -> DataFrame:
@@ -97,16 +96,14 @@ class Schema:
         file being rewritten, and its own columns that the new rows lack are null in them.
         """
         self.create_table(table, frame.schema)
-        self._aligned(table, frame).write.insertInto(self._sql_name(table))
+        self._aligned(table, frame).write.insertInto(self.sql_name(table))
         return self.read(table)
 
     def replace_partitions(self, table: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace just the partitions that ``frame`` has rows for, so that repeating it does no harm."""
         self.create_table(table, frame.schema, partition_by)
-        self._aligned(table, frame).write.insertInto(self._sql_name(table), overwrite=True)
-
-    def _sql_name(self, table: str) -> str:
-        return f"{quote_table(self.name)}.{quote_name(table)}"
+        self._aligned(table, frame).write.insertInto(self.sql_name(table), overwrite=True)
+        self.refresh(table)
 
     def _aligned(self, table: str, frame: DataFrame) -> DataFrame:
         """``frame`` in the table's column order, after widening the table by the columns it lacks."""
@@ -114,7 +111,7 @@ class Schema:
         known = {name.lower() for name in stored.names}
         added = StructType([field for field in frame.schema.fields if field.name.lower() not in known])
         if added.fields:
-            self.spark.sql(f"ALTER TABLE {self._sql_name(table)} ADD COLUMNS ({added.toNullable().toDDL()})")
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({added.toNullable().toDDL()})")
             stored = self.read(table).schema
         given = {name.lower(): quote_name(name) for name in frame.columns}
         return frame.select(*[given.get(field.name.lower()) or F.lit(None).cast(field.dataType) for field in stored])

@@ -16,6 +16,9 @@ from assayer.sources.folders import list_entries, literal_path, qualified_folder
 
 CORRUPT_RECORD = "_corrupt_record"
 
+# The class ships with Spark itself, while the short name "avro" needs an extra package.
+AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_RECORD}
 _LAYOUT_PROBE_LINES = 20
 
@@ -55,7 +58,7 @@ def _spans_lines(first_lines: list[str]) -> bool:
     """Whether a JSON file that starts with these lines is one document rather than an object per line."""
     if not first_lines:
         return False
-    opening = first_lines[0].lstrip("﻿").strip()
+    opening = first_lines[0].lstrip("\ufeff").strip()
     return opening.startswith("[") or (opening == "{" and not any(map(_is_unindented_object, first_lines)))
 
 
@@ -70,7 +73,7 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "csv": read_csv,
     "parquet": lambda spark, path: spark.read.parquet(path),
     "json": read_json,
-    "avro": lambda spark, path: spark.read.format("avro").load(path),
+    "avro": lambda spark, path: spark.read.format(AVRO_FORMAT).load(path),
     "orc": lambda spark, path: spark.read.orc(path),
 }
 

@@ -12,11 +12,12 @@ from assayer.session import pin
 from assayer.sources.lake import Schema
 
 SHARD = "shard"
+SHARDS = 4096
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def range_shard(number: Column, span: int, shards: int) -> Column:
+def range_shard(number: Column, span: int, shards: int = SHARDS) -> Column:
     """A shard for ``span`` neighbouring numbers, so that recent ids or days touch few of the shards."""
     return F.coalesce(F.pmod(F.floor(number / span), F.lit(shards)), F.lit(0)).cast("int")
 
@@ -26,27 +27,6 @@ def hash_shard(keys: Sequence[str], shards: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")
 
 
-def create_merged(schema: Schema, table: str, columns: StructType) -> None:
-    """Create an empty table for :func:`merge_into`, unless there is one."""
-    schema.create_table(table, StructType(list(columns.fields)).add(SHARD, "integer"), [SHARD])
-
-
-def merge_into(schema: Schema, table: str, updates: DataFrame, shard: Column, combine: Combine) -> None:
-    """Store ``combine(stored, updates)``, reading and rewriting only the shards that the updates touch.
-
-    ``shard`` is a function of the table's key and must stay the same for the table's life. If
-    ``combine`` gives the same rows when it meets the same updates again, a merge can be replayed.
-    """
-    updates = pin(updates)
-    touched = [row[0] for row in updates.select(shard).distinct().collect()]
-    if not touched:
-        return
-    stored = schema.read(table).where(F.col(SHARD).isin(touched)).drop(SHARD)
-    # New files replace the old ones only when the whole write commits, so a retried task reads the same input.
-    merged = combine(stored, updates).withColumn(SHARD, shard)
-    schema.replace_partitions(table, merged.hint("rebalance", SHARD), [SHARD])
-
-
 def replace_by_key(keys: Sequence[str]) -> Combine:
     """A ``combine`` for updates that are unique in ``keys`` and take the place of the stored rows."""
 
@@ -57,7 +37,26 @@ def replace_by_key(keys: Sequence[str]) -> Combine:
     return combine
 
 
-def read_merged(schema: Schema, table: str) -> DataFrame:
-    """A merged table as it is now, without its bookkeeping column."""
-    schema.refresh(table)
-    return schema.read(table).drop(SHARD)
+class MergedTable:
+    """A table, created if missing, of which a merge reads and rewrites only the shards that it touches.
+
+    ``shard`` is a function of the table's key and must stay the same for the table's life.
+    """
+
+    def __init__(self, schema: Schema, name: str, columns: StructType, shard: Column):
+        self.schema, self.name, self.shard = schema, name, shard
+        schema.create_table(name, StructType(list(columns.fields)).add(SHARD, "integer"), [SHARD])
+
+    def merge(self, updates: DataFrame, combine: Combine) -> None:
+        """Store ``combine(stored, updates)``. If that ignores updates it has met before, a merge can be replayed."""
+        updates = pin(updates)
+        touched = [row[0] for row in updates.select(self.shard).distinct().collect()]
+        if not touched:
+            return
+        stored = self.schema.read(self.name).where(F.col(SHARD).isin(touched)).drop(SHARD)
+        # New files replace the old ones only when the whole write commits, so a retried task reads the same input.
+        merged = combine(stored, updates).withColumn(SHARD, self.shard)
+        self.schema.replace_partitions(self.name, merged.hint("rebalance", SHARD), [SHARD])
+
+    def read(self) -> DataFrame:
+        return self.schema.read(self.name).drop(SHARD)
