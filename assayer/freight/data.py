@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Callable
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.isolation import for_each
@@ -59,9 +55,3 @@ class FreightData:
         """Make customers, orders and scans the tables of a schema, without copying them."""
         for_each(self.spark, BRONZE_TABLES, lambda name: schema.register(name, self.path(name)))
         return schema
-
-
-def equivalent_sql(query: Callable[[SparkSession, str], DataFrame]) -> str | None:
-    """The DuckDB statement that gives the same rows as a query, if one lies beside its code."""
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
