@@ -62,5 +62,5 @@ def checked_expression(text: str, table: Table) -> Column:
             raise ValueError(f"{table} has no column {word}")
         return FUNCTIONS[word] if token["call"] else token[0]
 
-    # As the only argument of a call, the text cannot be a list of expressions or carry an alias.
-    return F.expr(f"coalesce({without_variables(_TOKEN.sub(allowed, text))})")
+    # As one of exactly three arguments, the text cannot be a list of expressions or carry an alias.
+    return F.expr(f"IF(true, {without_variables(_TOKEN.sub(allowed, text))}, NULL)")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from assayer.cleaning.expressions import checked_expression, is_no_expression
 from assayer.isolation import error_text
 from assayer.operators.cells import LABEL_COLUMNS, by_column
+from assayer.operators.distinct import column_statistics
 from assayer.operators.frames import local_frame, read_configuration
 from assayer.operators.ordering import latest_rows
-from assayer.profiling.columns import column_statistics
 from assayer.runs import Run
 from assayer.tables import Table, TableColumn
 
@@ -60,9 +60,9 @@ class Cleaning:
 
 
 def read_proposals(proposals: DataFrame, tables: Sequence[Table]) -> list[Proposal]:
-    """For each column of the tables, the row with the highest ``proposal_id``."""
+    """The proposal for each column of the tables; where there is a ``proposal_id``, the highest counts."""
     relevant = proposals.where(F.col("table_name").isin([table.name for table in tables]))
-    newest = latest_rows(relevant, LABEL_COLUMNS, ["proposal_id"])
+    newest = latest_rows(relevant, LABEL_COLUMNS, ["proposal_id"]) if "proposal_id" in proposals.columns else relevant
     given = [name for name in Proposal.__annotations__ if name in proposals.columns]
     return [Proposal(**row.asDict()) for row in read_configuration(newest.select(*given), "cleaning proposals")]
 

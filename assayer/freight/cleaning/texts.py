@@ -28,14 +28,14 @@ def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' mail addresses and phone numbers in one format, and null where they are beyond repair."""
-    stored_email, stored_phone = F.col("email"), F.col("phone")
-    email, phone = tidy_email(stored_email), tidy_phone(stored_phone)
-    return FreightData(spark, data_dir).frame(CUSTOMERS).select(
+    customers = FreightData(spark, data_dir).frame(CUSTOMERS)
+    tidied = customers.withColumns({"address": tidy_email(customers.email), "number": tidy_phone(customers.phone)})
+    return tidied.select(
         "customer_id",
-        email.alias("email"),
-        repair_state(stored_email, email).alias("email_state"),
-        phone.alias("phone"),
-        repair_state(stored_phone, phone).alias("phone_state"),
+        tidied.address.alias("email"),
+        repair_state(tidied.email, tidied.address).alias("email_state"),
+        tidied.number.alias("phone"),
+        repair_state(tidied.phone, tidied.number).alias("phone_state"),
     )
 
 

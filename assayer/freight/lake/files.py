@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.operators.distinct import different_in_word, word_of
 from assayer.sources.declared import conformed, with_elements
 from assayer.sources.landing import CORRUPT_RECORD
 
@@ -42,21 +43,35 @@ def trip_stops(bronze: DataFrame) -> DataFrame:
 
 def reconcile_scans(scans: DataFrame) -> DataFrame:
     """Per depot, figures that change if a load loses rows, microseconds, nested nulls or characters."""
-    return scans.groupBy("depot_code").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("scan_id").alias("distinct_scans"),
-        F.max("received_at").alias("last_received_at"),
-        F.count_if(F.col("device").isNull()).alias("null_devices"),
-        F.zeroifnull(F.sum(F.array_size("flags"))).alias("flag_count"),
-        F.zeroifnull(F.sum(F.char_length("note"))).alias("note_chars"),
+    parts = scans.groupBy("depot_code", word_of(scans.scan_id)).agg(
+        F.count("*").alias("rows"),
+        different_in_word(scans.scan_id).alias("scans"),
+        F.max("received_at").alias("latest"),
+        F.count_if(scans.device.isNull()).alias("no_device"),
+        F.sum(F.array_size("flags")).alias("flags"),
+        F.sum(F.char_length("note")).alias("characters"),
+    )
+    return parts.groupBy("depot_code").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("scans").alias("distinct_scans"),
+        F.max("latest").alias("last_received_at"),
+        F.sum("no_device").alias("null_devices"),
+        F.zeroifnull(F.sum("flags")).alias("flag_count"),
+        F.zeroifnull(F.sum("characters")).alias("note_chars"),
     )
 
 
 def daily_arrivals(scans: DataFrame) -> DataFrame:
     """Per day of arrival, the rows, the different scans and the range of their ids."""
-    return scans.groupBy(F.to_date("received_at").alias("received_date")).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("scan_id").alias("distinct_scans"),
-        F.min("scan_id").alias("first_scan_id"),
-        F.max("scan_id").alias("last_scan_id"),
+    parts = scans.groupBy(F.to_date("received_at").alias("received_date"), word_of(scans.scan_id)).agg(
+        F.count("*").alias("rows"),
+        different_in_word(scans.scan_id).alias("scans"),
+        F.min("scan_id").alias("first"),
+        F.max("scan_id").alias("last"),
+    )
+    return parts.groupBy("received_date").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("scans").alias("distinct_scans"),
+        F.min("first").alias("first_scan_id"),
+        F.max("last").alias("last_scan_id"),
     )

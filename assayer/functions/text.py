@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assayer.functions.parsing import FALSE_WORDS, TRUE_WORDS, matches_wholly, parse_boolean
+from assayer.functions.parsing import FALSE_WORDS, TRUE_WORDS, anchored, parse_boolean
 
 # Possessive repeats keep the regex engine from recursing on very long values.
 EMAIL_PATTERN = r"[a-z0-9._-]++@[a-z0-9-]++(?:\.[a-z0-9-]++)++"
@@ -43,13 +43,13 @@ def tidy_code(text: Column) -> Column:
 def tidy_email(text: Column) -> Column:
     """A lower-case mail address without white space; null if it still is no address."""
     address = F.lower(F.regexp_replace(text, r"[ \t\n\r]", ""))
-    return F.when(matches_wholly(address, EMAIL_PATTERN), address)
+    return F.regexp_substr(address, F.lit(anchored(EMAIL_PATTERN)))
 
 
 def tidy_phone(text: Column) -> Column:
     """An international number as + and digits; null otherwise, since no country is guessed."""
     number = F.regexp_replace(F.regexp_replace(text, "[^0-9+]", ""), r"\A00", "+")
-    return F.when(matches_wholly(number, PHONE_PATTERN), number)
+    return F.regexp_substr(number, F.lit(anchored(PHONE_PATTERN)))
 
 
 def tidy_flag(text: Column) -> Column:

@@ -30,8 +30,13 @@ class Attempt(Generic[Item, Result]):
 
 
 def error_text(error: Exception) -> str:
-    """The headline of an error, without the plan or stack trace that Spark appends."""
-    message = str(error.java_exception) if isinstance(error, Py4JJavaError) else str(error)
+    """The headline of an error's root cause, without the plan or stack trace that Spark appends."""
+    message = str(error)
+    if isinstance(error, Py4JJavaError):
+        cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        message = cause.getMessage() or cause.toString()
     lines = message.strip().splitlines()
     return lines[0] if lines else type(error).__name__
 

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +21,12 @@ from assayer.learning.subsets import TRAIN, subset
 from assayer.operators.quantiles import column_quantiles
 from assayer.tables import Table
 
-# Only this many of a category's most frequent values get a factor of their own; the others share one.
-OWN_LEVELS = 24
-# Values more robust standard deviations than this above their median are absurd, and nothing is learned from them.
+# This many of a category's most frequent values get a step of their own; all others share one.
+OWN_LEVELS = 100
+# A number more robust standard deviations than this above its median is absurd and counts as missing.
 ABSURD_SCORE = 5.0
-# After a first fit, rows that it misses by more than this many mean errors are left out of the second.
-TRIMMED_ERRORS = 4.0
+# Rows that the first fit misses by more than this many standard errors are left out of the second.
+TRIMMED_ERRORS = 3.0
 
 # Zero, negative and non-finite values are odd, but less so than a unit error.
 IMPOSSIBLE_SCORE = 4.0
@@ -37,7 +36,9 @@ FLAGGED_SHARE = 0.03
 
 _NORMAL_IQR = 1.349
 _LEAST_SPREAD = 0.01
-_RIDGE = 1e-5
+_RIDGE = 1.0
+# Rounding removes the noise that the order of summation leaves, so the same rows give the same model.
+_DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -68,71 +69,87 @@ class AmountModel:
     relation: Relation
     scales: Mapping[str, Scale]
     levels: Sequence[str]
-    weights: Sequence[float] = ()
-    intercept: float | None = None
+    weights: Mapping[str, float] = field(default_factory=dict)
+    steps: Sequence[float] = ()
     error: float = 1.0
 
     @classmethod
     def fit(cls, frame: DataFrame, relation: Relation) -> AmountModel:
-        """Learn by least squares, twice, so that wrong targets do not bend the result."""
+        """Learn by least squares, twice, so that wrong targets do not bend the result. No row is shuffled."""
         scales, levels = together(
             frame.sparkSession,
             lambda: _scales(frame, [relation.target, *relation.numbers]),
             lambda: _frequent_levels(frame, relation.category),
         )
-        model = cls(relation, {name: scales.get(name, Scale()) for name in (relation.target, *relation.numbers)}, levels)
-        if relation.target not in scales:
-            return model
-        rough = model._refit(frame, F.abs("_target") <= ABSURD_SCORE)
-        return rough._refit(frame, F.abs(F.col("_target") - F.col("_expected")) <= TRIMMED_ERRORS * rough.error)
+        rough = cls(relation, scales, levels)._refit(frame, f"abs(_target) <= {ABSURD_SCORE}")
+        return rough._refit(frame, f"abs(_target - _expected) <= {TRIMMED_ERRORS * rough.error}D")
 
     def with_predictions(self, frame: DataFrame, name: str) -> DataFrame:
         """Adds the expected target, which is finite and positive for any input unless nothing was learned."""
         scale = self.scales[self.relation.target]
-        expected = F.exp(scale.centre + scale.spread * F.col("_expected"))
-        return self._scored(frame).select(*[frame[name] for name in frame.columns], expected.alias(name))
+        return self._adding(frame, name, F.exp(scale.centre + scale.spread * F.col("_expected")))
 
     def with_surprise(self, frame: DataFrame, name: str) -> DataFrame:
-        """Adds the largest deviation of each row: of a value from its median, or of the target from its expectation."""
-        scores = {self.relation.target: F.col("_target"), **self._number_scores()}
-        alone = [F.when(frame[name].isNotNull(), F.coalesce(F.abs(score), F.lit(IMPOSSIBLE_SCORE)))
-                 for name, score in scores.items()]
+        """Adds each row's largest deviation: of a value from its median, or of the target from its expectation."""
+        alone = [
+            F.when(frame[column].isNotNull(), F.coalesce(F.abs(score), F.lit(IMPOSSIBLE_SCORE)))
+            for score, column in {"_target": self.relation.target, **self._inputs}.items()
+        ]
         # With an input missing the expectation is vague, so the target is measured against its whole spread.
-        is_complete = sum(self._number_scores().values()).isNotNull() & frame[self.relation.category].isNotNull()
-        unit = F.when(is_complete, self.error * math.sqrt(math.pi / 2)).otherwise(1.0)
-        surprise = F.greatest(F.lit(0.0), *alone, F.abs(F.col("_target") - F.col("_expected")) / unit)
-        bounded = F.round(F.least(surprise, F.lit(HIGHEST_SCORE)), 2)
-        return self._scored(frame).select(*[frame[name] for name in frame.columns], bounded.alias(name))
-
-    def _number_scores(self) -> dict[str, Column]:
-        return {name: F.col(f"_score_{place}") for place, name in enumerate(self.relation.numbers)}
-
-    def _terms(self) -> list[Column]:
-        """An unusable or absurd number counts as the median, and a term of its own makes up for that."""
-        usable = [F.when(score <= ABSURD_SCORE, F.greatest(score, F.lit(-ABSURD_SCORE)))
-                  for score in self._number_scores().values()]
-        linear = [F.zeroifnull(score) for score in usable]
-        products = [first * second for first, second in combinations_with_replacement(linear, 2)]
-        category = F.col(self.relation.category).cast("string")
-        flags = [*[score.isNull() for score in usable], *[category.eqNullSafe(level) for level in self.levels]]
-        return [*linear, *products, *[flag.cast("double") for flag in flags]]
+        is_complete = F.expr(" + ".join(self._inputs)).isNotNull() & frame[self.relation.category].isNotNull()
+        misfit = F.expr("abs(_target - _expected)") / F.when(is_complete, self.error).otherwise(1.0)
+        surprise = F.least(F.greatest(F.lit(0.0), *alone, misfit), F.lit(HIGHEST_SCORE))
+        return self._adding(frame, name, F.rint(surprise * 100) / 100)
+
+    @property
+    def _inputs(self) -> dict[str, str]:
+        return {f"_input_{place}": name for place, name in enumerate(self.relation.numbers)}
+
+    def _terms(self) -> list[str]:
+        """A missing number counts as the median, and a term of its own makes up for that."""
+        linear = [f"{score}_used" for score in self._inputs]
+        products = [f"{first} * {second}" for first, second in combinations_with_replacement(linear, 2)]
+        return [*linear, *products, *[f"IF({score} <= {ABSURD_SCORE}, 0D, 1D)" for score in self._inputs]]
 
     def _scored(self, frame: DataFrame) -> DataFrame:
-        """Adds the scores of the numbers, that of the ``_target``, and the one ``_expected`` for the target."""
-        names = {"_target": self.relation.target}
-        names |= {f"_score_{place}": name for place, name in enumerate(self.relation.numbers)}
-        scored = frame.withColumns({alias: self.scales[name].score(frame[name]) for alias, name in names.items()})
-        terms = [weight * term for weight, term in zip(self.weights, self._terms())] if self.weights else []
-        return scored.withColumn("_expected", sum(terms, F.lit(self.intercept).cast("double")))
-
-    def _refit(self, frame: DataFrame, is_trusted: Column) -> AmountModel:
-        features = array_to_vector(F.array(*self._terms())).alias("features")
-        examples = self._scored(frame).where(is_trusted).select(features, "_target")
-        fitted = LinearRegression(labelCol="_target", solver="normal", regParam=_RIDGE).fit(examples)
-        # Rounding removes the noise that the order of summation leaves, so the same rows give the same model.
-        weights = [round(float(weight), 6) for weight in fitted.coefficients]
-        error = max(round(fitted.summary.meanAbsoluteError, 6), _LEAST_SPREAD)
-        return AmountModel(self.relation, self.scales, self.levels, weights, round(fitted.intercept, 6), error)
+        """Adds the scores of the inputs and the ``_target``, the ``_level``, and the target's ``_expected`` score."""
+        columns = {"_target": self.relation.target, **self._inputs}
+        scores = {score: self.scales[name].score(frame[name]) for score, name in columns.items()}
+        used = {
+            f"{score}_used": F.expr(f"IF({score} <= {ABSURD_SCORE}, greatest({score}, -{ABSURD_SCORE}D), 0D)")
+            for score in self._inputs
+        }
+        level = F.array_position(F.lit(self.levels).cast("array<string>"), frame[self.relation.category].cast("string"))
+        step = F.get(F.lit(list(self.steps)).cast("array<double>"), "_level")
+        polynomial = F.expr(" + ".join(["0D", *[f"{weight}D * {term}" for term, weight in self.weights.items()]]))
+        prepared = frame.withColumns({**scores, "_level": F.zeroifnull(level).cast("int")}).withColumns(used)
+        return prepared.withColumn("_expected", step + polynomial)
+
+    def _adding(self, frame: DataFrame, name: str, result: Column) -> DataFrame:
+        scored = self._scored(frame)
+        return scored.withColumn(name, result).drop(*(set(scored.columns) - set(frame.columns)))
+
+    def _refit(self, frame: DataFrame, is_trusted: str) -> AmountModel:
+        """Spark sums the products of all terms per level; those few sums are all that least squares needs."""
+        terms = self._terms()
+        factors = ["1D", *terms, "_target"]
+        rows = ", ".join(f"array({', '.join(f'sum(({min(a, b)}) * ({max(a, b)}))' for b in factors)})" for a in factors)
+        groups = self._scored(frame).groupBy("_level", F.expr(is_trusted)).agg(F.expr(f"array({rows})")).collect()
+        sums = {level: np.array(products) for level, trusted, products in groups if trusted}
+        if not sums:
+            return self
+
+        total = sum(sums.values())
+        scatter = sum(own - np.outer(own[0], own[0]) / own[0, 0] for own in sums.values())[1:, 1:]
+        weights = np.linalg.solve(scatter[:-1, :-1] + _RIDGE * np.eye(len(terms)), scatter[:-1, -1])
+        residual = np.append(-weights, 1)
+        by_level = [sums.get(level, total) for level in range(len(self.levels) + 1)]
+        return replace(
+            self,
+            weights=dict(zip(terms, weights.round(_DIGITS).tolist(), strict=True)),
+            steps=[round(float(own[0, 1:] @ residual / own[0, 0]), _DIGITS) for own in by_level],
+            error=round(math.sqrt(max(residual @ scatter @ residual / total[0, 0], _LEAST_SPREAD**2)), _DIGITS),
+        )
 
 
 def impute_amounts(table: Table, relation: Relation) -> DataFrame:
@@ -140,11 +157,10 @@ def impute_amounts(table: Table, relation: Relation) -> DataFrame:
 
     Rows whose target is null, zero or negative are ``filled``. Held-out rows have no bearing on the model.
     """
-    usable = _positive(table.column(relation.target).value)
+    usable, predicted = _positive(table.column(relation.target).value), f"predicted_{relation.target}"
     split = table.frame.withColumn("subset", subset(table.row_key.value, usable.isNotNull(), "filled"))
-    model = AmountModel.fit(split.where(F.col("subset") == TRAIN), relation)
-    predicted = f"predicted_{relation.target}"
-    return model.with_predictions(split, predicted).withColumn(f"final_{relation.target}", F.coalesce(usable, predicted))
+    expected = AmountModel.fit(split.where(F.col("subset") == TRAIN), relation).with_predictions(split, predicted)
+    return expected.withColumn(f"final_{relation.target}", F.coalesce(usable, predicted))
 
 
 def score_anomalies(frame: DataFrame, relation: Relation, flagged_share: float = FLAGGED_SHARE) -> DataFrame:
@@ -166,13 +182,12 @@ def _positive(number: Column) -> Column:
 
 
 def _scales(frame: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
-    """The scales of those columns that have a positive value."""
     positives = Table("positives", frame.select(*[_positive(frame[name]).alias(name) for name in names]))
-    quartiles = column_quantiles(positives.columns(), [0.25, 0.5, 0.75], exact=False)
-    return {
-        column.name: Scale(math.log(median), max((math.log(upper) - math.log(lower)) / _NORMAL_IQR, _LEAST_SPREAD))
-        for column, (lower, median, upper) in quartiles.items()
-    }
+    scales = dict.fromkeys(names, Scale())
+    for column, quartiles in column_quantiles(positives.columns(), [0.25, 0.5, 0.75], exact=False).items():
+        lower, median, upper = map(math.log, quartiles)
+        scales[column.name] = Scale(median, max((upper - lower) / _NORMAL_IQR, _LEAST_SPREAD))
+    return scales
 
 
 def _frequent_levels(frame: DataFrame, name: str) -> list[str]:

@@ -34,7 +34,7 @@ def learn_roles(catalog: DataFrame) -> DataFrame:
         _name_clues(),
         F.array(_clue("first", F.col("ordinal") == 1), _clue("first of type", F.col("ordinal") == 1, _declared_type())),
         F.transform(samples, lambda value: _clue("shape", _shape(value))),
-        F.transform(samples, lambda value: _clue("century", F.regexp_extract(value, r"\A([0-9]{2})[0-9]{2}-", 1))),
+        F.transform(samples, lambda value: _clue("century", F.when(value.substr(5, 1) == "-", value.substr(1, 2)))),
     )
     return _classify(catalog, clues, "steward_role", ROLES, CATEGORY)
 
@@ -65,10 +65,12 @@ def _name_clues() -> Column:
 
 
 def _shape(value: Column) -> Column:
-    """The value with each run of capitals, other letters or digits as one sign: ``Anna 12`` gives ``Aa 9``."""
-    for characters, sign in ((r"[\p{L}&&[^\p{Lu}]]++", "a"), (r"\p{Lu}++", "A"), ("[0-9]{5,}+", "#"), ("[0-9]++", "9")):
-        value = F.regexp_replace(value, characters, sign)
-    return value
+    """The value with each run of capitals, small letters or digits as one sign: ``Anna 12`` gives ``Aa 9``.
+
+    Five or more digits, which suggest an id rather than a quantity, give two signs.
+    """
+    masked = F.mask(value, F.lit("A"), F.lit("a"), F.lit("9"))
+    return F.regexp_replace(masked, r"(99)9{3,}+|([Aa9])\2++", "$1$2")
 
 
 def _classify(catalog: DataFrame, clues: Column, answer: str, allowed: Sequence[str], default: str) -> DataFrame:

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from assayer.functions.sql_text import quote_text
 from assayer.operators.frames import local_frame, union_all
@@ -21,24 +20,22 @@ LABEL_COLUMNS = ("table_name", "column_name")
 
 Measures = Callable[[TableColumn], Mapping[str, str]]
 
-# Decimals up to this precision stay different from each other as doubles.
-_DOUBLE_DIGITS = 15
-_EXACT_JSON = (
-    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-)
-_SLOT_TYPES = {"text": "STRING", "number": "DOUBLE", "whole": "BIGINT", "moment": "TIMESTAMP_NTZ"}
-
 
 def melt(columns: Sequence[TableColumn], with_row_key: bool = False) -> DataFrame:
     """One row per cell: ``column_no``, ``value`` and, if asked for, ``row_key``.
 
     The columns need a common type. Each table is scanned once.
     """
-    by_table = grouped(enumerate(columns), lambda pair: pair[1].table)
+    return melt_numbered(list(enumerate(columns)), with_row_key)
+
+
+def melt_numbered(numbered: Sequence[tuple[int, TableColumn]], with_row_key: bool = False) -> DataFrame:
+    """:func:`melt` for a part of a list of columns, which keep their places in the whole list."""
+    by_table = grouped(numbered, lambda pair: pair[1].table)
     return union_all(_melt_table(table, own, with_row_key) for table, own in by_table.items())
 
 
-def _melt_table(table: Table, numbered: Sequence[tuple[int, TableColumn]], with_row_key: bool = False) -> DataFrame:
+def _melt_table(table: Table, numbered: Sequence[tuple[int, TableColumn]], with_row_key: bool) -> DataFrame:
     ids = ["row_key"] if with_row_key else []
     wide = table.frame.selectExpr(
         *[f"{table.row_key.sql} AS {name}" for name in ids],
@@ -47,42 +44,6 @@ def _melt_table(table: Table, numbered: Sequence[tuple[int, TableColumn]], with_
     return wide.unpivot(ids, None, "name", "value").selectExpr(f"CAST(name AS INT) AS {COLUMN_NO}", "value", *ids)
 
 
-def value_counts(columns: Sequence[TableColumn]) -> DataFrame:
-    """One row per column and different value, with its number of ``rows``, in a single shuffle.
-
-    Columns may have any types. A value fills those of ``text``, ``number``, ``whole`` and ``moment``
-    that tell it apart and sort it. Null fills none and is marked ``is_null``. NaN is one value and
-    -0.0 equals 0.0.
-    """
-    parts = []
-    for (table, data_type), own in grouped(enumerate(columns), lambda pair: (pair[1].table, pair[1].data_type)).items():
-        slots = _slots(data_type)
-        typed = [f"CAST({slots.get(slot, 'NULL')} AS {kind}) AS {slot}" for slot, kind in _SLOT_TYPES.items()]
-        parts.append(_melt_table(table, own).selectExpr(COLUMN_NO, *typed))
-    counts = union_all(parts).groupBy(COLUMN_NO, *_SLOT_TYPES).agg(F.count("*").alias("rows"))
-    return counts.withColumn("is_null", F.expr(" AND ".join(f"{slot} IS NULL" for slot in _SLOT_TYPES)))
-
-
-def _slots(data_type: T.DataType) -> dict[str, str]:
-    match data_type:
-        case T.IntegralType():
-            return {"whole": "value"}
-        case T.DecimalType() if data_type.precision > _DOUBLE_DIGITS:
-            return {"text": "value", "number": "value"}
-        case T.FractionalType():
-            return {"number": "value"}
-        case T.TimestampNTZType() | T.DateType():
-            return {"moment": "value"}
-        case T.TimestampType():
-            return {"moment": "value", "whole": "unix_micros(value)"}
-        case T.StructType() | T.ArrayType() | T.MapType():
-            return {"text": f"to_json(value, {_EXACT_JSON})"}
-        case T.BinaryType():
-            return {"text": "hex(value)"}
-        case _:
-            return {"text": "value"}
-
-
 def measure_columns(columns: Sequence[TableColumn], measures: Measures) -> DataFrame:
     """One row per column with the SQL aggregates that ``measures`` names for it, from one scan per table."""
     parts = []

@@ -51,6 +51,15 @@ def rows_missing_from(frame: DataFrame, known: DataFrame) -> DataFrame:
     return both.groupBy(*names).agg(F.max("_known").alias("_known")).where("NOT _known").drop("_known")
 
 
+def with_computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Adds costly columns in a way that has each computed once per row.
+
+    Spark copies the expression of an ordinary column into every filter that mentions it, but it pushes no
+    filter below a generator.
+    """
+    return frame.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
     return _fold(list(conditions), or_)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.session import pin
+from assayer.session import pin, shuffle_partitions
 
 
 def _in_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -62,7 +62,9 @@ def offending_steps(
     blocks = _in_blocks(frame.withColumn("_source", F.spark_partition_id()), keys, [*order, "_source"])
     inside = Window.partitionBy("_block").orderBy(*keys, *order)
     candidates = (
-        blocks.withColumns({"previous": F.lag(row).over(inside), "_next": F.lead("_block").over(inside)})
+        # One block per task; hashing would send several to some tasks and none to others.
+        blocks.repartitionById(shuffle_partitions(frame.sparkSession), "_block")
+        .withColumns({"previous": F.lag(row).over(inside), "_next": F.lead("_block").over(inside)})
         .withColumn("_at_border", previous.isNull() | F.col("_next").isNull())
         .where(F.col("_at_border") | is_offence)
     )

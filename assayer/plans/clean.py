@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from assayer.cleaning.proposals import propose_cleaning
 from assayer.cleaning.steps import LOG_SCHEMA, Proposal, clean_table, cleaning_log, read_proposals
 from assayer.isolation import for_each, survivors, together
 from assayer.operators.frames import local_frame, union_all
@@ -20,7 +21,7 @@ def clean_to_silver(
     source: Schema,
     silver: Schema,
     metadata: Schema,
-    proposals: DataFrame | Sequence[Proposal],
+    proposals: DataFrame | Sequence[Proposal] | None = None,
     tables: TableNames = None,
     run: Run | None = None,
     profile_skipped: bool = True,
@@ -28,15 +29,17 @@ def clean_to_silver(
 ) -> DataFrame:
     """Overwrite each table's silver twin, cleaned or not, and overwrite and return the cleaning log.
 
-    A column whose expression fails stays as it is. A table that fails is logged and left out, or with
-    ``must_succeed`` raises once the others are stored.
+    Without ``proposals`` each table is cleaned as its own profile suggests. A column whose expression fails
+    stays as it is. A table that fails is logged and left out, or with ``must_succeed`` raises once the
+    others are stored.
     """
     spark, run = source.spark, run or Run()
     opened = source.open(tables)
     chosen = read_proposals(proposals, opened) if isinstance(proposals, DataFrame) else proposals
 
     def clean(table: Table) -> DataFrame:
-        cleaning = clean_table(table, chosen)
+        own = read_proposals(propose_cleaning(table.columns()), [table]) if chosen is None else chosen
+        cleaning = clean_table(table, own)
         _, log = together(
             spark,
             lambda: silver.overwrite(table.name, cleaning.cleaned.frame),

@@ -34,7 +34,7 @@ class Medallion:
     lake: Lake
     sources: Sequence[Table]
     specs: Sequence[RuleSpec]
-    proposals: DataFrame | Sequence[Proposal]
+    proposals: DataFrame | Sequence[Proposal] | None
     user_rules: DataFrame
     approved: ApprovedValues | None = None
 

@@ -6,55 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import LongType
 
-from assayer.functions.numbers import finite_sql
 from assayer.functions.sql_text import quote_text
-from assayer.operators.cells import (
-    COLUMN_NO,
-    labelled,
-    measure_columns,
-    per_column,
-    read_measures,
-    value_counts,
-    with_every_column,
-)
+from assayer.operators.cells import COLUMN_NO, labelled, measure_columns, per_column, read_measures
+from assayer.operators.distinct import column_statistics
 from assayer.tables import TableColumn
 
 # A sketch of 2^14 registers has a standard error of 0.8%, so 5% is six standard errors away.
 SKETCH_BITS = 14
 
 
-def column_statistics(columns: Sequence[TableColumn]) -> DataFrame:
-    """Per ``column_no``, exactly: ``value_count``, ``null_count``, ``distinct_count``, ``lowest`` and ``highest``.
-
-    The extremes are text. They ignore NaN and infinities, and nested columns have none.
-    """
-    slots = ("moment", finite_sql("number"), "whole", "text")
-    has_order = per_column(not column.is_nested for column in columns)
-    extremes = [
-        F.when(has_order, F.coalesce(*[F.expr(f"string({function}({slot}))") for slot in slots])).alias(name)
-        for name, function in (("lowest", "min"), ("highest", "max"))
-    ]
-    return (
-        with_every_column(value_counts(columns), columns)
-        .groupBy(COLUMN_NO)
-        .agg(
-            F.expr("sum(IF(NOT is_null, rows, 0)) AS value_count"),
-            F.expr("sum(IF(is_null, rows, 0)) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-            *extremes,
-        )
-    )
-
-
 def exact_profile(columns: Sequence[TableColumn]) -> DataFrame:
     """One row per column with its counts, and its extremes as numbers or as text, times cut to the second.
 
     Nested columns only get ``value_count`` and ``null_count``; pass their fields to learn more.
     """
-    flat = [column.derive(f"IF({column.sql} IS NULL, NULL, true)", BooleanType()) if column.is_nested else column
-            for column in columns]
+    flat = [_presence(column) if column.is_nested else column for column in columns]
     is_number = per_column(column.is_numeric for column in columns)
     is_text = per_column(column.is_text for column in columns)
     is_time = per_column(column.is_temporal for column in columns)
@@ -73,6 +41,10 @@ def exact_profile(columns: Sequence[TableColumn]) -> DataFrame:
     return labelled(profile, columns)
 
 
+def _presence(column: TableColumn) -> TableColumn:
+    return column.derive(f"IF({column.sql} IS NULL, NULL, 1L)", LongType())
+
+
 def distinct_estimate_sql(column: TableColumn) -> str:
     """Aggregate: about how many different non-null values the column has, and never more than its values."""
     sketch = f"hll_sketch_agg(IF({column.sql} IS NULL, NULL, xxhash64({column.sql})), {SKETCH_BITS})"

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.operators.distinct import different_in_word, word_of
 from assayer.operators.frames import local_frame, union_all
 from assayer.tables import Table, all_columns, grouped
 
@@ -50,13 +51,12 @@ def with_row_ids(table: Table) -> Table:
 def table_sizes(tables: Sequence[Table]) -> DataFrame:
     """For tables with row ids: their rows, the different ids among those, and their other columns."""
     return union_all(
-        # Ids are dense, so each task packs them 64 to a word before anything is shuffled.
-        table.frame.groupBy(F.shiftright(ROW_ID, 6))
-        .agg(F.count("*").alias("rows"), F.expr(f"bit_or(shiftleft(1L, int({ROW_ID} & 63))) AS seen"))
+        table.frame.groupBy(word_of(F.col(ROW_ID)))
+        .agg(F.count("*").alias("rows"), different_in_word(F.col(ROW_ID)).alias("ids"))
         .select(
             F.lit(table.name).alias("table_name"),
             F.expr("coalesce(sum(rows), 0) AS row_count"),
-            F.expr("coalesce(sum(bit_count(seen)), 0) AS distinct_row_ids"),
+            F.expr("coalesce(sum(ids), 0) AS distinct_row_ids"),
             F.lit(len(table.frame.columns) - 1).alias("column_count"),
         )
         for table in tables

@@ -16,6 +16,7 @@ from assayer.functions.parsing import parse_double
 from assayer.functions.text import blank_to_null, strip_white_space
 from assayer.functions.verdicts import NO_ANOMALY
 from assayer.operators.cells import LABEL_COLUMNS
+from assayer.operators.frames import with_computed_once
 from assayer.operators.lookups import lookup_join
 from assayer.operators.ordering import latest_rows
 from assayer.profiling.roles import ROLES
@@ -74,24 +75,19 @@ def reported_anomalies(catalog: DataFrame, replies: DataFrame, run: Run) -> Data
     """At most one verdict per column. A reply without braces reports no anomaly; broken JSON gives no row."""
     latest = _latest(replies, "anomaly", LABEL_COLUMNS).join(catalog, list(LABEL_COLUMNS), "left_semi")
     texts = latest.where("reply IS NOT NULL").withColumn("text", _extract("reply", _OUTERMOST_BRACES))
-    verdict = F.col("verdict")
-    score = F.zeroifnull(parse_double(strip_white_space(json_field(verdict, "confidence_score"))))
-    # Zero or one row comes out of an array, since a filter would be pushed down and parse each reply again.
-    found = F.when(F.col("text").isNull(), F.array(_verdict(F.lit(NO_ANOMALY), F.lit("Low"), F.lit(0.0)))).when(
-        verdict.isNotNull(), F.array(_verdict(json_field(verdict, "reason"), json_field(verdict, "severity"), score))
-    )
-    return texts.withColumn("verdict", strict_json(F.col("text"))).select(
+    verdict, is_silent = F.col("verdict"), F.col("is_silent")
+    parsed = with_computed_once(texts, verdict=strict_json(texts.text), is_silent=texts.text.isNull())
+    score = parse_double(strip_white_space(json_field(verdict, "confidence_score")))
+    return parsed.where(is_silent | verdict.isNotNull()).select(
         F.col("table_name").alias("table"),
         F.col("column_name").alias("column"),
-        F.inline(found),
+        F.when(is_silent, NO_ANOMALY).otherwise(json_field(verdict, "reason")).alias("reason"),
+        F.when(is_silent, "Low").otherwise(json_field(verdict, "severity")).alias("severity"),
+        F.zeroifnull(score).alias("confidence_score"),
         F.lit(run.iso_time).alias("detected_at"),
     )
 
 
-def _verdict(reason: Column, severity: Column, score: Column) -> Column:
-    return F.struct(reason.alias("reason"), severity.alias("severity"), score.alias("confidence_score"))
-
-
 def _extract(text: str | Column, pattern: str) -> Column:
     return blank_to_null(F.regexp_extract(text, pattern, 1))
 

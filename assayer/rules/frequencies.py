@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from assayer.functions.numbers import Bounds
 from assayer.functions.verdicts import status
 from assayer.isolation import for_each
-from assayer.operators.cells import COLUMN_NO, labelled, melt, value_counts, with_every_column
+from assayer.operators.cells import COLUMN_NO, labelled, melt, with_every_column
+from assayer.operators.distinct import column_statistics
 from assayer.operators.frames import union_all
 from assayer.operators.lookups import lookup_join
 from assayer.rules.lists import ApprovedValues, check_against
@@ -43,10 +44,8 @@ def duplicate_rows(columns: Sequence[TableColumn]) -> DataFrame:
 
 def distinct_counts(columns: Sequence[TableColumn]) -> DataFrame:
     """Per column: the table's ``row_count``, the exact ``distinct_count`` and their ratio, ``observed``."""
-    counts = with_every_column(value_counts(columns), columns).groupBy(COLUMN_NO)
-    return counts.agg(
-        F.expr("coalesce(sum(rows), 0) AS row_count"), F.expr("count_if(NOT is_null) AS distinct_count")
-    ).withColumn("observed", F.try_divide("distinct_count", "row_count"))
+    counts = column_statistics(columns).selectExpr(COLUMN_NO, "value_count + null_count AS row_count", "distinct_count")
+    return counts.withColumn("observed", F.try_divide("distinct_count", "row_count"))
 
 
 def check_unique_proportions(limits: Mapping[TableColumn, Bounds]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.functions.verdicts import ERROR, FAILED, PASSED, ROW_LEVEL, RULE_FAILED, UNKNOWN, status
+from assayer.operators.frames import union_all
 
 RULE_KEYS = ("table_name", "rule")
 STATUS_SCHEMA = """
@@ -40,12 +41,22 @@ def monthly_scorecard(log: DataFrame) -> DataFrame:
     A check belongs to the month of its last record. Repeated records change nothing.
     """
     failure_type = F.col("failure_type")
-    failing_row = F.when(failure_type.isin(ROW_LEVEL, RULE_FAILED), F.col("failed_row_id"))
-    checks = log.groupBy("execution_id", *RULE_KEYS).agg(
-        F.substring(F.max("run_timestamp"), 1, len("yyyy-MM")).alias("run_month"),
-        (F.count_if(F.col("status") == FAILED) == 0).alias("passed"),
-        (F.count_if(failure_type.isin(ERROR, UNKNOWN)) > 0).alias("erred"),
-        F.count_distinct(failing_row).alias("failing_rows"),
+    # The first step only hashes, so the slower maximum of a text sees one row per check and time.
+    moments = log.groupBy("execution_id", *RULE_KEYS, "run_timestamp").agg(
+        F.count_if(F.col("status") == FAILED).alias("failures"),
+        F.count_if(failure_type.isin(ERROR, UNKNOWN)).alias("errors"),
+    )
+    failing = log.where(failure_type.isin(ROW_LEVEL, RULE_FAILED)).groupBy("execution_id", *RULE_KEYS)
+    rows = failing.agg(F.count_distinct("failed_row_id").alias("failing_rows"))
+    checks = (
+        union_all([moments, rows])
+        .groupBy("execution_id", *RULE_KEYS)
+        .agg(
+            F.substring(F.max("run_timestamp"), 1, len("yyyy-MM")).alias("run_month"),
+            (F.sum("failures") == 0).alias("passed"),
+            (F.sum("errors") > 0).alias("erred"),
+            F.zeroifnull(F.sum("failing_rows")).alias("failing_rows"),
+        )
     )
     months = checks.groupBy("table_name", "run_month").agg(
         F.count("*").alias("checks"),

@@ -81,6 +81,8 @@ PHRASES = (
 NUMBER_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
 NEGATION = r"(?i)\b(?:not|no|never|cannot|none|nothing)\b|n't\b"
 REQUEST = r"(?i)\A\W*(?:please )?(?:find|flag|list|show|report|detect|identify|which|rows|records)\b"
+# In "every order has a customer", the column is named after such a word rather than before it.
+OWNERSHIP = r"(?i)\A(.*?)\b(?:has|have|needs?|belongs? to|with|without|whose|where)\b(.*)"
 
 # Everyday words, and the word that column names use for the same thing.
 SYNONYMS = {
@@ -170,7 +172,8 @@ def _best_columns(read: DataFrame, tables: Sequence[Table]) -> DataFrame:
     named = columns.select(F.struct("*").alias("column"), _words("name").alias("words"))
     vocabulary = named.selectExpr("column", "size(words) AS name_words", "explode(words) AS word")
 
-    words = read.select("rule_id", "said.kind", F.posexplode(_words("prose")).alias("place", "word"))
+    owned_first = read.withColumn("prose", F.regexp_replace("prose", OWNERSHIP, "$2 $1"))
+    words = owned_first.select("rule_id", "said.kind", F.posexplode(_words("prose")).alias("place", "word"))
     shared = words.join(vocabulary, "word").where("kind IN ('any', column.kind)")
     fit = F.expr("struct(count(*), count(*) - name_words, -min(place), column) AS fit")
     candidates = shared.groupBy("rule_id", "column", "name_words").agg(fit)

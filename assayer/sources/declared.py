@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from assayer.functions.parsing import READERS, matches_wholly, parse_boolean
 from assayer.functions.text import blank_to_null
-from assayer.operators.frames import any_of
+from assayer.operators.frames import with_computed_once
 from assayer.tables import MissingColumn, Table
 
 LOADED = "loaded"
@@ -39,16 +39,18 @@ def parse_lines(lines: DataFrame, line_column: str, fields: Sequence[DeclaredFie
     """
     split = lines.where(F.col(line_column) != "").withColumn("_parts", F.split(line_column, rf"\Q{separator}\E", -1))
     texts = {field.name: blank_to_null(F.get("_parts", place)) for place, field in enumerate(fields)}
-    typed = split.withColumns({field.name: field.read(texts[field.name]) for field in fields})
+    values = F.struct(*[field.read(texts[field.name]).alias(field.name) for field in fields])
+    filled = F.size(F.array_remove("_parts", ""))
+    typed = with_computed_once(split, _values=values, _filled=filled, _count=F.size("_parts"))
 
-    misfit = any_of(text.isNotNull() & F.col(name).isNull() for name, text in texts.items())
-    reason = F.when(F.size("_parts") != len(fields), "field_count").when(misfit, "bad_value")
+    fitting = sum(F.col("_values")[name].isNotNull().cast("int") for name in texts)
+    reason = F.when(F.col("_count") != len(fields), "field_count").when(fitting < F.col("_filled"), "bad_value")
     is_good = F.col("reason").isNull()
     return typed.withColumn("reason", reason).select(
         *lines.columns,
         F.when(is_good, LOADED).otherwise(QUARANTINED).alias("status"),
         "reason",
-        *[F.when(is_good, F.col(name)).alias(name) for name in texts],
+        *[F.when(is_good, F.col("_values")[name]).alias(name) for name in texts],
     )
 
 

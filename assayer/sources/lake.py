@@ -18,6 +18,8 @@ from assayer.tables import Table, table_list
 
 TableNames = str | Iterable[str] | None
 
+_OVERWRITE_MODE = "partitionOverwriteMode"
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -58,18 +60,21 @@ class Schema:
         """The tables of a comma list, or all of them. One that cannot be opened is logged and left out."""
         return survivors(self.spark, table_list(names) or self.table_names(), lambda name: Table(name, self.read(name)))
 
-    def register(self, table: str, path: str) -> None:
+    def register(self, table: str, path: str, **options: str) -> None:
         """Make existing files known as a table, without copying them."""
         self.create()
-        self.spark.catalog.createTable(self.sql_name(table), path, self.table_format)
+        options[_OVERWRITE_MODE] = "dynamic"
+        self.spark.catalog.createTable(self.sql_name(table), path, self.table_format, **options)
         if has_partition_folders(self.spark, path):
             self.spark.catalog.recoverPartitions(self.sql_name(table))
 
     def attach(self) -> None:
         """Register the tables that earlier sessions left at ``location``, for catalogs that forget them."""
         self.create()
-        unknown = [name for name in list_entries(self.spark, self.location) if not self.has(name)]
-        survivors(self.spark, unknown, lambda table: self.register(table, f"{self.location}/{table}"))
+        folders = {name: f"{self.location}/{name}" for name in list_entries(self.spark, self.location)}
+        unknown = [name for name, folder in folders.items() if not self.has(name) and list_entries(self.spark, folder)]
+        # A table that gained columns has them only in its newer files.
+        survivors(self.spark, unknown, lambda table: self.register(table, folders[table], mergeSchema="true"))
 
     def create_table(self, table: str, columns: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table, unless there is one of that name."""
@@ -77,7 +82,7 @@ class Schema:
         clauses = [f"({columns.toNullable().toDDL()}) USING {self.table_format}"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
+            clauses.append(f"OPTIONS ({_OVERWRITE_MODE} 'dynamic')")
         if self.location:
             clauses.append(f"LOCATION {quote_text(f'{self.location}/{table}')}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} {' '.join(clauses)}")
@@ -102,6 +107,9 @@ class Schema:
     def replace_partitions(self, table: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace just the partitions that ``frame`` has rows for, so that repeating it does no harm."""
         self.create_table(table, frame.schema, partition_by)
+        definition = self.spark.sql(f"SHOW CREATE TABLE {self.sql_name(table)}").collect()[0][0]
+        if f"'{_OVERWRITE_MODE}' = 'dynamic'".lower() not in definition.lower():
+            raise ValueError(f"{self.name}.{table} lacks the option {_OVERWRITE_MODE}=dynamic and would be emptied")
         self._aligned(table, frame).write.insertInto(self.sql_name(table), overwrite=True)
         self.refresh(table)
 
@@ -157,3 +165,8 @@ class Lake:
     def create_schemas(self) -> None:
         for schema in self.schemas:
             schema.create()
+
+    def attach(self) -> None:
+        """Find the tables that earlier sessions left under ``root``."""
+        for schema in self.schemas:
+            schema.attach()
