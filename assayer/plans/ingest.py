@@ -11,6 +11,7 @@ from assayer.isolation import error_text, for_each, together
 from assayer.operators.frames import local_frame
 from assayer.runs import Run, utc_now
 from assayer.sources.declared import LOADED, DeclaredField, parse_lines
+from assayer.sources.folders import exists
 from assayer.sources.lake import Schema
 from assayer.sources.landing import LandingFile, landing_files
 
@@ -30,6 +31,8 @@ def ingest_folder(folder: str, bronze: Schema, log_folder: str | None = None, ru
     time-stamped name in ``log_folder`` or else in the landing folder's ``_audit``.
     """
     spark, run = bronze.spark, run or Run()
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no landing folder {folder}")
     bronze.create()
     files = [file for file in landing_files(spark, folder) if file.format]
     owners = {file.table: file for file in files}
@@ -42,6 +45,8 @@ def ingest_folder(folder: str, bronze: Schema, log_folder: str | None = None, ru
 def ingest_file(file: LandingFile, bronze: Schema) -> DataFrame:
     """Overwrite the file's bronze table and return it, after checking that names and types survived."""
     source = file.read(bronze.spark)
+    if not source.columns:
+        raise ValueError(f"{file} has no columns")
     stored = bronze.overwrite(file.table, source)
     expected, actual = source.schema.simpleString(), stored.schema.simpleString()
     if actual != expected:

@@ -13,6 +13,11 @@ def _open(spark: SparkSession, folder: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    file_system, path = _open(spark, folder)
+    return file_system.exists(path)
+
+
 def list_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, in code point order; none if the folder is absent.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -115,17 +116,15 @@ def describe_landing(spark: SparkSession, folder: str) -> DataFrame:
     Sizes come from Spark's file listing, summed over the pieces of a file; no content is read.
     """
     files = landing_files(spark, folder)
-    tables = [file.table for file in files if file.table]
+    wanted = Counter(file.table for file in files if file.table)
     described = local_frame(
         spark,
-        [(file.name, file.format, file.table, tables.count(file.table) > 1) for file in files],
-        "file_name string, format string, table_name string, collides boolean",
+        [(file.name, 0, file.format, file.table, wanted[file.table] > 1) for file in files],
+        "file_name string, size_bytes bigint, format string, table_name string, collides boolean",
     )
+    if not files:
+        return described
     pieces = spark.read.format("binaryFile").load(literal_path(folder), recursiveFileLookup=True)
     relative_path = F.substr("path", F.lit(len(qualified_folder(spark, folder)) + 2))
-    sizes = pieces.groupBy(F.substring_index(relative_path, "/", 1).alias("file_name")).agg(
-        F.sum("length").alias("size_bytes")
-    )
-    return described.join(sizes, "file_name", "left").select(
-        "file_name", F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"), "format", "table_name", "collides"
-    )
+    sizes = pieces.groupBy(F.substring_index(relative_path, "/", 1).alias("file_name")).agg(F.sum("length").alias("sum"))
+    return described.join(sizes, "file_name", "left").withColumn("size_bytes", F.zeroifnull("sum")).drop("sum")

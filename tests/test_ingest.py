@@ -45,8 +45,17 @@ def test_every_format_loads_and_bad_files_fail_alone(spark, lake, tmp_path):
     assert spark.read.json(str(tmp_path / "_audit" / "audit_log_*")).count() == 2 * len(audit)
 
 
-def test_an_empty_folder_gives_an_empty_audit(lake, tmp_path):
+def test_an_empty_folder_gives_an_empty_audit_but_an_absent_one_is_a_mistake(lake, tmp_path):
     assert ingest_folder(str(tmp_path), lake.bronze).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        ingest_folder(str(tmp_path / "mistyped"), lake.bronze)
+
+
+def test_a_file_that_arrives_empty_leaves_its_table_alone(lake, tmp_path):
+    for text, status in {"a\n1\n": "Success", "": "Failed"}.items():
+        (tmp_path / "rates.csv").write_text(text)
+        assert ingest_folder(str(tmp_path), lake.bronze).first().status == status
+    assert_rows(lake.bronze.read("rates"), [(1,)])
 
 
 def test_listing_sums_pieces_and_shows_collisions(spark, tmp_path):
