@@ -9,18 +9,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.numbers import fences, finite, is_finite, is_outlier, sample_deviation
-from assayer.operators.frames import union_all
-from assayer.operators.lookups import Lookup
-from assayer.operators.quantiles import QUARTILES, count_finite_values, group_quantiles
-from assayer.session import pin
+from assayer.functions.numbers import fences, finite, is_outlier
+from assayer.operators.histograms import settle_by_histograms
+from assayer.operators.lookups import lookup_join
+from assayer.operators.quantiles import QUARTILES, group_quantiles
 
 DEVIATIONS = 3.0
-# A group with at most this many different values is small enough to be finished inside one task.
-VALUES_PER_TASK = 500_000
 
 _OUTCOME_SCHEMA = """
-    rounds int, kept_count bigint, removed_count bigint, kept_min double, kept_max double, kept_mean double
+    rounds int, kept_count bigint, removed_count bigint, kept_min double, kept_max double, kept_mean double,
+    unclear array<bigint>
 """
 
 
@@ -34,84 +32,59 @@ def with_fence_verdicts(frame: DataFrame, keys: Sequence[str], value: Column) ->
     lower, upper = F.col("_lower"), F.col("_upper")
     outlying = is_outlier(value, lower, upper).eqNullSafe(True)
     capped = F.when(outlying, F.greatest(lower, F.least(value, upper))).otherwise(finite(value))
-    fenced = Lookup(limits, keys).join(frame, "left")
+    fenced = lookup_join(frame, limits, keys, "left")
     return fenced.withColumns({"is_outlier": outlying, "capped": capped}).drop("_lower", "_upper")
 
 
-def stable_ranges(
-    frame: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    deviations: float = DEVIATIONS,
-    values_per_task: int = VALUES_PER_TASK,
-) -> DataFrame:
+def stable_ranges(frame: DataFrame, keys: Sequence[str], value: Column, deviations: float = DEVIATIONS) -> DataFrame:
     """Per group, remove the finite values far from the mean of the remaining ones, until none is left to remove.
 
     One row per group says in how many ``rounds`` something went, the ``kept_count`` and ``removed_count``,
     and ``kept_min``, ``kept_max`` and ``kept_mean``. What remains is all values between those two ends.
 
-    Groups with few different values, however many rows they have, are finished in one step from their
-    value counts. The others take one aggregation per pass, which shuffles no rows.
+    The removals are played through on the group's histogram, so dozens of them cost only a few scans.
     """
-    counts = pin(count_finite_values(frame, keys, value))
-    large = Lookup(counts.groupBy(*keys).count().where(F.col("count") > values_per_task).drop("count"), keys)
-    small = large.join(counts, "left_anti") if large.rows else counts
-    outcomes = [_finish_in_task(small, keys, deviations)]
-    if large.rows:
-        numbers = frame.where(is_finite(value)).select(*keys, value.cast("double").alias("value"))
-        outcomes.append(_finish_in_passes(numbers, large.frame, deviations))
-    return union_all(outcomes)
+
+    def settle(bins: DataFrame) -> DataFrame:
+        listed = F.expr("sort_array(collect_list(struct(low, high, rows, mean, variance, bin))) AS bins")
+        figures = [f"bins.{name}" for name in ("bin", "low", "high", "rows", "mean", "variance")]
+        histograms = bins.fillna(0, "bin").groupBy(*keys).agg(listed)
+        return histograms.select(*keys, _removals(deviations)(*figures).alias("outcome")).select(*keys, "outcome.*")
+
+    return settle_by_histograms(frame, keys, value, settle)
 
 
 def within_ranges(frame: DataFrame, ranges: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """The rows whose value remains according to :func:`stable_ranges`."""
-    joined = Lookup(ranges.select(*keys, "kept_min", "kept_max"), keys).join(frame)
+    joined = lookup_join(frame, ranges.select(*keys, "kept_min", "kept_max"), keys)
     return joined.where(value.between(F.col("kept_min"), F.col("kept_max"))).drop("kept_min", "kept_max")
 
 
-def _finish_in_task(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    def finish(pairs: np.ndarray) -> dict:
-        values, rows = pairs.reshape(-1, 2)[np.argsort(pairs[::2])].T
-        total, rounds = rows.sum(), 0
-        while len(values) > 1:
-            distances = np.abs(values - np.average(values, weights=rows))
-            is_far = distances > deviations * np.sqrt((rows * distances**2).sum() / (rows.sum() - 1))
-            if not is_far.any():
+def _removals(deviations: float):
+    """The outcome for each histogram. It is a closure, so that executors need not import this package."""
+
+    def play(bins: np.ndarray, low: np.ndarray, high: np.ndarray, rows, means, variances) -> tuple:
+        kept, is_cut, rounds = np.ones(len(bins), bool), np.zeros(len(bins), bool), 0
+        means = means.clip(low, high)
+        while low[kept].min() < high[kept].max():
+            mean = np.average(means[kept], weights=rows[kept])
+            squares = rows[kept] @ (variances[kept] + (means[kept] - mean) ** 2)
+            reach = deviations * np.sqrt(squares / (rows[kept].sum() - 1))
+            is_far = kept & (np.abs(means - mean) > reach)
+            is_inside = (mean - low <= reach) & (high - mean <= reach)
+            is_outside = (mean - high > reach) | (low - mean > reach)
+            is_cut |= kept & ~is_inside & ~is_outside
+            if not is_far.any() or is_far[kept].all():
                 break
-            values, rows, rounds = values[~is_far], rows[~is_far], rounds + 1
-        counted = {"rounds": rounds, "kept_count": int(rows.sum()), "removed_count": int(total - rows.sum())}
-        return {**counted, "kept_min": values[0], "kept_max": values[-1], "kept_mean": np.average(values, weights=rows)}
+            kept, rounds = kept & ~is_far, rounds + 1
+
+        # A bin that a limit cuts through was judged as a whole, so the true limits may lie in its neighbours.
+        is_unclear = (is_cut | np.roll(is_cut, 1) | np.roll(is_cut, -1)) & (low < high)
+        remaining = (low[kept].min(), high[kept].max(), np.average(means[kept], weights=rows[kept]))
+        return rounds, rows[kept].sum(), rows[~kept].sum(), *remaining, bins[is_unclear]
 
     @F.pandas_udf(_OUTCOME_SCHEMA)
-    def outcome(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(finish, groups))
-
-    packed = counts.groupBy(*keys).agg(F.flatten(F.collect_list(F.array("value", "rows"))).alias("pairs"))
-    return packed.select(*keys, outcome("pairs").alias("outcome")).select(*keys, "outcome.*")
-
-
-def _finish_in_passes(numbers: DataFrame, groups: DataFrame, deviations: float) -> DataFrame:
-    keys = groups.columns
-    ranges = groups.selectExpr("*", "0 AS rounds", "double('-inf') AS low", "double('inf') AS high")
-    kept = F.when(F.col("value").between(F.col("low"), F.col("high")), F.col("value"))
-    reach = F.when(F.min(kept) < F.max(kept), deviations * sample_deviation(kept))
-    is_stable = F.expr("low = kept_min AND high = kept_max")
-
-    finished = []
-    while (unfinished := Lookup(ranges, keys)).rows:
-        measured = pin(
-            unfinished.join(numbers)
-            .groupBy(*keys, "rounds")
-            .agg(
-                F.count(kept).alias("kept_count"),
-                F.count_if(kept.isNull()).alias("removed_count"),
-                F.min(kept).alias("kept_min"),
-                F.max(kept).alias("kept_max"),
-                F.avg(kept).alias("kept_mean"),
-                F.greatest(F.min(kept), F.avg(kept) - reach).alias("low"),
-                F.least(F.max(kept), F.avg(kept) + reach).alias("high"),
-            )
-        )
-        finished.append(measured.where(is_stable).drop("low", "high"))
-        ranges = measured.where(~is_stable).select(*keys, F.expr("rounds + 1 AS rounds"), "low", "high")
-    return union_all(finished)
+    def removals(*figures: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([play(*histogram) for histogram in zip(*figures, strict=True)])
+
+    return removals

@@ -9,7 +9,6 @@ from assayer.cleaning.numbers import MEAN, MEDIAN, fill_missing, round_non_negat
 from assayer.cleaning.outliers import stable_ranges, with_fence_verdicts, within_ranges
 from assayer.freight.data import ORDERS, SCANS, FreightData
 from assayer.learning.amounts import Relation, impute_amounts, score_anomalies
-from assayer.session import pin
 from assayer.sources.lake import Lake
 
 TARIFF = Relation(target="amount", numbers=("weight_kg", "distance_km"), category="service_level")
@@ -47,7 +46,7 @@ def capped_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stable_weight_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove extreme weights per depot until gross errors no longer hide smaller ones; store the rest as silver."""
     scans, weight = FreightData(spark, data_dir).frame(SCANS), F.col("weight_kg")
-    ranges = pin(stable_ranges(scans, ["depot_code"], weight))
+    ranges = stable_ranges(scans, ["depot_code"], weight)
     Lake.sandbox(spark).silver.overwrite(SCANS, within_ranges(scans, ranges, ["depot_code"], weight))
     return ranges
 

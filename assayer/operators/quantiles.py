@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from assayer.functions.numbers import is_finite
 from assayer.functions.sql_text import quote_number
 from assayer.operators.cells import COLUMN_NO, melt, per_column
-from assayer.operators.ordering import running_totals
+from assayer.operators.histograms import settle_by_histograms
 from assayer.tables import TableColumn
 
 QUARTILES = (0.25, 0.75)
@@ -28,26 +28,24 @@ BINS_PER_DOUBLING = 256
 BINS_PER_ZOOM = 16_384
 
 
-def count_finite_values(frame: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """One row per group and finite ``value``, with its number of ``rows``."""
-    numbers = frame.where(is_finite(value)).select(*keys, value.cast("double").alias("value"))
-    return numbers.groupBy(*keys, "value").agg(F.count("*").alias("rows"))
-
-
 def group_quantiles(frame: DataFrame, keys: Sequence[str], value: Column, probabilities: Sequence[float]) -> DataFrame:
-    """One row per group that has finite values, with the array ``quantiles``.
-
-    Values are counted first and then ranked by running totals, so no task sees more than a block of them.
-    """
-    ranked = running_totals(count_finite_values(frame, keys, value), keys, ["value"], ["rows"])
-    quantiles = []
-    for share in _shares(probabilities):
-        position = _position_sql("rows_total", share)
-        lower = f"min(IF(rows_upto > floor({position}), value, NULL))"
-        upper = f"min(IF(rows_upto > ceil({position}), value, NULL))"
+    """One row per group that has finite values, with the array ``quantiles``. There may be any number of groups."""
+    shares, quantiles = _shares(probabilities), []
+    for share in shares:
+        position = _position_sql(share)
+        lower, upper = (f"min(IF(upto > {rounded}({position}), low, NULL))" for rounded in ("floor", "ceil"))
         quantiles.append(f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))")
-    array = F.expr(f"array({', '.join(quantiles)})")
-    return ranked.groupBy(*keys, "rows_total").agg(array.alias("quantiles")).drop("rows_total")
+
+    def settle(bins: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        ranked = bins.withColumns({"upto": F.sum("rows").over(group.orderBy("low")), "total": F.sum("rows").over(group)})
+        answers = ranked.where(_is_wanted_sql(shares)).groupBy(*keys, "total")
+        return answers.agg(
+            F.expr(f"array({', '.join(quantiles)}) AS quantiles"),
+            F.expr("collect_list(bin) FILTER (WHERE low < high) AS unclear"),
+        ).drop("total")
+
+    return settle_by_histograms(frame, keys, value, settle)
 
 
 @dataclass(frozen=True)
@@ -126,15 +124,22 @@ def _wanted_bins(
         F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     upto = skipped + F.expr(f"sum(rows) OVER (PARTITION BY {COLUMN_NO} ORDER BY low)")
-    positions = [_position_sql("total", share) for share in shares]
-    is_wanted = " OR ".join(f"(upto > floor({position}) AND upto - rows <= ceil({position}))" for position in positions)
-    wanted = histogram.withColumns({"upto": upto, "total": total}).where(is_wanted).collect()
+    wanted = histogram.withColumns({"upto": upto, "total": total}).where(_is_wanted_sql(shares)).collect()
     return [
         _Bin(columns[row[COLUMN_NO]], row.low, row.high, range(row.upto - row.rows, row.upto), row.total)
         for row in wanted
     ]
 
 
+def _is_wanted_sql(shares: Sequence[Fraction]) -> str:
+    """Whether a bin holds a neighbour of a wanted position. A rough test spares most bins the decimal arithmetic."""
+    return " OR ".join(
+        f"IF((total - 1) * {float(share)}D BETWEEN upto - rows - 2 AND upto + 2, "
+        f"upto > floor({_position_sql(share)}) AND upto - rows <= ceil({_position_sql(share)}), false)"
+        for share in shares
+    )
+
+
 def _shares(probabilities: Sequence[float]) -> list[Fraction]:
     """Probabilities as fractions, which keep whole positions whole: 100 * 0.07 is not 7 in floating point."""
     if not all(0 <= probability <= 1 for probability in probabilities):
@@ -142,5 +147,5 @@ def _shares(probabilities: Sequence[float]) -> list[Fraction]:
     return [Fraction(f"{probability:.15f}") for probability in probabilities]
 
 
-def _position_sql(total: str, share: Fraction) -> str:
-    return f"(({total} - 1) * {float(share):.15f}BD)"
+def _position_sql(share: Fraction) -> str:
+    return f"((total - 1) * {float(share):.15f}BD)"

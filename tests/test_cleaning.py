@@ -106,18 +106,20 @@ def remove_until_stable(values: list[float]) -> tuple[int, list[float]]:
     return passes, values
 
 
-@pytest.mark.parametrize("values_per_task", [0, 100, 10_000])
-def test_outliers_go_until_stable_on_either_path(make_table, values_per_task):
+def test_outliers_go_until_stable_however_crowded_the_values(make_table):
     draw = random.Random(6)
     groups = {
         "skewed": [round(draw.lognormvariate(2, 0.5), 2) for _ in range(400)] + [1e4, 1e7],
+        "both signs": [draw.gauss(0, 1) ** 3 for _ in range(3000)] + [0.0, -0.0],
+        "in a few bins": [1000 + draw.lognormvariate(-3, 1) for _ in range(2000)],
+        "in one bin": [-5e9 - round(draw.expovariate(0.01)) for _ in range(2000)],
         None: [1.0] * 30 + [2.0, 500.0],
         "constant": [0.1] * 7,
         "single": [5.0],
     }
     rows = [(name, value) for name, own in groups.items() for value in own] + [("no numbers", float("nan"))]
     frame = make_table("name string, weight double", rows).frame
-    ranges = stable_ranges(frame, ["name"], F.col("weight"), values_per_task=values_per_task)
+    ranges = stable_ranges(frame, ["name"], F.col("weight"))
 
     outcomes = {name: remove_until_stable(own) for name, own in groups.items()}
     expected = [

@@ -48,10 +48,16 @@ def test_quantiles_lie_from_zero_to_one(make_table):
 
 def test_group_quantiles_with_a_hot_and_a_null_group(make_table, as_if_large):
     draw = random.Random(2)
-    groups = {"hot": [round(draw.gauss(0, 5), 1) for _ in range(900)], None: [3.0, 1.0, 2.0], "single": [7.0]}
+    groups = {
+        "hot": [round(draw.gauss(0, 5), 1) for _ in range(900)],
+        "adjacent doubles": [1 + draw.randrange(500) * 2**-52 for _ in range(1001)],
+        None: [3.0, 1.0, 2.0],
+        "single": [7.0],
+    }
     table = make_table("name string, value double", [(name, value) for name, own in groups.items() for value in own])
     found = dict(group_quantiles(table.frame, ["name"], F.col("value"), PROBABILITIES).collect())
     assert found == {name: pytest.approx(np.quantile(own, PROBABILITIES)) for name, own in groups.items()}
+    assert found["adjacent doubles"] == np.quantile(groups["adjacent doubles"], PROBABILITIES).tolist()
 
 
 def test_running_totals_cross_block_borders(spark, as_if_large):
