@@ -122,7 +122,8 @@ def cleaning_log(cleaning: Cleaning, run: Run, profile_skipped: bool = True) ->
     Exact distinct counts are the costly part; ``profile_skipped=False`` spares them for untouched columns.
     """
     before = [step.column for step in cleaning.steps if profile_skipped or step.status != SKIPPED]
-    after = {step.column: cleaning.cleaned.column(step.column.name) for step in cleaning.steps if step.status == CLEANED}
+    replaced = [step.column for step in cleaning.steps if step.status == CLEANED]
+    after = {column: cleaning.cleaned.column(column.name) for column in replaced}
     columns = [*before, *after.values()]
     figures = by_column(column_statistics(columns), columns) if columns else {}
 

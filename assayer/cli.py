@@ -50,6 +50,7 @@ OPTIONS = {
     "--sentence": {"help": "one rule in plain words"},
     "--resume": {"metavar": "EXECUTION_ID", "help": "go on with a run that broke off"},
 }
+RULE_OPTIONS = ("--rules", "--condition", "--sentence")
 
 
 def setup(lake: Lake, options: Namespace) -> DataFrame:
@@ -85,9 +86,9 @@ def validate(lake: Lake, options: Namespace) -> DataFrame:
     """Run rules, and overwrite the passed, failed and errors tables."""
     source, approved = _layer(lake, options), _approved(lake.spark, options.approved)
     if options.specs:
-        chosen = table_list(options.tables)
-        specs = [spec for spec in read_specs(_read(lake.spark, options.specs)) if not chosen or spec.table_name in chosen]
-        records = validate_specs(source, lake.validation, specs, approved)
+        chosen, specs = table_list(options.tables), read_specs(_read(lake.spark, options.specs))
+        wanted = [spec for spec in specs if not chosen or spec.table_name in chosen]
+        records = validate_specs(source, lake.validation, wanted, approved)
     else:
         contract = _contract(lake.spark, options.contract)
         records = validate_tables(source, lake.validation, options.tables, contract, approved)
@@ -168,9 +169,9 @@ JOBS: dict[Job, Sequence[str]] = {
     anomalies: ["--tables", "--layer", "--replies"],
     propose: ["--tables", "--layer"],
     clean: ["--tables", "--proposals"],
-    rule: ["--tables", "--rules", "--condition", "--sentence"],
+    rule: ["--tables", *RULE_OPTIONS],
     dashboard: [],
-    run: ["landing", "--tables", "--specs", "--approved", "--proposals", "--rules", "--condition", "--sentence", "--resume"],
+    run: ["landing", "--tables", "--specs", "--approved", "--proposals", *RULE_OPTIONS, "--resume"],
 }
 
 

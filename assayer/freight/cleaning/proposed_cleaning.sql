@@ -7,7 +7,8 @@ WITH cells AS (
         )::INT) FILTER (text IS NOT NULL) >= 0.95 THEN ('to_date', count(text))
         WHEN regexp_matches(column_name, '_(ref|code)$') AND bool_or(upper(text) != value)
             THEN ('upper_trim', count(*) FILTER (upper(text) != value))
-        WHEN count(DISTINCT lower(text)) < count(DISTINCT text) THEN ('lower_trim', count(*) FILTER (lower(text) != value))
+        WHEN count(DISTINCT lower(text)) < count(DISTINCT text)
+            THEN ('lower_trim', count(*) FILTER (lower(text) != value))
         WHEN bool_or(text != value) THEN ('trim', count(*) FILTER (text != value))
         WHEN is_numeric AND NOT ends_with(column_name, '_id') AND count(value) BETWEEN 1 AND count(*) - 1
             THEN ('fill_median', count(*) - count(value))

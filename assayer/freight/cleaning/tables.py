@@ -5,11 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.cleaning.proposals import propose_cleaning
+from assayer.cleaning.steps import SKIPPED, clean_table, read_proposals
 from assayer.freight.data import FreightData
+from assayer.isolation import for_each
 from assayer.plans.clean import clean_to_silver
+from assayer.rules.catalog import ROW_RULES
+from assayer.rules.specs import read_specs
+from assayer.rules.suite import run_suite
 from assayer.sources.lake import Lake
 from assayer.tables import all_columns
 
+_LOG_COLUMNS = (
+    *("table_name", "column_name", "status", "rule"),
+    *(f"pre_stats.`{figure}` AS pre_{figure}" for figure in ("count", "distinct", "nulls")),
+    *(f"post_stats.`{figure}` AS post_{figure}" for figure in ("count", "distinct", "nulls")),
+)
+
 
 def proposed_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one cleaning action per bronze column, with the number of rows that it would touch."""
@@ -20,9 +31,23 @@ def silver_cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver tables with the newest proposal for each column, and return counts before and after."""
     data, lake = FreightData(spark, data_dir), Lake.sandbox(spark)
     log = clean_to_silver(data.register_bronze(lake.bronze), lake.silver, lake.metadata, data.frame("cleaning_rules"))
-    counts = [
-        f"{moment}_stats.`{figure}` AS {moment}_{figure}"
-        for moment in ("pre", "post")
-        for figure in ("count", "distinct", "nulls")
-    ]
-    return log.selectExpr("table_name", "column_name", "status", "rule", *counts, "reason_if_skipped")
+    return log.selectExpr(*_LOG_COLUMNS, "reason_if_skipped")
+
+
+def self_cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver tables as their own profiles suggest, and return what that did to each touched column."""
+    lake = Lake.sandbox(spark)
+    bronze = FreightData(spark, data_dir).register_bronze(lake.bronze)
+    log = clean_to_silver(bronze, lake.silver, lake.metadata, profile_skipped=False)
+    return log.where(log.status != SKIPPED).selectExpr(*_LOG_COLUMNS, "changed_rows")
+
+
+def cleaning_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before the proposals are adopted: how many values break each configured row rule without and with them."""
+    data = FreightData(spark, data_dir)
+    bronze, approved = data.bronze(), data.approved()
+    specs = read_specs(data.frame("rule_specs"), ROW_RULES)
+    proposals = read_proposals(data.frame("cleaning_rules"), bronze)
+    cleaned = for_each(spark, bronze, lambda table: clean_table(table, proposals).cleaned)
+    before, after = for_each(spark, (bronze, cleaned), lambda tables: run_suite(spark, tables, specs, approved))
+    return before.compared_with(after)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assayer.cleaning.categories import standardise_categories
 from assayer.cleaning.spellings import group_spellings

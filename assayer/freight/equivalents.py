@@ -19,7 +19,8 @@ def equivalent_sql(query: Callable) -> str | None:
     if not path.exists():
         return None
     statement = _read(path)
-    views = [f"{name} AS ({_read(Path(__file__).with_name(f'{name}.sql'))})" for name in SHARED_VIEWS if name in statement]
+    shared = [Path(__file__).with_name(f"{name}.sql") for name in SHARED_VIEWS if name in statement]
+    views = [f"{view.stem} AS ({_read(view)})" for view in shared]
     return f"WITH {', '.join(views)}\nFROM ({statement})" if views else statement
 
 

@@ -7,8 +7,8 @@ WITH daily AS (
     GROUP BY ALL
 )
 SELECT *, sum(null_count) OVER earlier / sum(row_count) OVER earlier AS baseline_share,
-    (null_count >= 3 AND null_count * sum(row_count) OVER earlier > 3 * row_count * sum(null_count) OVER earlier) IS TRUE
-        AS is_spike
+    (null_count >= 3 AND null_count * sum(row_count) OVER earlier > 3 * row_count * sum(null_count) OVER earlier)
+        IS TRUE AS is_spike
 FROM daily
 WINDOW earlier AS (
     PARTITION BY column_name ORDER BY batch_date RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING

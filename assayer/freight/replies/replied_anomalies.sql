@@ -5,7 +5,8 @@ WITH verdicts AS (
     WHERE task = 'anomaly'
     QUALIFY row_number() OVER (PARTITION BY table_name, column_name ORDER BY received_at DESC, reply_id DESC) = 1
 )
-SELECT table_name AS "table", column_name AS "column", verdict ->> 'reason' AS reason, verdict ->> 'severity' AS severity,
+SELECT table_name AS "table", column_name AS "column",
+    verdict ->> 'reason' AS reason, verdict ->> 'severity' AS severity,
     coalesce(try_cast(verdict ->> 'confidence_score' AS DOUBLE), 0) AS confidence_score
 FROM verdicts
 WHERE json_valid(verdict)

@@ -7,10 +7,9 @@ WITH proposals AS (
     QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY received_at DESC, reply_id DESC) = 1
 )
 SELECT table_name, column_name, data_type AS actual_data_type,
-    lower(
-        list_filter(json_extract(proposal, '$[*]'), lambda entry: lower(entry ->> 'column_name') = lower(column_name))[1]
-        ->> 'inferred_data_type'
-    ) AS inferred_data_type,
+    lower(list_filter(
+        json_extract(proposal, '$[*]'), lambda entry: lower(entry ->> 'column_name') = lower(column_name)
+    )[1] ->> 'inferred_data_type') AS inferred_data_type,
     (inferred_data_type = lower(data_type)) IS TRUE AS is_matched
 FROM catalog_columns JOIN proposals USING (table_name)
 WHERE json_valid(proposal)

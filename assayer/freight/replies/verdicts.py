@@ -1,4 +1,4 @@
-"""Types, roles, anomalies, cleaning expressions and rules, read out of the recorded replies."""
+"""Questions for a model, and the types, roles, anomalies, cleaning expressions and rules in its replies."""
 
 from __future__ import annotations
 
@@ -7,9 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.freight.data import FreightData
 from assayer.plans.metadata import check_types_from_replies, detect_anomalies_from_replies, label_columns_from_replies
 from assayer.replies.proposals import cleaning_proposals, rule_proposals
+from assayer.replies.requests import model_requests
 from assayer.sources.lake import Lake
 
 
+def questions_on_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions to ask a model about the bronze tables, each with the profile that it needs to answer."""
+    return model_requests(FreightData(spark, data_dir).bronze())
+
+
 def replied_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog column's declared type beside the one that the latest reply on its table proposes."""
     return check_types_from_replies(*_catalog_and_replies(spark, data_dir), Lake.sandbox(spark).metadata)

@@ -1,6 +1,8 @@
 WITH dimensions(dq_dimension, names) AS (VALUES
     ('Completeness', ['to_exist', 'values_to_not_be_null']),
-    ('Uniqueness', ['values_to_be_unique', 'proportion_of_unique_values_to_be_between', 'distinct_values_to_be_in_set']),
+    ('Uniqueness', [
+        'values_to_be_unique', 'proportion_of_unique_values_to_be_between', 'distinct_values_to_be_in_set'
+    ]),
     ('Validity', [
         'values_to_be_in_type_list', 'values_to_be_in_set', 'most_common_value_to_be_in_set',
         'value_lengths_to_be_between', 'values_to_be_between', 'min_to_be_between', 'max_to_be_between',

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assayer.freight import limits
-from assayer.freight.data import CUSTOMERS, ORDERS, FreightData
+from assayer.freight.data import CUSTOMERS, ORDERS, SCANS, FreightData
 from assayer.plans.metadata import publish_rule_catalog
 from assayer.plans.validate import quarantine_rows, store_findings, validate_specs, validate_tables
 from assayer.rules import rows
 from assayer.rules.catalog import AGGREGATE_RULES, ROW_RULES, Rule, with_usage
 from assayer.rules.contracts import check_contract
-from assayer.rules.lists import in_master, sample_failures
+from assayer.rules.lists import ApprovedValues, in_master, sample_failures, unapproved_values
 from assayer.rules.specs import read_specs
 from assayer.rules.suite import run_suite
 from assayer.sources.lake import Lake
@@ -65,6 +67,18 @@ def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("order_id", "updated_at", "failed_rules", "failure_count")
 
 
+def codes_unseen_in_first_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Without any master list: the codes that the first quarter never had, with the rows that they affect."""
+    orders, scans = FreightData(spark, data_dir).tables(ORDERS, SCANS)
+    early_orders = replace(orders, frame=orders.frame.where(F.col("created_at") < limits.SECOND_QUARTER))
+    early_scans = replace(scans, frame=scans.frame.where(F.col("received_at") < limits.SECOND_QUARTER))
+    trusted = [
+        *early_orders.columns("currency", "status", "service_level", "country_code"),
+        *early_scans.columns("depot_code", "status"),
+    ]
+    return unapproved_values([orders, scans], ApprovedValues.seen_in(trusted))
+
+
 def schema_contract_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the tables have the columns and types that their schema contract requires."""
     data = FreightData(spark, data_dir)

@@ -27,6 +27,12 @@ def user_rule_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_user_rules(data.register_bronze(lake.silver), lake.gold, data.frame("user_rules"))
 
 
+def user_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: how many rows each rule would log for each table, or why it would log nothing."""
+    data = FreightData(spark, data_dir)
+    return apply_user_rules(data.frame("user_rules"), data.bronze()).coverage()
+
+
 def rules_from_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition that each user's description in words stands for, tried on the tables before it is adopted.
 

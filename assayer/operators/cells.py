@@ -70,6 +70,11 @@ def per_column(sql_values: Iterable[object]) -> Column:
     return F.expr(f"array({', '.join(map(str, sql_values))})[{COLUMN_NO}]")
 
 
+def per_column_text(texts: Iterable[str]) -> Column:
+    """For each row, the text that stands at the place of its column."""
+    return per_column(map(quote_text, texts))
+
+
 def with_every_column(summary: DataFrame, columns: Sequence[TableColumn]) -> DataFrame:
     """Adds one row of nulls per column, so that columns without values survive the next grouping."""
     numbers = local_frame(summary.sparkSession, [(number,) for number in range(len(columns))], f"{COLUMN_NO} int")
@@ -79,7 +84,7 @@ def with_every_column(summary: DataFrame, columns: Sequence[TableColumn]) -> Dat
 def labelled(frame: DataFrame, columns: Sequence[TableColumn]) -> DataFrame:
     """Replaces ``column_no`` by leading ``table_name`` and ``column_name``."""
     return frame.select(
-        per_column(quote_text(column.table.name) for column in columns).alias("table_name"),
-        per_column(quote_text(column.name) for column in columns).alias("column_name"),
+        per_column_text(column.table.name for column in columns).alias("table_name"),
+        per_column_text(column.name for column in columns).alias("column_name"),
         *[name for name in frame.columns if name != COLUMN_NO],
     )

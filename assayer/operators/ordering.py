@@ -50,7 +50,7 @@ def offending_steps(
     """The rows for which ``offends(previous)`` holds, with the row before them as struct ``previous``.
 
     A group's first row has no predecessor and never offends. Rows that are equal in ``keys`` and
-    ``order`` must be copies of each other, and a copy must not offend against its twin.
+    ``order`` must be copies of each other.
     """
     row = F.struct(*frame.columns)
     previous = F.col("previous")

@@ -38,8 +38,8 @@ def group_quantiles(frame: DataFrame, keys: Sequence[str], value: Column, probab
 
     def settle(bins: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys)
-        ranked = bins.withColumns({"upto": F.sum("rows").over(group.orderBy("low")), "total": F.sum("rows").over(group)})
-        answers = ranked.where(_is_wanted_sql(shares)).groupBy(*keys, "total")
+        ranks = {"upto": F.sum("rows").over(group.orderBy("low")), "total": F.sum("rows").over(group)}
+        answers = bins.withColumns(ranks).where(_is_wanted_sql(shares)).groupBy(*keys, "total")
         return answers.agg(
             F.expr(f"array({', '.join(quantiles)}) AS quantiles"),
             F.expr("collect_list(bin) FILTER (WHERE low < high) AS unclear"),

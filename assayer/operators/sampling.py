@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.tables import Table
@@ -36,10 +37,24 @@ def adaptive_sample(
     rows = table.frame.count()
     if int(rows * fraction) > cap:
         fraction = cap / rows
-    drawn = table.frame.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < fraction)
+    drawn = table.frame.withColumn("_draw", _draw(table.frame, seed)).where(F.col("_draw") < fraction)
     return Sample(replace(table, frame=drawn.orderBy("_draw").limit(cap).drop("_draw")), fraction, rows)
 
 
+def _draw(frame: DataFrame, seed: int) -> Column:
+    """A number from 0 to 1 for each row, different for copies.
+
+    For Parquet it follows from the row's place in its file, and so is the same on a cluster of any size.
+    """
+    try:
+        file = frame.metadataColumn("_metadata")
+        place = F.xxhash64(F.lit(seed), file.file_name, file.file_size, file.row_index)
+        frame.select(place)
+    except AnalysisException:
+        return F.rand(seed)
+    return place / 2.0**64 + 0.5
+
+
 def in_key_sample(key: Column, fraction: float = SAMPLE_FRACTION) -> Column:
     """Whether a key is sampled, judged by the MD5 digest of its text alone.
 

@@ -78,6 +78,6 @@ def sample_values(columns: Sequence[TableColumn]) -> DataFrame:
             for text in (ends[column].min, ends[column].max)
         )
         second = f"min({column.sql}) FILTER (WHERE {column.sql} > {low})"
-        return {"sample_values": f"array_distinct(array_compact(array(string({low}), string({second}), string({high}))))"}
+        return {"sample_values": f"array_distinct(array_compact(array({low}, {second}, {high})::ARRAY<STRING>))"}
 
     return measure_columns(columns, measures)

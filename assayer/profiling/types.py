@@ -7,10 +7,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType
 
 from assayer.functions.parsing import NUMBER_PATTERN, matches_wholly, parse_boolean, parse_day, parse_timestamp
 from assayer.functions.sql_text import quote_text
-from assayer.operators.cells import COLUMN_NO, labelled, measure_columns, melt, per_column, with_every_column
+from assayer.operators.cells import (
+    COLUMN_NO,
+    labelled,
+    measure_columns,
+    melt_numbered,
+    per_column_text,
+    with_every_column,
+)
 from assayer.tables import TableColumn
 
 FIT_SHARE = 0.95
@@ -66,8 +74,9 @@ def infer_types(columns: Sequence[TableColumn], fit_share: float = FIT_SHARE) ->
     A text column gets the first type of the ladder that ``fit_share`` of its non-null values fit, outer
     spaces and letter case aside. Other columns keep their type and are not read.
     """
-    texts = [column if column.is_text else column.derive("NULL", column.data_type).as_text() for column in columns]
-    cells = melt(texts).where("value IS NOT NULL").withColumn("value", F.trim("value"))
+    texts = [(number, column) for number, column in enumerate(columns) if column.is_text]
+    nothing_to_read = [(0, columns[0].derive("NULL", NullType()).as_text())]
+    cells = melt_numbered(texts or nothing_to_read).where("value IS NOT NULL").withColumn("value", F.trim("value"))
     counts = cells.groupBy(COLUMN_NO, value_type(F.col("value")).alias("type_name")).count()
 
     candidates = []
@@ -76,7 +85,7 @@ def infer_types(columns: Sequence[TableColumn], fit_share: float = FIT_SHARE) ->
         candidates.append(F.when(share >= fit_share, F.struct(F.lit(type_name).alias("name"), share.alias("share"))))
     best = with_every_column(counts, columns).groupBy(COLUMN_NO).agg(F.coalesce(*candidates).alias("best"))
 
-    actual = per_column(quote_text(column.type_name) for column in columns)
+    actual = per_column_text(column.type_name for column in columns)
     inferred = F.coalesce("best.name", actual)
     compared = best.select(
         COLUMN_NO,

@@ -1,4 +1,4 @@
-"""A language model's recorded replies, turned into tables. No model is called from here.
+"""Questions for a language model, and its recorded replies turned into tables. No model is called from here.
 
 A reply table has ``reply_id``, ``task``, ``table_name``, ``column_name``, ``received_at`` and the ``reply`` text.
 """

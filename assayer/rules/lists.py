@@ -13,10 +13,11 @@ from assayer.functions.numbers import is_finite
 from assayer.functions.sql_text import quote_text
 from assayer.functions.verdicts import status
 from assayer.isolation import for_each
-from assayer.operators.cells import COLUMN_NO, LABEL_COLUMNS
+from assayer.operators.cells import COLUMN_NO, LABEL_COLUMNS, labelled, melt
 from assayer.operators.frames import local_frame, read_configuration, rows_missing_from, take_if_few
 from assayer.operators.lookups import Lookup
 from assayer.rules.rows import RowCheck, count_failures, failing_rows
+from assayer.session import pin
 from assayer.tables import Table, TableColumn, all_columns, grouped
 
 INLINE_ENTRIES = 10_000
@@ -42,6 +43,12 @@ class ApprovedValues:
         rows = [(*label, value) for label, values in lists.items() for value in values]
         return cls(local_frame(spark, rows, "table_name string, column_name string, approved_value string"))
 
+    @classmethod
+    def seen_in(cls, columns: Sequence[TableColumn]) -> ApprovedValues:
+        """Lists of whatever the columns hold, for checking later rows against rows that are trusted."""
+        values = labelled(melt([column.as_text() for column in columns]).distinct(), columns)
+        return cls(pin(values.withColumnRenamed("value", "approved_value")))
+
     @cached_property
     def _lists(self) -> dict[Label, list[str] | None]:
         """The values of every list, or None for each if together they are too many to hold here."""

@@ -166,7 +166,7 @@ def _kind(column: TableColumn) -> str:
 
 
 def _best_columns(read: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Per sentence, the suitable ``column`` that shares most words with it, then has fewest others, then comes first."""
+    """Per sentence, the suitable ``column`` with most words in it, then fewest other words, then the earliest."""
     known = sorted({(column.name, readable_name(column.name), _kind(column)) for column in all_columns(tables)})
     columns = local_frame(read.sparkSession, known, "name string, sql string, kind string")
     named = columns.select(F.struct("*").alias("column"), _words("name").alias("words"))

@@ -149,7 +149,7 @@ def count_failures(checks: Sequence[RowCheck]) -> list[Tally]:
 
 
 def with_broken_rules(checks: Mapping[str, RowCheck]) -> DataFrame:
-    """All rows of the checks' table, with ``failed_rules``, sorted and joined by commas, and their ``failure_count``."""
+    """All rows of the checks' table, with a sorted comma list of ``failed_rules`` and their ``failure_count``."""
     own = list(checks.values())
     return _prepared(own).select(
         *[column.sql for column in own[0].column.table.columns()],

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from operator import gt, lt
+from operator import ge, gt, le, lt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,15 @@ from assayer.tables import TableColumn
 
 
 def wrong_steps(
-    column: TableColumn, along: Sequence[TableColumn], within: Sequence[TableColumn] = (), decreasing: bool = False
+    column: TableColumn,
+    along: Sequence[TableColumn],
+    within: Sequence[TableColumn] = (),
+    decreasing: bool = False,
+    strictly: bool = False,
 ) -> DataFrame:
-    """The rows whose value steps the wrong way from that of the row just before them. Equal values pass.
+    """The rows whose value steps the wrong way from that of the row just before them.
+
+    Equal values pass unless the column has to move ``strictly``.
 
     Each group of ``within``, or else the whole table, is one sequence sorted by ``along``. Rows that tie
     there are put in the order that passes, and rows with a null or NaN in any of these columns are left
@@ -28,7 +34,7 @@ def wrong_steps(
     value, key = names[column], names[table.row_key]
 
     rows = table.frame.select(*[used.value.alias(name) for used, name in names.items()])
-    is_wrong = gt if decreasing else lt
+    is_wrong = (ge if strictly else gt) if decreasing else (le if strictly else lt)
     steps = offending_steps(
         rows.dropna(subset=[names[used] for used in (*within, *along, column)]),
         keys=[names[used] for used in within],

@@ -22,6 +22,10 @@ SUMMARY_SCHEMA = """
     spec_id bigint, table_name string, column_name string, rule string, status string, failure_type string,
     checked_count bigint, failure_count bigint, observed double, detail string
 """
+COMPARISON_SCHEMA = """
+    spec_id bigint, table_name string, column_name string, rule string,
+    status_before string, failures_before bigint, status_after string, failures_after bigint
+"""
 VIOLATION_SCHEMA = "spec_id bigint, table_name string, column_name string, row_key string, failed_value string"
 
 
@@ -46,6 +50,15 @@ class SuiteResult:
         ]
         return local_frame(self.spark, rows, SUMMARY_SCHEMA)
 
+    def compared_with(self, later: SuiteResult) -> DataFrame:
+        """One row per spec with its status and number of failures here and in a later run of the same specs."""
+        rows = [
+            (spec.spec_id, spec.table_name, spec.column_name, spec.rule)
+            + (found.status, found.failure_count, later.findings[spec].status, later.findings[spec].failure_count)
+            for spec, found in self.findings.items()
+        ]
+        return local_frame(self.spark, rows, COMPARISON_SCHEMA)
+
     def violations(self) -> DataFrame:
         """One row per spec and violating row, tolerated ones too. Columns without any are not read again."""
         checks, parts = [], []

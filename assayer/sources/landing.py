@@ -126,5 +126,6 @@ def describe_landing(spark: SparkSession, folder: str) -> DataFrame:
         return described
     pieces = spark.read.format("binaryFile").load(literal_path(folder), recursiveFileLookup=True)
     relative_path = F.substr("path", F.lit(len(qualified_folder(spark, folder)) + 2))
-    sizes = pieces.groupBy(F.substring_index(relative_path, "/", 1).alias("file_name")).agg(F.sum("length").alias("sum"))
-    return described.join(sizes, "file_name", "left").withColumn("size_bytes", F.zeroifnull("sum")).drop("sum")
+    sizes = pieces.groupBy(F.substring_index(relative_path, "/", 1).alias("file_name")).sum("length")
+    sized = described.join(sizes, "file_name", "left").withColumn("size_bytes", F.zeroifnull("sum(length)"))
+    return sized.select(*described.columns)

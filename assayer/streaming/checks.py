@@ -38,7 +38,8 @@ def log_violations(
         results.refresh(table)
         return results.read(table)
 
-    return StreamJob(schedule.apply(violations.writeStream).toTable(results.sql_name(table), results.table_format), read)
+    query = schedule.apply(violations.writeStream).toTable(results.sql_name(table), results.table_format)
+    return StreamJob(query, read)
 
 
 def track_daily_quality(
@@ -63,7 +64,8 @@ def track_daily_quality(
         .select("*", status(passes))
     )
     shard = range_shard(F.unix_date(F.col("window_start").cast("date")), DAYS_PER_SHARD)
-    return _store_updates(windows, ["window_start", *groups], MergedTable(results, table, windows.schema, shard), schedule)
+    stored = MergedTable(results, table, windows.schema, shard)
+    return _store_updates(windows, ["window_start", *groups], stored, schedule)
 
 
 def track_repeated_keys(

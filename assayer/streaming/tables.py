@@ -34,7 +34,8 @@ def append_to_bronze(stream: DataFrame, bronze: Schema, metadata: Schema, table:
         audit = rows.select(F.count("*").alias("records"), F.current_timestamp().alias("stored_at"), batch)
         metadata.replace_partitions(table + AUDIT_SUFFIX, audit, [BATCH])
 
-    return StreamJob(schedule.apply(stream.writeStream).foreachBatch(store).start(), lambda: bronze.read(table).drop(BATCH))
+    query = schedule.apply(stream.writeStream).foreachBatch(store).start()
+    return StreamJob(query, lambda: bronze.read(table).drop(BATCH))
 
 
 def upsert_latest(

@@ -1,5 +1,6 @@
 """Freight queries whose rows no SQL can state, checked for what they promise."""
 
+import json
 import math
 from collections import Counter, defaultdict
 
@@ -9,6 +10,7 @@ from assayer.freight.cleaning import numbers, tables, texts
 from assayer.freight.data import BRONZE_TABLES
 from assayer.freight.equivalents import equivalent_sql
 from assayer.freight.profiling import anomalies, columns
+from assayer.freight.replies import verdicts
 from assayer.freight.rules import statistics
 from assayer.freight.validation import suites, user_rules
 from tests.comparison import assert_rows, run_sql
@@ -60,10 +62,11 @@ def test_random_rows_come_from_their_tables(spark, data_dir):
 
 
 def test_sampled_gaps_are_near_the_true_ones(spark, data_dir):
-    names, (shares,) = run_sql("SELECT avg((coalesce(trim(COLUMNS(*)::TEXT), '') = '')::INT) FROM parcel_scans", data_dir)
+    _, (shares,) = run_sql("SELECT avg((coalesce(trim(COLUMNS(*)::TEXT), '') = '')::INT) FROM parcel_scans", data_dir)
     screened = anomalies.sampled_gaps(spark, data_dir).where("table_name = 'parcel_scans'").collect()
     for row, share in zip(screened, shares, strict=True):
-        assert abs(row.missing_share - share) <= 5 * math.sqrt(share * (1 - share) / row.sample_rows) + 5 / row.sample_rows
+        allowed = 5 * math.sqrt(share * (1 - share) / row.sample_rows) + 5 / row.sample_rows
+        assert row.missing_share == pytest.approx(share, abs=allowed)
 
 
 def test_the_cleaning_log_counts_before_and_after(spark, odd_dir, sql, counts):
@@ -72,10 +75,46 @@ def test_the_cleaning_log_counts_before_and_after(spark, odd_dir, sql, counts):
     for row in log:
         values, nulls, different = counts[row[:2]]
         assert (row.pre_count, row.pre_nulls) == (values, nulls) and different in (row.pre_distinct, None)
-    cleaned = sql("SELECT count(s), count(DISTINCT s), count_if(s IS NULL) FROM (SELECT upper(trim(status, ' ')) AS s FROM parcel_scans)")
+    cleaned = sql(
+        """SELECT count(status), count(DISTINCT status), count_if(status IS NULL)
+           FROM (SELECT upper(trim(status, ' ')) AS status FROM parcel_scans)"""
+    )
     assert_rows([row[7:10] for row in log if row[:2] == ("parcel_scans", "status")], cleaned)
 
 
+def test_cleaning_by_profile_changes_the_rows_that_were_announced(spark, odd_dir, sql):
+    announced = {row[:2]: row[2:] for row in sql(equivalent_sql(tables.proposed_cleaning)) if row[2] != "none"}
+    log = {row[:2]: row for row in tables.self_cleaning_log(spark, odd_dir).collect()}
+    assert {label: row.status for label, row in log.items()} == dict.fromkeys(announced, "Cleaned")
+    assert all(log[label].changed_rows == rows for label, (action, rows) in announced.items() if action != "to_date")
+
+
+def test_gains_show_what_cleaning_mends_and_what_it_costs(spark, odd_dir, sql):
+    gains = tables.cleaning_gains(spark, odd_dir).where("column_name = 'amount'")
+    ((missing, negative, huge),) = sql(
+        "SELECT count_if(amount IS NULL), count_if(amount < 0), count_if(amount > 5000) FROM freight_orders"
+    )
+    expected = [(missing, missing + negative), (negative + huge, huge)]
+    assert_rows(gains.select("failures_before", "failures_after"), expected)
+
+
+def test_questions_carry_the_true_profile(spark, odd_dir, counts):
+    questions = verdicts.questions_on_bronze(spark, odd_dir).collect()
+    assert Counter(row.task for row in questions) == {"schema": 3, "labels": 3, "anomaly": 43, "cleaning": 43}
+    for row in questions:
+        facts = json.loads(row.request.partition("\n")[2])
+        assert facts["table_name"] == row.table_name
+        if row.column_name:
+            assert (facts["value_count"], facts["null_count"], facts["distinct_count"]) == counts[row[1:3]]
+
+
+def test_a_dry_run_accounts_for_every_user_rule(spark, odd_dir, sql):
+    rules, coverage = dict(sql("SELECT rule_id, rule FROM user_rules")), user_rules.user_rule_coverage(spark, odd_dir)
+    assert {row.rule_id for row in coverage.collect()} == set(rules)
+    for row in coverage.where("detail IS NULL").collect():
+        assert [(row.failing_rows,)] == sql(f"SELECT count(*) FROM {row.table_name} WHERE {rules[row.rule_id]}")
+
+
 def test_user_rules_find_the_rows_that_their_conditions_select(spark, odd_dir, sql):
     found = defaultdict(list)
     for record in user_rules.user_rule_records(spark, odd_dir).collect():
@@ -95,7 +134,8 @@ def test_translated_descriptions_mean_what_their_authors_wrote_in_sql(spark, odd
 
 def test_the_configured_suite_accounts_for_every_spec(spark, odd_dir, sql):
     records = suites.configured_validation(spark, odd_dir)
-    assert_rows(records.select("Table", "Column", "Rule").distinct(), sql("SELECT table_name, column_name, rule FROM rule_specs"))
+    configured = sql("SELECT table_name, column_name, rule FROM rule_specs")
+    assert_rows(records.select("Table", "Column", "Rule").distinct(), configured)
     assert records.select("Execution_ID").distinct().count() == 1
     assert records.where("Failure_Type = 'Error'").count() == 6
 

@@ -22,6 +22,21 @@ DAYS = [
     *["31/04/2024", "29.02.2024", "01/02.2024", "20240230", "20240229", "2024", ""],
 ]
 CODES = ["", " ", " delivered ", "DELIVERED ", "sent", "Dlvd", "NULL", "it's ${env:HOME} \\", None]
+ODD_LINES = {
+    "fuel_receipts.2024.csv": [
+        *[",,,,", " ", "1,D1,2024-02-30,1,1", "1, D1 ,2024-02-29,-1.50,2"],
+        *["+1,,,,", "1,,,1.,", "9" * 19 + ",,,,", '1,"D,1",2024-01-01,1,1'],
+    ],
+    "Consignments.csv": [
+        *["1,D01", " ", ",,,,,,"],
+        *["2,D01,2024-01-01,1,1.5,true, Zoë ,surplus", "3,D01,2024-02-30,many,heavy,perhaps,x"],
+    ],
+    "vehicle_trips.json": [
+        *['{"trip_id":1,"stops":[]}', '{"trip_id":2,"stops":null,"vehicle":null}', "{}"],
+        *['{"trip_id":3} and more', "{'trip_id':4}", '[{"trip_id":5}]'],
+    ],
+    "a b[1].txt": ["größer"],
+}
 
 # Per table and column, values that go into added rows; the other columns repeat the table's first row.
 ODD_VALUES = {
@@ -48,7 +63,10 @@ ODD_VALUES = {
         "weight_kg": NUMBERS,
         "is_insured": [" T", "0", "maybe", ""],
         "remarks": [LONG_TEXT, "", "+1234567 +12345678"],
-        "created_at": [None, None, datetime(2030, 1, 1), datetime(2024, 6, 30, 23, 59, 59, 999999), datetime(2024, 7, 1)],
+        "created_at": [
+            *[None, None, datetime(2030, 1, 1)],
+            *[datetime(2024, 6, 30, 23, 59, 59, 999999), datetime(2024, 7, 1)],
+        ],
     },
     "parcel_scans": {
         "order_id": [None, -5, -5, -5],
@@ -64,15 +82,8 @@ ODD_VALUES = {
         "note": [LONG_TEXT, "🚚", ""],
     },
     "landing_lines": {
-        "file_name": ["fuel_receipts.2024.csv"] * 8 + ["Consignments.csv"] * 5 + ["vehicle_trips.json"] * 6 + ["a b[1].txt"],
-        "raw_line": [
-            *[",,,,", " ", "1,D1,2024-02-30,1,1", "1, D1 ,2024-02-29,-1.50,2", "+1,,,,", "1,,,1.,", "9" * 19 + ",,,,"],
-            '1,"D,1",2024-01-01,1,1',
-            *["1,D01", "2,D01,2024-01-01,1,1.5,true, Zoë ,surplus", "3,D01,2024-02-30,many,heavy,perhaps,x", " ", ",,,,,,"],
-            *['{"trip_id":1,"stops":[]}', '{"trip_id":2,"stops":null,"vehicle":null}', "{}", '{"trip_id":3} and more'],
-            *["{'trip_id':4}", '[{"trip_id":5}]'],
-            "größer",
-        ],
+        "file_name": [name for name, lines in ODD_LINES.items() for _ in lines],
+        "raw_line": [line for lines in ODD_LINES.values() for line in lines],
     },
 }
 

@@ -31,7 +31,10 @@ def test_numbers_are_read_strictly(check):
 
 
 def test_times_must_exist(check):
-    valid = {"2024-02-29t23:59": datetime(2024, 2, 29, 23, 59), "2024-01-01 00:00:01.5": datetime(2024, 1, 1, 0, 0, 1, 500000)}
+    valid = {
+        "2024-02-29t23:59": datetime(2024, 2, 29, 23, 59),
+        "2024-01-01 00:00:01.5": datetime(2024, 1, 1, 0, 0, 1, 500000),
+    }
     check(parse_timestamp, valid | dict.fromkeys(["2023-02-29 10:00", "2024-01-01 24:00", "2024-01-01", "12:30"]))
 
 
@@ -92,4 +95,4 @@ def test_severity_steps(check):
 
 def test_quoted_values_read_back_unchanged(spark):
     text, number = "it's \\n ${env:HOME} \\${x}\n", 0.1 + 0.2
-    assert tuple(spark.range(1).select(F.expr(quote_text(text)), F.expr(quote_number(number))).first()) == (text, number)
+    assert spark.range(1).select(F.expr(quote_text(text)), F.expr(quote_number(number))).first() == (text, number)

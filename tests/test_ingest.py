@@ -75,7 +75,11 @@ def test_listing_sums_pieces_and_shows_collisions(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "text",
-    [json.dumps(TRIPS, indent=2), json.dumps(TRIPS), "\n".join(["{", *map(json.dumps, TRIPS), '{"trip_id": 3} x', "[]"])],
+    [
+        json.dumps(TRIPS, indent=2),
+        json.dumps(TRIPS),
+        "\n".join(["{", *map(json.dumps, TRIPS), '{"trip_id": 3} x', "[]"]),
+    ],
     ids=["array over lines", "array on one line", "lines"],
 )
 def test_json_layouts_give_the_same_rows(lake, tmp_path, text):
@@ -91,7 +95,8 @@ def test_json_layouts_give_the_same_rows(lake, tmp_path, text):
 
 
 def test_one_bad_value_does_not_cost_a_column_its_type(lake, tmp_path):
-    (tmp_path / "c.csv").write_text("consignment_id,booked_on,pieces,fragile\n1,2024-01-05,2,true\n2,soon,2.5,perhaps\n")
+    lines = ["consignment_id,booked_on,pieces,fragile", "1,2024-01-05,2,true", "2,soon,2.5,perhaps"]
+    (tmp_path / "c.csv").write_text("\n".join(lines))
     typed = consignments(ingest_file(LandingFile(str(tmp_path), "c.csv"), lake.bronze))
     assert_rows(typed.select("booked_on", "pieces", "fragile"), [(date(2024, 1, 5), 2, True), (None, None, None)])
 

@@ -12,6 +12,7 @@ from assayer.plans.medallion import PROGRESS_TABLE, STAGES
 from assayer.rules import rows
 from assayer.rules.history import runs_in
 from assayer.rules.lists import ApprovedValues
+from assayer.session import pin
 from tests.comparison import assert_rows, run_sql
 
 
@@ -81,12 +82,13 @@ def test_the_dashboard_keeps_its_rows_and_takes_none_twice(spark, lake, odd_dir)
 
 @pytest.mark.parametrize("batches", [["abc"], ["c", "a", "b", "c"], ["ab", "ab", "c", "a"]])
 def test_rule_statuses_do_not_depend_on_the_batches(lake, make_table, batches):
-    records = [("a", "2024-01", "Failed"), ("b", "2024-03", "Passed"), ("c", "2024-02", "Failed"), ("c", "2024-03", "Passed")]
+    records = [("a", "01-01", "Failed"), ("b", "01-03", "Passed"), ("c", "01-02", "Failed"), ("c", "01-03", "Passed")]
     log = make_table("execution_id string, run_timestamp string, status string", records).frame
     log = log.withColumns({"table_name": F.lit("t"), "rule": F.lit("r")})
     for batch in batches:
         stored = gold.merge_rule_statuses(lake.gold, runs_in(log.where(log.execution_id.isin(*batch))))
-    assert_rows(stored.select("execution_id", "status", "previous_status", "regressed"), [("c", "Failed", "Passed", True)])
+    current = stored.select("execution_id", "status", "previous_status", "regressed")
+    assert_rows(current, [("c", "Failed", "Passed", True)])
 
 
 def test_a_chain_that_keeps_being_stopped_ends_like_an_unbroken_one(spark, lake, odd_dir):
@@ -97,6 +99,6 @@ def test_a_chain_that_keeps_being_stopped_ends_like_an_unbroken_one(spark, lake,
     assert_rows(progress.select("stage"), zip(STAGES))
 
     # As if the job had died while appending to the gold log: part of the records are there, and no note.
-    lake.metadata.overwrite(PROGRESS_TABLE, spark.createDataFrame(progress.where("stage != 'gold'").toArrow(), progress.schema))
-    lake.gold.overwrite(gold.GOLD_LOG, spark.createDataFrame(lake.gold.read(gold.GOLD_LOG).limit(3).toArrow()))
+    lake.metadata.overwrite(PROGRESS_TABLE, pin(progress.where("stage != 'gold'")))
+    lake.gold.overwrite(gold.GOLD_LOG, pin(lake.gold.read(gold.GOLD_LOG).limit(3)))
     assert_rows(chain.report(chain.run("nightly")), run_sql(equivalent_sql(medallion_counts), odd_dir)[1])

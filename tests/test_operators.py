@@ -99,7 +99,8 @@ def test_a_hot_key_is_spread_over_several_tasks(spark, as_if_large):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(make_table):
     chain = random.Random(4).sample(range(100), 100)
-    links = [*pairwise(chain), *[(300, leaf) for leaf in range(200, 250)], (401, 402), (402, 400), (400, 401), (500, 500)]
+    star, ring = [(300, leaf) for leaf in range(200, 250)], [(401, 402), (402, 400), (400, 401)]
+    links = [*pairwise(chain), *star, *ring, (500, 500)]
     roots = connected_components(make_table("left bigint, right bigint", links).frame)
     groups = (range(100), [*range(200, 250), 300], range(400, 403))
     assert_rows(roots, [(node, own[0]) for own in groups for node in own[1:]])
@@ -150,8 +151,20 @@ def test_a_sample_is_even_capped_and_repeatable(spark, rows, fraction):
     assert_rows(adaptive_sample(Table("numbers", spark.range(rows))).table.frame, [(key,) for key in drawn])
 
 
+def test_a_sample_of_files_does_not_depend_on_how_they_are_split(spark, tmp_path):
+    spark.range(0, 60_000, numPartitions=12).write.parquet(str(tmp_path / "numbers"))
+    samples = []
+    for tasks in ("1", "12"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.minPartitionNum", tasks)
+        samples.append(adaptive_sample(Table("numbers", session.read.parquet(str(tmp_path / "numbers")))).table.frame)
+    assert_rows(*samples)
+    assert samples[0].count() == pytest.approx(600, abs=5 * math.sqrt(600))
+
+
 def test_a_larger_key_sample_holds_the_smaller(spark):
-    small, large = ({row.id for row in spark.range(5000).where(in_key_sample(F.col("id"), share)).collect()} for share in (0.01, 0.1))
+    keys = spark.range(5000)
+    small, large = (set(keys.where(in_key_sample(keys.id, share)).collect()) for share in (0.01, 0.1))
     assert small and small < large
 
 

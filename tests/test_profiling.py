@@ -91,7 +91,8 @@ def test_ties_between_anomalies_go_to_nulls(spark):
 def test_a_spike_is_more_than_three_times_the_last_four_weeks(make_table, days_later, nulls, is_spike):
     first = date(2024, 1, 1)
     days = {first: 1, first + timedelta(days_later): nulls}
-    table = make_table("day date, value int", [(day, None if n < gaps else n) for day, gaps in days.items() for n in range(10)])
+    rows = [(day, None if number < gaps else number) for day, gaps in days.items() for number in range(10)]
+    table = make_table("day date, value int", rows)
     spikes = daily_null_spikes(table.columns("value"), F.col("day"))
     assert_rows(spikes.select("batch_date", "is_spike"), zip(days, (False, is_spike)))
 
@@ -106,7 +107,12 @@ def test_estimates_are_within_five_percent(spark):
 def test_sample_values_are_different_and_unchanged(make_table):
     table = make_table(
         "text string, number double, price decimal(9,2), unused int",
-        [("", math.nan, Decimal(1), None), ("it's", 0.1, Decimal(1), None), (" ", 0.1, None, None), ("a", None, None, None)],
+        [
+            ("", math.nan, Decimal(1), None),
+            ("it's", 0.1, Decimal(1), None),
+            (" ", 0.1, None, None),
+            ("a", None, None, None),
+        ],
     )
     assert_rows(sample_values(table.columns()), enumerate([["", " ", "it's"], ["0.1", "NaN"], ["1.00"], []]))
 

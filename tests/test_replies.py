@@ -15,8 +15,10 @@ def make_replies(make_table):
     """Replies from tuples of table, column and text; the earlier in the list, the later received."""
 
     def make(task: str, replies):
-        schema = "reply_id bigint, task string, received_at timestamp_ntz, table_name string, column_name string, reply string"
-        return make_table(schema, [(no, task, datetime(2024, 1, 31 - no), *own) for no, own in enumerate(replies)]).frame
+        schema = """reply_id bigint, task string, received_at timestamp_ntz,
+                    table_name string, column_name string, reply string"""
+        rows = [(number, task, datetime(2024, 1, 31 - number), *own) for number, own in enumerate(replies)]
+        return make_table(schema, rows).frame
 
     return make
 
@@ -32,7 +34,8 @@ def entries(field: str, *pairs: tuple[str, str]) -> str:
 
 
 def test_types_come_from_the_latest_reply_and_from_a_fence_first(lake, catalog, make_replies):
-    good, other = (entries("inferred_data_type", ("ID", first), ("id", "date"), ("x", "int")) for first in ("Int", "string"))
+    good = entries("inferred_data_type", ("ID", "Int"), ("id", "date"), ("invented", "int"))
+    other = entries("inferred_data_type", ("ID", "string"))
     replies = make_replies(
         "schema",
         [
@@ -50,7 +53,8 @@ def test_types_come_from_the_latest_reply_and_from_a_fence_first(lake, catalog,
 def test_labels_off_the_list_are_passed_over_and_tables_without_any_reported(lake, catalog, make_replies):
     good = entries("label", ("id", "foreign_key"), ("ID", "primary_key"), ("id", "pii"), ("qty", "Measure"))
     replies = make_replies(
-        "labels", [("s", None, f"```json [] ``` or rather ```json\n{good}"), ("t", None, f"See [1: {good}"), ("u", None, "[]")]
+        "labels",
+        [("s", None, f"```json [] ``` or rather ```json\n{good}"), ("t", None, f"See [1: {good}"), ("u", None, "[]")],
     )
     assert_rows(metadata.label_columns_from_replies(catalog, replies, lake.metadata), [("s", "Id", "primary_key")])
     unlabelled = [("t", "unusable reply"), ("u", "no valid label"), ("v", "no reply")]
@@ -72,13 +76,17 @@ def test_one_bad_verdict_loses_no_other(lake, catalog, make_replies):
     )
     assert_rows(
         metadata.detect_anomalies_from_replies(catalog, replies, lake.metadata).drop("detected_at"),
-        [("s", "Id", "odd {x}", "high", 0.5), ("s", "qty", None, None, 0.0), ("t", "Id", "No anomaly detected", "Low", 0.0)],
+        [
+            ("s", "Id", "odd {x}", "high", 0.5),
+            ("s", "qty", None, None, 0.0),
+            ("t", "Id", "No anomaly detected", "Low", 0.0),
+        ],
     )
 
 
 def test_cleaning_replies(make_replies):
     expected = {
-        '```JSON\n{"cleaning_expression": " trim(a)", "reason_if_skipped": "x"}```': ("Proposed", " trim(a)", None, None),
+        '```JSON\n{"cleaning_expression": " -a", "reason_if_skipped": "x"}```': ("Proposed", " -a", None, None),
         '{"cleaning_expression": "\\tNone", "description": "d", "reason_if_skipped": ""}': ("Skipped", None, None, ""),
         '{"cleaning_expression": 5}': ("Skipped", None, None, "No AI response"),
         '{"cleaning_expression": "trim(a)"} Hope it helps.': ("Skipped", None, None, "No AI response"),
@@ -89,7 +97,8 @@ def test_cleaning_replies(make_replies):
 
 def test_rule_replies(make_replies):
     def reply(expression, rule="a < 0") -> str:
-        return json.dumps({"rule": rule, "rule_display_name": "", "rule_description": "d", "rule_expression": expression})
+        named = {"rule": rule, "rule_display_name": "", "rule_description": "d"}
+        return json.dumps({**named, "rule_expression": expression})
 
     expected = {
         reply("SELECT * FROM <table> WHERE a < 0"): "a < 0",
@@ -98,4 +107,5 @@ def test_rule_replies(make_replies):
         f"```{reply('a < 0')}```": None,
     }
     proposals = rule_proposals(make_replies("rule", [(None, None, text) for text in expected])).orderBy("reply_id")
-    assert [(row.accepted, row.where_clause) for row in proposals.collect()] == [(bool(own), own) for own in expected.values()]
+    found = proposals.select("accepted", "where_clause").collect()
+    assert found == [(clause is not None, clause) for clause in expected.values()]

@@ -14,6 +14,7 @@ from assayer.rules.contracts import check_contract, read_contract_file
 from assayer.rules.lists import ApprovedValues
 from assayer.rules.records import error_records, failed_records, passed_records
 from assayer.rules.rows import failing_rows
+from assayer.rules.sequences import wrong_steps
 from assayer.rules.specs import RuleSpec
 from assayer.rules.suite import run_suite
 from assayer.rules.two_samples import bootstrapped_ks_test
@@ -21,8 +22,8 @@ from tests.comparison import assert_rows
 
 SCHEMA = "id bigint, `kg.net` double, falling int, code string, `select` string, day string"
 ROWS = [
-    (number, 100.0 if number == 5 else 2.0, -number, "B" if number % 4 == 0 else "A", "zzz" if number < 12 else None, "2024-02-29")
-    for number in range(20)
+    (no, 100.0 if no == 5 else 2.0, -no, "B" if no % 4 == 0 else "A", "zzz" if no < 12 else None, "2024-02-29")
+    for no in range(20)
 ]
 
 # Per rule: a column and parameters that pass, others that fail, and the failure's type and number of rows.
@@ -137,6 +138,13 @@ def test_a_chosen_key_names_the_rows(make_table, approved):
     assert_rows(failing_rows([approved.check(table.column("select"))]).select("row_key"), [(-1,), (-2,)])
 
 
+def test_a_strict_sequence_may_not_stand_still(make_table):
+    table = make_table("id int, value int", [(1, 5), (2, 5), (3, 4), (4, 6)])
+    for decreasing, expected in {False: [2, 3], True: [2, 4]}.items():
+        steps = wrong_steps(table.column("value"), table.columns("id"), decreasing=decreasing, strictly=True)
+        assert_rows(steps.select("row_key"), zip(expected))
+
+
 def test_catalog_wording_differs_from_rule_to_rule():
     for attribute in ("display_name", "description", "template"):
         assert len({getattr(rule, attribute) for rule in catalog.CATALOG.values()} - {""}) == 24
@@ -163,7 +171,8 @@ def test_enriching_keeps_own_words_and_marks_unknown_rules(make_table):
 def test_a_contract_may_be_a_json_file(spark, make_table, tmp_path, document):
     (tmp_path / "contract.json").write_text(json.dumps(document, indent=1))
     checked = check_contract([make_table(SCHEMA, [])], read_contract_file(spark, str(tmp_path / "contract.json")))
-    assert_rows(checked.select("column_name", "failure_type"), [("ID", None), ("code", "TypeMismatch"), ("id", "Schema")])
+    expected = [("ID", None), ("code", "TypeMismatch"), ("id", "Schema")]
+    assert_rows(checked.select("column_name", "failure_type"), expected)
 
 
 def brute_force_p_value(first: np.ndarray, second: np.ndarray) -> float:
@@ -184,7 +193,7 @@ def test_bootstrapped_p_values_agree_with_resampling_the_rows(make_table):
         "tied": (draw.integers(0, 3, 80).astype(float), draw.integers(0, 3, 50).astype(float)),
         "more values than slices": (draw.normal(0, 1, 2500), draw.normal(0.04, 1, 2500)),
     }
-    rows = [(name, value, side == 0) for name, pair in groups.items() for side in (0, 1) for value in pair[side].tolist()]
+    rows = [(name, float(value), side == 0) for name, pair in groups.items() for side in (0, 1) for value in pair[side]]
     samples = make_table("name string, value double, is_baseline boolean", [*rows, ("one-sided", 1.0, True)]).frame
     found = dict(bootstrapped_ks_test(samples, ["name"]).select("name", "p_value").collect())
     assert found == dict(bootstrapped_ks_test(samples.orderBy(F.rand(1)), ["name"]).select("name", "p_value").collect())

@@ -21,7 +21,10 @@ def tables(make_table):
 
 @pytest.fixture
 def make_rules(make_table):
-    return lambda rules: make_table(USER_RULE_SCHEMA, [(no, rule, "name", "why") for no, rule in enumerate(rules)]).frame
+    def make(rules):
+        return make_table(USER_RULE_SCHEMA, [(number, rule, "name", "why") for number, rule in enumerate(rules)]).frame
+
+    return make
 
 
 @pytest.fixture
@@ -77,7 +80,8 @@ def test_findings_are_logged_per_row_and_column(lake, silver, make_rules):
 def test_a_rule_that_errs_on_one_table_still_runs_on_the_others(lake, silver, make_rules):
     rules = ["code > 7", "id = 2", "amount <", "id IN (FROM t)", "reflect('java.lang.Math', 'abs', id) = '1'"]
     records = log_user_rules(silver, lake.gold, make_rules(rules))
-    assert_rows(records.select("Rule", "Table"), [(rules[0], "customers"), (rules[1], "customers"), (rules[1], "orders")])
+    expected = [("code > 7", "customers"), ("id = 2", "customers"), ("id = 2", "orders")]
+    assert_rows(records.select("Rule", "Table"), expected)
     assert_rows(
         lake.gold.read(COVERAGE_LOG).where("status IN ('Error', 'Skipped')").select("rule_id", "table_name", "status"),
         [(0, "orders", "Error"), (2, "orders", "Error"), (3, None, "Skipped"), (4, None, "Skipped")],
