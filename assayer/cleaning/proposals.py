@@ -49,7 +49,7 @@ def propose_cleaning(columns: Sequence[TableColumn]) -> DataFrame:
 
 def _text_measures(column: TableColumn) -> dict[str, str]:
     text, stripped = column.sql, f"trim({column.sql})"
-    is_day = f"{stripped} RLIKE {quote_text(anchored(f'(?!0000){DAY_PATTERN}'))}"
+    is_day = f"octet_length({stripped}) = 10 AND {stripped} RLIKE {quote_text(anchored(f'(?!0000){DAY_PATTERN}'))}"
     return {
         "texts": f"count({text})",
         "days": f"count(IF({is_day}, try_cast({text} AS DATE), NULL))",

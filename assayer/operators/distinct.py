@@ -1,4 +1,4 @@
-"""Exact numbers of different values, from counts that every task has already condensed."""
+"""Numbers of different values: exact ones from condensed counts, and estimates from sketches."""
 
 from __future__ import annotations
 
@@ -11,8 +11,12 @@ from pyspark.sql.types import IntegralType, LongType
 from assayer.functions.numbers import finite
 from assayer.operators.cells import COLUMN_NO, melt_numbered, with_every_column
 from assayer.operators.frames import union_all
+from assayer.session import shuffle_partitions
 from assayer.tables import TableColumn, grouped
 
+# A sketch of 2^14 registers has a standard error of 0.8%, so 5% is six standard errors away.
+SKETCH_BITS = 14
+
 _WORD_BITS = 6
 
 
@@ -40,6 +44,31 @@ def column_statistics(columns: Sequence[TableColumn]) -> DataFrame:
     return with_every_column(parts, columns).groupBy(COLUMN_NO).agg(*counts, *extremes)
 
 
+def estimate_distinct(columns: Sequence[TableColumn], bits: int = SKETCH_BITS) -> DataFrame:
+    """Per ``column_no``: the exact ``value_count`` and ``null_count``, and a ``distinct_estimate``.
+
+    Each task passes on one sketch per column. They are merged in two steps, so no task has to merge them all.
+    """
+    parts = []
+    for table, own in grouped(enumerate(columns), lambda pair: pair[1].table).items():
+        figures = [
+            f"struct({number} AS {COLUMN_NO}, count(*) AS rows, count({column.sql}) AS filled, "
+            f"hll_sketch_agg(IF({column.sql} IS NULL, NULL, xxhash64({column.sql})), {bits}) AS sketch)"
+            for number, column in own
+        ]
+        lots = table.frame.withColumn("_lot", F.spark_partition_id() % shuffle_partitions(table.spark)).groupBy("_lot")
+        parts.append(lots.agg(F.expr(f"array({', '.join(figures)}) AS figures")).selectExpr("inline(figures)"))
+    return (
+        with_every_column(union_all(parts), columns)
+        .groupBy(COLUMN_NO)
+        .agg(
+            F.expr("zeroifnull(sum(filled)) AS value_count"),
+            F.expr("zeroifnull(sum(rows - filled)) AS null_count"),
+            F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), zeroifnull(sum(filled))) AS distinct_estimate"),
+        )
+    )
+
+
 def _widened(column: TableColumn) -> TableColumn:
     is_whole = isinstance(column.data_type, IntegralType)
     return column.derive(f"CAST({column.sql} AS BIGINT)", LongType()) if is_whole else column

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayer.functions.sql_text import quote_name
+from assayer.operators.frames import any_of
 from assayer.session import pin, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.assayer.lookup.broadcastBytes"
@@ -31,7 +32,7 @@ class Lookup:
     def __init__(self, frame: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.frame = pin(frame)
-        self.rows, self.bytes = _measure(self.frame)
+        self.bytes, self.has_null_key = _measure(self.frame, self.keys)
 
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[Column] | None = None) -> DataFrame:
         """``rows`` with the lookup's other columns added; ``how`` is any left or inner join type.
@@ -41,7 +42,8 @@ class Lookup:
         sought = list(on or [F.col(quote_name(key)) for key in self.keys])
         twins = [f"_lookup_key_{place}" for place in range(len(self.keys))]
         lookup = self.frame.withColumnsRenamed(dict(zip(self.keys, twins, strict=True)))
-        condition = [key.eqNullSafe(F.col(twin)) for key, twin in zip(sought, twins, strict=True)]
+        pairs = zip(sought, map(F.col, twins), strict=True)
+        condition = [key.eqNullSafe(twin) if self.has_null_key else key == twin for key, twin in pairs]
 
         if self.bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
             lookup = F.broadcast(lookup)
@@ -56,16 +58,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup(lookup, keys).join(rows, how)
 
 
-def _measure(frame: DataFrame) -> tuple[int, int]:
-    """The rows of a frame, and about how many bytes they take in memory."""
+def _measure(frame: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """About how many bytes a frame takes in memory, and whether it needs the slower join that matches nulls."""
     fixed = 16 * (len(frame.columns) + 1)
     varying = [
         f"coalesce(octet_length(CAST({quote_name(field.name)} AS STRING)), 0)"
         for field in frame.schema.fields
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    rows, size = frame.selectExpr("count(*)", f"sum({' + '.join([f'{fixed}L', *varying])})").first()
-    return rows, size or 0
+    size = F.expr(f"sum({' + '.join([f'{fixed}L', *varying])})")
+    null_keys = F.count_if(any_of(F.col(quote_name(key)).isNull() for key in keys))
+    return tuple(frame.select(F.zeroifnull(size), null_keys > 0).first())
 
 
 def _salt_hot_keys(

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from assayer.functions.numbers import fences, is_outlier
 from assayer.functions.verdicts import NO_ANOMALY, severity
 from assayer.isolation import together
-from assayer.operators.cells import COLUMN_NO, labelled, measure_columns, melt, read_measures
+from assayer.operators.cells import COLUMN_NO, by_column, labelled, measure_columns, melt
+from assayer.operators.distinct import estimate_distinct
 from assayer.operators.frames import local_frame
 from assayer.operators.quantiles import QUARTILES, column_quantiles
 from assayer.operators.sampling import Sample
-from assayer.profiling.columns import distinct_estimate_sql
 from assayer.rules.rows import RowCheck, count_failures, not_null
 from assayer.runs import Run
 from assayer.tables import Table, TableColumn, all_columns
@@ -31,6 +31,7 @@ VERDICT_SCHEMA = """
     `table` string, `column` string, reason string, share double, severity string, confidence_score double,
     detected_at string
 """
+_ROUGH_SKETCH_BITS = 10
 _RARE_SCHEMA = "table_name string, column_name string, rare_value string, row_count bigint, share double"
 
 
@@ -57,8 +58,8 @@ def rare_values(columns: Sequence[TableColumn]) -> DataFrame:
     first rule out the columns that have far too many, so names and free text are never shuffled.
     """
     texts = [column for column in columns if column.is_text]
-    estimates = read_measures(texts, lambda column: {"different": distinct_estimate_sql(column)})
-    candidates = [column for column in texts if estimates[column].different <= 2 * CODE_VALUES]
+    estimates = by_column(estimate_distinct(texts, _ROUGH_SKETCH_BITS), texts) if texts else {}
+    candidates = [column for column in texts if estimates[column].distinct_estimate <= 2 * CODE_VALUES]
     if not candidates:
         return local_frame(columns[0].table.spark, [], _RARE_SCHEMA)
 

@@ -10,12 +10,9 @@ from pyspark.sql.types import LongType
 
 from assayer.functions.sql_text import quote_text
 from assayer.operators.cells import COLUMN_NO, labelled, measure_columns, per_column, read_measures
-from assayer.operators.distinct import column_statistics
+from assayer.operators.distinct import column_statistics, estimate_distinct
 from assayer.tables import TableColumn
 
-# A sketch of 2^14 registers has a standard error of 0.8%, so 5% is six standard errors away.
-SKETCH_BITS = 14
-
 
 def exact_profile(columns: Sequence[TableColumn]) -> DataFrame:
     """One row per column with its counts, and its extremes as numbers or as text, times cut to the second.
@@ -45,23 +42,9 @@ def _presence(column: TableColumn) -> TableColumn:
     return column.derive(f"IF({column.sql} IS NULL, NULL, 1L)", LongType())
 
 
-def distinct_estimate_sql(column: TableColumn) -> str:
-    """Aggregate: about how many different non-null values the column has, and never more than its values."""
-    sketch = f"hll_sketch_agg(IF({column.sql} IS NULL, NULL, xxhash64({column.sql})), {SKETCH_BITS})"
-    return f"least(hll_sketch_estimate({sketch}), count({column.sql}))"
-
-
 def approximate_profile(columns: Sequence[TableColumn]) -> DataFrame:
-    """Exact counts and a ``distinct_estimate`` within 5%. Each task passes on one small sketch per column."""
-
-    def measures(column: TableColumn) -> dict[str, str]:
-        return {
-            "value_count": f"count({column.sql})",
-            "null_count": f"count(*) - count({column.sql})",
-            "distinct_estimate": distinct_estimate_sql(column),
-        }
-
-    return labelled(measure_columns(columns, measures), columns)
+    """One row per column with its exact counts and a ``distinct_estimate`` within 5%. No value is shuffled."""
+    return labelled(estimate_distinct(columns), columns)
 
 
 def sample_values(columns: Sequence[TableColumn]) -> DataFrame:

@@ -5,39 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from assayer.isolation import for_each
 from assayer.operators.distinct import different_in_word, word_of
 from assayer.operators.frames import local_frame, union_all
 from assayer.tables import Table, all_columns, grouped
 
 ROW_ID = "row_id"
 
+_DESCRIPTION_SCHEMA = """
+    table_name string, column_name string, ordinal int, data_type string, shared_by string, preview_value string
+"""
+
 
 def describe_columns(tables: Sequence[Table]) -> DataFrame:
     """Every top-level column with its place, type, the tables that share its name, and a ``preview_value``.
 
-    All preview values of a table come from the same row, the first that Spark meets.
+    All preview values of a table come from the same row, the first that Spark meets, and reading stops there.
     """
     namesakes = grouped(all_columns(tables), lambda column: column.name.lower())
     shared_by = {name: ",".join(sorted({column.table.name for column in own})) for name, own in namesakes.items()}
-    declared = local_frame(
-        tables[0].spark,
-        [
-            (*column.label, ordinal, column.type_name, shared_by[column.name.lower()])
-            for table in tables
-            for ordinal, column in enumerate(table.columns(), start=1)
-        ],
-        "table_name string, column_name string, ordinal int, data_type string, shared_by string",
-    )
-    previews = union_all(_preview(table) for table in tables)
-    return declared.join(previews, ["table_name", "column_name"], "left")
+    spark = tables[0].spark
+    rows = [
+        (*column.label, place + 1, column.type_name, shared_by[column.name.lower()], preview and preview[place])
+        for table, preview in zip(tables, for_each(spark, tables, _first_row), strict=True)
+        for place, column in enumerate(table.columns())
+    ]
+    return local_frame(spark, rows, _DESCRIPTION_SCHEMA)
 
 
-def _preview(table: Table) -> DataFrame:
-    texts = table.frame.limit(1).select(*[column.as_text().value.alias(column.name) for column in table.columns()])
-    return texts.unpivot([], None, "column_name", "preview_value").withColumn("table_name", F.lit(table.name))
+def _first_row(table: Table) -> Row | None:
+    return table.frame.select(*[column.as_text().value for column in table.columns()]).first()
 
 
 def with_row_ids(table: Table) -> Table:

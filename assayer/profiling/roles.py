@@ -44,14 +44,18 @@ def _is_key_like(column: TableColumn) -> bool:
 
 
 def _measures(column: TableColumn) -> dict[str, str]:
-    def typically(pattern: str) -> str:
-        share = f"try_divide(count_if(trim({column.sql}) RLIKE {quote_text(pattern)}), count({column.sql}))"
+    text = f"trim({column.sql})"
+
+    def typically(quick_test: str, pattern: str) -> str:
+        """The quick test spares most values the pattern."""
+        share = f"try_divide(count_if(({quick_test}) AND {text} RLIKE {quote_text(pattern)}), count({column.sql}))"
         return f"{share} >= {TYPICAL_SHARE}" if column.is_text else "false"
 
+    holds_contacts = typically(f"contains({text}, '@') OR startswith({text}, '+')", anchored(CONTACT_PATTERN))
     return {
         "is_filled": f"bool_and({column.sql} IS NOT NULL)" if _is_key_like(column) else "false",
-        "holds_dates": typically(rf"\A{DAY_PATTERN}"),
-        "holds_contacts": typically(anchored(CONTACT_PATTERN)),
+        "holds_dates": typically(f"substr({text}, 5, 1) = '-'", rf"\A{DAY_PATTERN}"),
+        "is_personal": "true" if any(word in column.name.lower() for word in PERSONAL_WORDS) else holds_contacts,
     }
 
 
@@ -60,6 +64,6 @@ def _role(column: TableColumn, figures: Row, is_key: bool) -> str:
         return TIMESTAMP
     if is_key:
         return PRIMARY_KEY
-    if figures.holds_contacts or any(word in column.name.lower() for word in PERSONAL_WORDS):
+    if figures.is_personal:
         return PII
     return MEASURE if column.is_numeric and not _is_key_like(column) else CATEGORY

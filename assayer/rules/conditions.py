@@ -12,7 +12,7 @@ from assayer.functions.sql_text import without_variables
 from assayer.functions.verdicts import ERROR, FAILED, PASSED, RULE_FAILED
 from assayer.isolation import attempt_each, attempt_jointly, error_text, for_each
 from assayer.operators.frames import empty_like, local_frame, read_configuration, union_all
-from assayer.rules.guard import ACCEPTED, UNSAFE_SYNTAX, vet_rules
+from assayer.rules.guard import ACCEPTED, BEFORE_RUNNING, vet_rules
 from assayer.rules.records import RECORD_COLUMNS, RECORD_SCHEMA
 from assayer.rules.rows import RowCheck, count_failures, failing_rows
 from assayer.runs import Run
@@ -82,7 +82,7 @@ def apply_user_rules(rules: DataFrame, tables: Sequence[Table]) -> UserRuleResul
 
     A rule that cannot be evaluated on a table is reported for that table and affects nothing else.
     """
-    vetted = read_configuration(vet_rules(rules, tables, UNSAFE_SYNTAX), "user rules")
+    vetted = read_configuration(vet_rules(rules, tables, BEFORE_RUNNING), "user rules")
     applications = [
         Application(rule, SKIPPED, detail="no_table" if rule.verdict == ACCEPTED else rule.verdict)
         for rule in vetted

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,25 +22,28 @@ def _any_word(*words: str) -> str:
 
 
 _COMMENT_OR_SEMICOLON = r";|--|/\*"
+_QUERY_WORD = _any_word("select", "from", "join", "having", "over", "union", r"(?:group|order)\s+by")
+_SUBQUERY = _any_word("select") + r"|\(\s*" + _any_word("from", "table", "values", "with")
+_INDIRECT_CALL = _any_word("identifier", "reflect", "try_reflect", "java_method")
 
-# What a condition is refused for when it is submitted: any word that belongs to a whole query.
-QUERY_SYNTAX = "|".join(
-    [_COMMENT_OR_SEMICOLON, _any_word("select", "from", "join", "having", "over", "union", r"(?:group|order)\s+by")]
-)
+
+class Policy(NamedTuple):
+    """The pattern of what is ``forbidden``, and that of the quoted text which is searched for it like code."""
+
+    forbidden: str
+    searched_quotes: str
+
+
+# When a condition is submitted, any word that belongs to a whole query is refused, unless in single quotes.
+ON_SUBMISSION = Policy(f"{_COMMENT_OR_SEMICOLON}|{_QUERY_WORD}", f"{DOUBLE_QUOTED}|{BACK_QUOTED}")
 # What is never run, however the rule got into the table: subqueries in any spelling, and calls into Java.
-UNSAFE_SYNTAX = "|".join(
-    [
-        _COMMENT_OR_SEMICOLON,
-        _any_word("select", "identifier", "reflect", "try_reflect", "java_method"),
-        r"\(\s*" + _any_word("from", "table", "values", "with"),
-    ]
-)
+BEFORE_RUNNING = Policy(f"{_COMMENT_OR_SEMICOLON}|{_SUBQUERY}|{_INDIRECT_CALL}", BACK_QUOTED)
 
 _COLUMN_MARK = "\x01"
 _COMPARISON = "[<>=]|" + _any_word("like", "ilike", "rlike", "regexp", "in", "between", "distinct")
 
 
-def vet_rules(rules: DataFrame, tables: Sequence[Table], forbidden: str = QUERY_SYNTAX) -> DataFrame:
+def vet_rules(rules: DataFrame, tables: Sequence[Table], policy: Policy = ON_SUBMISSION) -> DataFrame:
     """Adds a ``verdict`` on each ``rule``: empty, forbidden, no_column, two_columns or accepted.
 
     Accepted rules also get the sorted, lower-case arrays ``required_columns`` and ``eligible_tables``.
@@ -48,12 +52,12 @@ def vet_rules(rules: DataFrame, tables: Sequence[Table], forbidden: str = QUERY_
     columns_of = {table.name.lower(): [name.lower() for name in table.frame.columns] for table in tables}
     known = sorted({name for names in columns_of.values() for name in names})
 
-    # Other quotes are matched too, so that an apostrophe inside them cannot hide the code that follows.
-    without_literals = F.regexp_replace("rule", f"({DOUBLE_QUOTED}|{BACK_QUOTED})|{SINGLE_QUOTED}", "$1 ")
+    # All kinds of quotes are matched in one go, so that an apostrophe inside others cannot hide the code after it.
+    without_literals = F.regexp_replace("rule", f"({policy.searched_quotes})|{SINGLE_QUOTED}|{DOUBLE_QUOTED}", "$1 ")
     words = F.regexp_extract_all("_code", F.lit(f"{_LETTER}+"), 0)
     verdict = (
         F.when(F.col("rule").isNull() | ~F.col("rule").rlike(r"\S"), "empty")
-        .when(F.col("_code").rlike(forbidden), "forbidden")
+        .when(F.col("_code").rlike(policy.forbidden), "forbidden")
         .when(F.size("_used") == 0, "no_column")
         .when(_compares_two_columns(F.col("_code"), known), "two_columns")
         .otherwise(ACCEPTED)

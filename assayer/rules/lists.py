@@ -94,7 +94,7 @@ class ApprovedValues:
 def check_against(column: TableColumn, values: DataFrame, fail_if_found: bool) -> RowCheck:
     """Judges non-null values by whether they are among the different ``values`` of a frame of any size."""
     mark = f"_found_{uuid.uuid4().hex}"
-    lookup = Lookup(values.select("value", F.lit(True).alias(mark)), ["value"])
+    lookup = Lookup(values.where("value IS NOT NULL").select("value", F.lit(True).alias(mark)), ["value"])
     return RowCheck(
         column,
         column.value.isNotNull() & (F.col(mark).isNotNull() == fail_if_found),

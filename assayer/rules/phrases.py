@@ -1,0 +1,98 @@
+"""The English that rules in plain words may use, as regular expressions."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from assayer.functions.parsing import DAY_PATTERN
+
+
+class Phrase(NamedTuple):
+    """Something that a sentence can say about a ``kind`` of column, as SQL for a column ``#``, and its opposite.
+
+    A phrase without an ``opposite`` names a fault, which marks bad rows however the sentence is put.
+    """
+
+    pattern: str
+    kind: str
+    title: str
+    condition: str
+    opposite: str | None = None
+
+
+QUOTED = r"""['"]([^'"\\]+)['"]"""
+_NUMBER = r"(-?[0-9]++(?:\.[0-9]++)?+)(?!-|,[0-9])"
+_LENGTH = r"([0-9]+) (?:char(?:acter)?|letter|digit)s?"
+_LIST = r"('[^'\\]*'(?:, ?'[^'\\]*')++)"
+_ABOVE = "(?:above|over|exceed(?:s|ing)?|(?:more|greater|higher|larger|longer|heavier) than)"
+_BELOW = "(?:below|under|(?:less|fewer|lower|smaller|shorter|lighter) than)"
+_AT_LEAST = f"(?:at least|{_ABOVE} or equal to)"
+_AT_MOST = f"(?:at most|up to|{_BELOW} or equal to)"
+_EQUAL = "(?:is|be|are|equals?|equal to)(?: not| never)?"
+_ABSENT = r"(?:missing|null|empty|blank)\b"
+_PLACEHOLDERS = "'', '-', '?', 'n/a', 'none', 'null', 'unknown'"
+
+# The first phrase that a clause holds counts, so the more particular ones come first.
+PHRASES = (
+    Phrase(f"{_ABOVE} {_LENGTH}", "text", "of wrong length", "length(#) > $1", "length(#) <= $1"),
+    Phrase(f"{_BELOW} {_LENGTH}", "text", "of wrong length", "length(#) < $1", "length(#) >= $1"),
+    Phrase(f"{_AT_LEAST} {_LENGTH}", "text", "of wrong length", "length(#) >= $1", "length(#) < $1"),
+    Phrase(f"{_AT_MOST} {_LENGTH}", "text", "of wrong length", "length(#) <= $1", "length(#) > $1"),
+    Phrase(
+        f"from ([0-9]+) to {_LENGTH}",
+        "text",
+        "of wrong length",
+        "length(#) BETWEEN $1 AND $2",
+        "length(#) NOT BETWEEN $1 AND $2",
+    ),
+    Phrase(_LENGTH, "text", "of wrong length", "length(#) = $1", "length(#) <> $1"),
+    Phrase(f"(?:after|later than) ({DAY_PATTERN})", "time", "out of period", "date(#) > '$1'", "date(#) <= '$1'"),
+    Phrase(f"(?:before|earlier than) ({DAY_PATTERN})", "time", "out of period", "# < '$1'", "# >= '$1'"),
+    Phrase("future", "time", "in the future", "# > current_timestamp()"),
+    Phrase(f"from {_NUMBER} to {_NUMBER}", "number", "out of range", "# BETWEEN $1 AND $2", "# NOT BETWEEN $1 AND $2"),
+    Phrase(f"{_ABOVE} {_NUMBER}", "number", "out of range", "# > $1", "# <= $1"),
+    Phrase(f"{_BELOW} {_NUMBER}", "number", "out of range", "# < $1", "# >= $1"),
+    Phrase(f"{_AT_LEAST} {_NUMBER}", "number", "out of range", "# >= $1", "# < $1"),
+    Phrase(f"{_AT_MOST} {_NUMBER}", "number", "out of range", "# <= $1", "# > $1"),
+    Phrase("negative", "number", "negative", "# < 0"),
+    Phrase("positive", "number", "of wrong sign", "# > 0", "# <= 0"),
+    Phrase(f"(?:one of|either|{_EQUAL}) {_LIST}", "text", "not allowed", "# IN ($1)", "# NOT IN ($1)"),
+    Phrase("at[ -]sign", "text", "malformed", "# LIKE '%@%'", "# NOT LIKE '%@%'"),
+    Phrase("(?:in)?valid (?:e-?)?mail", "text", "malformed", "# NOT LIKE '_%@_%._%'"),
+    Phrase(f"(?:start|begin)s? with {QUOTED}", "text", "malformed", "startswith(#, '$1')", "NOT startswith(#, '$1')"),
+    Phrase(f"ends? (?:with|in) {QUOTED}", "text", "malformed", "endswith(#, '$1')", "NOT endswith(#, '$1')"),
+    Phrase(f"(?:contain|hold)s? (?:an? )?{QUOTED}", "text", "malformed", "contains(#, '$1')", "NOT contains(#, '$1')"),
+    Phrase(f"{_EQUAL} {QUOTED}", "text", "not allowed", "# = '$1'", "# <> '$1'"),
+    Phrase(f"{_EQUAL} {_NUMBER}", "number", "not allowed", "# = $1", "# <> $1"),
+    Phrase("(?:placeholder|dummy)", "any", "is a placeholder", f"lower(trim(#)) IN ({_PLACEHOLDERS})"),
+    Phrase(rf"{_ABSENT}(?:,? or {_ABSENT}|, {_ABSENT})*+", "any", "missing", "# IS NULL"),
+    Phrase(r"(?:without|required|mandatory|present|filled)\b", "any", "missing", "# IS NULL"),
+    Phrase(r"(?:ha(?:s|ve)|needs?|belongs? to) (?:an?|no)\b", "any", "missing", "# IS NULL"),
+)
+# Missing text may also be stored as blanks.
+MISSING_TEXT = "# IS NULL OR trim(#) = ''"
+
+NUMBER_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
+NEGATION = r"(?i)\b(?:not|no|never|cannot|none|nothing|without)\b|n't\b"
+# A clause that has any of this beside its phrase says more than the phrase does.
+QUALIFICATION = rf"(?i)\b(?:or|but|if|when|unless|except)\b|\b[0-9]|(?<!\w){QUOTED}"
+# A sentence that opens like this describes the bad rows; any other says what good rows are like.
+REQUEST = r"(?i)\A\W*(?:please )?(?:find|flag|list|show|report|detect|identify|which|(?:rows|records) (?:where|with))\b"
+# In "every order has a customer", the column is named after such a word rather than before it.
+OWNERSHIP = r"(?i)\A(.*?)\b(?:has|have|needs?|belongs? to|with|without|whose|where)\b(.*)"
+
+# Everyday words, and the word that column names use for the same thing.
+SYNONYMS = {
+    "charge": "amount",
+    "cost": "amount",
+    "fee": "amount",
+    "price": "amount",
+    "mail": "email",
+    "telephone": "phone",
+    "town": "city",
+    "comment": "remark",
+    "km": "distance",
+    "kg": "weight",
+}
+# Parts of column names that say nothing about what a column means.
+FILLER_WORDS = ("at", "is", "of", "on", "c")

@@ -1,180 +1,129 @@
 """Turn a user's sentence into a condition that is true for bad rows.
 
-A phrase book recognises what the sentence says about a value, and the words of the sentence choose the
-column. A sentence may state a requirement ("Weights must be above zero") or ask for the bad rows ("Find
-orders with an amount over 5000"). What the phrase book does not cover is reported, never guessed.
+The phrase book recognises what each clause says about a value, and the clause's words choose the column. A
+sentence may state requirements ("Weights must be above zero") or ask for the bad rows ("Find orders with an
+amount over 5000"). What the phrase book does not cover is reported rather than guessed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayer.functions.parsing import DAY_PATTERN
 from assayer.functions.sql_text import quote_text, readable_name
-from assayer.operators.frames import local_frame
+from assayer.operators.frames import local_frame, with_computed_once
+from assayer.rules import phrases
 from assayer.tables import Table, TableColumn, all_columns
 
 TRANSLATED = "translated"
 
-
-class Phrase(NamedTuple):
-    """Something that a sentence can say about a ``kind`` of column, as SQL for a column ``#``, and its opposite.
-
-    A phrase without an ``opposite`` names a fault, which marks bad rows however the sentence is put.
-    """
-
-    pattern: str
-    kind: str
-    title: str
-    condition: str
-    opposite: str | None = None
-
-
-_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?)(?![0-9-]|,[0-9])"
-_LENGTH = r"([0-9]+) (?:char(?:acter)?|letter|digit)s?"
-_QUOTED = r"""['"]([^'"\\]+)['"]"""
-_ITEM = r"'[^'\\]*'"
-_ABOVE = "(?:above|over|exceed(?:s|ing)?|(?:more|greater|higher|larger|longer|heavier) than)"
-_BELOW = "(?:below|under|(?:less|fewer|lower|smaller|shorter|lighter) than)"
-
-# The first phrase that a sentence holds counts, so the more particular ones come first.
-PHRASES = (
-    Phrase(f"{_ABOVE} {_LENGTH}", "text", "of wrong length", "length(#) > $1", "length(#) <= $1"),
-    Phrase(f"{_BELOW} {_LENGTH}", "text", "of wrong length", "length(#) < $1", "length(#) >= $1"),
-    Phrase(f"at least {_LENGTH}", "text", "of wrong length", "length(#) >= $1", "length(#) < $1"),
-    Phrase(f"at most {_LENGTH}", "text", "of wrong length", "length(#) <= $1", "length(#) > $1"),
-    Phrase(
-        f"between ([0-9]+) and {_LENGTH}",
-        "text",
-        "of wrong length",
-        "length(#) BETWEEN $1 AND $2",
-        "length(#) NOT BETWEEN $1 AND $2",
-    ),
-    Phrase(_LENGTH, "text", "of wrong length", "length(#) = $1", "length(#) <> $1"),
-    Phrase(f"(?:after|later than) ({DAY_PATTERN})", "time", "out of period", "date(#) > '$1'", "date(#) <= '$1'"),
-    Phrase(f"(?:before|earlier than) ({DAY_PATTERN})", "time", "out of period", "# < '$1'", "# >= '$1'"),
-    Phrase("future", "time", "in the future", "# > current_timestamp()"),
-    Phrase(
-        f"between {_NUMBER} and {_NUMBER}", "number", "out of range", "# BETWEEN $1 AND $2", "# NOT BETWEEN $1 AND $2"
-    ),
-    Phrase(f"{_ABOVE} {_NUMBER}", "number", "out of range", "# > $1", "# <= $1"),
-    Phrase(f"{_BELOW} {_NUMBER}", "number", "out of range", "# < $1", "# >= $1"),
-    Phrase(f"at least {_NUMBER}", "number", "out of range", "# >= $1", "# < $1"),
-    Phrase(f"at most {_NUMBER}", "number", "out of range", "# <= $1", "# > $1"),
-    Phrase("negative", "number", "negative", "# < 0"),
-    Phrase("positive", "number", "of wrong sign", "# > 0", "# <= 0"),
-    Phrase(f"one of ({_ITEM}(?:, ?{_ITEM})*+)", "text", "not allowed", "# IN ($1)", "# NOT IN ($1)"),
-    Phrase("at[ -]sign", "text", "malformed", "# LIKE '%@%'", "# NOT LIKE '%@%'"),
-    Phrase(f"(?:start|begin)s? with {_QUOTED}", "text", "malformed", "startswith(#, '$1')", "NOT startswith(#, '$1')"),
-    Phrase(f"ends? (?:with|in) {_QUOTED}", "text", "malformed", "endswith(#, '$1')", "NOT endswith(#, '$1')"),
-    Phrase(f"(?:contain|hold)s? (?:an? )?{_QUOTED}", "text", "malformed", "contains(#, '$1')", "NOT contains(#, '$1')"),
-    Phrase(f"(?:is|be|are|equals?)(?: not)? {_QUOTED}", "text", "not allowed", "# = '$1'", "# <> '$1'"),
-    Phrase(f"(?:is|be|are|equals?)(?: not)? {_NUMBER}", "number", "not allowed", "# = $1", "# <> $1"),
-    Phrase(r"(?:missing|null|empty|blank|without|required|mandatory|present|filled)\b", "any", "missing", "# IS NULL"),
-    Phrase(r"(?:ha(?:s|ve)|needs?|belongs? to) (?:an?|no)\b", "any", "missing", "# IS NULL"),
-)
-
-NUMBER_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
-NEGATION = r"(?i)\b(?:not|no|never|cannot|none|nothing)\b|n't\b"
-REQUEST = r"(?i)\A\W*(?:please )?(?:find|flag|list|show|report|detect|identify|which|rows|records)\b"
-# In "every order has a customer", the column is named after such a word rather than before it.
-OWNERSHIP = r"(?i)\A(.*?)\b(?:has|have|needs?|belongs? to|with|without|whose|where)\b(.*)"
-
-# Everyday words, and the word that column names use for the same thing.
-SYNONYMS = {
-    "charge": "amount",
-    "charged": "amount",
-    "cost": "amount",
-    "fee": "amount",
-    "price": "amount",
-    "mail": "email",
-    "telephone": "phone",
-    "town": "city",
-    "comment": "remark",
-    "reference": "ref",
-    "km": "distance",
-    "kg": "weight",
-}
-# Parts of column names that say nothing about what a column means.
-FILLER_WORDS = ("at", "is", "of", "on", "c")
+_CLAUSE = ["rule_id", "clause_no"]
+_QUOTED_VALUE = rf"(?<!\w){phrases.QUOTED}"
+_OUTSIDE_LITERALS = "(?=(?:[^']*+'[^']*+')*+[^']*+$)"
 
 
 def rules_from_sentences(sentences: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """For rows of ``rule_id`` and ``sentence``: a ``rule``, its ``rule_display_name`` and ``rule_description``.
 
-    ``status`` is translated, or else says what is lacking: no_sentence, no_condition or no_column.
+    ``status`` is translated, or else says what is lacking: no_sentence, no_condition or no_column. Every
+    clause that is joined by "and" has to be understood; what follows a semicolon is taken as comment.
     """
-    plain = sentences.select("rule_id", "sentence", _with_digits_and_lists(F.col("sentence")).alias("text"))
-    read = plain.withColumn("prose", F.regexp_replace("text", rf"(?<!\w){_QUOTED}", " ")).withColumn("said", _phrase())
-    matched = read.join(_best_columns(read, tables), "rule_id", "left")
+    clauses = _read_clauses(sentences)
+    # In "above 0 and below 9", the second clause speaks of the first one's column.
+    column = F.last("column", ignorenulls=True).over(Window.partitionBy("rule_id").orderBy("clause_no"))
+    matched = clauses.join(_best_columns(clauses, tables), _CLAUSE, "left").withColumn("column", column)
 
-    # Missing text may also be stored as blanks.
     is_missing_text = F.expr("said.title = 'missing' AND column.kind = 'text'")
-    template = F.when(is_missing_text, "# IS NULL OR trim(#) = ''").otherwise(F.col("said.condition"))
-    rule = F.when(F.col("column").isNotNull(), F.expr("array_join(parts, column.sql)"))
-    subject = F.initcap(F.translate("column.name", "_", " "))
-    return matched.withColumn("parts", F.split(template, "#(?=(?:[^']*'[^']*')*[^']*$)")).select(
-        "rule_id",
-        "sentence",
-        F.when(F.col("column").isNotNull(), TRANSLATED)
-        .when(F.col("said").isNotNull(), "no_column")
+    template = F.when(is_missing_text, phrases.MISSING_TEXT).otherwise(F.col("said.condition"))
+    filled = F.call_function("array_join", F.split(template, f"#{_OUTSIDE_LITERALS}"), F.col("column.sql"))
+    conditions = matched.withColumn("condition", F.when(F.expr("said.kind IN ('any', column.kind)"), filled))
+
+    in_order = "WITHIN GROUP (ORDER BY clause_no)"
+    whole = conditions.groupBy("rule_id", "sentence", "is_request").agg(
+        F.when(F.count("condition") == F.count("*"), TRANSLATED)
+        .when(F.count("said") == F.count("*"), "no_column")
         .when(F.col("sentence").rlike(r"\S"), "no_condition")
         .otherwise("no_sentence")
         .alias("status"),
+        F.count("*").alias("clauses"),
+        F.expr(f"listagg(condition, ' OR ') {in_order} AS any_broken"),
+        F.expr(f"listagg('(' || condition || ')', ' AND ') {in_order} AS all_met"),
+        F.expr(f"listagg(initcap(translate(column.name, '_', ' ')) || ' ' || said.title, ', ') {in_order} AS title"),
+    )
+    is_translated = F.col("status") == TRANSLATED
+    rule = F.when(is_translated, F.expr("IF(is_request AND clauses > 1, all_met, any_broken)"))
+    description = F.concat(F.lit("Rows where "), rule, F.lit(" are reported as bad data, because: "), "sentence")
+    return whole.select(
+        "rule_id",
+        "sentence",
+        "status",
         rule.alias("rule"),
-        F.concat(subject, F.lit(" "), "said.title").alias("rule_display_name"),
-        F.concat(F.lit("Rows where "), rule, F.lit(" are reported as bad data, as asked for by: "), "sentence").alias(
-            "rule_description"
-        ),
+        F.when(is_translated, F.col("title")).alias("rule_display_name"),
+        description.alias("rule_description"),
+    )
+
+
+def _read_clauses(sentences: DataFrame) -> DataFrame:
+    """One row per clause, with its ``prose`` outside quotes and what it ``said``; at least one per sentence."""
+    plain = _in_plain_form(F.col("sentence"))
+    parts = F.regexp_extract_all(plain, F.lit(rf"(?i)\G(?: and )?((?:{_QUOTED_VALUE}|(?! and )[^;])++)"), 1)
+    clauses = sentences.select(
+        "rule_id",
+        "sentence",
+        F.col("sentence").rlike(phrases.REQUEST).alias("is_request"),
+        F.posexplode_outer(parts).alias("clause_no", "text"),
     )
+    return with_computed_once(clauses.withColumn("prose", F.regexp_replace("text", _QUOTED_VALUE, " ")), said=_phrase())
 
 
-def _with_digits_and_lists(sentence: Column) -> Column:
-    """The sentence with small numbers as digits, and with lists of quoted values joined by commas alone."""
-    for number, word in enumerate(NUMBER_WORDS):
+def _in_plain_form(sentence: Column) -> Column:
+    """The sentence with small numbers as digits, and without the word "and" in ranges and lists."""
+    sentence = F.regexp_replace(sentence, r"\s+", " ")
+    for number, word in enumerate(phrases.NUMBER_WORDS):
         sentence = F.regexp_replace(sentence, rf"""(?i)(?<![\w'"]){word}\b(?! of\b|['"])""", str(number))
-    return F.regexp_replace(F.regexp_replace(sentence, r"\s+", " "), r"(?i)',? (?:or|and) '", "', '")
+    sentence = F.regexp_replace(sentence, r"(?i)\bbetween (\S+) and ", "from $1 to ")
+    return F.regexp_replace(sentence, r"(?i)',? (?:or|and) '", "', '")
 
 
 def _phrase() -> Column:
-    """The ``kind``, ``title`` and bad-row ``condition`` of the first phrase in ``text``."""
-    names_bad_rows = F.col("prose").rlike(REQUEST) != F.col("prose").rlike(NEGATION)
+    """The ``kind``, ``title`` and bad-row ``condition`` of the first phrase that says all a clause's ``text`` does."""
+    names_bad_rows = F.col("is_request") != F.col("prose").rlike(phrases.NEGATION)
     readings = []
-    for phrase in PHRASES:
+    for phrase in phrases.PHRASES:
         pattern = rf"(?i)\b{phrase.pattern}"
         template = F.when(names_bad_rows, phrase.condition).otherwise(phrase.opposite or phrase.condition)
         condition = F.regexp_replace(F.regexp_extract("text", pattern, 0), F.lit(pattern), template).alias("condition")
         reading = F.struct(F.lit(phrase.kind).alias("kind"), F.lit(phrase.title).alias("title"), condition)
-        readings.append(F.when(F.col("text").rlike(pattern), reading))
+        rest = F.regexp_replace("text", rf"{pattern}(?<rest>.*)", "${rest}")
+        readings.append(F.when(F.col("text").rlike(pattern) & ~rest.rlike(phrases.QUALIFICATION), reading))
     return F.coalesce(*readings)
 
 
 def _words(text: str) -> Column:
     """The different meaningful words of a text, in the singular and in the spelling that column names use."""
     found = rf"regexp_extract_all(lower({text}), r'(\p{{L}}+?)(?:(?<!s|u)s)?(?!\p{{L}})', 1)"
-    synonyms = " ".join(f"WHEN {quote_text(word)} THEN {quote_text(meant)}" for word, meant in SYNONYMS.items())
+    synonyms = " ".join(f"WHEN {quote_text(word)} THEN {quote_text(meant)}" for word, meant in phrases.SYNONYMS.items())
     words = F.expr(f"transform({found}, word -> CASE word {synonyms} ELSE regexp_replace(word, 'ie$', 'y') END)")
-    return F.array_except(words, F.lit(list(FILLER_WORDS)))
+    return F.array_except(words, F.lit(list(phrases.FILLER_WORDS)))
 
 
 def _kind(column: TableColumn) -> str:
-    return "number" if column.is_numeric else "time" if column.is_temporal else "text" if column.is_text else "other"
+    kinds = {"number": column.is_numeric, "time": column.is_temporal, "text": column.is_text}
+    return next((kind for kind, applies in kinds.items() if applies), "other")
 
 
-def _best_columns(read: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Per sentence, the suitable ``column`` with most words in it, then fewest other words, then the earliest."""
+def _best_columns(clauses: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Per clause, the suitable ``column`` with most words in it, then fewest other words, then the earliest."""
     known = sorted({(column.name, readable_name(column.name), _kind(column)) for column in all_columns(tables)})
-    columns = local_frame(read.sparkSession, known, "name string, sql string, kind string")
+    columns = local_frame(clauses.sparkSession, known, "name string, sql string, kind string")
     named = columns.select(F.struct("*").alias("column"), _words("name").alias("words"))
     vocabulary = named.selectExpr("column", "size(words) AS name_words", "explode(words) AS word")
 
-    owned_first = read.withColumn("prose", F.regexp_replace("prose", OWNERSHIP, "$2 $1"))
-    words = owned_first.select("rule_id", "said.kind", F.posexplode(_words("prose")).alias("place", "word"))
+    owned_first = clauses.withColumn("prose", F.regexp_replace("prose", phrases.OWNERSHIP, "$2 $1"))
+    words = owned_first.select(*_CLAUSE, "said.kind", F.posexplode(_words("prose")).alias("place", "word"))
     shared = words.join(vocabulary, "word").where("kind IN ('any', column.kind)")
     fit = F.expr("struct(count(*), count(*) - name_words, -min(place), column) AS fit")
-    candidates = shared.groupBy("rule_id", "column", "name_words").agg(fit)
-    return candidates.groupBy("rule_id").agg(F.max("fit")["column"].alias("column"))
+    candidates = shared.groupBy(*_CLAUSE, "column", "name_words").agg(fit)
+    return candidates.groupBy(*_CLAUSE).agg(F.max("fit")["column"].alias("column"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import chain
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,17 +45,20 @@ class Table:
 
     def columns(self, *names: str) -> list[TableColumn]:
         """The named columns, or all top-level columns when no name is given."""
-        if names:
-            return [self.column(name) for name in names]
-        return [TableColumn(self, f.name, f.dataType, quote_name(f.name)) for f in self.frame.schema.fields]
+        return [self.column(name) for name in names] if names else list(self._top_level)
 
     def column(self, name: str, nested: bool = True) -> TableColumn:
         """The column spelt exactly so; with ``nested``, ``a.b`` also finds field b of struct a."""
-        for column in all_columns([self], with_fields=nested):
+        fields = (field for top in self._top_level if nested for field in top.fields())
+        for column in chain(self._top_level, fields):
             if column.name == name:
                 return column
         raise MissingColumn(f"Column {name} does not exist")
 
+    @cached_property
+    def _top_level(self) -> list[TableColumn]:
+        return [TableColumn(self, field.name, field.dataType, quote_name(field.name)) for field in self.frame.schema]
+
 
 @dataclass(frozen=True)
 class TableColumn:

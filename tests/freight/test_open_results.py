@@ -125,10 +125,12 @@ def test_user_rules_find_the_rows_that_their_conditions_select(spark, odd_dir, s
 
 
 def test_translated_descriptions_mean_what_their_authors_wrote_in_sql(spark, odd_dir, sql):
-    # One author broke off in the middle of the condition, but not of its description.
-    written = dict(sql("SELECT rule_id, lower(rule) FROM user_rules")) | {12: "remaining_km < 0"}
+    written = dict(sql("SELECT rule_id, lower(rule) FROM user_rules"))
+    # These two authors wrote SQL that does not run, but their descriptions are clear.
+    written[11] = "lower(trim(customer_id)) in ('', '-', '?', 'n/a', 'none', 'null', 'unknown')"
+    written[12] = "remaining_km < 0"
     translated = user_rules.rules_from_descriptions(spark, odd_dir).where("status = 'translated'").collect()
-    assert len(translated) >= 6
+    assert len(translated) >= 7
     assert all(row.rule.lower() == written[row.rule_id] and row.checked_tables for row in translated)
 
 

@@ -98,10 +98,13 @@ def test_a_spike_is_more_than_three_times_the_last_four_weeks(make_table, days_l
 
 
 def test_estimates_are_within_five_percent(spark):
-    frame = spark.range(300_000).selectExpr("id", "string(id % 30000)", "''", "double('nan')", "int(NULL)")
-    estimates = [row.distinct_estimate for row in approximate_profile(Table("things", frame).columns()).collect()]
-    assert estimates == pytest.approx([300_000, 30_000, 1, 1, 0], rel=0.05)
-    assert estimates[0] <= 300_000
+    frame = spark.range(300_000).selectExpr(
+        "id", "string(id % 30000) AS text", "'' AS blank", "double('nan') AS nan", "int(NULL) AS unused"
+    )
+    profile = approximate_profile(Table("things", frame).columns())
+    estimates = dict(profile.select("column_name", "distinct_estimate").collect())
+    assert estimates == pytest.approx({"id": 300_000, "text": 30_000, "blank": 1, "nan": 1, "unused": 0}, rel=0.05)
+    assert estimates["id"] <= 300_000
 
 
 def test_sample_values_are_different_and_unchanged(make_table):

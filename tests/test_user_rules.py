@@ -88,6 +88,11 @@ def test_a_rule_that_errs_on_one_table_still_runs_on_the_others(lake, silver, ma
     )
 
 
+def test_text_in_double_quotes_is_a_literal_when_a_rule_runs(lake, silver, make_rules):
+    records = log_user_rules(silver, lake.gold, make_rules(['code = "amount; select"']))
+    assert_rows(records.select("Table", "Status"), [("orders", "Passed"), ("customers", "Passed")])
+
+
 def test_the_log_keeps_earlier_runs_and_takes_no_run_twice(spark, lake, silver, make_rules):
     spark.range(1).selectExpr("-1 AS amount").createOrReplaceTempView("not_a_silver_table")
     rules, run = make_rules(["amount < 0"]), Run()
@@ -116,6 +121,15 @@ def test_sentences_become_conditions_for_bad_rows(make_table):
         "List orders whose status is 'LOST'": "status = 'LOST'",
         "Nothing is created in the future": "created_at > current_timestamp()",
         "Find orders created before 2018-01-01": "created_at < '2018-01-01'",
+        "Amounts are above 0 and less than or equal to 9": "amount <= 0 OR amount > 9",
+        "The amount is positive and the weight is below 100": "amount <= 0 OR weight_kg >= 100",
+        "Find orders whose status is 'lost and found' and that have no email; ask Ops": (
+            "(status = 'lost and found') AND (email IS NULL OR trim(email) = '')"
+        ),
+        "Find weights below 0 or above 100": "no_condition",
+        "The amount is positive and the customer is happy": "no_condition",
+        "Amounts are not negative unless refunded": "no_condition",
+        "Show remarks that are null or empty": "remarks IS NULL OR trim(remarks) = ''",
         "The loyalty tier is required": "no_column",
         "Make the data nice": "no_condition",
         " ": "no_sentence",
