@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from assayer.functions.sql_text import quote_name, quote_table, quote_text
 from assayer.isolation import survivors
 from assayer.session import scratch_folder
-from assayer.sources.folders import has_partition_folders, list_entries
+from assayer.sources.folders import has_partition_folders, list_entries, qualified_folder
 from assayer.tables import Table, table_list
 
 TableNames = str | Iterable[str] | None
@@ -63,7 +63,7 @@ class Schema:
     def register(self, table: str, path: str, **options: str) -> None:
         """Make existing files known as a table, without copying them."""
         self.create()
-        options[_OVERWRITE_MODE] = "dynamic"
+        path, options[_OVERWRITE_MODE] = qualified_folder(self.spark, path), "dynamic"
         self.spark.catalog.createTable(self.sql_name(table), path, self.table_format, **options)
         if has_partition_folders(self.spark, path):
             self.spark.catalog.recoverPartitions(self.sql_name(table))
@@ -88,9 +88,14 @@ class Schema:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} {' '.join(clauses)}")
 
     def overwrite(self, table: str, frame: DataFrame) -> DataFrame:
-        """Replace a table's rows and columns, even by no rows, and return the stored table."""
+        """Replace a table's rows and columns, even by no rows, and return the stored table.
+
+        Files that lie in the table's place without being known as that table are never replaced.
+        """
         self.create()
         options = {"path": f"{self.location}/{table}"} if self.location else {}
+        if options and list_entries(self.spark, options["path"]) and not self.has(table):
+            raise FileExistsError(f"{options['path']} holds files of no known table; attach the lake first")
         frame.write.saveAsTable(self.sql_name(table), self.table_format, "overwrite", **options)
         return self.read(table)
 
@@ -152,7 +157,7 @@ class Lake:
     ):
         self.spark = spark
         self.schemas = [
-            Schema(spark, name, f"{root.rstrip('/')}/{name}" if root else None, table_format)
+            Schema(spark, name, f"{qualified_folder(spark, root)}/{name}" if root else None, table_format)
             for name in astuple(names or SchemaNames())
         ]
         self.bronze, self.silver, self.gold, self.metadata, self.validation = self.schemas

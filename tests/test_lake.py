@@ -37,6 +37,16 @@ def test_a_new_session_finds_widened_and_partitioned_tables_again(spark, make_ta
     assert_rows(lake.gold.read("days"), [(1, 1), (9, 2)])
 
 
+def test_foreign_files_in_the_place_of_a_table_are_left_alone(spark, tmp_path):
+    lake = Lake(spark, SchemaNames().with_suffix("_foreign"), str(tmp_path))
+    notes = tmp_path / lake.gold.name / "log" / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        lake.gold.overwrite("log", spark.range(1))
+    assert notes.read_text() == "keep"
+
+
 def test_partitions_are_not_replaced_where_that_would_empty_the_table(lake, make_table):
     frame = make_table("a int, day int", [(1, 1), (2, 2)]).frame
     lake.gold.create()
