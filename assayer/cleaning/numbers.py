@@ -51,13 +51,16 @@ def round_non_negative(table: Table, digits: Mapping[str, int]) -> DataFrame:
     return table.frame.withColumns({**rounded, "replaced_count": _count_true(was_replaced)})
 
 
-def with_scaled(table: Table, prefixes: Mapping[str, str]) -> DataFrame:
-    """Adds, for each column and its prefix, ``<prefix>_minmax`` from 0 to 1 and the standard score ``<prefix>_z``."""
+def scaled_columns(table: Table, prefixes: Mapping[str, str]) -> dict[str, Column]:
+    """For each column and its prefix, ``<prefix>_minmax`` from 0 to 1 and the standard score ``<prefix>_z``.
+
+    The scales are those of ``table``, but the expressions apply to any frame that has the columns.
+    """
     scaled = {}
     for column, moments in column_moments([column.require_numeric() for column in table.columns(*prefixes)]).items():
         scaled[f"{prefixes[column.name]}_minmax"] = moments.place_in_range(column.value)
         scaled[f"{prefixes[column.name]}_z"] = moments.z_score(column.value)
-    return table.frame.withColumns(scaled)
+    return scaled
 
 
 def _count_true(conditions: Iterable[Column]) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.cleaning.numbers import MEAN, MEDIAN, fill_missing, round_non_negative, with_scaled
+from assayer.cleaning.numbers import MEAN, MEDIAN, fill_missing, round_non_negative, scaled_columns
 from assayer.cleaning.outliers import stable_ranges, with_fence_verdicts, within_ranges
 from assayer.freight.data import ORDERS, SCANS, FreightData
 from assayer.learning.amounts import Relation, impute_amounts, score_anomalies
@@ -30,9 +30,9 @@ def rounded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan's weight and remaining distance on a scale from 0 to 1 and as standard scores."""
     scans = FreightData(spark, data_dir).table(SCANS)
-    return with_scaled(scans, {"weight_kg": "weight", "remaining_km": "remaining"}).select(
-        "scan_id", "weight_minmax", "weight_z", "remaining_minmax", "remaining_z"
-    ).distinct()
+    prefixes = {"weight_kg": "weight", "remaining_km": "remaining"}
+    without_copies = scans.frame.select("scan_id", *prefixes).distinct()
+    return without_copies.withColumns(scaled_columns(scans, prefixes)).drop(*prefixes)
 
 
 def capped_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,12 +51,14 @@ def estimate_distinct(columns: Sequence[TableColumn], bits: int = SKETCH_BITS) -
     """
     parts = []
     for table, own in grouped(enumerate(columns), lambda pair: pair[1].table).items():
+        hashes = [f"IF({column.sql} IS NULL, NULL, xxhash64({column.sql})) AS hash_{number}" for number, column in own]
         figures = [
-            f"struct({number} AS {COLUMN_NO}, count(*) AS rows, count({column.sql}) AS filled, "
-            f"hll_sketch_agg(IF({column.sql} IS NULL, NULL, xxhash64({column.sql})), {bits}) AS sketch)"
-            for number, column in own
+            f"struct({number} AS {COLUMN_NO}, count(*) AS rows, count(hash_{number}) AS filled, "
+            f"hll_sketch_agg(hash_{number}, {bits}) AS sketch)"
+            for number, _ in own
         ]
-        lots = table.frame.withColumn("_lot", F.spark_partition_id() % shuffle_partitions(table.spark)).groupBy("_lot")
+        lot = f"spark_partition_id() % {shuffle_partitions(table.spark)} AS lot"
+        lots = table.frame.selectExpr(lot, *hashes).groupBy("lot")
         parts.append(lots.agg(F.expr(f"array({', '.join(figures)}) AS figures")).selectExpr("inline(figures)"))
     return (
         with_every_column(union_all(parts), columns)
