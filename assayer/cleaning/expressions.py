@@ -23,6 +23,7 @@ FUNCTIONS = {
     "coalesce": "coalesce",
     "round": "round",
     "to_date": "try_to_date",
+    "try_to_date": "try_to_date",
 }
 _CASE_WORDS = "case when then else end"
 _OPERATOR_WORDS = "and or not in is distinct from between like ilike rlike regexp escape div both leading trailing"

@@ -21,6 +21,9 @@ from assayer.tables import TableColumn
 CODE_ENDINGS = ("_ref", "_code")
 ID_ENDING = "_id"
 
+# The median of a column whose only values are not finite.
+_NAN = "'NaN'"
+
 
 class Action(NamedTuple):
     name: str = "none"
@@ -69,7 +72,7 @@ def _text_actions(columns: Sequence[TableColumn]) -> dict[TableColumn, Action]:
     for column, row in figures.items():
         stripped = f"trim({readable_name(column.name)})"
         if column in dates:
-            actions[column] = Action("to_date", row.texts, f"to_date({stripped}, '{ISO_LAYOUT}')")
+            actions[column] = Action("to_date", row.texts, f"try_to_date({stripped}, '{ISO_LAYOUT}')")
         elif row.not_upper:
             actions[column] = Action("upper_trim", row.not_upper, f"upper({stripped})")
         elif column in mixed:
@@ -91,13 +94,12 @@ def _with_case_variants(columns: Sequence[TableColumn]) -> set[TableColumn]:
 
 
 def _number_actions(columns: Sequence[TableColumn]) -> dict[TableColumn, Action]:
-    gaps = read_measures(columns, lambda column: {"nulls": f"count_if({column.sql} IS NULL)"})
-    medians = column_quantiles([column for column in columns if gaps[column].nulls], [0.5])
+    counts = read_measures(columns, lambda column: {"rows": "count(*)", "filled": f"count({column.sql})"})
+    gaps = {column: row.rows - row.filled for column, row in counts.items() if 0 < row.filled < row.rows}
+    medians = {column: _literal(median, column) for column, (median,) in column_quantiles(list(gaps), [0.5]).items()}
     return {
-        column: Action(
-            "fill_median", gaps[column].nulls, f"coalesce({readable_name(column.name)}, {_literal(median, column)})"
-        )
-        for column, (median,) in medians.items()
+        column: Action("fill_median", nulls, f"coalesce({readable_name(column.name)}, {medians.get(column, _NAN)})")
+        for column, nulls in gaps.items()
     }
 
 

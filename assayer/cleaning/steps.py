@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType
 
 from assayer.cleaning.expressions import checked_expression, is_no_expression
 from assayer.isolation import error_text
@@ -91,7 +92,7 @@ def _clean(table: Table, proposals: Mapping[str, Proposal], try_each: bool) -> C
             continue
         step = Step(column, CLEANED, proposal.cleaning_expression, proposal.description)
         try:
-            replaced = frame.withColumn(column.name, checked_expression(step.rule, table))
+            replaced = _replaced(frame, column, checked_expression(step.rule, table))
             if try_each:
                 replaced.select(column.value).write.format("noop").mode("overwrite").save()
         except Exception as error:
@@ -109,6 +110,14 @@ def _clean(table: Table, proposals: Mapping[str, Proposal], try_each: bool) -> C
     )
 
 
+def _replaced(frame: DataFrame, column: TableColumn, expression: Column) -> DataFrame:
+    """A column that is merely blanked out keeps its type, since a bare NULL has none that could be stored."""
+    replaced = frame.withColumn(column.name, expression)
+    if replaced.schema[column.name].dataType == NullType():
+        return frame.withColumn(column.name, expression.cast(column.data_type))
+    return replaced
+
+
 def _differs(before: Column, column: TableColumn, cleaned: DataFrame) -> Column:
     """Whether cleaning changed a value. Where it changed the type, the two are compared as text."""
     if cleaned.schema[column.name].dataType == column.data_type and not column.is_nested:

@@ -28,6 +28,8 @@ from assayer.runs import Run
 from assayer.session import build_session
 from assayer.sources.lake import Lake, Schema, SchemaNames
 from assayer.sources.landing import LandingFile, describe_landing, landing_files
+from assayer.streaming.feeds import Schedule, arriving_files
+from assayer.streaming.tables import append_to_bronze
 from assayer.tables import Table, all_columns, table_list
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,10 @@ Job = Callable[[Lake, Namespace], DataFrame]
 
 OPTIONS = {
     "landing": {"help": "the folder that files arrive in"},
+    "table": {"help": "the table to fill"},
+    "--columns": {"required": True, "help": "the files' schema, such as 'id bigint, note string'"},
+    "--checkpoint": {"required": True, "help": "a shared folder in which the stream keeps its progress"},
+    "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--tables": {"help": "a comma list of tables; all of them by default"},
     "--layer": {"choices": ["bronze", "silver"], "default": "bronze", "help": "the schema to read"},
     "--log-folder": {"help": "where the audit log goes; by default into the landing folder"},
@@ -69,6 +75,14 @@ def ingest(lake: Lake, options: Namespace) -> DataFrame:
     return ingest_folder(options.landing, lake.bronze, options.log_folder)
 
 
+def stream(lake: Lake, options: Namespace) -> DataFrame:
+    """Append the Parquet files that are new in a folder to a bronze table, each exactly once."""
+    arriving = arriving_files(lake.spark, options.landing, options.columns)
+    schedule = Schedule(options.checkpoint, options.interval)
+    stored = append_to_bronze(arriving, lake.bronze, lake.metadata, options.table, schedule).finish()
+    return stored.selectExpr("count(*) AS stored_rows")
+
+
 def describe(lake: Lake, options: Namespace) -> DataFrame:
     """List the columns of a schema, with types and a preview."""
     return describe_columns(_tables(lake, options))
@@ -161,6 +175,7 @@ JOBS: dict[Job, Sequence[str]] = {
     setup: [],
     files: ["landing"],
     ingest: ["landing", "--log-folder"],
+    stream: ["landing", "table", "--columns", "--checkpoint", "--interval"],
     describe: ["--tables", "--layer"],
     profile: ["--tables", "--layer", "--approximate"],
     validate: ["--tables", "--layer", "--contract", "--approved", "--specs"],

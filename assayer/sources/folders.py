@@ -1,4 +1,4 @@
-"""Folder listings on any file system that Spark can read."""
+"""Folders and their listings, on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -18,6 +18,11 @@ def exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _open(spark, folder)
+    file_system.mkdirs(path)
+
+
 def list_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, in code point order; none if the folder is absent.
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from assayer.functions.sql_text import quote_name, quote_table, quote_text
 from assayer.isolation import survivors
 from assayer.session import scratch_folder
-from assayer.sources.folders import has_partition_folders, list_entries, qualified_folder
+from assayer.sources.folders import has_partition_folders, list_entries, make_folder, qualified_folder
 from assayer.tables import Table, table_list
 
 TableNames = str | Iterable[str] | None
@@ -84,6 +84,7 @@ class Schema:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
             clauses.append(f"OPTIONS ({_OVERWRITE_MODE} 'dynamic')")
         if self.location:
+            make_folder(self.spark, f"{self.location}/{table}")
             clauses.append(f"LOCATION {quote_text(f'{self.location}/{table}')}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} {' '.join(clauses)}")
 
@@ -96,6 +97,8 @@ class Schema:
         options = {"path": f"{self.location}/{table}"} if self.location else {}
         if options and list_entries(self.spark, options["path"]) and not self.has(table):
             raise FileExistsError(f"{options['path']} holds files of no known table; attach the lake first")
+        if self.table_format == "delta":
+            options["overwriteSchema"] = "true"
         frame.write.saveAsTable(self.sql_name(table), self.table_format, "overwrite", **options)
         return self.read(table)
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from assayer.freight.cleaning import numbers, tables, texts
-from assayer.freight.data import BRONZE_TABLES
+from assayer.freight.data import BRONZE_TABLES, FreightData
 from assayer.freight.equivalents import equivalent_sql
 from assayer.freight.profiling import anomalies, columns
 from assayer.freight.replies import verdicts
@@ -89,6 +89,13 @@ def test_cleaning_by_profile_changes_the_rows_that_were_announced(spark, odd_dir
     assert all(log[label].changed_rows == rows for label, (action, rows) in announced.items() if action != "to_date")
 
 
+def test_proposed_expressions_also_run_as_plain_sql(spark, odd_dir):
+    proposals = tables.proposed_cleaning(spark, odd_dir).where("action != 'none'").collect()
+    for table in FreightData(spark, odd_dir).bronze():
+        expressions = [row.cleaning_expression for row in proposals if row.table_name == table.name]
+        assert len(table.frame.selectExpr(*expressions).toArrow()) == table.frame.count()
+
+
 def test_gains_show_what_cleaning_mends_and_what_it_costs(spark, odd_dir, sql):
     gains = tables.cleaning_gains(spark, odd_dir).where("column_name = 'amount'")
     ((missing, negative, huge),) = sql(

@@ -80,6 +80,13 @@ def test_silver_gets_the_newest_proposals_in_column_order(lake, make_table):
     assert "DIVIDE_BY_ZERO" in reasons["unit price"]
 
 
+def test_a_column_can_be_blanked_out(lake, make_table):
+    bronze = lake.bronze.overwrite("things", make_table(SCHEMA, ROWS).frame)
+    clean_to_silver(lake.bronze, lake.silver, lake.metadata, [Proposal("things", "name", "NULL")])
+    assert lake.silver.read("things").dtypes == bronze.dtypes
+    assert lake.silver.read("things").where("name IS NULL").count() == len(ROWS)
+
+
 def test_an_emptied_table_leaves_no_stale_silver_and_no_log(lake, make_table):
     for rows in (ROWS, []):
         lake.bronze.overwrite("things", make_table(SCHEMA, rows).frame)

@@ -39,7 +39,15 @@ def test_the_jobs_one_by_one(assayer):
     assert "|2|1|0|1|0.5|" in assayer("dashboard")
 
 
-def test_the_whole_chain(assayer):
-    assert "|orders|3|4|3|3|1|" in assayer("run", "{}/landing", "--approved={}/approved.csv", "--condition=amount < 0")
+def test_a_stream_takes_only_new_files(spark, assayer, tmp_path):
+    for total in (5, 10):
+        spark.range(5).write.parquet(str(tmp_path / "inbox"), mode="append")
+        assert f"|{total}|" in assayer("stream", "{}/inbox", "ids", "--columns=id bigint", "--checkpoint={}/progress")
+
+
+def test_the_whole_chain_in_another_table_format(assayer, tmp_path):
+    printed = assayer("--format=orc", "run", "{}/landing", "--approved={}/approved.csv", "--condition=amount < 0")
+    assert "|orders|3|4|3|3|1|" in printed
+    assert {path.suffix for path in (tmp_path / "lake").rglob("part-*")} == {".orc"}
     with pytest.raises(SystemExit, match="no condition"):
         assayer("rule", "--sentence=Make it nice")
