@@ -19,8 +19,8 @@ from assayer.streaming.feeds import Schedule, StreamJob
 from assayer.streaming.tables import upsert_latest
 from assayer.tables import Table
 
-# Order ids rise with time, so a batch of recent orders touches only the last few shards.
-ORDERS_PER_SHARD = 5_000_000
+# Ids rise with time, so a batch of recent rows touches only the last few shards.
+IDS_PER_SHARD = 5_000_000
 
 
 def start_scan_rules(scans: DataFrame, approved: ApprovedValues, results: Schema, schedule: Schedule) -> StreamJob:
@@ -32,7 +32,7 @@ def start_scan_rules(scans: DataFrame, approved: ApprovedValues, results: Schema
         "status_unapproved": approved.check(table.column("status")),
         "depot_unapproved": approved.check(table.column("depot_code")),
     }
-    return log_violations(checks, ["received_at"], results, "scan_violations", schedule)
+    return log_violations(checks, ["received_at"], _shard("scan_id"), results, "scan_violations", schedule)
 
 
 def start_depot_quality(scans: DataFrame, results: Schema, schedule: Schedule) -> StreamJob:
@@ -53,7 +53,7 @@ def start_order_watch(orders: DataFrame, results: Schema, schedule: Schedule) ->
         F.max("updated_at").alias("last_updated_at"),
         has_conflict("amount").alias("amounts_conflict"),
     ]
-    return track_repeated_keys(orders, "order_id", figures, _order_shard(), results, "repeated_orders", schedule)
+    return track_repeated_keys(orders, "order_id", figures, _shard("order_id"), results, "repeated_orders", schedule)
 
 
 def start_silver_orders(orders: DataFrame, silver: Schema, schedule: Schedule) -> StreamJob:
@@ -66,7 +66,7 @@ def start_silver_orders(orders: DataFrame, silver: Schema, schedule: Schedule) -
         "updated_at",
     )
     precedence = ["updated_at", "amount", "status", "customer_id"]
-    return upsert_latest(cleaned, silver, ORDERS, ["order_id"], precedence, _order_shard(), schedule)
+    return upsert_latest(cleaned, silver, ORDERS, ["order_id"], precedence, _shard("order_id"), schedule)
 
 
 def streamed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +93,8 @@ def streamed_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_silver_orders(orders, Lake.sandbox(spark).silver, _from_the_start(spark)).finish()
 
 
-def _order_shard() -> Column:
-    return range_shard(F.col("order_id"), ORDERS_PER_SHARD)
+def _shard(id_column: str) -> Column:
+    return range_shard(F.col(id_column), IDS_PER_SHARD)
 
 
 def _from_the_start(spark: SparkSession) -> Schedule:

@@ -47,7 +47,7 @@ def rows_missing_from(frame: DataFrame, known: DataFrame) -> DataFrame:
     Unlike an anti join, this drops copies before the shuffle, so no row can be too frequent.
     """
     names = [quote_name(name) for name in frame.columns]
-    both = frame.selectExpr(*names, "false AS _known").union(known.selectExpr(*names, "true AS _known"))
+    both = known.selectExpr(*names, "true AS _known").union(frame.selectExpr(*names, "false AS _known"))
     return both.groupBy(*names).agg(F.max("_known").alias("_known")).where("NOT _known").drop("_known")
 
 

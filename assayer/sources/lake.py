@@ -52,10 +52,6 @@ class Schema:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.sql_name(table))
 
-    def refresh(self, table: str) -> None:
-        """Forget the table's cached file listing, after a stream or another session has written to it."""
-        self.spark.catalog.refreshTable(self.sql_name(table))
-
     def open(self, names: TableNames = None) -> list[Table]:
         """The tables of a comma list, or all of them. One that cannot be opened is logged and left out."""
         return survivors(self.spark, table_list(names) or self.table_names(), lambda name: Table(name, self.read(name)))
@@ -109,7 +105,7 @@ class Schema:
         file being rewritten, and its own columns that the new rows lack are null in them.
         """
         self.create_table(table, frame.schema)
-        self._aligned(table, frame).write.insertInto(self.sql_name(table))
+        self._insert(table, frame, overwrite=False)
         return self.read(table)
 
     def replace_partitions(self, table: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
@@ -118,8 +114,12 @@ class Schema:
         definition = self.spark.sql(f"SHOW CREATE TABLE {self.sql_name(table)}").collect()[0][0]
         if f"'{_OVERWRITE_MODE}' = 'dynamic'".lower() not in definition.lower():
             raise ValueError(f"{self.name}.{table} lacks the option {_OVERWRITE_MODE}=dynamic and would be emptied")
-        self._aligned(table, frame).write.insertInto(self.sql_name(table), overwrite=True)
-        self.refresh(table)
+        self._insert(table, frame, overwrite=True)
+
+    def _insert(self, table: str, frame: DataFrame, overwrite: bool) -> None:
+        self._aligned(table, frame).write.insertInto(self.sql_name(table), overwrite)
+        # The rows of a stream belong to a session of its own, whose writes this one would not notice.
+        self.spark.catalog.refreshTable(self.sql_name(table))
 
     def _aligned(self, table: str, frame: DataFrame) -> DataFrame:
         """``frame`` in the table's column order, after widening the table by the columns it lacks."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assayer.operators.frames import rows_missing_from
 from assayer.session import pin
 from assayer.sources.lake import Schema
 
@@ -50,13 +51,20 @@ class MergedTable:
     def merge(self, updates: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored, updates)``. If that ignores updates it has met before, a merge can be replayed."""
         updates = pin(updates)
-        touched = [row[0] for row in updates.select(self.shard).distinct().collect()]
-        if not touched:
-            return
-        stored = self.schema.read(self.name).where(F.col(SHARD).isin(touched)).drop(SHARD)
         # New files replace the old ones only when the whole write commits, so a retried task reads the same input.
-        merged = combine(stored, updates).withColumn(SHARD, self.shard)
-        self.schema.replace_partitions(self.name, merged.hint("rebalance", SHARD), [SHARD])
+        self.schema.replace_partitions(self.name, self._sharded(combine(self._touched_by(updates), updates)), [SHARD])
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Append, once each, the rows that the table does not have yet. No stored file is rewritten."""
+        rows = pin(rows)
+        self.schema.append(self.name, self._sharded(rows_missing_from(rows, self._touched_by(rows))))
 
     def read(self) -> DataFrame:
         return self.schema.read(self.name).drop(SHARD)
+
+    def _touched_by(self, rows: DataFrame) -> DataFrame:
+        shards = [shard for (shard,) in rows.select(self.shard).distinct().collect()]
+        return self.schema.read(self.name).where(F.col(SHARD).isin(shards)).drop(SHARD)
+
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SHARD, self.shard).hint("rebalance", SHARD)

@@ -1,8 +1,8 @@
 """Quality checks over everything that a stream has ever delivered.
 
 A copy may come months after its original, and a reset clock may be decades off, so there is no watermark
-and the state is never pruned. It is spread over the executors by key, and it belongs in RocksDB, which
-:func:`assayer.build_session` sets up.
+and running totals are never pruned. They are spread over the executors by key, and they belong in RocksDB,
+which :func:`assayer.build_session` sets up.
 """
 
 from __future__ import annotations
@@ -22,24 +22,24 @@ DAYS_PER_SHARD = 32
 
 
 def log_violations(
-    checks: Mapping[str, RowCheck], carried: Sequence[str], results: Schema, table: str, schedule: Schedule
+    checks: Mapping[str, RowCheck],
+    carried: Sequence[str],
+    shard: Column,
+    results: Schema,
+    table: str,
+    schedule: Schedule,
 ) -> StreamJob:
     """For named checks of a streaming table, append each row key and broken ``rule_name`` to a log, once.
 
-    The ``carried`` columns are logged with them. Only violations enter the state, never passing rows.
+    The ``carried`` columns, which have to be the same in all copies of a row, are logged with them. The log
+    itself is the memory of what was seen, so this job keeps no other state.
     """
     key = next(iter(checks.values())).column.table.row_key.name
     details = {name: F.col(name) for name in carried}
     failures = failing_rows(check.reporting(rule_name=F.lit(name), **details) for name, check in checks.items())
-    violations = failures.select(F.col("row_key").alias(key), "rule_name", *carried).dropDuplicates([key, "rule_name"])
-    results.create_table(table, violations.schema)
-
-    def read() -> DataFrame:
-        results.refresh(table)
-        return results.read(table)
-
-    query = schedule.apply(violations.writeStream).toTable(results.sql_name(table), results.table_format)
-    return StreamJob(query, read)
+    violations = failures.select(F.col("row_key").alias(key), "rule_name", *carried)
+    log = MergedTable(results, table, violations.schema, shard)
+    return schedule.start(violations, lambda rows, _: log.add_missing(rows), log.read)
 
 
 def track_daily_quality(
@@ -89,5 +89,4 @@ def has_conflict(value: str) -> Column:
 
 def _store_updates(totals: DataFrame, keys: Sequence[str], stored: MergedTable, schedule: Schedule) -> StreamJob:
     """Each batch brings the new totals of the keys it touched, so storing it again changes nothing."""
-    writer = schedule.apply(totals.writeStream).outputMode("update")
-    return StreamJob(writer.foreachBatch(lambda rows, _: stored.merge(rows, replace_by_key(keys))).start(), stored.read)
+    return schedule.start(totals, lambda rows, _: stored.merge(rows, replace_by_key(keys)), stored.read)

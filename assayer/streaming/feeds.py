@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 FILES_PER_BATCH = 10_000
@@ -23,22 +23,6 @@ def arriving_files(
     return spark.readStream.load(path, file_format, columns, maxFilesPerTrigger=files_per_batch)
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """Where a job keeps its progress, in a folder that all executors share, and when it looks for new rows.
-
-    Without an ``interval`` it works off what has arrived and stops. Started again with the same
-    ``checkpoint``, it goes on where it left off.
-    """
-
-    checkpoint: str
-    interval: str | None = None
-
-    def apply(self, writer: DataStreamWriter) -> DataStreamWriter:
-        timed = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        return timed.option("checkpointLocation", self.checkpoint)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A running stream and the table that it keeps up to date."""
@@ -50,3 +34,23 @@ class StreamJob:
         """Wait until the stream has stopped, and return its table."""
         self.query.awaitTermination()
         return self.read()
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Where a job keeps its progress, in a folder that all executors share, and when it looks for new rows.
+
+    Without an ``interval`` it works off what has arrived and stops. Started again with the same
+    ``checkpoint``, it goes on where it left off.
+    """
+
+    checkpoint: str
+    interval: str | None = None
+
+    def start(
+        self, stream: DataFrame, store: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
+    ) -> StreamJob:
+        """Hand each batch's new or changed rows, and its number, to ``store``. After a crash one may come again."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(store)
+        return StreamJob(writer.start(checkpointLocation=self.checkpoint), read)

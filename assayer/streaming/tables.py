@@ -29,13 +29,13 @@ def append_to_bronze(stream: DataFrame, bronze: Schema, metadata: Schema, table:
     bronze.create_table(table, StructType(list(stream.schema.fields)).add(BATCH, "string"), [BATCH])
 
     def store(rows: DataFrame, number: int) -> None:
-        batch = F.lit(f"{rows.sparkSession.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)}_{number}").alias(BATCH)
-        bronze.replace_partitions(table, rows.select("*", batch), [BATCH])
-        audit = rows.select(F.count("*").alias("records"), F.current_timestamp().alias("stored_at"), batch)
-        metadata.replace_partitions(table + AUDIT_SUFFIX, audit, [BATCH])
+        batch = F.lit(f"{rows.sparkSession.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)}_{number}")
+        bronze.replace_partitions(table, rows.withColumn(BATCH, batch), [BATCH])
+        stored = bronze.read(table).where(F.col(BATCH) == batch)
+        audit = stored.selectExpr("count(*) AS records", "current_timestamp() AS stored_at")
+        metadata.replace_partitions(table + AUDIT_SUFFIX, audit.withColumn(BATCH, batch), [BATCH])
 
-    query = schedule.apply(stream.writeStream).foreachBatch(store).start()
-    return StreamJob(query, lambda: bronze.read(table).drop(BATCH))
+    return schedule.start(stream, store, lambda: bronze.read(table).drop(BATCH))
 
 
 def upsert_latest(
@@ -56,4 +56,4 @@ def upsert_latest(
     def store(rows: DataFrame, _: int) -> None:
         stored.merge(rows, lambda old, new: latest_rows(old.unionByName(new), keys, order))
 
-    return StreamJob(schedule.apply(stream.writeStream).foreachBatch(store).start(), stored.read)
+    return schedule.start(stream, store, stored.read)

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from assayer.freight.data import ORDERS, SCANS, FreightData
 from assayer.freight.equivalents import equivalent_sql
 from assayer.freight.lake import streams
+from assayer.sources.merges import range_shard
 from assayer.streaming.feeds import Schedule, arriving_files
-from assayer.streaming.tables import append_to_bronze
+from assayer.streaming.tables import append_to_bronze, upsert_latest
 from tests.comparison import assert_rows, run_sql
 
 DELIVERIES = 3
@@ -55,6 +57,20 @@ def test_bronze_gets_every_row_once_and_an_audit_record_per_batch(spark, lake, o
     assert start(second_stream, Schedule(str(tmp_path / "another"))).finish().count() == 2 * scans.count()
 
 
+def test_a_stream_with_an_interval_keeps_its_table_current(spark, lake, tmp_path):
+    inbox, schedule = tmp_path / "inbox", Schedule(str(tmp_path / "checkpoint"), "100 milliseconds")
+    inbox.mkdir()
+    stream = arriving_files(spark, str(inbox), "id bigint, version int")
+    job = upsert_latest(stream, lake.silver, "things", ["id"], ["version"], range_shard(F.col("id"), 2), schedule)
+    try:
+        for version, ids in {2: (0, 4), 1: (3, 6), 3: (0, 1)}.items():
+            spark.range(*ids).withColumn("version", F.lit(version)).write.parquet(str(inbox), mode="append")
+            job.query.processAllAvailable()
+        assert_rows(job.read(), enumerate([3, 2, 2, 2, 1, 1]))
+    finally:
+        job.query.stop()
+
+
 def test_violations_are_logged_once(spark, lake, odd_dir, feed, expected):
     approved = FreightData(spark, odd_dir).approved()
     stored = feed(SCANS, lambda stream, schedule: streams.start_scan_rules(stream, approved, lake.validation, schedule))
