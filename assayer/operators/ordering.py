@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from assayer.session import pin, shuffle_partitions
 
+GROUP_SIZE_SAMPLE = 0.01
+
 
 def _in_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Adds ``_block``, rising along the order, and ``_group``, in which null keys are equal."""
@@ -55,6 +57,10 @@ def offending_steps(
     row = F.struct(*frame.columns)
     previous = F.col("previous")
     is_offence = previous.isNotNull() & offends(previous)
+    if keys and _has_only_small_groups(frame, keys):
+        whole_group = Window.partitionBy(*keys).orderBy(*order)
+        return frame.withColumn("previous", F.lag(row).over(whole_group)).where(is_offence)
+
     for key in keys:
         is_offence &= previous[key].eqNullSafe(F.col(key))
 
@@ -74,6 +80,12 @@ def offending_steps(
     return stitched.where(is_offence).select(*frame.columns, "previous")
 
 
+def _has_only_small_groups(frame: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, going by a sample, no group is more than a quarter of one task's share. Then blocks are not needed."""
+    sizes = frame.sample(GROUP_SIZE_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("rows"))
+    return bool(sizes.select(F.max("rows") * 4 * shuffle_partitions(frame.sparkSession) <= F.sum("rows")).first()[0])
+
+
 def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Of each group, the row that sorts last in ``order``, null being least.
 

@@ -11,8 +11,8 @@ from assayer.freight.validation import history, suites
 
 @pytest.fixture
 def plan_of(spark, data_dir, capsys):
-    def explain(query) -> str:
-        query(spark, data_dir).explain("formatted")
+    def explain(query, folder: str = data_dir) -> str:
+        query(spark, folder).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -50,6 +50,11 @@ def test_order_and_rank_need_neither_a_single_task_nor_a_cross_join(plan_of, que
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(query))
 
 
+def test_groups_are_cut_into_blocks_only_when_one_is_hot(plan_of, odd_dir):
+    assert steps(plan_of(rows.distances_rising), "Exchange") == 1
+    assert "rangepartitioning" in plan_of(rows.distances_rising, odd_dir)
+
+
 def test_only_the_needed_columns_and_fields_are_read(plan_of):
     expected = "struct<depot_code:string,temperature_c:double,device:struct<model:string>>"
     assert f"ReadSchema: {expected}" in plan_of(statistics.temperature_spreads)

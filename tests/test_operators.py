@@ -67,11 +67,11 @@ def test_running_totals_cross_block_borders(spark, as_if_large):
     assert_rows(totals, [(number, sum(range(own.start, number + 1)), sum(own)) for own in groups for number in own])
 
 
-@pytest.mark.parametrize("pieces", [1, 5])
-def test_steps_down_are_found_across_blocks_and_floods_of_copies(make_table, as_if_large, pieces):
+@pytest.mark.parametrize(("groups", "copies", "pieces"), [(2, 3000, 1), (2, 3000, 5), (2000, 2, 5)])
+def test_steps_down_are_found_in_groups_of_any_size(make_table, as_if_large, groups, copies, pieces):
     draw = random.Random(3)
-    rows = [(draw.choice("aaab"), place, draw.randrange(9)) for place in range(300)] + [("a", 150, -1)] * 200
-    frame = make_table("name string, place int, value int", rows).frame.repartition(pieces)
+    rows = [(draw.randrange(groups), place, draw.randrange(9)) for place in range(9000)] + [(0, 150, -1)] * copies
+    frame = make_table("name int, place int, value int", rows).frame.repartition(pieces)
     steps = offending_steps(frame, ["name"], ["place", "value"], lambda previous: F.col("value") < previous["value"])
     expected = [(*row, before) for before, row in pairwise(sorted(rows)) if row[0] == before[0] and row[2] < before[2]]
     assert_rows(steps, expected)
