@@ -34,7 +34,7 @@ class Action(NamedTuple):
 def propose_cleaning(columns: Sequence[TableColumn]) -> DataFrame:
     """Per column: the ``action``, its ``affected_rows``, and a ``cleaning_expression`` that the cleaner accepts.
 
-    Text gets the first that applies of to_date (nearly all are days), upper_trim (a reference or code in
+    Text gets the first that applies of to_date (nearly all are days), upper_trim (a business key or code in
     mixed case), lower_trim (spellings that differ only in case) and trim. Numbers other than ids get
     fill_median if they have gaps.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from assayer.functions.sql_text import quote_text
+from assayer.isolation import for_each
 from assayer.operators.cells import COLUMN_NO, labelled, measure_columns, per_column, read_measures
 from assayer.operators.distinct import column_statistics, estimate_distinct
-from assayer.tables import TableColumn
+from assayer.tables import TableColumn, grouped
 
 
 def exact_profile(columns: Sequence[TableColumn]) -> DataFrame:
@@ -48,19 +50,30 @@ def approximate_profile(columns: Sequence[TableColumn]) -> DataFrame:
 
 
 def sample_values(columns: Sequence[TableColumn]) -> DataFrame:
-    """Per ``column_no``, the array ``sample_values``: its two lowest different values and its highest, as text.
+    """Per ``column_no``, the array ``sample_values`` of its lowest value, one in between and its highest, as text.
 
-    Padding, placeholders and absurd numbers gather at the ends, so those say most about a column. The
-    choice is the same on every run, and it takes two scans but no shuffle.
+    Padding, placeholders and absurd numbers gather at the ends, so those say most about a column. The one in
+    between is picked by its hash, the same on every run. Only a column for which that happens to be one of
+    the ends is read a second time, and nothing is shuffled.
     """
-    ends = read_measures(columns, lambda column: {end: f"string({end}({column.sql}))" for end in ("min", "max")})
 
-    def measures(column: TableColumn) -> dict[str, str]:
-        low, high = (
-            "NULL" if text is None else f"CAST({quote_text(text)} AS {column.data_type.simpleString()})"
-            for text in (ends[column].min, ends[column].max)
-        )
-        second = f"min({column.sql}) FILTER (WHERE {column.sql} > {low})"
-        return {"sample_values": f"array_distinct(array_compact(array({low}, {second}, {high})::ARRAY<STRING>))"}
+    def candidates(column: TableColumn) -> dict[str, str]:
+        picked = f"max_by({column.sql}, xxhash64({column.sql})) FILTER (WHERE {column.sql} IS NOT NULL)"
+        return {"texts": f"array(min({column.sql}), {picked}, max({column.sql}))::ARRAY<STRING>"}
 
-    return measure_columns(columns, measures)
+    # Spark generates no code for an aggregation that keeps text, so the other columns get their own.
+    kinds = grouped(columns, lambda column: column.is_text).values()
+    found = ChainMap(*for_each(columns[0].table.spark, kinds, lambda own: read_measures(own, candidates)))
+
+    def samples(column: TableColumn) -> dict[str, str]:
+        low, middle, high = (_literal(text, column) for text in found[column].texts)
+        if middle in (low, high) and low != high:
+            middle = f"min({column.sql}) FILTER (WHERE {column.sql} > {low})"
+        different = f"array_distinct(array_compact(array({low}, {middle}, {high})::ARRAY<STRING>))"
+        return {"sample_values": different, "table_rows": "count(*)"}
+
+    return measure_columns(columns, samples).drop("table_rows")
+
+
+def _literal(text: str | None, column: TableColumn) -> str:
+    return "NULL" if text is None else f"CAST({quote_text(text)} AS {column.data_type.simpleString()})"

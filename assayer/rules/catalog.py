@@ -29,6 +29,7 @@ class Rule:
     dimension: str
 
 
+# Stored specs and logs refer to the rules by these names, and dashboards group by these dimensions.
 EXISTS = Rule(
     "expect_column_to_exist",
     "Column Must Be Present",

@@ -114,7 +114,7 @@ def test_sample_values_are_different_and_unchanged(make_table):
             ("", math.nan, Decimal(1), None),
             ("it's", 0.1, Decimal(1), None),
             (" ", 0.1, None, None),
-            ("a", None, None, None),
+            (None, None, None, None),
         ],
     )
     assert_rows(sample_values(table.columns()), enumerate([["", " ", "it's"], ["0.1", "NaN"], ["1.00"], []]))
