@@ -1,6 +1,6 @@
 """The library put to work on a freight company's lake: its checks, limits and jobs, ready to run.
 
-Every public function in the packages below takes ``(spark, data_dir)``, where the folder holds one
+Each query in the packages below takes ``(spark, data_dir)``, where the folder holds one
 ``<table>.parquet`` per table, and returns a DataFrame. Jobs that store tables do so in a sandbox lake inside
 the session's shared folder. A ``.sql`` file named after a function states its result in DuckDB's SQL.
 """

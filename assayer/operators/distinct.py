@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,7 @@ def column_statistics(columns: Sequence[TableColumn]) -> DataFrame:
     NaN is one value and -0.0 equals 0.0. The extremes are text; they ignore NaN and infinities, and nested
     columns have none. All columns of one type share a shuffle, whichever tables they belong to.
     """
-    by_type = grouped(enumerate(map(_widened, columns)), lambda pair: pair[1].data_type)
+    by_type = grouped(enumerate(map(_groupable, columns)), lambda pair: pair[1].data_type)
     parts = union_all(_statistics(melt_numbered(own), own[0][1]) for own in by_type.values())
     counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("value_count", "null_count", "distinct_count")]
     extremes = [F.max(name).alias(name) for name in ("lowest", "highest")]
@@ -71,9 +72,11 @@ def estimate_distinct(columns: Sequence[TableColumn], bits: int = SKETCH_BITS) -
     )
 
 
-def _widened(column: TableColumn) -> TableColumn:
-    is_whole = isinstance(column.data_type, IntegralType)
-    return column.derive(f"CAST({column.sql} AS BIGINT)", LongType()) if is_whole else column
+def _groupable(column: TableColumn) -> TableColumn:
+    """Whole numbers of every width as bigint, and variants, which Spark cannot group by, as text."""
+    if isinstance(column.data_type, IntegralType):
+        return column.derive(f"CAST({column.sql} AS BIGINT)", LongType())
+    return column.as_text() if re.search(r"\bvariant\b(?!:)", column.type_name) else column
 
 
 def _statistics(cells: DataFrame, like: TableColumn) -> DataFrame:

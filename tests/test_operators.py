@@ -130,6 +130,11 @@ def test_different_values_of_every_type(make_table):
     )
 
 
+def test_variants_are_counted_by_their_text(spark):
+    table = Table("things", spark.range(5).selectExpr("parse_json(string(nullif(id % 3, 2))) AS document"))
+    assert_rows(column_statistics(table.columns()), [(0, 4, 1, 2, "0", "1")])
+
+
 def test_missing_rows_treat_nulls_as_equal(make_table):
     frame, known = (make_table("a int, b int", rows).frame for rows in ([(1, None), (2, None), (2, None)], [(1, None)]))
     assert_rows(rows_missing_from(frame, known), [(2, None)])
