@@ -194,6 +194,14 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="assayer", description=__doc__)
     parser.add_argument("--root", help="keep the tables in folders under this one rather than in the catalog's care")
     parser.add_argument("--format", default="parquet", help="the format of stored tables")
+    parser.add_argument(
+        "--key",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN"),
+        help="the column by which reports know a table's rows; by default its first",
+    )
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how much of the result to print")
     for layer, name in asdict(SchemaNames()).items():
         parser.add_argument(f"--{layer}", default=name, metavar="SCHEMA", help=f"the {layer} schema (default: {name})")
@@ -210,7 +218,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     names = SchemaNames(**{layer: getattr(options, layer) for layer in asdict(SchemaNames())})
-    lake = Lake(build_session(), names, options.root, options.format)
+    lake = Lake(build_session(), names, options.root, options.format, dict(options.key))
     if options.root:
         lake.attach()
     options.job(lake, options).show(options.show, truncate=60)

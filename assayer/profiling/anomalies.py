@@ -32,7 +32,7 @@ VERDICT_SCHEMA = """
     detected_at string
 """
 _ROUGH_SKETCH_BITS = 10
-_RARE_SCHEMA = "table_name string, column_name string, rare_value string, row_count bigint, share double"
+_CODES_SCHEMA = "table_name string, column_name string, value string, row_count bigint, share double"
 
 
 def outlier_checks(columns: Sequence[TableColumn]) -> list[RowCheck]:
@@ -51,8 +51,8 @@ def outlier_checks(columns: Sequence[TableColumn]) -> list[RowCheck]:
     return checks
 
 
-def rare_values(columns: Sequence[TableColumn]) -> DataFrame:
-    """The values of code-like text columns that occur in a tiny ``share`` of their table's rows.
+def code_values(columns: Sequence[TableColumn]) -> DataFrame:
+    """Each non-null ``value`` of the code-like text columns, with its ``row_count`` and ``share`` of all rows.
 
     A column is code-like if it has few different values, and fewer than half as many as rows. Sketches
     first rule out the columns that have far too many, so names and free text are never shuffled.
@@ -61,20 +61,24 @@ def rare_values(columns: Sequence[TableColumn]) -> DataFrame:
     estimates = by_column(estimate_distinct(texts, _ROUGH_SKETCH_BITS), texts) if texts else {}
     candidates = [column for column in texts if estimates[column].distinct_estimate <= 2 * CODE_VALUES]
     if not candidates:
-        return local_frame(columns[0].table.spark, [], _RARE_SCHEMA)
+        return local_frame(columns[0].table.spark, [], _CODES_SCHEMA)
 
     whole_column = Window.partitionBy(COLUMN_NO)
     table_rows, different = F.sum("count").over(whole_column), F.count("value").over(whole_column)
     counts = melt(candidates).groupBy(COLUMN_NO, "value").count()
     judged = counts.select(
         COLUMN_NO,
-        F.col("value").alias("rare_value"),
+        "value",
         F.col("count").alias("row_count"),
         (F.col("count") / table_rows).alias("share"),
         ((different <= CODE_VALUES) & (2 * different < table_rows)).alias("is_code"),
     )
-    rare = judged.where(F.col("is_code") & F.col("rare_value").isNotNull() & (F.col("share") < RARE_SHARE))
-    return labelled(rare.drop("is_code"), candidates)
+    return labelled(judged.where("is_code AND value IS NOT NULL").drop("is_code"), candidates)
+
+
+def rare_values(columns: Sequence[TableColumn]) -> DataFrame:
+    """The :func:`code_values` that occur in only a tiny share of their table's rows."""
+    return code_values(columns).where(F.col("share") < RARE_SHARE).withColumnRenamed("value", "rare_value")
 
 
 def column_verdicts(table: Table, run: Run) -> DataFrame:

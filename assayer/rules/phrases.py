@@ -80,6 +80,8 @@ QUALIFICATION = rf"(?i)\b(?:or|but|if|when|unless|except)\b|\b[0-9]|(?<!\w){QUOT
 REQUEST = r"(?i)\A\W*(?:please )?(?:find|flag|list|show|report|detect|identify|which|(?:rows|records) (?:where|with))\b"
 # In "every order has a customer", the column is named after such a word rather than before it.
 OWNERSHIP = r"(?i)\A(.*?)\b(?:has|have|needs?|belongs? to|with|without|whose|where)\b(.*)"
+# What a sentence is about, such as "cancelled orders", stands before the first of these words.
+SUBJECT = r"(?i)\A(.*?)\b(?:must|should|may|can|cannot|never|is|are|has|have|needs?|with|without|whose|where|that)\b"
 
 # Everyday words, and the word that column names use for the same thing.
 SYNONYMS = {

@@ -2,7 +2,8 @@
 
 The phrase book recognises what each clause says about a value, and the clause's words choose the column. A
 sentence may state requirements ("Weights must be above zero") or ask for the bad rows ("Find orders with an
-amount over 5000"). What the phrase book does not cover is reported rather than guessed.
+amount over 5000"). A code that the tables hold narrows the rule ("Express orders must have an email"). What
+the phrase book does not cover is reported rather than guessed.
 """
 
 from __future__ import annotations
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 
 from assayer.functions.sql_text import quote_text, readable_name
 from assayer.operators.frames import local_frame, with_computed_once
+from assayer.profiling.anomalies import RARE_SHARE, code_values
 from assayer.rules import phrases
 from assayer.tables import Table, TableColumn, all_columns
 
 TRANSLATED = "translated"
 
+# Shorter codes, such as "no" or "AT", are too easily mistaken for ordinary words.
+SHORTEST_CODE = 4
+
 _CLAUSE = ["rule_id", "clause_no"]
 _QUOTED_VALUE = rf"(?<!\w){phrases.QUOTED}"
 _OUTSIDE_LITERALS = "(?=(?:[^']*+'[^']*+')*+[^']*+$)"
@@ -51,11 +56,13 @@ def rules_from_sentences(sentences: DataFrame, tables: Sequence[Table]) -> DataF
         F.expr(f"listagg(condition, ' OR ') {in_order} AS any_broken"),
         F.expr(f"listagg('(' || condition || ')', ' AND ') {in_order} AS all_met"),
         F.expr(f"listagg(initcap(translate(column.name, '_', ' ')) || ' ' || said.title, ', ') {in_order} AS title"),
+        F.min_by("column.name", "clause_no").alias("first_column"),
     )
     is_translated = F.col("status") == TRANSLATED
-    rule = F.when(is_translated, F.expr("IF(is_request AND clauses > 1, all_met, any_broken)"))
+    unscoped = "IF(is_request AND clauses > 1, all_met, any_broken)"
+    rule = F.when(is_translated, F.expr(f"coalesce(scope || ' AND (' || {unscoped} || ')', {unscoped})"))
     description = F.concat(F.lit("Rows where "), rule, F.lit(" are reported as bad data, because: "), "sentence")
-    return whole.select(
+    return whole.join(_scopes(sentences, tables), ["rule_id", "first_column"], "left").select(
         "rule_id",
         "sentence",
         "status",
@@ -114,6 +121,26 @@ def _kind(column: TableColumn) -> str:
     return next((kind for kind, applies in kinds.items() if applies), "other")
 
 
+def _scopes(sentences: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The ``scope`` that the codes in a sentence's subject stand for, per column of the tables that hold them."""
+    codes = code_values(all_columns(tables)).where(F.col("share") >= RARE_SHARE)
+    subject = F.lower(F.regexp_extract("sentence", phrases.SUBJECT, 1))
+    words = F.explode(F.regexp_extract_all(subject, F.lit(rf"\p{{L}}{{{SHORTEST_CODE},}}"), 0)).alias("word")
+    named = sentences.select("rule_id", words).join(codes, F.col("word") == F.lower("value"))
+
+    rows = [(*column.label, readable_name(column.name)) for column in all_columns(tables)]
+    columns = local_frame(sentences.sparkSession, rows, "table_name string, column_name string, sql string")
+    neighbours = columns.selectExpr("table_name", "column_name AS first_column")
+    applicable = named.join(columns, ["table_name", "column_name"]).join(neighbours, "table_name")
+    per_code_column = applicable.groupBy("rule_id", "first_column", "sql").agg(
+        F.array_join(F.sort_array(F.collect_set("word")), "', '").alias("words")
+    )
+    tests = F.collect_list(F.format_string("lower(trim(%s)) IN ('%s')", "sql", "words"))
+    return per_code_column.groupBy("rule_id", "first_column").agg(
+        F.array_join(F.sort_array(tests), " AND ").alias("scope")
+    )
+
+
 def _best_columns(clauses: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Per clause, the suitable ``column`` with most words in it, then fewest other words, then the earliest."""
     known = sorted({(column.name, readable_name(column.name), _kind(column)) for column in all_columns(tables)})

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,15 @@ class Schema:
     """One schema of the catalog, and the ways to read and write its tables.
 
     Without ``location`` new tables are managed by the catalog. With it their files go to
-    ``<location>/<table>``.
+    ``<location>/<table>``. ``row_keys`` names, per table, the column by which reports know a row, where that
+    is not the first.
     """
 
     spark: SparkSession
     name: str
     location: str | None = None
     table_format: str = "parquet"
+    row_keys: Mapping[str, str] = field(default_factory=dict)
 
     def create(self) -> None:
         location = f" LOCATION {quote_text(self.location)}" if self.location else ""
@@ -54,7 +56,8 @@ class Schema:
 
     def open(self, names: TableNames = None) -> list[Table]:
         """The tables of a comma list, or all of them. One that cannot be opened is logged and left out."""
-        return survivors(self.spark, table_list(names) or self.table_names(), lambda name: Table(name, self.read(name)))
+        chosen = table_list(names) or self.table_names()
+        return survivors(self.spark, chosen, lambda name: Table(name, self.read(name), self.row_keys.get(name)))
 
     def register(self, table: str, path: str, **options: str) -> None:
         """Make existing files known as a table, without copying them."""
@@ -125,12 +128,12 @@ class Schema:
         """``frame`` in the table's column order, after widening the table by the columns it lacks."""
         stored = self.read(table).schema
         known = {name.lower() for name in stored.names}
-        added = StructType([field for field in frame.schema.fields if field.name.lower() not in known])
+        added = StructType([column for column in frame.schema if column.name.lower() not in known])
         if added.fields:
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({added.toNullable().toDDL()})")
             stored = self.read(table).schema
         given = {name.lower(): quote_name(name) for name in frame.columns}
-        return frame.select(*[given.get(field.name.lower()) or F.lit(None).cast(field.dataType) for field in stored])
+        return frame.select(*[given.get(own.name.lower()) or F.lit(None).cast(own.dataType) for own in stored])
 
 
 @dataclass(frozen=True)
@@ -157,10 +160,12 @@ class Lake:
         names: SchemaNames | None = None,
         root: str | None = None,
         table_format: str = "parquet",
+        row_keys: Mapping[str, str] | None = None,
     ):
         self.spark = spark
+        root = root and qualified_folder(spark, root)
         self.schemas = [
-            Schema(spark, name, f"{qualified_folder(spark, root)}/{name}" if root else None, table_format)
+            Schema(spark, name, f"{root}/{name}" if root else None, table_format, row_keys or {})
             for name in astuple(names or SchemaNames())
         ]
         self.bronze, self.silver, self.gold, self.metadata, self.validation = self.schemas

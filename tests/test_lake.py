@@ -1,5 +1,7 @@
 """Writing to the lake: appends, merges, validation tables, the dashboard and the resumable chain."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,14 @@ def test_every_validation_record_lands_in_exactly_one_table(lake, make_table):
     assert_rows(records.groupBy("Execution_ID", "Run_Timestamp").count().select("count"), [(9,)])
 
 
+def test_records_name_rows_by_the_configured_key(lake, make_table):
+    bronze = replace(lake.bronze, row_keys={"things": "id"})
+    bronze.overwrite("things", make_table("code string, id int", [("b", 7)]).frame)
+    approved = ApprovedValues.of(lake.spark, {("things", "code"): ["A"]})
+    records = validate.validate_tables(bronze, lake.validation, approved=approved)
+    assert_rows(records.where("Status = 'Failed'").select("Failed_Row_ID"), [("7",)] * 2)
+
+
 def test_accepted_and_quarantined_rows_are_together_the_input(lake, make_table):
     table = make_table("id int, size int", [(1, 5), (1, 5), (None, -1), (2, -1), (3, None)])
     checks = {"size": rows.between(table.column("size"), Bounds(0)), "id": rows.not_null(table.column("id"))}

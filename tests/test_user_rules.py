@@ -2,7 +2,7 @@
 
 import pytest
 
-from assayer import Run
+from assayer import Run, Table
 from assayer.plans.gold import COVERAGE_LOG, GOLD_LOG, log_user_rules
 from assayer.rules.conditions import USER_RULE_SCHEMA
 from assayer.rules.guard import vet_rules
@@ -101,6 +101,21 @@ def test_the_log_keeps_earlier_runs_and_takes_no_run_twice(spark, lake, silver,
     assert lake.gold.read(GOLD_LOG).count() == 4
 
 
+def test_codes_in_the_subject_narrow_a_rule(spark, make_table):
+    orders = spark.range(9).selectExpr("id AS amount", "IF(id < 5, 'EXPRESS', 'ECONOMY') AS service", "'Lost' AS state")
+    scans = spark.range(20).selectExpr("id AS weight", "'DAMAGED' AS flag")
+    expected = {
+        "Express orders must have an amount above 2": "lower(trim(service)) IN ('express') AND (amount <= 2)",
+        "Find lost economy orders with a negative amount": (
+            "lower(trim(service)) IN ('economy') AND lower(trim(state)) IN ('lost') AND (amount < 0)"
+        ),
+        "Amounts are never negative, so no money gets lost": "amount < 0",
+    }
+    sentences = make_table("rule_id bigint, sentence string", enumerate(expected)).frame
+    rules = rules_from_sentences(sentences, [Table("orders", orders), Table("scans", scans)])
+    assert_rows(rules.select("sentence", "rule"), expected.items())
+
+
 def test_sentences_become_conditions_for_bad_rows(make_table):
     expected = {
         "Charges are never negative.": "amount < 0",
