@@ -18,11 +18,9 @@ from assayer.plans.medallion import Medallion
 from assayer.plans.validate import validate_specs, validate_tables
 from assayer.profiling.columns import approximate_profile, exact_profile
 from assayer.profiling.discovery import describe_columns
-from assayer.rules.conditions import USER_RULE_SCHEMA
 from assayer.rules.contracts import read_contract_file
 from assayer.rules.history import as_log, monthly_scorecard, runs_in
 from assayer.rules.lists import ApprovedValues
-from assayer.rules.plain_text import TRANSLATED, rules_from_sentences
 from assayer.rules.specs import read_specs, standard_specs
 from assayer.runs import Run
 from assayer.session import build_session
@@ -31,6 +29,8 @@ from assayer.sources.landing import LandingFile, describe_landing, landing_files
 from assayer.streaming.feeds import Schedule, arriving_files
 from assayer.streaming.tables import append_to_bronze
 from assayer.tables import Table, all_columns, table_list
+from assayer.user_rules.conditions import USER_RULE_SCHEMA
+from assayer.user_rules.plain_text import TRANSLATED, rules_from_sentences
 
 log = logging.getLogger(__name__)
 

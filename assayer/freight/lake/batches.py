@@ -12,10 +12,10 @@ from assayer.plans.ingest import ingest_lines
 from assayer.plans.medallion import Medallion
 from assayer.profiling.discovery import describe_columns, table_sizes, with_row_ids
 from assayer.rules.catalog import IN_SET
-from assayer.rules.conditions import USER_RULE_SCHEMA
 from assayer.rules.specs import ListPolicy, RuleSpec
 from assayer.sources.declared import DeclaredField
 from assayer.sources.lake import Lake
+from assayer.user_rules.conditions import USER_RULE_SCHEMA
 
 _PLAIN_NUMBER = "-?[0-9]+(?:[.][0-9]+)?"
 FUEL_RECEIPTS_FILE = "fuel_receipts.2024.csv"

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from assayer.freight.data import FreightData
 from assayer.plans.gold import log_user_rules
-from assayer.rules.conditions import apply_user_rules
-from assayer.rules.guard import vet_rules
-from assayer.rules.plain_text import rules_from_sentences
 from assayer.session import pin
 from assayer.sources.lake import Lake
+from assayer.user_rules.conditions import apply_user_rules
+from assayer.user_rules.guard import vet_rules
+from assayer.user_rules.plain_text import rules_from_sentences
 
 
 def vetted_user_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from assayer.isolation import together
 from assayer.operators.frames import rows_missing_from
-from assayer.rules.conditions import USER_METRIC, apply_user_rules
 from assayer.rules.history import RULE_KEYS, STATUS_SCHEMA, advance_statuses, as_log
 from assayer.runs import Run
 from assayer.sources.lake import Lake, Schema, TableNames
 from assayer.sources.merges import MergedTable, hash_shard
+from assayer.user_rules.conditions import USER_METRIC, apply_user_rules
 
 GOLD_LOG = "user_generated_rule_for_logging"
 COVERAGE_LOG = "user_generated_rule_coverage"

@@ -15,12 +15,12 @@ from assayer.operators.frames import local_frame, union_all
 from assayer.plans.clean import CLEANING_LOG, clean_to_silver
 from assayer.plans.gold import GOLD_LOG, append_once
 from assayer.plans.validate import FAILED_TABLE, validate_specs
-from assayer.rules.conditions import apply_user_rules
 from assayer.rules.lists import ApprovedValues
 from assayer.rules.specs import RuleSpec
 from assayer.runs import Run
 from assayer.sources.lake import Lake
 from assayer.tables import Table
+from assayer.user_rules.conditions import apply_user_rules
 
 STAGES = ("bronze", "validation", "silver", "gold")
 PROGRESS_TABLE = "medallion_progress"

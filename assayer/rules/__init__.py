@@ -1 +1 @@
-"""Quality rules: the catalog, the checks behind each rule, suites of them, and users' own conditions."""
+"""Quality rules: the catalog, the checks behind each rule, suites of them, and the history of their runs."""

@@ -12,11 +12,11 @@ from assayer.functions.sql_text import without_variables
 from assayer.functions.verdicts import ERROR, FAILED, PASSED, RULE_FAILED
 from assayer.isolation import attempt_each, attempt_jointly, error_text, for_each
 from assayer.operators.frames import empty_like, local_frame, read_configuration, union_all
-from assayer.rules.guard import ACCEPTED, BEFORE_RUNNING, vet_rules
 from assayer.rules.records import RECORD_COLUMNS, RECORD_SCHEMA
 from assayer.rules.rows import RowCheck, count_failures, failing_rows
 from assayer.runs import Run
 from assayer.tables import Table, TableColumn, grouped
+from assayer.user_rules.guard import ACCEPTED, BEFORE_RUNNING, vet_rules
 
 USER_METRIC = "User Generated Rule"
 USER_RULE_SCHEMA = "rule_id bigint, rule string, rule_display_name string, rule_description string"

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from assayer.functions.sql_text import quote_text, readable_name
 from assayer.operators.frames import local_frame, with_computed_once
 from assayer.profiling.anomalies import RARE_SHARE, code_values
-from assayer.rules import phrases
 from assayer.tables import Table, TableColumn, all_columns
+from assayer.user_rules import phrases
 
 TRANSLATED = "translated"
 

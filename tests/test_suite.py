@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from assayer import Run, Table
 from assayer.rules import catalog
 from assayer.rules.contracts import check_contract, read_contract_file
+from assayer.rules.frequencies import most_common_values
 from assayer.rules.lists import ApprovedValues
 from assayer.rules.records import error_records, failed_records, passed_records
 from assayer.rules.rows import failing_rows
@@ -138,6 +139,12 @@ def test_a_chosen_key_names_the_rows(make_table, approved):
     assert_rows(failing_rows([approved.check(table.column("select"))]).select("row_key"), [(-1,), (-2,)])
 
 
+def test_every_tied_commonest_value_has_to_be_approved(spark, make_table):
+    columns = make_table("tied string, unused string", [(value, None) for value in ["a", "a", "", "", "b"]]).columns()
+    winners = most_common_values(columns, ApprovedValues.of(spark, {("things", "tied"): ["a", "never seen"]}))
+    assert_rows(winners, [(0, "a", 2, True, "Failed"), (0, "", 2, False, "Failed"), (1, None, 0, False, "Failed")])
+
+
 def test_a_strict_sequence_may_not_stand_still(make_table):
     table = make_table("id int, value int", [(1, 5), (2, 5), (3, 4), (4, 6)])
     for decreasing, expected in {False: [2, 3], True: [2, 4]}.items():

@@ -4,9 +4,9 @@ import pytest
 
 from assayer import Run, Table
 from assayer.plans.gold import COVERAGE_LOG, GOLD_LOG, log_user_rules
-from assayer.rules.conditions import USER_RULE_SCHEMA
-from assayer.rules.guard import vet_rules
-from assayer.rules.plain_text import rules_from_sentences
+from assayer.user_rules.conditions import USER_RULE_SCHEMA
+from assayer.user_rules.guard import vet_rules
+from assayer.user_rules.plain_text import rules_from_sentences
 from tests.comparison import assert_rows
 
 
