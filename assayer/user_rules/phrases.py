@@ -79,7 +79,9 @@ QUALIFICATION = rf"(?i)\b(?:or|but|if|when|unless|except)\b|\b[0-9]|(?<!\w){QUOT
 # A sentence that opens like this describes the bad rows; any other says what good rows are like.
 REQUEST = r"(?i)\A\W*(?:please )?(?:find|flag|list|show|report|detect|identify|which|(?:rows|records) (?:where|with))\b"
 # In "every order has a customer", the column is named after such a word rather than before it.
-OWNERSHIP = r"(?i)\A(.*?)\b(?:has|have|needs?|belongs? to|with|without|whose|where)\b(.*)"
+OWNERSHIP = r"\b(?:(?:must|should|that|not|never) )*+(?:has|have|needs?|belongs? to|with|without|whose|where)\b"
+# A clause that has only this beside its phrase, as in "above 0 and never above 9", goes on with the last column.
+NO_SUBJECT = r"(?i)\A(?:\W++|(?:must|should|may|can|cannot|be|is|are|not|no|never|it|they|also)\b)*+\z"
 # What a sentence is about, such as "cancelled orders", stands before the first of these words.
 SUBJECT = r"(?i)\A(.*?)\b(?:must|should|may|can|cannot|never|is|are|has|have|needs?|with|without|whose|where|that)\b"
 

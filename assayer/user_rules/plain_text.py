@@ -8,6 +8,7 @@ the phrase book does not cover is reported rather than guessed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +37,8 @@ def rules_from_sentences(sentences: DataFrame, tables: Sequence[Table]) -> DataF
     clause that is joined by "and" has to be understood; what follows a semicolon is taken as comment.
     """
     clauses = _read_clauses(sentences)
-    # In "above 0 and below 9", the second clause speaks of the first one's column.
-    column = F.last("column", ignorenulls=True).over(Window.partitionBy("rule_id").orderBy("clause_no"))
+    last_named = F.last("column", ignorenulls=True).over(Window.partitionBy("rule_id").orderBy("clause_no"))
+    column = F.when(F.col("said.goes_on"), last_named).otherwise(F.col("column"))
     matched = clauses.join(_best_columns(clauses, tables), _CLAUSE, "left").withColumn("column", column)
 
     is_missing_text = F.expr("said.title = 'missing' AND column.kind = 'text'")
@@ -102,8 +103,9 @@ def _phrase() -> Column:
         pattern = rf"(?i)\b{phrase.pattern}"
         template = F.when(names_bad_rows, phrase.condition).otherwise(phrase.opposite or phrase.condition)
         condition = F.regexp_replace(F.regexp_extract("text", pattern, 0), F.lit(pattern), template).alias("condition")
-        reading = F.struct(F.lit(phrase.kind).alias("kind"), F.lit(phrase.title).alias("title"), condition)
         rest = F.regexp_replace("text", rf"{pattern}(?<rest>.*)", "${rest}")
+        goes_on = rest.rlike(phrases.NO_SUBJECT).alias("goes_on")
+        reading = F.struct(F.lit(phrase.kind).alias("kind"), F.lit(phrase.title).alias("title"), condition, goes_on)
         readings.append(F.when(F.col("text").rlike(pattern) & ~rest.rlike(phrases.QUALIFICATION), reading))
     return F.coalesce(*readings)
 
@@ -148,7 +150,10 @@ def _best_columns(clauses: DataFrame, tables: Sequence[Table]) -> DataFrame:
     named = columns.select(F.struct("*").alias("column"), _words("name").alias("words"))
     vocabulary = named.selectExpr("column", "size(words) AS name_words", "explode(words) AS word")
 
-    owned_first = clauses.withColumn("prose", F.regexp_replace("prose", phrases.OWNERSHIP, "$2 $1"))
+    # What is owned comes first, and an owner that is a table, as in "orders with", says nothing about the column.
+    owners = "|".join(re.escape(table.name.rpartition("_")[2].removesuffix("s")) for table in tables)
+    ownership = rf"(?i)\A(.*?)(?:\b(?:{owners})s? )?{phrases.OWNERSHIP}(.*)"
+    owned_first = clauses.withColumn("prose", F.regexp_replace("prose", ownership, "$2 $1"))
     words = owned_first.select(*_CLAUSE, "said.kind", F.posexplode(_words("prose")).alias("place", "word"))
     shared = words.join(vocabulary, "word").where("kind IN ('any', column.kind)")
     fit = F.expr("struct(count(*), count(*) - name_words, -min(place), column) AS fit")

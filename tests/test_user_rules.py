@@ -146,6 +146,9 @@ def test_sentences_become_conditions_for_bad_rows(make_table):
         "Amounts are not negative unless refunded": "no_condition",
         "Show remarks that are null or empty": "remarks IS NULL OR trim(remarks) = ''",
         "The loyalty tier is required": "no_column",
+        "Every order must have a tier": "no_column",
+        "Find orders with a negative height": "no_column",
+        "The amount is positive and the height is below 5": "no_column",
         "Make the data nice": "no_condition",
         " ": "no_sentence",
     }
