@@ -23,7 +23,8 @@ def group_spellings(column: TableColumn, shortest: int = SHORTEST_LINKED) -> Dat
     """
     folded = column.table.frame.select(fold(column.require_text().value).alias("spelling")).where("spelling != ''")
     counts = folded.groupBy("spelling").agg(F.count("*").alias("row_count"))
-    spellings = pin(counts.withColumn("node", F.monotonically_increasing_id()))
+    # Common spellings get the lower numbers. Misspellings cluster around them, so groups then form in fewer steps.
+    spellings = pin(counts.withColumn("node", F.monotonically_increasing_id() - F.floor(F.log2("row_count")) * 2**56))
 
     roots = connected_components(_links(spellings.where(F.char_length("spelling") >= shortest)))
     members = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
