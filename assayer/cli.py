@@ -244,6 +244,9 @@ def _read(spark: SparkSession, source: str | None) -> DataFrame | None:
 
 
 def _approved(spark: SparkSession, source: str | None) -> ApprovedValues | None:
+    if source and source.endswith(".csv"):
+        # Inferring types would turn a code such as 01 into the number 1.
+        return ApprovedValues(spark.read.csv(source, header=True, escape='"'))
     return ApprovedValues(_read(spark, source)) if source else None
 
 

@@ -25,6 +25,8 @@ FAILURE_SAMPLES = 10
 
 Label = tuple[str, str]
 
+_ENTRY_TYPES = {"approved_value": "string", "expected_share": "double"}
+
 
 class ApprovedValues:
     """The approved lists of a lake: rows of ``table_name``, ``column_name`` and ``approved_value``.
@@ -34,7 +36,8 @@ class ApprovedValues:
     """
 
     def __init__(self, entries: DataFrame, inline_entries: int = INLINE_ENTRIES):
-        self.entries = entries.where("approved_value IS NOT NULL")
+        typed = {name: F.col(name).cast(kind) for name, kind in _ENTRY_TYPES.items() if name in entries.columns}
+        self.entries = entries.where("approved_value IS NOT NULL").withColumns(typed)
         self.inline_entries = inline_entries
 
     @classmethod

@@ -21,12 +21,10 @@ def wrong_steps(
 ) -> DataFrame:
     """The rows whose value steps the wrong way from that of the row just before them.
 
-    Equal values pass unless the column has to move ``strictly``.
-
-    Each group of ``within``, or else the whole table, is one sequence sorted by ``along``. Rows that tie
-    there are put in the order that passes, and rows with a null or NaN in any of these columns are left
-    out. The result has the ``within`` columns, ``table_name``, ``row_key``, ``failed_value``,
-    ``previous_key`` and ``previous_value``.
+    Each group of ``within``, or else the whole table, is one sequence sorted by ``along``. Equal values pass
+    unless the column has to move ``strictly``. Rows that tie in ``along`` are put in the order that passes,
+    and rows with a null or NaN in any of these columns are left out. The result has the ``within`` columns,
+    ``table_name``, ``row_key``, ``failed_value``, ``previous_key`` and ``previous_value``.
     """
     table = column.table
     needed = dict.fromkeys([*within, *along, column, table.row_key])

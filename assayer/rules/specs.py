@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,12 @@ from assayer.rules.catalog import EXISTS, KS_TEST, STANDARD_RULES, Rule
 from assayer.rules.rows import RowCheck
 from assayer.tables import Table, all_columns
 
+_SPEC_TYPES = {
+    "spec_id": "bigint",
+    **dict.fromkeys(("table_name", "column_name", "rule", "argument"), "string"),
+    **dict.fromkeys(("min_value", "max_value", "mostly"), "double"),
+}
+
 
 class ListPolicy(Enum):
     """How the two list rules treat a column. Only ``REQUIRED`` insists on text; the others compare as text."""
@@ -86,8 +92,8 @@ def read_specs(specs: DataFrame, only: Iterable[Rule] | None = None) -> list[Rul
     """The specs of a table whose columns are named like the fields of :class:`RuleSpec`."""
     if only is not None:
         specs = specs.where(F.col("rule").isin([rule.name for rule in only]))
-    known = [field.name for field in fields(RuleSpec) if field.name in specs.columns and field.name != "lists"]
-    return [RuleSpec(**row.asDict()) for row in read_configuration(specs.select(*known), "rule specs")]
+    typed = [F.col(name).cast(kind) for name, kind in _SPEC_TYPES.items() if name in specs.columns]
+    return [RuleSpec(**row.asDict()) for row in read_configuration(specs.select(*typed), "rule specs")]
 
 
 def standard_specs(tables: Sequence[Table], contract: DataFrame | None = None) -> list[RuleSpec]:

@@ -39,6 +39,23 @@ def test_the_jobs_one_by_one(assayer):
     assert "|2|1|0|1|0.5|" in assayer("dashboard")
 
 
+def test_configuration_may_come_from_csv_files(assayer, tmp_path):
+    specs = [
+        "spec_id,table_name,column_name,rule,max_value,argument",
+        "1,orders,amount,expect_column_quantile_values_to_be_between,6,0.5",
+        "2,orders,order_id,expect_column_kl_divergence_to_be_less_than,1,",
+    ]
+    shares = ["table_name,column_name,approved_value,expected_share", *[f"orders,order_id,{n},0.3" for n in (1, 2, 3)]]
+    (tmp_path / "specs.csv").write_text("\n".join(specs))
+    (tmp_path / "shares.csv").write_text("\n".join(shares))
+    assayer("ingest", "{}/landing")
+    assert "|orders|Passed|NULL|2|" in assayer("validate", "--specs={}/specs.csv", "--approved={}/shares.csv")
+
+
+def test_a_rule_on_a_lake_without_silver_tables_is_skipped(assayer):
+    assert "|Skipped|NULL|no_column|" in assayer("rule", "--condition=amount < 0")
+
+
 def test_a_stream_takes_only_new_files(spark, assayer, tmp_path):
     for total in (5, 10):
         spark.range(5).write.parquet(str(tmp_path / "inbox"), mode="append")
