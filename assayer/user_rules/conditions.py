@@ -59,7 +59,8 @@ class UserRuleResult:
         failed = [done for done in self.applications if done.status == FAILED]
         parts = [self._headers([done for done in self.applications if done.status == PASSED], run)]
         for table, own in grouped(failed, lambda done: done.table).items():
-            violations = failing_rows(check for done in own for check in _checks(done.rule, table)).selectExpr(
+            checks = [check for done in own for check in _check_per_column(done.rule, table)]
+            violations = failing_rows(checks).selectExpr(
                 "rule_id", "column_name AS `Column`", "failed_value AS Failed_Value", "string(row_key) AS Failed_Row_ID"
             )
             one_row_per_rule = self._headers(own, run).drop("Column", "Failed_Value", "Failed_Row_ID")
@@ -101,7 +102,7 @@ def _apply_to(table: Table, vetted: Sequence[Row]) -> list[Application]:
     counts = attempt_jointly(
         table.spark,
         [trial.item for trial in trials if trial.error is None],
-        lambda rules: count_failures([_checks(rule, table)[0] for rule in rules]),
+        lambda rules: count_failures([_check_per_column(rule, table)[0] for rule in rules]),
     )
     return [
         Application(attempt.item, ERROR, table, detail=error_text(attempt.error))
@@ -115,7 +116,7 @@ def _required_columns(rule: Row, table: Table) -> list[TableColumn]:
     return [column for column in table.columns() if column.name.lower() in rule.required_columns]
 
 
-def _checks(rule: Row, table: Table) -> list[RowCheck]:
+def _check_per_column(rule: Row, table: Table) -> list[RowCheck]:
     fails, rule_id = F.expr(without_variables(rule.rule)), F.lit(rule.rule_id).cast("bigint")
     return [
         RowCheck(column, fails, {"rule_id": rule_id, "failed_value": column.as_text().value}, checks_nulls=True)
