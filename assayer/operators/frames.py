@@ -60,6 +60,14 @@ def with_computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a helper column: ``name``, lengthened until no column of the frame has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
     return _fold(list(conditions), or_)

@@ -1,4 +1,4 @@
-"""Join one row per key onto many rows, whatever the size of either side and however hot a key."""
+"""Join a few rows per key onto many rows, whatever the size of either side and however hot a key."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayer.functions.sql_text import quote_name
-from assayer.operators.frames import any_of
+from assayer.operators.frames import any_of, unused_name
 from assayer.session import pin, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.assayer.lookup.broadcastBytes"
@@ -22,7 +22,7 @@ _FIXED_WIDTH = T.NumericType | T.BooleanType | T.DateType | T.TimestampType | T.
 
 
 class Lookup:
-    """A frame with at most one row per key, computed once and measured before it is joined.
+    """A frame with one or a few rows per key, computed once and measured before it is joined.
 
     Up to ``spark.assayer.lookup.broadcastBytes`` it is broadcast, and the other side is not shuffled
     at all. Beyond that both sides are shuffled, with the most frequent keys salted over all tasks.
@@ -40,7 +40,8 @@ class Lookup:
         ``on`` computes the keys from ``rows``; by default they are its columns of the same names.
         """
         sought = list(on or [F.col(quote_name(key)) for key in self.keys])
-        twins = [f"_lookup_key_{place}" for place in range(len(self.keys))]
+        twins = [unused_name(rows, f"_lookup_key_{place}") for place in range(len(self.keys))]
+        salts = unused_name(rows, "_salt"), unused_name(rows, "_lookup_salt")
         lookup = self.frame.withColumnsRenamed(dict(zip(self.keys, twins, strict=True)))
         pairs = zip(sought, map(F.col, twins), strict=True)
         condition = [key.eqNullSafe(twin) if self.has_null_key else key == twin for key, twin in pairs]
@@ -48,9 +49,10 @@ class Lookup:
         if self.bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
             lookup = F.broadcast(lookup)
         elif not rows.isStreaming:
-            rows, lookup = _salt_hot_keys(rows, sought, lookup, twins)
-            condition.append(F.col("_salt") == F.col("_lookup_salt"))
-        return rows.join(lookup, condition, how).drop("_salt", "_lookup_salt", *twins)
+            row_salt, lookup_salt = _salt_hot_keys(rows, sought, lookup, twins)
+            rows, lookup = rows.withColumn(salts[0], row_salt), lookup.withColumn(salts[1], lookup_salt)
+            condition.append(F.col(salts[0]) == F.col(salts[1]))
+        return rows.join(lookup, condition, how).drop(*salts, *twins)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -73,8 +75,8 @@ def _measure(frame: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
 
 def _salt_hot_keys(
     rows: DataFrame, sought: Sequence[Column], lookup: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Spread the rows of frequent keys over many salts, and copy their lookup rows to each salt.
+) -> tuple[Column, Column]:
+    """Salts that spread the rows of frequent keys, and salts that copy those keys' lookup rows to meet them.
 
     The sample only decides the balance: every row finds its match whichever keys count as hot. A
     row's salt is the partition it comes from, which stays the same when a task is run again.
@@ -86,7 +88,5 @@ def _salt_hot_keys(
     def salts(key_hash: Column) -> Column:
         return F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
 
-    return (
-        rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts(row_hash))),
-        lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts(F.xxhash64(*keys)) - 1))),
-    )
+    every_salt = F.sequence(F.lit(0), salts(F.xxhash64(*keys)) - 1)
+    return F.pmod(F.spark_partition_id(), salts(row_hash)), F.explode(every_salt)

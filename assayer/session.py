@@ -39,16 +39,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Where the setting is absent, a single-machine session gets a temporary folder and a cluster
-    gets a folder beside its tables.
+    Where the setting is absent, a single-machine session gets a temporary folder. A cluster is refused,
+    since no folder is known to be shared.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.startswith("local"):
-            folder = tempfile.mkdtemp(prefix="assayer-")
-        else:
-            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/assayer-checkpoints"
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="assayer-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
