@@ -20,7 +20,7 @@ from assayer.operators.lookups import Lookup
 from assayer.session import pin
 
 # A word is one kana or Chinese character, or else a run of letters, marks and digits.
-WORD_PATTERN = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]+|[぀-鿿]"
+WORD_PATTERN = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
 
 # The sieve has at most this many rows of two longs, which bounds its broadcast. A full one only lets more through.
 SIEVE_CELLS = 1 << 22
