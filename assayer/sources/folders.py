@@ -23,6 +23,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which has to be free."""
+    (file_system, old), (_, new) = _open(spark, source), _open(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def list_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, in code point order; none if the folder is absent.
 

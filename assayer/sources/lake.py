@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, field
@@ -12,13 +13,22 @@ from pyspark.sql.types import StructType
 
 from assayer.functions.sql_text import quote_name, quote_table, quote_text
 from assayer.isolation import survivors
+from assayer.runs import utc_now
 from assayer.session import scratch_folder
-from assayer.sources.folders import has_partition_folders, list_entries, make_folder, qualified_folder
+from assayer.sources.folders import exists, has_partition_folders, list_entries, make_folder, move, qualified_folder
 from assayer.tables import Table, table_list
 
 TableNames = str | Iterable[str] | None
 
+STAGED_FOLDER, REPLACED_FOLDER = "_staged", "_replaced"
+
 _OVERWRITE_MODE = "partitionOverwriteMode"
+_STAGED_MARK = "__staged_"
+
+
+def storable_name(table: str) -> str:
+    """A name that catalogs accept: other ASCII characters become underscores, and all the rest their numbers."""
+    return re.sub(r"\W", lambda odd: "_" if odd[0].isascii() else f"u{ord(odd[0]):04x}", table, flags=re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -41,7 +51,7 @@ class Schema:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_table(self.name)}{location}")
 
     def sql_name(self, table: str) -> str:
-        return f"{quote_table(self.name)}.{quote_name(table)}"
+        return f"{quote_table(self.name)}.{quote_name(storable_name(table))}"
 
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.sql_name(table))
@@ -49,15 +59,22 @@ class Schema:
     def table_names(self) -> list[str]:
         """The tables in alphabetical order, without temporary views."""
         listed = self.spark.sql(f"SHOW TABLES IN {quote_table(self.name)}").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        return sorted(row.tableName for row in listed if not row.isTemporary and _STAGED_MARK not in row.tableName)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.sql_name(table))
 
+    def table(self, name: str) -> Table:
+        return Table(name, self.read(name), self.row_keys.get(name))
+
     def open(self, names: TableNames = None) -> list[Table]:
         """The tables of a comma list, or all of them. One that cannot be opened is logged and left out."""
-        chosen = table_list(names) or self.table_names()
-        return survivors(self.spark, chosen, lambda name: Table(name, self.read(name), self.row_keys.get(name)))
+        return survivors(self.spark, table_list(names) or self.table_names(), self.table)
+
+    def folder_of(self, table: str) -> str:
+        """Where the catalog says that a table's files are."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(table)}").collect()
+        return [row.data_type for row in described if row.col_name == "Location"][-1]
 
     def register(self, table: str, path: str, **options: str) -> None:
         """Make existing files known as a table, without copying them."""
@@ -70,6 +87,7 @@ class Schema:
     def attach(self) -> None:
         """Register the tables that earlier sessions left at ``location``, for catalogs that forget them."""
         self.create()
+        self._finish_switches()
         folders = {name: f"{self.location}/{name}" for name in list_entries(self.spark, self.location)}
         unknown = [name for name, folder in folders.items() if not self.has(name) and list_entries(self.spark, folder)]
         # A table that gained columns has them only in its newer files.
@@ -83,22 +101,30 @@ class Schema:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
             clauses.append(f"OPTIONS ({_OVERWRITE_MODE} 'dynamic')")
         if self.location:
-            make_folder(self.spark, f"{self.location}/{table}")
-            clauses.append(f"LOCATION {quote_text(f'{self.location}/{table}')}")
+            make_folder(self.spark, self._place(table))
+            clauses.append(f"LOCATION {quote_text(self._place(table))}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} {' '.join(clauses)}")
 
     def overwrite(self, table: str, frame: DataFrame) -> DataFrame:
         """Replace a table's rows and columns, even by no rows, and return the stored table.
 
-        Files that lie in the table's place without being known as that table are never replaced.
+        The new rows are written aside and take the table's place only once they are complete, so a write that fails
+        leaves the table as it was. Under a ``location`` the old files are kept in ``_replaced``, and files that lie in
+        the table's place without being known as that table are never touched.
         """
         self.create()
-        options = {"path": f"{self.location}/{table}"} if self.location else {}
-        if options and list_entries(self.spark, options["path"]) and not self.has(table):
-            raise FileExistsError(f"{options['path']} holds files of no known table; attach the lake first")
+        if self.location and list_entries(self.spark, self._place(table)) and not self.has(table):
+            raise FileExistsError(f"{self._place(table)} holds files of no known table; attach the lake first")
         if self.table_format == "delta":
-            options["overwriteSchema"] = "true"
-        frame.write.saveAsTable(self.sql_name(table), self.table_format, "overwrite", **options)
+            options = {"path": self._place(table)} if self.location else {}
+            frame.write.saveAsTable(self.sql_name(table), "delta", "overwrite", overwriteSchema="true", **options)
+        elif self.location:
+            self._switch_folder(table, frame)
+        else:
+            staged = self.sql_name(f"{table}{_STAGED_MARK}{uuid.uuid4().hex}")
+            frame.write.saveAsTable(staged, self.table_format)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self.sql_name(table)}")
         return self.read(table)
 
     def append(self, table: str, frame: DataFrame) -> DataFrame:
@@ -119,6 +145,28 @@ class Schema:
             raise ValueError(f"{self.name}.{table} lacks the option {_OVERWRITE_MODE}=dynamic and would be emptied")
         self._insert(table, frame, overwrite=True)
 
+    def _place(self, table: str) -> str:
+        if not table:
+            raise ValueError("A table needs a name")
+        return f"{self.location}/{storable_name(table)}"
+
+    def _switch_folder(self, table: str, frame: DataFrame) -> None:
+        version = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}.{storable_name(table)}"
+        place, staged = self._place(table), f"{self.location}/{STAGED_FOLDER}/{version}"
+        frame.write.save(staged, self.table_format)
+        if exists(self.spark, place):
+            move(self.spark, place, f"{self.location}/{REPLACED_FOLDER}/{version}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        move(self.spark, staged, place)
+        self.spark.catalog.createTable(self.sql_name(table), place, self.table_format, frame.schema)
+
+    def _finish_switches(self) -> None:
+        """A version that is both staged and replaced broke off just between its two moves, and is complete."""
+        for version in list_entries(self.spark, f"{self.location}/{STAGED_FOLDER}"):
+            place = self._place(version.partition(".")[2])
+            if exists(self.spark, f"{self.location}/{REPLACED_FOLDER}/{version}") and not exists(self.spark, place):
+                move(self.spark, f"{self.location}/{STAGED_FOLDER}/{version}", place)
+
     def _insert(self, table: str, frame: DataFrame, overwrite: bool) -> None:
         self._aligned(table, frame).write.insertInto(self.sql_name(table), overwrite)
         # The rows of a stream belong to a session of its own, whose writes this one would not notice.

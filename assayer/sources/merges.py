@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from assayer.operators.frames import rows_missing_from
 from assayer.session import pin
+from assayer.sources.folders import exists, literal_path, make_folder, move
 from assayer.sources.lake import Schema
 
 SHARD = "shard"
@@ -42,17 +43,25 @@ class MergedTable:
     """A table, created if missing, of which a merge reads and rewrites only the shards that it touches.
 
     ``shard`` is a function of the table's key and must stay the same for the table's life.
+
+    Spark replaces shards one by one, and a crash in between would lose some. So the merged shards are first stored
+    in the table's ``_pending`` folder, and whoever opens the table next finishes a merge that broke off.
     """
 
     def __init__(self, schema: Schema, name: str, columns: StructType, shard: Column):
         self.schema, self.name, self.shard = schema, name, shard
         schema.create_table(name, StructType(list(columns.fields)).add(SHARD, "integer"), [SHARD])
+        self._pending = f"{schema.folder_of(name)}/_pending/shards"
+        if exists(schema.spark, f"{self._pending}/_UNFINISHED"):
+            self._put_in_place(StructType(list(self.read().schema)).add(SHARD, "integer"))
 
     def merge(self, updates: DataFrame, combine: Combine) -> None:
         """Store ``combine(stored, updates)``. If that ignores updates it has met before, a merge can be replayed."""
         updates = pin(updates)
-        # New files replace the old ones only when the whole write commits, so a retried task reads the same input.
-        self.schema.replace_partitions(self.name, self._sharded(combine(self._touched_by(updates), updates)), [SHARD])
+        merged = self._sharded(combine(self._touched_by(updates), updates))
+        merged.write.parquet(self._pending, mode="overwrite")
+        make_folder(self.schema.spark, f"{self._pending}/_UNFINISHED")
+        self._put_in_place(merged.schema)
 
     def add_missing(self, rows: DataFrame) -> None:
         """Append, once each, the rows that the table does not have yet. No stored file is rewritten."""
@@ -62,6 +71,12 @@ class MergedTable:
     def read(self) -> DataFrame:
         return self.schema.read(self.name).drop(SHARD)
 
+    def _put_in_place(self, columns: StructType) -> None:
+        spark = self.schema.spark
+        shards = spark.read.schema(columns).parquet(literal_path(self._pending))
+        self.schema.replace_partitions(self.name, shards, [SHARD])
+        move(spark, f"{self._pending}/_UNFINISHED", f"{self._pending}/_FINISHED")
+
     def _touched_by(self, rows: DataFrame) -> DataFrame:
         shards = [shard for (shard,) in rows.select(self.shard).distinct().collect()]
         return self.schema.read(self.name).where(F.col(SHARD).isin(shards)).drop(SHARD)
