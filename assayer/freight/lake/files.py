@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.operators.distinct import different_in_word, word_of
+from assayer.plans.ingest import ingest_csv
 from assayer.sources.declared import conformed, with_elements
-from assayer.sources.landing import CORRUPT_RECORD
+from assayer.sources.json_files import CORRUPT_RECORD
+from assayer.sources.lake import Schema
+from assayer.sources.landing import LandingFile
 
 CONSIGNMENT_TYPES = {
     "consignment_id": "bigint",
@@ -30,9 +33,9 @@ TRIP_STOP_TYPES = {
 }
 
 
-def consignments(bronze: DataFrame) -> DataFrame:
-    """The consignments in their usual types, whichever were inferred for this delivery."""
-    return conformed(bronze, CONSIGNMENT_TYPES)
+def consignments(file: LandingFile, bronze: Schema) -> DataFrame:
+    """Loads the consignments, and returns them in their usual types, whichever were inferred for this delivery."""
+    return ingest_csv(file, bronze, CONSIGNMENT_TYPES)
 
 
 def trip_stops(bronze: DataFrame) -> DataFrame:

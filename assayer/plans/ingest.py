@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from assayer.isolation import error_text, for_each, together
 from assayer.operators.frames import local_frame
 from assayer.runs import Run, utc_now
-from assayer.sources.declared import LOADED, DeclaredField, parse_lines
+from assayer.sources.csv_files import read_csv_text
+from assayer.sources.declared import LOADED, DeclaredField, conformed, parse_lines
 from assayer.sources.folders import exists
-from assayer.sources.lake import Schema
+from assayer.sources.lake import Schema, TableNames, storable_name
 from assayer.sources.landing import LandingFile, landing_files
+from assayer.tables import table_list
 
 AUDIT_FOLDER = "_audit"
 AUDIT_SCHEMA = """
@@ -23,19 +25,23 @@ AUDIT_SCHEMA = """
 QUARANTINE_SUFFIX = "_quarantine"
 
 
-def ingest_folder(folder: str, bronze: Schema, log_folder: str | None = None, run: Run | None = None) -> DataFrame:
+def ingest_folder(
+    folder: str, bronze: Schema, log_folder: str | None = None, run: Run | None = None, tables: TableNames = None
+) -> DataFrame:
     """Overwrite one bronze table per supported file, and return the audit log with one row for each.
 
     A file that fails stops no other. Of files that would give the same table, the last by name is loaded
     and the others fail, so none is overwritten unnoticed. The log is also stored as JSON, under a
-    time-stamped name in ``log_folder`` or else in the landing folder's ``_audit``.
+    time-stamped name in ``log_folder`` or else in the landing folder's ``_audit``. ``tables`` limits the load
+    to the files of those tables. A name such as ``sales-2024`` is stored in the catalog as ``sales_2024``.
     """
     spark, run = bronze.spark, run or Run()
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no landing folder {folder}")
     bronze.create()
-    files = [file for file in landing_files(spark, folder) if file.format]
-    owners = {file.table: file for file in files}
+    chosen = table_list(tables)
+    files = [file for file in landing_files(spark, folder) if file.format and (not chosen or file.table in chosen)]
+    owners = {storable_name(file.table): file for file in files}
     audit = local_frame(spark, for_each(spark, files, lambda file: _audited(file, owners, bronze)), AUDIT_SCHEMA)
     log_folder = log_folder or f"{folder.rstrip('/')}/{AUDIT_FOLDER}"
     audit.write.json(f"{log_folder}/audit_log_{run.started:%Y%m%d_%H%M%S}_{run.execution_id}.json", mode="append")
@@ -54,6 +60,15 @@ def ingest_file(file: LandingFile, bronze: Schema) -> DataFrame:
     return stored
 
 
+def ingest_csv(file: LandingFile, bronze: Schema, types: Mapping[str, str]) -> DataFrame:
+    """Overwrite the file's bronze table with inferred types, and return its rows in the ``types`` that a reader wants.
+
+    These are converted from the file's own text, so no value depends on what other lines made of its column.
+    """
+    ingest_file(file, bronze)
+    return conformed(read_csv_text(bronze.spark, file.path), types)
+
+
 def ingest_lines(
     lines: DataFrame, line_column: str, fields: Sequence[DeclaredField], bronze: Schema, table: str
 ) -> DataFrame:
@@ -72,10 +87,10 @@ def ingest_lines(
 
 
 def _audited(file: LandingFile, owners: dict[str, LandingFile], bronze: Schema) -> tuple:
-    started = _clock()
+    started, owner = _clock(), owners[storable_name(file.table)]
     try:
-        if owners[file.table] != file:
-            raise FileExistsError(f"{owners[file.table]} is loaded into the same table")
+        if owner != file:
+            raise FileExistsError(f"{owner} is loaded into the same table")
         outcome = ("Success", ingest_file(file, bronze).count(), "")
     except Exception as error:
         outcome = ("Failed", 0, error_text(error))

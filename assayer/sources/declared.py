@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
+from assayer.functions.json_text import json_field, strict_json
 from assayer.functions.parsing import READERS, matches_wholly, parse_boolean
 from assayer.functions.text import blank_to_null
 from assayer.operators.frames import with_computed_once
@@ -63,23 +64,31 @@ _TEXT_READERS: dict[str, Callable[[Column], Column]] = {
 def conformed(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The given columns and nested fields in the given types: null where one is absent or a value does not fit.
 
-    One bad value makes Spark infer a wider type for a whole column. This recovers the good ones.
+    One bad value gives a whole column a wider type. This recovers the good ones.
     """
     table = Table("inferred", frame)
     return frame.select(*[_conform(table, name, kind).alias(name.rpartition(".")[2]) for name, kind in types.items()])
 
 
 def with_elements(frame: DataFrame, array: str, place: str, element: str) -> DataFrame:
-    """One row per ``element`` of an array column, with its ``place`` from 1. Rows without any stay, with nulls."""
-    if array not in frame.columns or not isinstance(frame.schema[array].dataType, ArrayType):
+    """One row per ``element`` of an array column, with its ``place`` from 1. Rows without any stay, with nulls.
+
+    A column that was stored as text, because most of its values are no arrays, is read as JSON.
+    """
+    kind = frame.schema[array].dataType if array in frame.columns else None
+    if not isinstance(kind, ArrayType | StringType):
         return frame
-    return frame.select("*", F.posexplode_outer(array).alias(place, element)).withColumn(place, F.col(place) + 1)
+    values = F.col(array) if isinstance(kind, ArrayType) else strict_json(F.col(array)).try_cast("array<string>")
+    return frame.select("*", F.posexplode_outer(values).alias(place, element)).withColumn(place, F.col(place) + 1)
 
 
 def _conform(table: Table, name: str, type_name: str) -> Column:
     try:
         column = table.column(name)
     except MissingColumn:
+        holder, _, field = name.partition(".")
+        if field and (holder, "string") in table.frame.dtypes:
+            return _TEXT_READERS[type_name](json_field(strict_json(table.column(holder).value), field))
         return F.lit(None).cast(type_name)
     value = column.value
     if column.type_name == type_name:

@@ -2,74 +2,21 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from assayer.functions.json_text import strict_object
 from assayer.operators.frames import local_frame
+from assayer.sources.csv_files import read_csv
 from assayer.sources.folders import list_entries, literal_path, qualified_folder
-
-CORRUPT_RECORD = "_corrupt_record"
+from assayer.sources.json_files import read_json
 
 # The class ships with Spark itself, while the short name "avro" needs an extra package.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-_LAYOUT_PROBE_LINES = 20
-
-
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Names from the header, types from all lines. Short lines are padded and long ones cut to fit."""
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"', mode="PERMISSIVE")
-
-
-def read_json(spark: SparkSession, path: str) -> DataFrame:
-    """One document that spans lines, such as an array, or else one object per line.
-
-    The schema is inferred from all records. Every non-blank line that is not one complete object
-    becomes a row of nulls with its text in ``_corrupt_record``, so nothing is lost unseen.
-    """
-    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-    if _spans_lines([row.value for row in lines.take(_LAYOUT_PROBE_LINES)]):
-        records = spark.read.options(**_STRICT_JSON).json(path, multiLine=True)
-        return records if records.columns else records.withColumn(CORRUPT_RECORD, F.lit(None).cast("string"))
-
-    inferred = spark.read.options(**_STRICT_JSON).json(path).schema
-    fields = StructType([field for field in inferred.fields if field.name != CORRUPT_RECORD])
-    checked = lines.withColumn("complete", strict_object(F.col("value")).isNotNull())
-    parsed = checked.select(
-        F.when(F.col("complete"), F.from_json("value", fields, _STRICT_JSON)).alias("record"),
-        F.when(~F.col("complete"), F.col("value")).alias(CORRUPT_RECORD),
-    )
-    has_corrupt_column = CORRUPT_RECORD in inferred.names or not fields.fields or not _all_complete(checked)
-    return parsed.select("record.*", *([CORRUPT_RECORD] if has_corrupt_column else []))
-
-
-def _all_complete(checked: DataFrame) -> bool:
-    return checked.where(~F.col("complete")).isEmpty()
-
-
-def _spans_lines(first_lines: list[str]) -> bool:
-    """Whether a JSON file that starts with these lines is one document rather than an object per line."""
-    if not first_lines:
-        return False
-    opening = first_lines[0].lstrip("\ufeff").strip()
-    return opening.startswith("[") or (opening == "{" and not any(map(_is_unindented_object, first_lines)))
-
-
-def _is_unindented_object(line: str) -> bool:
-    try:
-        return line.startswith("{") and isinstance(json.loads(line), dict)
-    except ValueError:
-        return False
-
-
 READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "csv": read_csv,
     "parquet": lambda spark, path: spark.read.parquet(path),
@@ -99,10 +46,14 @@ class LandingFile:
     def table(self) -> str | None:
         return self.name.partition(".")[0].lower() if self.format else None
 
+    @property
+    def path(self) -> str:
+        return literal_path(f"{self.folder.rstrip('/')}/{self.name}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.format is None:
             raise ValueError(f"{self.name} does not end in one of {', '.join(READERS)}")
-        return READERS[self.format](spark, literal_path(f"{self.folder.rstrip('/')}/{self.name}"))
+        return READERS[self.format](spark, self.path)
 
 
 def landing_files(spark: SparkSession, folder: str) -> list[LandingFile]:

@@ -94,10 +94,78 @@ def test_json_layouts_give_the_same_rows(lake, tmp_path, text):
     )
 
 
+def test_each_piece_of_a_json_file_is_read_in_its_own_layout(lake, tmp_path):
+    trips = [{"trip_id": number} for number in range(100)]
+    lines, array = "\n".join(map(json.dumps, trips)), json.dumps(trips * 2, indent=1)
+    files = {
+        "bracketed.json": ([f'[{{"trip_id": 0}}]\n{lines}'], 101),
+        "emptied.json": ([f"[]\n{lines}"], 101),
+        "announced.json": ([f"[export started]\n{lines}"], 101),
+        "mixed.json": ([f"\N{ZERO WIDTH NO-BREAK SPACE}{array}\n", lines], 300),
+        "arrays.json": (['[{"trip_id": 1}]\n[{"trip_id": 2}]\n[3]'], 3),
+        "object.json": ([json.dumps(TRIPS[0], indent=1)], 1),
+        "elements.json": (['[{"trip_id": 1},\n 2, null, []]'], 4),
+        "nothing.json": (["[]"], 0),
+    }
+    for name, (pieces, _) in files.items():
+        (tmp_path / name).mkdir()
+        for number, text in enumerate(pieces):
+            (tmp_path / name / f"piece {number}").write_text(text, encoding="utf-8")
+    audit = ingest_folder(str(tmp_path), lake.bronze).select("file_name", "records", "error")
+    assert_rows(audit, [(name, records, "") for name, (_, records) in files.items()])
+    assert_rows(lake.bronze.read("mixed"), [(number,) for number in range(100)] * 3)
+
+
+@pytest.mark.parametrize("odd_trips", [1, 9])
+def test_a_field_of_another_shape_changes_no_other_trip(lake, tmp_path, odd_trips):
+    odd = [{"trip_id": 3, "stops": "n/a", "vehicle": "none"}] * odd_trips
+    odd.append({"trip_id": 4, "vehicle": {"axles": "two"}, "stops": [7, {"depot": "D03", "minutes": 5}]})
+    (tmp_path / "trips.json").write_text("\n".join(map(json.dumps, [*TRIPS[:1] * 3, *odd])))
+    stored = ingest_file(LandingFile(str(tmp_path), "trips.json"), lake.bronze)
+    expected = [(1, "Ä-1", 1, "D01", 3), (1, "Ä-1", 2, "D02", None)] * 3 + [(3, None, None, None, None)] * odd_trips
+    expected += [(4, None, 1, None, None), (4, None, 2, "D03", 5)]
+    assert_rows(trip_stops(stored).select("trip_id", "plate", "stop_no", "depot", "minutes"), expected)
+    assert "n/a" in str(stored.where("trip_id = 3").first())
+
+
+def test_csv_types_are_inferred_only_where_nothing_is_lost(spark, tmp_path):
+    columns = {
+        "boolean": ["true", "FALSE"],
+        "int": ["-7", ""],
+        "bigint": ["1", "9007199254740993"],
+        "double": ["1", "2.50e1"],
+        "date": ["2024-02-29", ""],
+        "timestamp_ntz": ["2024-02-29", "2024-02-29 10:00"],
+    }
+    texts = [["007", "1"], ["2.5d", "1"], ["2024-03", "2024-03-01"], ["0.5", "9007199254740993"], ["+4", "1"], ["", ""]]
+    lines = zip(*[[f"column.{place}", *values] for place, values in enumerate([*columns.values(), *texts])])
+    (tmp_path / "c.csv").write_text("\n".join(map(",".join, lines)))
+    read = LandingFile(str(tmp_path), "c.csv").read(spark)
+    assert [kind for _, kind in read.dtypes] == [*columns, *["string"] * len(texts)]
+    assert read.collect()[1][:4] == (False, None, 9007199254740993, 25.0)
+
+
+@pytest.mark.parametrize("other_lines", ["", "\nD01,soon,many,heavy,Ann"])
+def test_no_consignment_depends_on_other_lines(lake, tmp_path, other_lines):
+    header = "depot_code,booked_on,pieces,weight_kg,consignee"
+    (tmp_path / "c.csv").write_text(f"{header}\n007,2024-03,2,2.5d,1.50{other_lines}")
+    first = consignments(LandingFile(str(tmp_path), "c.csv"), lake.bronze).first()
+    assert first == (None, "007", None, 2, None, None, "1.50")
+
+
+def test_a_broken_delivery_leaves_the_last_good_table(spark, lake, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "Sales-2024 é.parquet"))
+    assert ingest_folder(str(tmp_path), lake.bronze).first().records == 100
+    (tmp_path / "Sales-2024 é.parquet" / "part-torn").write_text("upload interrupted")
+    assert ingest_folder(str(tmp_path), lake.bronze).first().status == "Failed"
+    assert lake.bronze.table_names() == ["sales_2024_u00e9"]
+    assert lake.bronze.read("sales-2024 é").count() == 100
+
+
 def test_one_bad_value_does_not_cost_a_column_its_type(lake, tmp_path):
     lines = ["consignment_id,booked_on,pieces,fragile", "1,2024-01-05,2,true", "2,soon,2.5,perhaps"]
     (tmp_path / "c.csv").write_text("\n".join(lines))
-    typed = consignments(ingest_file(LandingFile(str(tmp_path), "c.csv"), lake.bronze))
+    typed = consignments(LandingFile(str(tmp_path), "c.csv"), lake.bronze)
     assert_rows(typed.select("booked_on", "pieces", "fragile"), [(date(2024, 1, 5), 2, True), (None, None, None)])
 
 
