@@ -7,7 +7,7 @@ as cents for euros or grams for kilograms. Everything is therefore modelled in l
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import combinations_with_replacement
 
@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.numbers import is_finite
-from assayer.isolation import together
 from assayer.learning.subsets import TRAIN, subset
+from assayer.operators.lookups import Lookup
 from assayer.operators.quantiles import column_quantiles
+from assayer.session import pin
 from assayer.tables import Table
 
-# This many of a category's most frequent values get a step of their own; all others share one.
-OWN_LEVELS = 100
+# A category value's step is drawn towards the common one as if it had this many average rows more. That keeps the fit
+# sound even where no value occurs twice.
+PRIOR_ROWS = 0.02
 # A number more robust standard deviations than this above its median is absurd and counts as missing.
 ABSURD_SCORE = 5.0
 # Rows that the first fit misses by more than this many standard errors are left out of the second.
@@ -68,20 +70,16 @@ class AmountModel:
 
     relation: Relation
     scales: Mapping[str, Scale]
-    levels: Sequence[str]
     weights: Mapping[str, float] = field(default_factory=dict)
-    steps: Sequence[float] = ()
+    steps: Lookup | None = None
+    common_step: float | None = None
     error: float = 1.0
 
     @classmethod
     def fit(cls, frame: DataFrame, relation: Relation) -> AmountModel:
-        """Learn by least squares, twice, so that wrong targets do not bend the result. No row is shuffled."""
-        scales, levels = together(
-            frame.sparkSession,
-            lambda: _scales(frame, [relation.target, *relation.numbers]),
-            lambda: _frequent_levels(frame, relation.category),
-        )
-        rough = cls(relation, scales, levels)._refit(frame, f"abs(_target) <= {ABSURD_SCORE}")
+        """Learn by least squares, twice, so that wrong targets do not bend the result. Only sums are shuffled."""
+        scales = _scales(frame, [relation.target, *relation.numbers])
+        rough = cls(relation, scales)._refit(frame, f"abs(_target) <= {ABSURD_SCORE}")
         return rough._refit(frame, f"abs(_target - _expected) <= {TRIMMED_ERRORS * rough.error}D")
 
     def with_predictions(self, frame: DataFrame, name: str) -> DataFrame:
@@ -119,36 +117,55 @@ class AmountModel:
             f"{score}_used": F.expr(f"IF({score} <= {ABSURD_SCORE}, greatest({score}, -{ABSURD_SCORE}D), 0D)")
             for score in self._inputs
         }
-        level = F.array_position(F.lit(self.levels).cast("array<string>"), frame[self.relation.category].cast("string"))
-        step = F.get(F.lit(list(self.steps)).cast("array<double>"), "_level")
         polynomial = F.expr(" + ".join(["0D", *[f"{weight}D * {term}" for term, weight in self.weights.items()]]))
-        prepared = frame.withColumns({**scores, "_level": F.zeroifnull(level).cast("int")}).withColumns(used)
-        return prepared.withColumn("_expected", step + polynomial)
+        prepared = frame.withColumns({**scores, "_level": frame[self.relation.category].cast("string")})
+        step = F.lit(self.common_step).cast("double")
+        if self.steps:
+            prepared, step = self.steps.join(prepared, "left"), F.coalesce("_step", step)
+        return prepared.withColumns(used).withColumn("_expected", step + polynomial)
 
     def _adding(self, frame: DataFrame, name: str, result: Column) -> DataFrame:
         scored = self._scored(frame)
         return scored.withColumn(name, result).drop(*(set(scored.columns) - set(frame.columns)))
 
     def _refit(self, frame: DataFrame, is_trusted: str) -> AmountModel:
-        """Spark sums the products of all terms per level; those few sums are all that least squares needs."""
+        """Spark sums the products of all terms per level and over all levels, which is all least squares needs."""
         terms = self._terms()
         factors = ["1D", *terms, "_target"]
-        rows = ", ".join(f"array({', '.join(f'sum(({min(a, b)}) * ({max(a, b)}))' for b in factors)})" for a in factors)
-        groups = self._scored(frame).groupBy("_level", F.expr(is_trusted)).agg(F.expr(f"array({rows})")).collect()
-        sums = {level: np.array(products) for level, trusted, products in groups if trusted}
-        if not sums:
+        places = range(len(factors))
+
+        def matrix(cell: Callable[[int, int], str]) -> Column:
+            rows = [", ".join(cell(min(a, b), max(a, b)) for b in places) for a in places]
+            return F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
+
+        products = matrix(lambda a, b: f"sum(({factors[a]}) * ({factors[b]}))").alias("sums")
+        by_level = self._scored(frame).groupBy("_level", F.expr(is_trusted).alias("trusted")).agg(products)
+        levels, weight = pin(by_level), f"(sums[0][0] + {PRIOR_ROWS}D)"
+        figures = (
+            matrix(lambda a, b: f"sum(sums[{a}][{b}])"),
+            matrix(lambda a, b: f"sum(sums[0][{a}] * sums[0][{b}] / {weight})"),
+            F.expr(f"sum(sums[0][0] / {weight})"),
+        )
+        total, between, used_up = levels.where("trusted").select(*figures).first()
+        if used_up is None:
             return self
 
-        total = sum(sums.values())
-        scatter = sum(own - np.outer(own[0], own[0]) / own[0, 0] for own in sums.values())[1:, 1:]
+        rows, means = total[0][0], np.array(total[0][1:]) / total[0][0]
+        centring = np.column_stack([-means, np.eye(len(means))])
+        scatter = centring @ np.subtract(total, between) @ centring.T
         weights = np.linalg.solve(scatter[:-1, :-1] + _RIDGE * np.eye(len(terms)), scatter[:-1, -1])
         residual = np.append(-weights, 1)
-        by_level = [sums.get(level, total) for level in range(len(self.levels) + 1)]
+        common = round(float(means @ residual), _DIGITS)
+        surplus = " + ".join(f"{share}D * sums[0][{at}]" for at, share in enumerate((residual @ centring).tolist()))
+        # Where none of a level's rows is trusted, it is the level that is unusual rather than each of its rows.
+        best = levels.where("trusted IS NOT NULL").groupBy("_level").agg(F.max_by("sums", "trusted").alias("sums"))
+        steps = best.selectExpr("_level", f"round({common}D + ({surplus}) / {weight}, {_DIGITS}) AS _step")
         return replace(
             self,
             weights=dict(zip(terms, weights.round(_DIGITS).tolist(), strict=True)),
-            steps=[round(float(own[0, 1:] @ residual / own[0, 0]), _DIGITS) for own in by_level],
-            error=round(math.sqrt(max(residual @ scatter @ residual / total[0, 0], _LEAST_SPREAD**2)), _DIGITS),
+            steps=Lookup(steps, ["_level"]),
+            common_step=common,
+            error=round(math.sqrt(max(residual @ scatter @ residual / (rows - used_up), _LEAST_SPREAD**2)), _DIGITS),
         )
 
 
@@ -188,8 +205,3 @@ def _scales(frame: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
         lower, median, upper = map(math.log, quartiles)
         scales[column.name] = Scale(median, max((upper - lower) / _NORMAL_IQR, _LEAST_SPREAD))
     return scales
-
-
-def _frequent_levels(frame: DataFrame, name: str) -> list[str]:
-    counts = frame.groupBy(frame[name].cast("string").alias("level")).count().dropna()
-    return [row.level for row in counts.orderBy(F.desc("count"), "level").take(OWN_LEVELS)]

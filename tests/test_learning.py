@@ -73,6 +73,13 @@ def test_imputed_prices_beat_the_median_in_spite_of_wrong_ones(orders):
     assert set(imputed[imputed.subset == "filled"].id) == {5001, 5002, 5003}
 
 
+def test_every_one_of_many_service_levels_gets_its_own_step(spark):
+    inputs = spark.range(20_000).selectExpr("id", "double(1 + id % 7) AS weight", "double(9 + id % 11) AS distance")
+    tariff = inputs.selectExpr("*", "string(id % 999) AS service", "(1 + id % 999) * sqrt(weight * distance) AS price")
+    held_out = impute_amounts(Table("orders", tariff), RELATION).where("subset = 'held_out'")
+    assert held_out.selectExpr("max(abs(predicted_price / price - 1))").first()[0] < 0.01
+
+
 def test_held_out_prices_have_no_influence(orders):
     changed = Table("orders", orders.frame.withColumn("price", F.expr("IF(id % 5 = 0, 1e6, price)")).repartition(3))
     assert_rows(*(impute_amounts(table, RELATION).select("id", "predicted_price") for table in (changed, orders)))
