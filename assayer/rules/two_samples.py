@@ -23,11 +23,11 @@ from assayer.tables import TableColumn
 SIGNIFICANCE = 0.05
 SMALLEST_P_VALUE = 1e-12
 
-# 2000 replicates give a standard error of 0.011; resampling 2048 slices adds a bias of 0.022 at most.
-BOOTSTRAP_BATCHES = 8
-REPLICATES_PER_BATCH = 250
-BOOTSTRAP_SLICES = 2048
+BOOTSTRAP_ERROR = 0.02
 
+# On average, a path's peak lies this many deviations of one step above the highest of its steps (Siegmund, 1979).
+_OVERSHOOT = 0.5826
+_DRAWS_PER_BATCH = 800_000
 _SERIES_TERMS = 6
 
 
@@ -47,37 +47,51 @@ def ks_test(columns: Sequence[TableColumn], is_baseline: Column, significance: f
 
 
 def bootstrapped_ks_test(
-    samples: DataFrame, keys: Sequence[str], significance: float = SIGNIFICANCE, seed: int = 42
+    samples: DataFrame,
+    keys: Sequence[str],
+    significance: float = SIGNIFICANCE,
+    seed: int = 42,
+    error: float = BOOTSTRAP_ERROR,
 ) -> DataFrame:
     """For rows of ``value`` and ``is_baseline``, one test per group, with the columns of :func:`ks_test`.
 
     ``p_value`` is the share of pairs of samples, drawn with replacement from the group's pooled values,
     whose statistic is at least as large. Unlike the asymptotic one it is right for tied values. A
     replicate draws counts per slice of the pooled distribution, so its cost does not grow with the group.
+
+    ``error`` sets both the replicates and the slices, to 1 / error² each. The p-value's standard error is then half of
+    it at most. Looking only at the ends of slices would lower the p-value by up to ``error``; the height of the peaks
+    that are expected in between is added back.
     """
+    slices = math.ceil(error**-2)
+    batch_count = math.ceil(slices / max(_DRAWS_PER_BATCH // slices, 1))
     upto = F.expr("baseline_upto + current_upto")
     before = upto - F.expr("baseline + current")
-    slice_rows = F.expr("baseline_total + current_total") / BOOTSTRAP_SLICES
-    ends_a_slice = F.floor(upto / slice_rows) > F.floor(before / slice_rows)
-    edges = F.flatten(F.collect_list(F.when(ends_a_slice, F.array(before, upto)))).alias("edges")
+    pooled = F.expr("baseline_total + current_total")
+    ends_a_slice = F.floor(upto / pooled * slices) > F.floor(before / pooled * slices)
+    rows_and_values = F.array(before, F.col("different_upto") - 1, upto, F.col("different_upto"))
+    edges = F.flatten(F.collect_list(F.when(ends_a_slice, rows_and_values))).alias("edges")
     tested = _cumulative_counts(samples, keys).groupBy(*keys).agg(*_sizes_and_statistic(), edges)
 
     figures = ["baseline_count", "current_count", "ks_statistic"]
-    batches = tested.withColumn("batch", F.explode(F.sequence(F.lit(1), F.lit(BOOTSTRAP_BATCHES))))
+    batches = tested.withColumn("batch", F.explode(F.sequence(F.lit(1), F.lit(batch_count))))
     # The rows are small but the work on each is not, so Spark must not merge them into one task.
     spread = batches.repartition(samples.sparkSession.sparkContext.defaultParallelism)
-    shares = spread.withColumn("share", _share_as_extreme(seed)("edges", *figures, "batch"))
+    share_as_extreme = _share_as_extreme(seed, math.ceil(slices / batch_count))
+    shares = spread.withColumn("share", share_as_extreme("edges", *figures, "batch"))
     p_values = shares.groupBy(*keys, *figures).agg(F.round(F.avg("share"), 9).alias("p_value"))
     return p_values.select("*", status(F.col("p_value") > significance))
 
 
 def _cumulative_counts(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Running totals of either sample's rows along the values, and of the ``different`` values themselves."""
     counts = (
         samples.where(is_finite(F.col("value")))
         .groupBy(*keys, "value")
         .agg(F.expr("count_if(is_baseline) AS baseline"), F.expr("count_if(NOT is_baseline) AS current"))
+        .withColumn("different", F.lit(1))
     )
-    return running_totals(counts, keys, ["value"], ["baseline", "current"])
+    return running_totals(counts, keys, ["value"], ["baseline", "current", "different"])
 
 
 def _sizes_and_statistic() -> list[Column]:
@@ -109,19 +123,19 @@ def _with_asymptotic_p_value(tested: DataFrame) -> DataFrame:
     )
 
 
-def _share_as_extreme(seed: int):
+def _share_as_extreme(seed: int, replicates: int):
     """One batch of replicates per row. It is a closure, so that executors need not import this package."""
-    replicates = REPLICATES_PER_BATCH
 
     def one_batch(edges: np.ndarray, first_size: int, second_size: int, observed: float, batch: int) -> float | None:
         if not first_size or not second_size:
             return None
-        pooled = first_size + second_size
-        chances = np.diff(np.unique([0, *edges, pooled])) / pooled
+        rows, values = np.diff(np.unique(np.append([0, 0], edges).reshape(-1, 2), axis=0), axis=0).T
+        chances = rows / (first_size + second_size)
+        unseen = _OVERSHOOT * np.sqrt(chances * (1 / first_size + 1 / second_size)) * (1 - values**-0.5)
         random = np.random.default_rng([seed, batch])
         first = random.multinomial(first_size, chances, replicates).cumsum(axis=1) / first_size
         second = random.multinomial(second_size, chances, replicates).cumsum(axis=1) / second_size
-        return float(np.mean(np.abs(first - second).max(axis=1) >= observed - 1e-12))
+        return float(np.mean((np.abs(first - second) + unseen).max(axis=1) >= observed - 1e-12))
 
     @F.pandas_udf("double")
     def share_as_extreme(*arguments: pd.Series) -> pd.Series:

@@ -183,13 +183,13 @@ def test_a_contract_may_be_a_json_file(spark, make_table, tmp_path, document):
 
 
 def brute_force_p_value(first: np.ndarray, second: np.ndarray) -> float:
-    pooled, draw = np.concatenate([first, second]), np.random.default_rng(0)
+    pooled, draw = np.sort(np.concatenate([first, second])), np.random.default_rng(0)
 
     def statistic(*samples: np.ndarray) -> float:
         left, right = (np.searchsorted(np.sort(own), pooled, "right") / len(own) for own in samples)
         return np.abs(left - right).max()
 
-    replicates = [statistic(draw.choice(pooled, len(first)), draw.choice(pooled, len(second))) for _ in range(1500)]
+    replicates = [statistic(draw.choice(pooled, len(first)), draw.choice(pooled, len(second))) for _ in range(8000)]
     return np.mean(np.array(replicates) >= statistic(first, second) - 1e-12)
 
 
@@ -205,4 +205,7 @@ def test_bootstrapped_p_values_agree_with_resampling_the_rows(make_table):
     found = dict(bootstrapped_ks_test(samples, ["name"]).select("name", "p_value").collect())
     assert found == dict(bootstrapped_ks_test(samples.orderBy(F.rand(1)), ["name"]).select("name", "p_value").collect())
     assert found.pop("one-sided") is None
-    assert found == {name: pytest.approx(brute_force_p_value(*pair), abs=0.06) for name, pair in groups.items()}
+    expected = {name: brute_force_p_value(*pair) for name, pair in groups.items()}
+    assert found == pytest.approx(expected, abs=0.04)
+    tighter = bootstrapped_ks_test(samples, ["name"], error=0.01).select("name", "p_value").dropna()
+    assert dict(tighter.collect()) == pytest.approx(expected, abs=0.02)
