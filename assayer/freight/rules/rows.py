@@ -122,7 +122,7 @@ def times_stepping_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose time is earlier than that of the row before them, along the ids of the whole table."""
     orders, scans = FreightData(spark, data_dir).tables(ORDERS, SCANS)
     times = (orders.column("created_at"), scans.column("scanned_at"))
-    return union_all(wrong_steps(time, along=[time.table.row_key]) for time in times)
+    return union_all(for_each(spark, times, lambda time: wrong_steps(time, along=[time.table.row_key])))
 
 
 def distances_rising(spark: SparkSession, data_dir: str) -> DataFrame:

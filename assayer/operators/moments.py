@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assayer.functions.numbers import finite, finite_sql
+from assayer.functions.sql_text import quote_number
 from assayer.operators.cells import read_measures
 from assayer.tables import TableColumn
 
@@ -37,11 +39,28 @@ class Moments:
 
 
 def column_moments(columns: Sequence[TableColumn]) -> dict[TableColumn, Moments]:
-    """The moments of all the columns, from one scan per table. The deviation has divisor n-1."""
+    """The moments of all the columns, from one scan per table. The deviation has divisor n-1.
 
+    A column whose squares overflow is read a second time, in units of its largest value.
+    """
+    moments = _moments_in_units(dict.fromkeys(columns, 1.0))
+    overflowed = {
+        column: max(-own.low, own.high)
+        for column, own in moments.items()
+        if not math.isfinite((own.mean or 0) + (own.deviation or 0))
+    }
+    return moments | _moments_in_units(overflowed)
+
+
+def _moments_in_units(units: Mapping[TableColumn, float]) -> dict[TableColumn, Moments]:
     def measures(column: TableColumn) -> dict[str, str]:
-        functions = {"low": "min", "high": "max", "mean": "avg", "deviation": "stddev_samp"}
-        return {name: f"{function}({finite_sql(column.sql)})" for name, function in functions.items()}
+        number, unit = finite_sql(column.sql), quote_number(units[column])
+        return {
+            "low": f"min({number})",
+            "high": f"max({number})",
+            "mean": f"avg({number} / {unit}) * {unit}",
+            "deviation": f"stddev_samp({number} / {unit}) * {unit}",
+        }
 
-    rows = read_measures(columns, measures)
+    rows = read_measures(list(units), measures)
     return {column: Moments(row.low, row.high, row.mean, row.deviation) for column, row in rows.items()}

@@ -7,7 +7,7 @@ rows per block carry what has to cross the borders.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from assayer.session import pin, shuffle_partitions
 
 GROUP_SIZE_SAMPLE = 0.01
+SAMPLED_PER_BLOCK = 32
 
 
-def _in_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def _in_blocks(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Adds ``_block``, rising along the order, and ``_group``, in which null keys are equal."""
     ranged = frame.repartitionByRange(*keys, *order)
     return ranged.withColumns({"_block": F.spark_partition_id(), "_group": F.struct(*keys) if keys else F.lit(0)})
@@ -47,26 +48,31 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def offending_steps(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], offends: Callable[[Column], Column]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    offends: Callable[[Column], Column],
+    descending: Collection[str] = (),
 ) -> DataFrame:
     """The rows for which ``offends(previous)`` holds, with the row before them as struct ``previous``.
 
     A group's first row has no predecessor and never offends. Rows that are equal in ``keys`` and
-    ``order`` must be copies of each other.
+    ``order`` must be copies of each other. All rows are shuffled once.
     """
     row = F.struct(*frame.columns)
+    sorting = [F.desc(name) if name in descending else F.asc(name) for name in order]
     previous = F.col("previous")
     is_offence = previous.isNotNull() & offends(previous)
     if keys and _has_only_small_groups(frame, keys):
-        whole_group = Window.partitionBy(*keys).orderBy(*order)
+        whole_group = Window.partitionBy(*keys).orderBy(*sorting)
         return frame.withColumn("previous", F.lag(row).over(whole_group)).where(is_offence)
 
     for key in keys:
         is_offence &= previous[key].eqNullSafe(F.col(key))
 
     # Sorting last by the partition a row comes from lets a flood of copies spread over many blocks.
-    blocks = _in_blocks(frame.withColumn("_source", F.spark_partition_id()), keys, [*order, "_source"])
-    inside = Window.partitionBy("_block").orderBy(*keys, *order)
+    blocks = _with_blocks(frame.withColumn("_source", F.spark_partition_id()), [*keys, *order, "_source"], descending)
+    inside = Window.partitionBy("_block").orderBy(*keys, *sorting)
     candidates = (
         # One block per task; hashing would send several to some tasks and none to others.
         blocks.repartitionById(shuffle_partitions(frame.sparkSession), "_block")
@@ -80,6 +86,30 @@ def offending_steps(
     return stitched.where(is_offence).select(*frame.columns, "previous")
 
 
+def _with_blocks(frame: DataFrame, order: Sequence[str], descending: Collection[str]) -> DataFrame:
+    """Adds ``_block``, rising along the order, without moving a row: each searches a sorted array of borders."""
+    names, blocks = list(dict.fromkeys(order)), shuffle_partitions(frame.sparkSession)
+    own = F.struct(*names)
+
+    def precedes(first: Column, second: Column) -> Column:
+        sides = [(second[name], first[name]) if name in descending else (first[name], second[name]) for name in names]
+        left, right = zip(*sides, strict=True)
+        return F.struct(*left) < F.struct(*right)
+
+    sample = frame.sample(min(1.0, SAMPLED_PER_BLOCK * blocks / max(frame.count(), 1)), seed=0)
+    in_order = F.array_sort(F.collect_list(own), lambda a, b: precedes(b, a).cast("int") - precedes(a, b).cast("int"))
+    evenly = f"transform(sequence(1L, {blocks}), block -> get(sampled, int(block * size(sampled) DIV {blocks})))"
+    borders = pin(sample.select(in_order.alias("sampled")).selectExpr(f"{evenly} AS borders"))
+
+    placed = frame.withColumns({"_borders": borders.scalar(), "_block": F.lit(0)})
+    for bit in reversed(range((blocks - 1).bit_length())):
+        further = F.col("_block") + (1 << bit)
+        border = F.get("_borders", further - 1)
+        is_reached = border.isNotNull() & ~precedes(own, border)
+        placed = placed.withColumn("_block", F.when(is_reached, further).otherwise(F.col("_block")))
+    return placed.drop("_borders")
+
+
 def _has_only_small_groups(frame: DataFrame, keys: Sequence[str]) -> bool:
     """Whether, going by a sample, no group is more than a quarter of one task's share. Then blocks are not needed."""
     sizes = frame.sample(GROUP_SIZE_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("rows"))

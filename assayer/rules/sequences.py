@@ -36,8 +36,9 @@ def wrong_steps(
     steps = offending_steps(
         rows.dropna(subset=[names[used] for used in (*within, *along, column)]),
         keys=[names[used] for used in within],
-        order=[*[names[used] for used in along], F.desc(value) if decreasing else F.asc(value), key],
+        order=[*[names[used] for used in along], value, key],
         offends=lambda previous: is_wrong(F.col(value), previous[value]),
+        descending=[value] if decreasing and column not in along else [],
     )
     return steps.select(
         *[F.col(names[used]).alias(used.name) for used in within],

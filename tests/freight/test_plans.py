@@ -52,7 +52,12 @@ def test_order_and_rank_need_neither_a_single_task_nor_a_cross_join(plan_of, que
 
 def test_groups_are_cut_into_blocks_only_when_one_is_hot(plan_of, odd_dir):
     assert steps(plan_of(rows.distances_rising), "Exchange") == 1
-    assert "rangepartitioning" in plan_of(rows.distances_rising, odd_dir)
+    assert "_block" in plan_of(rows.distances_rising, odd_dir)
+
+
+def test_a_whole_table_is_put_in_order_by_one_shuffle_and_only_its_findings_by_another(plan_of):
+    plan = plan_of(rows.times_stepping_down)
+    assert steps(plan, "Exchange") == 2 * steps(plan, "Scan parquet") and "rangepartitioning" not in plan
 
 
 def test_only_the_needed_columns_and_fields_are_read(plan_of):

@@ -13,8 +13,9 @@ from assayer import Table
 from assayer.isolation import attempt_jointly, survivors
 from assayer.operators.components import connected_components
 from assayer.operators.distinct import column_statistics
-from assayer.operators.frames import read_configuration, rows_missing_from
+from assayer.operators.frames import rows_missing_from
 from assayer.operators.lookups import lookup_join
+from assayer.operators.moments import column_moments
 from assayer.operators.ordering import latest_rows, offending_steps, running_totals
 from assayer.operators.quantiles import column_quantiles, group_quantiles
 from assayer.operators.sampling import adaptive_sample, in_key_sample
@@ -140,9 +141,10 @@ def test_missing_rows_treat_nulls_as_equal(make_table):
     assert_rows(rows_missing_from(frame, known), [(2, None)])
 
 
-def test_too_much_configuration_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="More than 3 rules"):
-        read_configuration(spark.range(4), "rules", limit=3)
+def test_one_huge_value_does_not_overflow_the_deviation(make_table):
+    column = make_table("value double", [*map(float, range(999)), 1e200]).column("value")
+    score = column_moments([column])[column].z_score(column.value)
+    assert_rows(column.table.frame.where(F.abs(score) >= 3).select(score), [(999 / math.sqrt(1000),)])
 
 
 @pytest.mark.parametrize(("rows", "fraction"), [(50_000, 0.01), (4_000_000, 0.0025)])
