@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -38,15 +37,30 @@ class Policy(NamedTuple):
 ON_SUBMISSION = Policy(f"{_COMMENT_OR_SEMICOLON}|{_QUERY_WORD}", f"{DOUBLE_QUOTED}|{BACK_QUOTED}")
 # What is never run, however the rule got into the table: subqueries in any spelling, and calls into Java.
 BEFORE_RUNNING = Policy(f"{_COMMENT_OR_SEMICOLON}|{_SUBQUERY}|{_INDIRECT_CALL}", BACK_QUOTED)
-
-_COLUMN_MARK = "\x01"
-_COMPARISON = "[<>=]|" + _any_word("like", "ilike", "rlike", "regexp", "in", "between", "distinct")
+# A model's condition is submitted and run in one go.
+FROM_A_MODEL = Policy(f"{ON_SUBMISSION.forbidden}|{BEFORE_RUNNING.forbidden}", ON_SUBMISSION.searched_quotes)
+
+# A condition's outline has one sign for each of these, c for a column, and nothing for anything else.
+_OUTLINE_SIGNS = {
+    "(": ("(", "["),
+    "(k": ("case",),
+    ")": (")", "]", "end"),
+    "=": ("<", ">", "=", "like", "ilike", "rlike", "regexp", "in", "distinct"),
+    "b": ("between",),
+    "a": ("and",),
+    "w": ("when",),
+    ",": (",", "or", "then", "else"),
+}
+_OPERAND = "[^(),aw]*"
+# Columns on both sides of a comparison, or after CASE and after one of its WHENs.
+_TWO_COLUMNS = f"c{_OPERAND}[=b]{_OPERAND}c|k{_OPERAND}c[^()]*w{_OPERAND}c"
 
 
 def vet_rules(rules: DataFrame, tables: Sequence[Table], policy: Policy = ON_SUBMISSION) -> DataFrame:
     """Adds a ``verdict`` on each ``rule``: empty, forbidden, no_column, two_columns or accepted.
 
     Accepted rules also get the sorted, lower-case arrays ``required_columns`` and ``eligible_tables``.
+    A rule with a ``table_name`` is meant for that table alone.
     Letter case and the text inside single quotes are ignored; syntax and types are not judged.
     """
     columns_of = {table.name.lower(): [name.lower() for name in table.frame.columns] for table in tables}
@@ -62,17 +76,19 @@ def vet_rules(rules: DataFrame, tables: Sequence[Table], policy: Policy = ON_SUB
         .when(_compares_two_columns(F.col("_code"), known), "two_columns")
         .otherwise(ACCEPTED)
     )
-    eligible = ", ".join(
+    fitting = ", ".join(
         f"IF(size(array_except(_used, {_text_array(names)})) = 0, {quote_text(table)}, NULL)"
         for table, names in sorted(columns_of.items())
     )
+    meant = "coalesce(lower(table_name), _table)" if "table_name" in rules.columns else "_table"
+    eligible = F.expr(f"filter(CAST(array({fitting}) AS ARRAY<STRING>), _table -> _table = {meant})")
     is_accepted = F.col("verdict") == ACCEPTED
     return (
         rules.withColumn("_code", F.lower(without_literals))
         .withColumn("_used", F.sort_array(F.array_intersect(words, F.expr(_text_array(known)))))
         .withColumn("verdict", verdict)
         .withColumn("required_columns", F.when(is_accepted, F.col("_used")))
-        .withColumn("eligible_tables", F.when(is_accepted, F.expr(f"array_compact(array({eligible}))")))
+        .withColumn("eligible_tables", F.when(is_accepted, eligible))
         .drop("_code", "_used")
     )
 
@@ -82,8 +98,21 @@ def _text_array(texts: Iterable[str]) -> str:
 
 
 def _compares_two_columns(code: Column, known: Sequence[str]) -> Column:
-    """Whether some part between AND, OR and the words of CASE has a column on each side of a comparison."""
-    marked = F.regexp_replace(code, _any_word(*map(re.escape, known)), _COLUMN_MARK)
-    whole_ranges = F.regexp_replace(marked, f"(?s)({_any_word('between')}.*?){_any_word('and')}", "$1")
-    parts = F.split(whole_ranges, _any_word("and", "or", "when", "then", "else"))
-    return F.exists(parts, lambda part: part.rlike(f"(?s){_COLUMN_MARK}.*(?:{_COMPARISON}).*{_COLUMN_MARK}"))
+    """Whether some comparison has a column in each of its two operands.
+
+    Brackets and CASE...END are worked off from the inside: each is searched, and then stands for a column if it held
+    one. A find is written as an exclamation mark.
+    """
+
+    def sign(token: Column) -> Column:
+        signs = [F.when(token.isin(*tokens), own) for own, tokens in _OUTLINE_SIGNS.items()]
+        return F.coalesce(F.when(F.array_contains(F.expr(_text_array(known)), token), "c"), *signs)
+
+    def work_off(outline: Column, _: Column | None = None) -> Column:
+        ranges = F.regexp_replace(outline, f"b({_OPERAND})a", "=$1")
+        folded = F.regexp_replace(ranges, r"\([^()c]*+(c?)[^()]*+\)", "$1")
+        return F.when(ranges.rlike(_TWO_COLUMNS), "!").otherwise(folded)
+
+    signs = F.transform(F.regexp_extract_all(code, F.lit(rf"{_LETTER}+|->|\S"), 0), sign)
+    flat = F.aggregate(F.filter(signs, lambda own: own == ")"), F.array_join(signs, ""), work_off)
+    return F.transform(F.array(F.translate(flat, "()", "")), work_off)[0] == "!"
