@@ -1,102 +1,197 @@
-"""The English that rules in plain words may use, as regular expressions."""
+"""The English that rules in plain words may use, as regular expressions over marked sentences.
+
+In a marked sentence, single spaces part the words of this book from these marks: ``@3`` for a column, ``%1`` for the
+rows of a table and ``%0`` for any rows, ``'4869'`` for quoted text in hexadecimal, and ``~word`` for any other word.
+"""
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from assayer.functions.parsing import DAY_PATTERN
 
 
 class Phrase(NamedTuple):
-    """Something that a sentence can say about a ``kind`` of column, as SQL for a column ``#``, and its opposite.
-
-    A phrase without an ``opposite`` names a fault, which marks bad rows however the sentence is put.
-    """
+    """Something that a sentence can say about a ``kind`` of column, as SQL for a column ``#``, and its opposite."""
 
     pattern: str
     kind: str
     title: str
     condition: str
-    opposite: str | None = None
+    opposite: str
+
 
+NUMBER_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
+MAGNITUDES = {"hundred": 2, "thousand": 3, "million": 6, "billion": 9}
+# What each unit measures, and its size as a power of ten. A column's unit is the last part of its name.
+UNITS = {
+    **dict.fromkeys(("g", "gram", "grams"), ("mass", 0)),
+    **dict.fromkeys(("kg", "kilo", "kilos", "kilogram", "kilograms"), ("mass", 3)),
+    **dict.fromkeys(("tonne", "tonnes"), ("mass", 6)),
+    **dict.fromkeys(("m", "metre", "metres", "meter", "meters"), ("length", 0)),
+    **dict.fromkeys(("km", "kilometre", "kilometres", "kilometer", "kilometers"), ("length", 3)),
+    **dict.fromkeys(("c", "celsius", "degree", "degrees"), ("temperature", 0)),
+    **dict.fromkeys(("pct", "percent", "%"), ("share", 0)),
+}
 
-QUOTED = r"""['"]([^'"\\]+)['"]"""
-_NUMBER = r"(-?[0-9]++(?:\.[0-9]++)?+)(?!-|,[0-9])"
-_LENGTH = r"([0-9]+) (?:char(?:acter)?|letter|digit)s?"
-_LIST = r"('[^'\\]*'(?:, ?'[^'\\]*')++)"
-_ABOVE = "(?:above|over|exceed(?:s|ing)?|(?:more|greater|higher|larger|longer|heavier) than)"
+NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
+CODE = "~[^ |]+"
+_TEXT = "'[0-9A-F]*'"
+_UNIT = ":[^ |]+"
+_QUANTITY = f"{NUMBER}(?:E[0-9])?(?:{_UNIT})?"
+_VALUE = f"(?:{_TEXT}|{CODE}|{_QUANTITY})"
+_LENGTH = "([0-9]+) characters"
+_ABOVE = "(?:above|over|exceed|exceeds|exceeding|(?:more|greater|higher|larger|longer|heavier) than)"
 _BELOW = "(?:below|under|(?:less|fewer|lower|smaller|shorter|lighter) than)"
-_AT_LEAST = f"(?:at least|{_ABOVE} or equal to)"
-_AT_MOST = f"(?:at most|up to|{_BELOW} or equal to)"
-_EQUAL = "(?:is|be|are|equals?|equal to)(?: not| never)?"
-_ABSENT = r"(?:missing|null|empty|blank)\b"
-_PLACEHOLDERS = "'', '-', '?', 'n/a', 'none', 'null', 'unknown'"
+_PLACEHOLDERS = "('', '-', '?', 'n/a', 'none', 'null', 'unknown')"
+
+
+def _list_of(value: str) -> str:
+    return f"{value}(?:[|]{value})*+"
+
+
+# Other ways to say the same, replaced in this order. "need" stands for duties whose denial forbids nothing.
+REWRITES = (
+    ("(?:may|can) (?:not|never)|cannot|can't|mustn't|shouldn't", "must not"),
+    ("(?:is|are|do|does)n't", "is not"),
+    ("should|shall", "must"),
+    ("(?:is|are) (?:required|mandatory)", "need be present"),
+    ("(?:has|have|need|needs) to|needs", "need"),
+    ("has|(?:belong|belongs) to", "have"),
+    ("(?<!not )(?:every|each|all|any)", "the"),
+    ("(?<!not )always", "also"),
+    ("except (?:when|if|where)", "unless"),
+    (", (and|or|nor|but)", "$1"),
+    ("but", "and"),
+    ("1 of", "either"),
+    *((f"({NUMBER}) {word}", f"$1E{power}") for word, power in MAGNITUDES.items()),
+    ("(?:degree|degrees|°) (?:c|celsius)", "celsius"),
+    (f"({_QUANTITY}) ({'|'.join(UNITS)})", "$1:$2"),
+    ("(?:char|chars|character|characters|letter|letters)(?: long)?", "characters"),
+    (f"{_ABOVE} or equal to|no {_BELOW}|> =", "at least"),
+    (f"{_BELOW} or equal to|no {_ABOVE}|up to|< =", "at most"),
+    (f"{_ABOVE}|>", "above"),
+    (f"{_BELOW}|<", "below"),
+    (f"({_QUANTITY}) or more", "at least $1"),
+    (f"({_QUANTITY}) or less", "at most $1"),
+    ("equal to|equal|equals|written as|=", "is"),
+    ("later than", "after"),
+    ("earlier than", "before"),
+    ("on or after", "since"),
+    ("on or before", "until"),
+    # In "between 1 and 3 tonnes" the unit is shared. In "between 1 and 3 million" nobody can tell, so it stays unread.
+    (f"between ({NUMBER}) and ({NUMBER})({_UNIT})", "from $1$3 to $2$3"),
+    (f"from ({NUMBER}) to ({NUMBER})({_UNIT})", "from $1$3 to $2$3"),
+    ("between ([^ ]+) and", "from $1 to"),
+    (f"from (?!0 )({NUMBER} to {NUMBER}E[^ ]+)", "between $1"),
+    (f"(@[0-9]+) of ((?:the )?(?:non |{CODE} )*%[0-9]+)", "$2 the $1"),
+    ("an at sign", "'40'"),
+    ("non negative", "at least 0"),
+    ("empty|blank|absent", "missing"),
+    ("(?:missing|null)(?: (?:or|,) (?:missing|null))+", "missing"),
+    ("non missing|filled", "present"),
+    (f"(negative|positive|missing|null|present|valid|invalid|0) (@[0-9]+|{CODE})", "$2 $1"),
+)
+# Values in a row become one list, so that their commas and "or" do not start clauses.
+LIST_JOINT = (f"(?<= )({_VALUE}) (?:,|or|nor) (?={_VALUE} )", "$1|")
 
-# The first phrase that a clause holds counts, so the more particular ones come first.
 PHRASES = (
-    Phrase(f"{_ABOVE} {_LENGTH}", "text", "of wrong length", "length(#) > $1", "length(#) <= $1"),
-    Phrase(f"{_BELOW} {_LENGTH}", "text", "of wrong length", "length(#) < $1", "length(#) >= $1"),
-    Phrase(f"{_AT_LEAST} {_LENGTH}", "text", "of wrong length", "length(#) >= $1", "length(#) < $1"),
-    Phrase(f"{_AT_MOST} {_LENGTH}", "text", "of wrong length", "length(#) <= $1", "length(#) > $1"),
+    Phrase(f"above {_LENGTH}", "text", "length", "length(#) > $1", "length(#) <= $1"),
+    Phrase(f"below {_LENGTH}", "text", "length", "length(#) < $1", "length(#) >= $1"),
+    Phrase(f"at least {_LENGTH}", "text", "length", "length(#) >= $1", "length(#) < $1"),
+    Phrase(f"at most {_LENGTH}", "text", "length", "length(#) <= $1", "length(#) > $1"),
     Phrase(
         f"from ([0-9]+) to {_LENGTH}",
         "text",
-        "of wrong length",
+        "length",
         "length(#) BETWEEN $1 AND $2",
         "length(#) NOT BETWEEN $1 AND $2",
     ),
-    Phrase(_LENGTH, "text", "of wrong length", "length(#) = $1", "length(#) <> $1"),
-    Phrase(f"(?:after|later than) ({DAY_PATTERN})", "time", "out of period", "date(#) > '$1'", "date(#) <= '$1'"),
-    Phrase(f"(?:before|earlier than) ({DAY_PATTERN})", "time", "out of period", "# < '$1'", "# >= '$1'"),
-    Phrase("future", "time", "in the future", "# > current_timestamp()"),
-    Phrase(f"from {_NUMBER} to {_NUMBER}", "number", "out of range", "# BETWEEN $1 AND $2", "# NOT BETWEEN $1 AND $2"),
-    Phrase(f"{_ABOVE} {_NUMBER}", "number", "out of range", "# > $1", "# <= $1"),
-    Phrase(f"{_BELOW} {_NUMBER}", "number", "out of range", "# < $1", "# >= $1"),
-    Phrase(f"{_AT_LEAST} {_NUMBER}", "number", "out of range", "# >= $1", "# < $1"),
-    Phrase(f"{_AT_MOST} {_NUMBER}", "number", "out of range", "# <= $1", "# > $1"),
-    Phrase("negative", "number", "negative", "# < 0"),
-    Phrase("positive", "number", "of wrong sign", "# > 0", "# <= 0"),
-    Phrase(f"(?:one of|either|{_EQUAL}) {_LIST}", "text", "not allowed", "# IN ($1)", "# NOT IN ($1)"),
-    Phrase("at[ -]sign", "text", "malformed", "# LIKE '%@%'", "# NOT LIKE '%@%'"),
-    Phrase("(?:in)?valid (?:e-?)?mail", "text", "malformed", "# NOT LIKE '_%@_%._%'"),
-    Phrase(f"(?:start|begin)s? with {QUOTED}", "text", "malformed", "startswith(#, '$1')", "NOT startswith(#, '$1')"),
-    Phrase(f"ends? (?:with|in) {QUOTED}", "text", "malformed", "endswith(#, '$1')", "NOT endswith(#, '$1')"),
-    Phrase(f"(?:contain|hold)s? (?:an? )?{QUOTED}", "text", "malformed", "contains(#, '$1')", "NOT contains(#, '$1')"),
-    Phrase(f"{_EQUAL} {QUOTED}", "text", "not allowed", "# = '$1'", "# <> '$1'"),
-    Phrase(f"{_EQUAL} {_NUMBER}", "number", "not allowed", "# = $1", "# <> $1"),
-    Phrase("(?:placeholder|dummy)", "any", "is a placeholder", f"lower(trim(#)) IN ({_PLACEHOLDERS})"),
-    Phrase(rf"{_ABSENT}(?:,? or {_ABSENT}|, {_ABSENT})*+", "any", "missing", "# IS NULL"),
-    Phrase(r"(?:without|required|mandatory|present|filled)\b", "any", "missing", "# IS NULL"),
-    Phrase(r"(?:ha(?:s|ve)|needs?|belongs? to) (?:an?|no)\b", "any", "missing", "# IS NULL"),
+    Phrase(_LENGTH, "text", "length", "length(#) = $1", "length(#) <> $1"),
+    Phrase(f"after ({DAY_PATTERN})", "time", "period", "date(#) > $1", "date(#) <= $1"),
+    Phrase(f"until ({DAY_PATTERN})", "time", "period", "date(#) <= $1", "date(#) > $1"),
+    Phrase(f"before ({DAY_PATTERN})", "time", "period", "# < $1", "# >= $1"),
+    Phrase(f"since ({DAY_PATTERN})", "time", "period", "# >= $1", "# < $1"),
+    Phrase("in the future", "time", "period", "# > current_timestamp()", "# <= current_timestamp()"),
+    Phrase(f"from ({_QUANTITY}) to ({_QUANTITY})", "number", "range", "# BETWEEN $1 AND $2", "# NOT BETWEEN $1 AND $2"),
+    Phrase(f"above ({_QUANTITY})", "number", "range", "# > $1", "# <= $1"),
+    Phrase(f"below ({_QUANTITY})", "number", "range", "# < $1", "# >= $1"),
+    Phrase(f"at least ({_QUANTITY})", "number", "range", "# >= $1", "# < $1"),
+    Phrase(f"at most ({_QUANTITY})", "number", "range", "# <= $1", "# > $1"),
+    Phrase("negative", "number", "sign", "# < 0", "# >= 0"),
+    Phrase("positive", "number", "sign", "# > 0", "# <= 0"),
+    Phrase("valid", "mail", "format", "# LIKE '_%@_%._%'", "# NOT LIKE '_%@_%._%'"),
+    Phrase("invalid", "mail", "format", "# NOT LIKE '_%@_%._%'", "# LIKE '_%@_%._%'"),
+    Phrase(
+        f"(?:start|starts|begin|begins) with ({_TEXT})", "text", "format", "startswith(#, $1)", "NOT startswith(#, $1)"
+    ),
+    Phrase(f"(?:end|ends) (?:with|in) ({_TEXT})", "text", "format", "endswith(#, $1)", "NOT endswith(#, $1)"),
+    Phrase(f"(?:contain|contains|hold|holds) ({_TEXT})", "text", "format", "contains(#, $1)", "NOT contains(#, $1)"),
+    Phrase(f"({_QUANTITY})", "number", "value", "# = $1", "# <> $1"),
+    Phrase(f"({_list_of(_QUANTITY)})", "number", "value", "# IN ($1)", "# NOT IN ($1)"),
+    Phrase(f"({_TEXT})", "text", "value", "# = $1", "# <> $1"),
+    Phrase(f"({_list_of(_TEXT)})", "text", "value", "# IN ($1)", "# NOT IN ($1)"),
+    Phrase(f"({_list_of(CODE)})", "text", "value", "lower(trim(#)) IN ($1)", "lower(trim(#)) NOT IN ($1)"),
+    Phrase(
+        "placeholder|dummy",
+        "any",
+        "placeholder",
+        f"lower(trim(#)) IN {_PLACEHOLDERS}",
+        f"lower(trim(#)) NOT IN {_PLACEHOLDERS}",
+    ),
+    Phrase("missing", "text", "presence", "# IS NULL OR trim(#) = ''", "trim(#) <> ''"),
+    Phrase("present", "text", "presence", "trim(#) <> ''", "# IS NULL OR trim(#) = ''"),
+    Phrase("missing|null", "any", "presence", "# IS NULL", "# IS NOT NULL"),
+    Phrase("present", "any", "presence", "# IS NOT NULL", "# IS NULL"),
 )
-# Missing text may also be stored as blanks.
-MISSING_TEXT = "# IS NULL OR trim(#) = ''"
 
-NUMBER_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
-NEGATION = r"(?i)\b(?:not|no|never|cannot|none|nothing|without)\b|n't\b"
-# A clause that has any of this beside its phrase says more than the phrase does.
-QUALIFICATION = rf"(?i)\b(?:or|but|if|when|unless|except)\b|\b[0-9]|(?<!\w){QUOTED}"
-# A sentence that opens like this describes the bad rows; any other says what good rows are like.
-REQUEST = r"(?i)\A\W*(?:please )?(?:find|flag|list|show|report|detect|identify|which|(?:rows|records) (?:where|with))\b"
-# In "every order has a customer", the column is named after such a word rather than before it.
-OWNERSHIP = r"\b(?:(?:must|should|that|not|never) )*+(?:has|have|needs?|belongs? to|with|without|whose|where)\b"
-# A clause that has only this beside its phrase, as in "above 0 and never above 9", goes on with the last column.
-NO_SUBJECT = r"(?i)\A(?:\W++|(?:must|should|may|can|cannot|be|is|are|not|no|never|it|they|also)\b)*+\z"
-# What a sentence is about, such as "cancelled orders", stands before the first of these words.
-SUBJECT = r"(?i)\A(.*?)\b(?:must|should|may|can|cannot|never|is|are|has|have|needs?|with|without|whose|where|that)\b"
-
-# Everyday words, and the word that column names use for the same thing.
+DUTIES = ("must", "need")
+POSSESSIONS = ("have", "need", "with", "without")
+NEGATIONS = ("not", "no", "never", "neither", "without")
+VERBS = (*DUTIES, *POSSESSIONS, "be", "is", "are", "do", "does")
+_RELATIVES = ("that", "which", "who", "whose", "where")
+_FILLERS = ("the", "a", "an", "it", "its", "they", "their", "both", "either", "also", "exactly")
+_SMALL_WORDS = f"(?:(?:{'|'.join([*VERBS, *NEGATIONS, *_RELATIVES, *_FILLERS])}) )*+"
+_SOME_WORDS = ".*?(?<![^ ])"
+
+# The parts of a statement in their order, each with one group. A search or a denial describes the bad rows, while
+# any other statement says what good rows are like.
+STATEMENT = {
+    "premise": f"(?:(?:if|when) ({_SOME_WORDS})(?:, then|,|then) )?",
+    "search": "((?:please )?(?:find|flag|list|show|report|detect|identify) (?:me )?)?",
+    "denial": "((?:no|nothing) )?",
+    "codes": f"(?:(?:(?:the|a|an) )*((?:(?:non )?{_list_of(CODE)} )*+)(?=%[0-9]))?",
+    "table": "(?:%([0-9]+) )?",
+    "qualifier": f"((?:{'|'.join(_RELATIVES)}|with|without) {_SOME_WORDS}(?=must |need ))?",
+    "claim": f"({_SOME_WORDS})",
+    "proviso": f"(?:(?:, )?(?:if|when) (.{_SOME_WORDS}))?",
+    "exception": "(?:(?:, )?unless (.+))?",
+}
+LINKS = "and|or|nor|,"
+# The parts of a clause. ``subject`` is a column, or unknown words that stand where one is expected.
+CLAUSE = {
+    "link": f"(?:({LINKS}) )?",
+    "before": f"({_SMALL_WORDS})",
+    "subject": f"(@[0-9]+ |(?<=the |a |an )(?:{CODE} )++)?",
+    "after": f"({_SMALL_WORDS})",
+    "predicate": "(.*)",
+}
+
+_PATTERNS = [*(old for old, _ in REWRITES), *(own.pattern for own in PHRASES), *STATEMENT.values(), *CLAUSE.values()]
+VOCABULARY = frozenset([*re.findall("[a-z]+(?:'t)?", " ".join(_PATTERNS)), "isn't", "aren't", "don't", "doesn't"])
+
+ANY_ROWS = ("row", "record", "entry")
+# A word of column names, and everyday words for the same thing.
 SYNONYMS = {
-    "charge": "amount",
-    "cost": "amount",
-    "fee": "amount",
-    "price": "amount",
-    "mail": "email",
-    "telephone": "phone",
-    "town": "city",
-    "comment": "remark",
-    "km": "distance",
-    "kg": "weight",
+    "amount": ("charge", "cost", "fee", "price"),
+    "email": ("mail", "e-mail", "email address", "mail address", "e-mail address"),
+    "phone": ("telephone", "phone number", "telephone number"),
+    "city": ("town",),
+    "remarks": ("comments",),
+    "ref": ("reference",),
+    "km": ("distance",),
+    "kg": ("weight",),
 }
-# Parts of column names that say nothing about what a column means.
-FILLER_WORDS = ("at", "is", "of", "on", "c")
+# Endings of column names that people leave out, beside units.
+SILENT_ENDINGS = ("at", "on", "code", "id")

@@ -1,161 +1,203 @@
-"""Turn a user's sentence into a condition that is true for bad rows.
+"""Turn a user's sentence into a condition that is true for bad rows, or refuse it.
 
-The phrase book recognises what each clause says about a value, and the clause's words choose the column. A
-sentence may state requirements ("Weights must be above zero") or ask for the bad rows ("Find orders with an
-amount over 5000"). A code that the tables hold narrows the rule ("Express orders must have an email"). What
-the phrase book does not cover is reported rather than guessed.
+A sentence may state requirements ("Weights must be under 3 tonnes") or ask for the bad rows ("Find orders with an
+amount over 5000"). Every word has to be accounted for: by the phrase book, as a column or table, or as a code that
+the tables hold ("Express orders must have an email"). One word too many, and the sentence is refused.
+
+As in any SQL condition, a null value is only ever reported by a clause about missing values.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.sql_text import quote_text, readable_name
+from assayer.functions.parsing import DAY_PATTERN, anchored, matches_wholly, parse_day
+from assayer.functions.sql_text import readable_name
+from assayer.operators.cells import COLUMN_NO, melt, per_column, per_column_text
 from assayer.operators.frames import local_frame, with_computed_once
-from assayer.profiling.anomalies import RARE_SHARE, code_values
-from assayer.tables import Table, TableColumn, all_columns
+from assayer.operators.lookups import Lookup
+from assayer.session import pin
+from assayer.tables import Table, TableColumn, all_columns, grouped
 from assayer.user_rules import phrases
+from assayer.user_rules.sentences import CLAUSE, SECTION, read_clauses
 
 TRANSLATED = "translated"
 
-# Shorter codes, such as "no" or "AT", are too easily mistaken for ordinary words.
-SHORTEST_CODE = 4
-
-_CLAUSE = ["rule_id", "clause_no"]
-_QUOTED_VALUE = rf"(?<!\w){phrases.QUOTED}"
-_OUTSIDE_LITERALS = "(?=(?:[^']*+'[^']*+')*+[^']*+$)"
-
 
 def rules_from_sentences(sentences: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """For rows of ``rule_id`` and ``sentence``: a ``rule``, its ``rule_display_name`` and ``rule_description``.
 
-    ``status`` is translated, or else says what is lacking: no_sentence, no_condition or no_column. Every
-    clause that is joined by "and" has to be understood; what follows a semicolon is taken as comment.
+    ``table_name`` is the table that the sentence names, if any. ``status`` is translated, or else says what is lacking:
+    no_sentence, no_condition or no_column. Then ``unknown_words`` has the words that stood in the way, if any did.
     """
-    clauses = _read_clauses(sentences)
-    last_named = F.last("column", ignorenulls=True).over(Window.partitionBy("rule_id").orderBy("clause_no"))
-    column = F.when(F.col("said.goes_on"), last_named).otherwise(F.col("column"))
-    matched = clauses.join(_best_columns(clauses, tables), _CLAUSE, "left").withColumn("column", column)
-
-    is_missing_text = F.expr("said.title = 'missing' AND column.kind = 'text'")
-    template = F.when(is_missing_text, phrases.MISSING_TEXT).otherwise(F.col("said.condition"))
-    filled = F.call_function("array_join", F.split(template, f"#{_OUTSIDE_LITERALS}"), F.col("column.sql"))
-    conditions = matched.withColumn("condition", F.when(F.expr("said.kind IN ('any', column.kind)"), filled))
-
-    in_order = "WITHIN GROUP (ORDER BY clause_no)"
-    whole = conditions.groupBy("rule_id", "sentence", "is_request").agg(
-        F.when(F.count("condition") == F.count("*"), TRANSLATED)
-        .when(F.count("said") == F.count("*"), "no_column")
-        .when(F.col("sentence").rlike(r"\S"), "no_condition")
-        .otherwise("no_sentence")
-        .alias("status"),
-        F.count("*").alias("clauses"),
-        F.expr(f"listagg(condition, ' OR ') {in_order} AS any_broken"),
-        F.expr(f"listagg('(' || condition || ')', ' AND ') {in_order} AS all_met"),
-        F.expr(f"listagg(initcap(translate(column.name, '_', ' ')) || ' ' || said.title, ', ') {in_order} AS title"),
-        F.min_by("column.name", "clause_no").alias("first_column"),
-    )
-    is_translated = F.col("status") == TRANSLATED
-    unscoped = "IF(is_request AND clauses > 1, all_met, any_broken)"
-    rule = F.when(is_translated, F.expr(f"coalesce(scope || ' AND (' || {unscoped} || ')', {unscoped})"))
+    namesakes = grouped(all_columns(tables), lambda column: column.name.lower())
+    clauses = pin(read_clauses(sentences, [table.name for table in tables], list(namesakes)))
+    placed = _with_columns_of_codes(clauses, tables, list(namesakes))
+    described = placed.join(_describe(sentences.sparkSession, list(namesakes.values())), COLUMN_NO, "left")
+    readings = _combined(_with_conditions(described))
+
+    status = F.coalesce("status", F.lit("no_sentence"))
+    rule = F.when(status == TRANSLATED, F.col("condition"))
     description = F.concat(F.lit("Rows where "), rule, F.lit(" are reported as bad data, because: "), "sentence")
-    return whole.join(_scopes(sentences, tables), ["rule_id", "first_column"], "left").select(
-        "rule_id",
-        "sentence",
-        "status",
-        rule.alias("rule"),
-        F.when(is_translated, F.col("title")).alias("rule_display_name"),
-        description.alias("rule_description"),
+    return (
+        sentences.select("rule_id", "sentence")
+        .join(readings, "rule_id", "left")
+        .select(
+            "rule_id",
+            "sentence",
+            status.alias("status"),
+            rule.alias("rule"),
+            F.when(status == TRANSLATED, F.col("title")).alias("rule_display_name"),
+            description.alias("rule_description"),
+            "table_name",
+            "unknown_words",
+        )
     )
 
 
-def _read_clauses(sentences: DataFrame) -> DataFrame:
-    """One row per clause, with its ``prose`` outside quotes and what it ``said``; at least one per sentence."""
-    plain = _in_plain_form(F.col("sentence"))
-    parts = F.regexp_extract_all(plain, F.lit(rf"(?i)\G(?: and )?((?:{_QUOTED_VALUE}|(?! and )[^;])++)"), 1)
-    clauses = sentences.select(
-        "rule_id",
-        "sentence",
-        F.col("sentence").rlike(phrases.REQUEST).alias("is_request"),
-        F.posexplode_outer(parts).alias("clause_no", "text"),
+def _describe(spark: SparkSession, namesakes: Sequence[Sequence[TableColumn]]) -> DataFrame:
+    """For each name of columns: its SQL, the kinds of phrase that suit them, their unit and their tables."""
+    rows = []
+    for number, columns in enumerate(namesakes):
+        name = columns[0].name
+        suits = {
+            "any": True,
+            "number": any(column.is_numeric for column in columns),
+            "time": any(column.is_temporal for column in columns),
+            "text": any(column.is_text for column in columns),
+            "mail": "mail" in name.lower(),
+        }
+        unit = phrases.UNITS.get(name.lower().rpartition("_")[2], (None, None))
+        kinds, tables = [kind for kind in suits if suits[kind]], [column.table.name for column in columns]
+        rows.append((number, name.replace("_", " ").title(), readable_name(name), kinds, *unit, tables))
+    columns = "label string, sql string, kinds array<string>, measure string, power int, tables array<string>"
+    return local_frame(spark, rows, f"{COLUMN_NO} int, {columns}")
+
+
+def _with_columns_of_codes(clauses: DataFrame, tables: Sequence[Table], names: Sequence[str]) -> DataFrame:
+    """Settles the column of each clause that is just unknown words. They have to be values of exactly one column.
+
+    One row with such a value is enough, in a table of any size. Beside a value that is found, others of a list pass
+    if they are written in capitals.
+    """
+    is_codes = matches_wholly(F.col("predicate"), "~[^ ]+") & F.col("unknown_subject").isNull()
+    coded = clauses.where(is_codes).withColumn("words", F.split(F.translate("predicate", "~", ""), "[|]"))
+    sought = coded.withColumn("word", F.explode(F.transform("words", lambda word: F.lower(word))))
+    texts = [column for column in all_columns(tables) if column.is_text]
+    if not texts or coded.isEmpty():
+        return clauses.withColumn("is_unclear", F.col("is_unclear") | is_codes)
+
+    cells = melt(texts).withColumn("word", F.lower(F.trim("value")))
+    found = Lookup(sought.select("word").distinct(), ["word"]).join(cells, "left_semi").select(COLUMN_NO, "word")
+    held = found.distinct().select(
+        "word",
+        per_column(names.index(column.name.lower()) for column in texts).alias("holder"),
+        per_column_text(column.table.name for column in texts).alias("holding_table"),
     )
-    return with_computed_once(clauses.withColumn("prose", F.regexp_replace("text", _QUOTED_VALUE, " ")), said=_phrase())
-
-
-def _in_plain_form(sentence: Column) -> Column:
-    """The sentence with small numbers as digits, and without the word "and" in ranges and lists."""
-    sentence = F.regexp_replace(sentence, r"\s+", " ")
-    for number, word in enumerate(phrases.NUMBER_WORDS):
-        sentence = F.regexp_replace(sentence, rf"""(?i)(?<![\w'"]){word}\b(?! of\b|['"])""", str(number))
-    sentence = F.regexp_replace(sentence, r"(?i)\bbetween (\S+) and ", "from $1 to ")
-    return F.regexp_replace(sentence, r"(?i)',? (?:or|and) '", "', '")
+    holders = (
+        sought.join(held, "word")
+        .where(f"holder = coalesce({COLUMN_NO}, holder) AND holding_table = coalesce(table_name, holding_table)")
+        .groupBy(*CLAUSE, "words", "holder")
+        .agg(F.collect_set("word").alias("found"))
+        .where("forall(words, word -> array_contains(found, lower(word)) OR word = upper(word))")
+    )
+    only = holders.groupBy(*CLAUSE).agg(F.expr("IF(count(*) = 1, min(holder), NULL) AS holder"))
+    settled = {
+        COLUMN_NO: F.coalesce(COLUMN_NO, "holder"),
+        "is_unclear": F.col("is_unclear") | is_codes & F.col("holder").isNull(),
+    }
+    return clauses.join(only, CLAUSE, "left").withColumns(settled)
 
 
-def _phrase() -> Column:
-    """The ``kind``, ``title`` and bad-row ``condition`` of the first phrase that says all a clause's ``text`` does."""
-    names_bad_rows = F.col("is_request") != F.col("prose").rlike(phrases.NEGATION)
-    readings = []
+def _with_conditions(clauses: DataFrame) -> DataFrame:
+    """Adds each clause's ``condition`` for bad rows and its ``title``, or else its ``problem``."""
+    predicate, readings = F.col("predicate"), []
     for phrase in phrases.PHRASES:
-        pattern = rf"(?i)\b{phrase.pattern}"
-        template = F.when(names_bad_rows, phrase.condition).otherwise(phrase.opposite or phrase.condition)
-        condition = F.regexp_replace(F.regexp_extract("text", pattern, 0), F.lit(pattern), template).alias("condition")
-        rest = F.regexp_replace("text", rf"{pattern}(?<rest>.*)", "${rest}")
-        goes_on = rest.rlike(phrases.NO_SUBJECT).alias("goes_on")
-        reading = F.struct(F.lit(phrase.kind).alias("kind"), F.lit(phrase.title).alias("title"), condition, goes_on)
-        readings.append(F.when(F.col("text").rlike(pattern) & ~rest.rlike(phrases.QUALIFICATION), reading))
-    return F.coalesce(*readings)
-
-
-def _words(text: str) -> Column:
-    """The different meaningful words of a text, in the singular and in the spelling that column names use."""
-    found = rf"regexp_extract_all(lower({text}), r'(\p{{L}}+?)(?:(?<!s|u)s)?(?!\p{{L}})', 1)"
-    synonyms = " ".join(f"WHEN {quote_text(word)} THEN {quote_text(meant)}" for word, meant in phrases.SYNONYMS.items())
-    words = F.expr(f"transform({found}, word -> CASE word {synonyms} ELSE regexp_replace(word, 'ie$', 'y') END)")
-    return F.array_except(words, F.lit(list(phrases.FILLER_WORDS)))
-
-
-def _kind(column: TableColumn) -> str:
-    kinds = {"number": column.is_numeric, "time": column.is_temporal, "text": column.is_text}
-    return next((kind for kind, applies in kinds.items() if applies), "other")
-
-
-def _scopes(sentences: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The ``scope`` that the codes in a sentence's subject stand for, per column of the tables that hold them."""
-    codes = code_values(all_columns(tables)).where(F.col("share") >= RARE_SHARE)
-    subject = F.lower(F.regexp_extract("sentence", phrases.SUBJECT, 1))
-    words = F.explode(F.regexp_extract_all(subject, F.lit(rf"\p{{L}}{{{SHORTEST_CODE},}}"), 0)).alias("word")
-    named = sentences.select("rule_id", words).join(codes, F.col("word") == F.lower("value"))
-
-    rows = [(*column.label, readable_name(column.name)) for column in all_columns(tables)]
-    columns = local_frame(sentences.sparkSession, rows, "table_name string, column_name string, sql string")
-    neighbours = columns.selectExpr("table_name", "column_name AS first_column")
-    applicable = named.join(columns, ["table_name", "column_name"]).join(neighbours, "table_name")
-    per_code_column = applicable.groupBy("rule_id", "first_column", "sql").agg(
-        F.array_join(F.sort_array(F.collect_set("word")), "', '").alias("words")
-    )
-    tests = F.collect_list(F.format_string("lower(trim(%s)) IN ('%s')", "sql", "words"))
-    return per_code_column.groupBy("rule_id", "first_column").agg(
-        F.array_join(F.sort_array(tests), " AND ").alias("scope")
+        pattern = anchored(f"(?:{phrase.pattern})()()")
+        said, denied = (
+            sql.replace("%", "%%").replace("#", "%1$s").replace("$1", "%2$s").replace("$2", "%3$s")
+            for sql in (phrase.condition, phrase.opposite)
+        )
+        reading = F.struct(
+            F.lit(phrase.title).alias("title"),
+            F.when(F.col("holds"), said).otherwise(denied).alias("template"),
+            F.array(*[F.regexp_extract(predicate, pattern, group) for group in (1, 2)]).alias("arguments"),
+        )
+        suits = F.col("kinds").isNull() | F.array_contains("kinds", phrase.kind)
+        readings.append(F.when(predicate.rlike(pattern) & suits, reading))
+
+    read = with_computed_once(clauses, said=F.coalesce(*readings))
+    values = F.col("values")
+    is_unread = F.col("is_unclear") | F.col("said").isNull() | F.exists(values, lambda value: value.isNull())
+    problem = F.when(is_unread, "no_condition").when(F.col("sql").isNull(), "no_column")
+    unknown = F.regexp_extract_all(F.concat_ws(" ", "unknown_subject", predicate), F.lit("~([^ |]+)"))
+    return with_computed_once(read, values=F.transform("said.arguments", _sql_values)).withColumns(
+        {
+            "condition": F.printf(F.col("said.template"), "sql", values[0], values[1]),
+            "title": F.concat_ws(" ", "label", "said.title"),
+            "problem": problem,
+            "unknown_words": F.when(problem.isNotNull(), F.nullif(F.array_join(unknown, " "), F.lit(""))),
+        }
     )
 
 
-def _best_columns(clauses: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Per clause, the suitable ``column`` with most words in it, then fewest other words, then the earliest."""
-    known = sorted({(column.name, readable_name(column.name), _kind(column)) for column in all_columns(tables)})
-    columns = local_frame(clauses.sparkSession, known, "name string, sql string, kind string")
-    named = columns.select(F.struct("*").alias("column"), _words("name").alias("words"))
-    vocabulary = named.selectExpr("column", "size(words) AS name_words", "explode(words) AS word")
-
-    # What is owned comes first, and an owner that is a table, as in "orders with", says nothing about the column.
-    owners = "|".join(re.escape(table.name.rpartition("_")[2].removesuffix("s")) for table in tables)
-    ownership = rf"(?i)\A(.*?)(?:\b(?:{owners})s? )?{phrases.OWNERSHIP}(.*)"
-    owned_first = clauses.withColumn("prose", F.regexp_replace("prose", ownership, "$2 $1"))
-    words = owned_first.select(*_CLAUSE, "said.kind", F.posexplode(_words("prose")).alias("place", "word"))
-    shared = words.join(vocabulary, "word").where("kind IN ('any', column.kind)")
-    fit = F.expr("struct(count(*), count(*) - name_words, -min(place), column) AS fit")
-    candidates = shared.groupBy(*_CLAUSE, "column", "name_words").agg(fit)
-    return candidates.groupBy(*_CLAUSE).agg(F.max("fit")["column"].alias("column"))
+def _sql_values(argument: Column) -> Column:
+    """A list of marked values as SQL; null if one is no real day, or has a unit that its column does not share."""
+
+    def sql_value(value: Column) -> Column:
+        text = F.regexp_replace(F.unhex(F.btrim(value, F.lit("'"))).cast("string"), r"['\\]", r"\\$0")
+        return (
+            F.when(value.startswith("'"), F.printf(F.lit("'%s'"), text))
+            .when(value.startswith("~"), F.printf(F.lit("'%s'"), F.lower(F.substr(value, F.lit(2)))))
+            .when(matches_wholly(value, DAY_PATTERN), F.concat(F.lit("'"), parse_day(value), F.lit("'")))
+            .otherwise(_in_column_unit(value))
+        )
+
+    values = F.transform(F.split(argument, "[|]"), sql_value)
+    return F.when(F.forall(values, lambda value: value.isNotNull()), F.array_join(values, ", "))
+
+
+def _in_column_unit(quantity: Column) -> Column:
+    """A quantity as an exact number. Magnitudes and units are powers of ten, so only its decimal point moves."""
+    number, magnitude, unit = (F.regexp_extract(quantity, "([^E:]*)E?([0-9]?):?(.*)", group) for group in (1, 2, 3))
+    entries = [f"'{name} {measure}', {power}" for name, (measure, power) in phrases.UNITS.items()]
+    powers = F.expr(f"map({', '.join(entries)})")
+    conversion = F.try_element_at(powers, F.concat_ws(" ", unit, "measure")) - F.col("power")
+    shift = F.zeroifnull(magnitude.try_cast("int")) + F.when(unit == "", 0).otherwise(conversion)
+    shifted = F.concat(number, F.lit("E"), shift).try_cast("decimal(38,18)").cast("string")
+    return F.when(shift == 0, number).otherwise(F.regexp_replace(shifted, r"\.0*\z|(\.[0-9]*[1-9])0+\z", "$1"))
+
+
+def _combined(clauses: DataFrame) -> DataFrame:
+    """Clauses join by their joints, sections by AND and statements by OR. A problem anywhere spoils the sentence."""
+
+    def joined(text: str, separator: str, order: str) -> str:
+        return f"listagg({text}, '{separator}') WITHIN GROUP (ORDER BY {order})"
+
+    def level(parts: DataFrame, keys: Sequence[str], order: str, condition: str, is_clear: str) -> DataFrame:
+        common = "aggregate(collect_list(tables), max(tables), (shared, own) -> array_intersect(shared, own))"
+        figures = {
+            "condition": condition,
+            "problem": f"IF({is_clear}, max(problem), 'no_condition')",
+            "title": joined("title", ", ", order),
+            "unknown_words": joined("unknown_words", " ", order),
+            "tables": common,
+            **{name: f"max({name})" for name in ("role", "table_name", "is_search")},
+        }
+        return parts.groupBy(*keys).agg(*[F.expr(sql).alias(name) for name, sql in figures.items()])
+
+    bracketed = "'(' || condition || ')'"
+    all_of, one_of = joined(bracketed, " AND ", "clause_no"), joined("condition", " OR ", "clause_no")
+    by_joint, has_one_joint = f"IF(max(joint) = 'AND', {all_of}, {one_of})", "count(*) = 1 OR min(joint) = max(joint)"
+    sections = level(clauses.repartition("rule_id"), SECTION, "clause_no", by_joint, has_one_joint)
+
+    narrowed = joined(f"IF(role = 'code', condition, {bracketed})", " AND ", "section_no")
+    statements = level(sections, SECTION[:2], "section_no", f"IF(count(*) = 1, max(condition), {narrowed})", "true")
+
+    are_alike = "min(struct(is_search, table_name)) = max(struct(is_search, table_name))"
+    whole = level(statements, SECTION[:1], "statement_no", joined("condition", " OR ", "statement_no"), are_alike)
+    has_table = "exists(tables, name -> name = coalesce(table_name, name))"
+    return whole.withColumn("status", F.expr(f"coalesce(problem, IF({has_table}, '{TRANSLATED}', 'no_column'))"))
