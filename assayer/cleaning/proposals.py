@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 from assayer.functions.parsing import DAY_PATTERN, ISO_LAYOUT, anchored
 from assayer.functions.sql_text import quote_text, readable_name
 from assayer.isolation import together
-from assayer.operators.cells import COLUMN_NO, by_column, melt, read_measures
+from assayer.operators.cells import COLUMN_NO, LABEL_COLUMNS, by_column, melt, read_measures
 from assayer.operators.frames import local_frame
 from assayer.operators.quantiles import column_quantiles
 from assayer.profiling.types import FIT_SHARE
@@ -50,6 +50,19 @@ def propose_cleaning(columns: Sequence[TableColumn]) -> DataFrame:
     )
 
 
+def keeping_spellings(proposals: DataFrame, approved: DataFrame) -> DataFrame:
+    """The proposals, changed so that none turns an ``approved_value`` into another spelling.
+
+    A column with a list takes the letter case that all of its entries have, and is only trimmed if they have none.
+    """
+    value = F.col("approved_value")
+    cases = [F.when(F.every(F.call_function(case, value) == value), case) for case in ("upper", "lower")]
+    lists = approved.groupBy(*LABEL_COLUMNS).agg(F.coalesce(*cases, F.lit("")).alias("approved_case"))
+    recased = F.regexp_replace("cleaning_expression", F.lit(r"\A(?:upper|lower)"), F.col("approved_case"))
+    matched = proposals.join(lists, list(LABEL_COLUMNS), "left")
+    return matched.select(*LABEL_COLUMNS, F.coalesce(recased, "cleaning_expression").alias("cleaning_expression"))
+
+
 def _text_measures(column: TableColumn) -> dict[str, str]:
     text, stripped = column.sql, f"trim({column.sql})"
     is_day = f"octet_length({stripped}) = 10 AND {stripped} RLIKE {quote_text(anchored(f'(?!0000){DAY_PATTERN}'))}"

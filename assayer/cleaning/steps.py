@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType
+from pyspark.sql.types import DoubleType, FloatType, NullType
 
+from assayer.cleaning.calls import called_expression
 from assayer.cleaning.expressions import checked_expression, is_no_expression
-from assayer.isolation import error_text
+from assayer.isolation import attempt_jointly, error_text
 from assayer.operators.cells import LABEL_COLUMNS, by_column
 from assayer.operators.distinct import column_statistics
-from assayer.operators.frames import local_frame, read_configuration
+from assayer.operators.frames import any_of, local_frame
 from assayer.operators.ordering import latest_rows
 from assayer.runs import Run
 from assayer.tables import Table, TableColumn
@@ -25,19 +26,24 @@ _STATISTICS = "struct<count: bigint, `distinct`: bigint, nulls: bigint, min: str
 LOG_SCHEMA = f"""
     table_name string, saved_table_name string, column_name string, data_type string, status string, rule string,
     description string, pre_stats {_STATISTICS}, post_stats {_STATISTICS}, reason_if_skipped string,
-    run_at string, changed_rows bigint
+    run_at string, changed_rows bigint, proposal_id bigint
 """
 
 
 @dataclass(frozen=True)
 class Proposal:
-    """How to clean one column. An expression that is null or ``None`` leaves the column as it is."""
+    """How to clean one column. An expression that is null or ``None`` leaves the column as it is.
+
+    The expression is SQL, unless it is marked as being ``in_call_form``.
+    """
 
     table_name: str
     column_name: str
     cleaning_expression: str | None
     description: str | None = None
     reason_if_skipped: str | None = None
+    proposal_id: int | None = None
+    in_call_form: bool = False
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,7 @@ class Step:
     description: str | None = None
     reason: str | None = None
     changed_rows: int | None = None
+    proposal_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -62,52 +69,87 @@ class Cleaning:
 
 def read_proposals(proposals: DataFrame, tables: Sequence[Table]) -> list[Proposal]:
     """The proposal for each column of the tables; where there is a ``proposal_id``, the highest counts."""
-    relevant = proposals.where(F.col("table_name").isin([table.name for table in tables]))
-    newest = latest_rows(relevant, LABEL_COLUMNS, ["proposal_id"]) if "proposal_id" in proposals.columns else relevant
+    about = [(F.col("table_name") == table.name) & F.col("column_name").isin(table.frame.columns) for table in tables]
     given = [name for name in Proposal.__annotations__ if name in proposals.columns]
-    return [Proposal(**row.asDict()) for row in read_configuration(newest.select(*given), "cleaning proposals")]
+    relevant = proposals.where(any_of([F.lit(False), *about])).select(*given)
+    newest = latest_rows(relevant, LABEL_COLUMNS, ["proposal_id"] if "proposal_id" in given else [])
+    return [Proposal(**row.asDict()) for row in newest.collect()]
+
+
+def _evaluate(frame: DataFrame) -> None:
+    frame.write.format("noop").mode("overwrite").save()
 
 
-def clean_table(table: Table, proposals: Sequence[Proposal]) -> Cleaning:
+def clean_table(
+    table: Table, proposals: Sequence[Proposal], store: Callable[[DataFrame], DataFrame] | None = None
+) -> Cleaning:
     """Replace columns in their order, each expression seeing the earlier replacements. No row is dropped.
 
-    All expressions are tried together in one scan of the columns they read. Only if that fails is each
-    tried by itself, so that the one which cannot cope with some value fails alone.
+    ``store`` writes the cleaned rows and returns them as stored; changes are counted on the way, so each expression
+    runs once. Only if that fails are the expressions tried apart, and the rows stored without those at fault.
     """
     own = {proposal.column_name: proposal for proposal in proposals if proposal.table_name == table.name}
-    try:
-        return _clean(table, own, try_each=False)
-    except Exception:
-        return _clean(table, own, try_each=True)
-
-
-def _clean(table: Table, proposals: Mapping[str, Proposal], try_each: bool) -> Cleaning:
-    originals = {f"_before_{place}": column for place, column in enumerate(table.columns())}
-    frame = table.frame.withColumns({name: column.value for name, column in originals.items()})
-    steps, changes = [], {}
-    for original, column in originals.items():
-        proposal = proposals.get(column.name) or Proposal(*column.label, None, reason_if_skipped=NO_PROPOSAL)
-        if is_no_expression(proposal.cleaning_expression):
-            steps.append(Step(column, SKIPPED, reason=proposal.reason_if_skipped))
+    originals = {column: f"_before_{place}" for place, column in enumerate(table.columns())}
+    errors: dict[TableColumn, Exception] = {}
+    while True:
+        frame, steps = _draft(table, own, originals, errors)
+        cleaned = {originals[step.column]: step.column for step in steps if step.status == CLEANED}
+        changes = [F.count_if(_differs(F.col(name), column, frame)).alias(name) for name, column in cleaned.items()]
+        observation = Observation()
+        observed = frame.observe(observation, *changes) if changes else frame
+        try:
+            stored = (store or _evaluate)(observed.drop(*originals.values()))
+        except Exception:
+            found = _culprits(frame, [step for step in steps if step.status == CLEANED])
+            if not found:
+                raise
+            errors |= found
             continue
+        counts = observation.get if changes else {}
+        return Cleaning(
+            replace(table, frame=stored if store else frame.drop(*originals.values())),
+            [replace(step, changed_rows=counts.get(originals[step.column])) for step in steps],
+        )
+
+
+def _draft(
+    table: Table,
+    proposals: Mapping[str, Proposal],
+    originals: Mapping[TableColumn, str],
+    errors: Mapping[TableColumn, Exception],
+) -> tuple[DataFrame, list[Step]]:
+    """The cleaned rows beside their originals, as far as that can be told without reading any."""
+    frame, steps = table.frame.withColumns({name: column.value for column, name in originals.items()}), []
+    for column in originals:
+        proposal = proposals.get(column.name) or Proposal(*column.label, None, reason_if_skipped=NO_PROPOSAL)
         step = Step(column, CLEANED, proposal.cleaning_expression, proposal.description)
-        try:
-            replaced = _replaced(frame, column, checked_expression(step.rule, table))
-            if try_each:
-                replaced.select(column.value).write.format("noop").mode("overwrite").save()
-        except Exception as error:
-            step = replace(step, status=FAILED, reason=error_text(error))
+        if is_no_expression(step.rule):
+            step = Step(column, SKIPPED, reason=proposal.reason_if_skipped)
+        elif column in errors:
+            step = replace(step, status=FAILED, reason=error_text(errors[column]))
         else:
-            frame = replaced
-            changes[column] = F.count_if(_differs(F.col(original), column, frame))
-        steps.append(step)
+            read = called_expression if proposal.in_call_form else checked_expression
+            try:
+                frame = _replaced(frame, column, read(step.rule, table))
+            except Exception as error:
+                step = replace(step, status=FAILED, reason=error_text(error))
+        steps.append(replace(step, proposal_id=proposal.proposal_id))
+    return frame, steps
+
+
+def _culprits(frame: DataFrame, steps: Sequence[Step]) -> dict[TableColumn, Exception]:
+    """The expressions that fail on some value. One that may only have read an earlier failure gets another try."""
 
-    counts = frame.select(F.array(*changes.values())).first()[0] if changes else []
-    changed = dict(zip(changes, counts, strict=True))
-    return Cleaning(
-        replace(table, frame=frame.drop(*originals)),
-        [replace(step, changed_rows=changed.get(step.column)) for step in steps],
-    )
+    def evaluate(some: Sequence[Step]) -> Sequence[Step]:
+        _evaluate(frame.select(*[step.column.value for step in some]))
+        return some
+
+    failures = [attempt for attempt in attempt_jointly(frame.sparkSession, steps, evaluate) if attempt.error]
+    return {
+        failure.item.column: failure.error
+        for place, failure in enumerate(failures)
+        if not any(earlier.item.column.name.lower() in failure.item.rule.lower() for earlier in failures[:place])
+    }
 
 
 def _replaced(frame: DataFrame, column: TableColumn, expression: Column) -> DataFrame:
@@ -119,22 +161,24 @@ def _replaced(frame: DataFrame, column: TableColumn, expression: Column) -> Data
 
 
 def _differs(before: Column, column: TableColumn, cleaned: DataFrame) -> Column:
-    """Whether cleaning changed a value. Where it changed the type, the two are compared as text."""
-    if cleaned.schema[column.name].dataType == column.data_type and not column.is_nested:
-        return ~before.eqNullSafe(column.value)
-    return ~before.cast("string").eqNullSafe(column.as_text().value)
+    """Whether cleaning changed a value's text. Within one type only a zero's sign needs the text to tell."""
+    as_text = ~before.cast("string").eqNullSafe(column.as_text().value)
+    if cleaned.schema[column.name].dataType != column.data_type or column.is_nested:
+        return as_text
+    as_value = ~before.eqNullSafe(column.value)
+    return as_value | before.eqNullSafe(0) & as_text if column.data_type in (DoubleType(), FloatType()) else as_value
 
 
-def cleaning_log(cleaning: Cleaning, run: Run, profile_skipped: bool = True) -> DataFrame:
-    """One row per column with its statistics before and, if it was cleaned, after. An empty table gives none.
+def measure(columns: Sequence[TableColumn]) -> dict[TableColumn, Row]:
+    """The statistics that the log shows."""
+    return by_column(column_statistics(columns), columns) if columns else {}
 
-    Exact distinct counts are the costly part; ``profile_skipped=False`` spares them for untouched columns.
-    """
-    before = [step.column for step in cleaning.steps if profile_skipped or step.status != SKIPPED]
+
+def cleaning_log(cleaning: Cleaning, before: Mapping[TableColumn, Row], run: Run) -> DataFrame:
+    """One row per column with its statistics ``before`` and, if it was cleaned, after. An empty table gives none."""
     replaced = [step.column for step in cleaning.steps if step.status == CLEANED]
     after = {column: cleaning.cleaned.column(column.name) for column in replaced}
-    columns = [*before, *after.values()]
-    figures = by_column(column_statistics(columns), columns) if columns else {}
+    figures = {**before, **measure(list(after.values()))}
 
     def statistics(column: TableColumn | None) -> tuple | None:
         row: Row | None = figures.get(column)
@@ -143,7 +187,8 @@ def cleaning_log(cleaning: Cleaning, run: Run, profile_skipped: bool = True) ->
     name = cleaning.cleaned.name
     rows = [
         (name, name, step.column.name, step.column.type_name, step.status, step.rule, step.description)
-        + (statistics(step.column), statistics(after.get(step.column)), step.reason, run.timestamp, step.changed_rows)
+        + (statistics(step.column), statistics(after.get(step.column)), step.reason, run.timestamp)
+        + (step.changed_rows, step.proposal_id)
         for step in cleaning.steps
     ]
     is_empty = any(row.value_count + row.null_count == 0 for row in figures.values())

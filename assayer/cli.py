@@ -5,27 +5,27 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.cleaning.proposals import propose_cleaning
 from assayer.operators.frames import local_frame
 from assayer.plans import gold, metadata
-from assayer.plans.clean import clean_to_silver
+from assayer.plans.clean import clean_from_replies, clean_to_silver
 from assayer.plans.ingest import ingest_folder
 from assayer.plans.medallion import Medallion
+from assayer.plans.skips import SKIPPED_TABLES, SkipLog
 from assayer.plans.validate import validate_specs, validate_tables
 from assayer.profiling.columns import approximate_profile, exact_profile
 from assayer.profiling.discovery import describe_columns
 from assayer.rules.contracts import read_contract_file
-from assayer.rules.history import as_log, monthly_scorecard, runs_in
 from assayer.rules.lists import ApprovedValues
-from assayer.rules.specs import read_specs, standard_specs
+from assayer.rules.specs import read_specs
 from assayer.runs import Run
 from assayer.session import build_session
 from assayer.sources.lake import Lake, Schema, SchemaNames
-from assayer.sources.landing import LandingFile, describe_landing, landing_files
+from assayer.sources.landing import LandingFile, describe_landing
 from assayer.streaming.feeds import Schedule, arriving_files
 from assayer.streaming.tables import append_to_bronze
 from assayer.tables import Table, all_columns, table_list
@@ -49,8 +49,10 @@ OPTIONS = {
     "--contract": {"metavar": "INPUT", "help": "the columns that each table has to have"},
     "--approved": {"metavar": "INPUT", "help": "the approved values of code columns"},
     "--specs": {"metavar": "INPUT", "help": "configured rules to run instead of the four standard ones"},
-    "--proposals": {"metavar": "INPUT", "help": "cleaning expressions; by default they follow from the profile"},
-    "--replies": {"nargs": 2, "metavar": "INPUT", "help": "a column catalog and a model's replies to use instead"},
+    "--proposals": {"metavar": "INPUT", "help": "a cleaning expression for each column"},
+    "--auto-clean": {"action": "store_true", "help": "without proposals, clean each table as its profile suggests"},
+    "--with-samples": {"action": "store_true", "help": "ask only about anomalies, showing sampled values"},
+    "--replies": {"nargs": "+", "metavar": "INPUT", "help": "a model's replies; for verdicts, a column catalog first"},
     "--rules": {"metavar": "INPUT", "help": "users' conditions for bad rows"},
     "--condition": {"help": "one SQL condition for bad rows"},
     "--sentence": {"help": "one rule in plain words"},
@@ -100,9 +102,8 @@ def validate(lake: Lake, options: Namespace) -> DataFrame:
     """Run rules, and overwrite the passed, failed and errors tables."""
     source, approved = _layer(lake, options), _approved(lake.spark, options.approved)
     if options.specs:
-        chosen, specs = table_list(options.tables), read_specs(_read(lake.spark, options.specs))
-        wanted = [spec for spec in specs if not chosen or spec.table_name in chosen]
-        records = validate_specs(source, lake.validation, wanted, approved)
+        specs = read_specs(_read(lake.spark, options.specs), tables=table_list(options.tables))
+        records = validate_specs(source, lake.validation, specs, approved)
     else:
         contract = _contract(lake.spark, options.contract)
         records = validate_tables(source, lake.validation, options.tables, contract, approved)
@@ -129,45 +130,56 @@ def propose(lake: Lake, options: Namespace) -> DataFrame:
     return propose_cleaning(all_columns(_tables(lake, options)))
 
 
+def ask(lake: Lake, options: Namespace) -> DataFrame:
+    """Store the questions to put to a language model about each table and column."""
+    store = metadata.store_anomaly_requests if options.with_samples else metadata.store_model_requests
+    return store(_layer(lake, options), lake.metadata, options.tables)
+
+
 def clean(lake: Lake, options: Namespace) -> DataFrame:
-    """Clean bronze tables into silver, and overwrite the cleaning log."""
-    proposals = _read(lake.spark, options.proposals)
-    return clean_to_silver(lake.bronze, lake.silver, lake.metadata, proposals, options.tables)
+    """Clean bronze tables into silver by proposals, by a model's replies, or else as their profiles suggest."""
+    spark, schemas = lake.spark, (lake.bronze, lake.silver, lake.metadata)
+    if options.replies:
+        return clean_from_replies(*schemas, *_replies(spark, options, 1), options.tables)
+    approved = _approved(spark, options.approved)
+    return clean_to_silver(*schemas, _read(spark, options.proposals), options.tables, approved=approved)
 
 
 def rule(lake: Lake, options: Namespace) -> DataFrame:
     """Apply users' rules to the silver tables, and append the findings to the gold log."""
-    if not (options.rules or options.condition or options.sentence):
-        raise SystemExit("Give --rules, --condition or --sentence")
-    rules, this_run = _user_rules(lake.spark, options, lake.silver.open(options.tables)), Run()
-    gold.log_user_rules(lake.silver, lake.gold, rules, options.tables, this_run)
+    if bool(options.replies) == bool(options.rules or options.condition or options.sentence):
+        raise SystemExit("Give either --replies, or --rules, --condition or --sentence")
+    this_run = Run()
+    if options.replies:
+        gold.log_rule_replies(lake.silver, lake.gold, *_replies(lake.spark, options, 1), options.tables, this_run)
+    else:
+        rules = _user_rules(lake.spark, options, lake.silver.open(options.tables))
+        gold.log_user_rules(lake.silver, lake.gold, rules, options.tables, this_run)
     coverage = lake.gold.read(gold.COVERAGE_LOG)
     return coverage.where(coverage.run_id == this_run.execution_id)
 
 
 def dashboard(lake: Lake, options: Namespace) -> DataFrame:
     """Bring the dashboard and status tables up to date with the gold log, and show the monthly scorecard."""
-    records = as_log(lake.gold.read(gold.GOLD_LOG))
-    gold.load_dashboard(lake, records)
-    gold.merge_rule_statuses(lake.gold, runs_in(records))
-    return monthly_scorecard(records).orderBy("table_name", "run_month")
+    return gold.refresh_reports(lake).orderBy("table_name", "run_month")
 
 
 def run(lake: Lake, options: Namespace) -> DataFrame:
     """Take a landing folder's tables through bronze, validation, silver and gold."""
-    spark = lake.spark
-    landed = {file.table: file for file in landing_files(spark, options.landing) if file.format}
-    sources = [Table(name, landed[name].read(spark)) for name in table_list(options.tables) or landed]
+    spark, tables = lake.spark, table_list(options.tables)
     chain = Medallion(
         lake,
-        sources,
-        specs=read_specs(_read(spark, options.specs)) if options.specs else standard_specs(sources),
-        proposals=_read(spark, options.proposals),
-        user_rules=_user_rules(spark, options, sources),
+        options.landing,
+        specs=read_specs(_read(spark, options.specs), tables=tables) if options.specs else None,
+        proposals=_read(spark, options.proposals) if options.proposals or options.auto_clean else (),
         approved=_approved(spark, options.approved),
+        tables=tables,
     )
     execution_id = options.resume or Run().execution_id
     log.warning("If this run breaks off, go on with --resume %s", execution_id)
+    # A sentence can only be read against tables that are loaded.
+    loaded = lake.bronze.open(chain.loaded_tables(chain.run(execution_id, stop_after="bronze")))
+    chain = replace(chain, user_rules=_user_rules(spark, options, loaded))
     return chain.report(chain.run(execution_id))
 
 
@@ -183,10 +195,11 @@ JOBS: dict[Job, Sequence[str]] = {
     roles: ["--tables", "--layer", "--replies"],
     anomalies: ["--tables", "--layer", "--replies"],
     propose: ["--tables", "--layer"],
-    clean: ["--tables", "--proposals"],
-    rule: ["--tables", *RULE_OPTIONS],
+    ask: ["--tables", "--layer", "--with-samples"],
+    clean: ["--tables", "--proposals", "--replies", "--approved"],
+    rule: ["--tables", *RULE_OPTIONS, "--replies"],
     dashboard: [],
-    run: ["landing", "--tables", "--specs", "--approved", "--proposals", *RULE_OPTIONS, "--resume"],
+    run: ["landing", "--tables", "--specs", "--approved", "--proposals", "--auto-clean", *RULE_OPTIONS, "--resume"],
 }
 
 
@@ -221,7 +234,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     lake = Lake(build_session(), names, options.root, options.format, dict(options.key))
     if options.root:
         lake.attach()
+    started = Run().iso_time
     options.job(lake, options).show(options.show, truncate=60)
+    _stop_if_tables_were_skipped(lake, started)
+
+
+def _stop_if_tables_were_skipped(lake: Lake, since: str) -> None:
+    results = (lake.validation, lake.metadata, lake.gold)
+    logs = [schema.read(SKIPPED_TABLES) for schema in results if schema.has(SKIPPED_TABLES)]
+    skipped = [row for skips in logs for row in skips.where(skips.run_at >= since).collect()]
+    if skipped:
+        raise SystemExit("\n".join(f"Left out {row.table_name}: {row.error}" for row in skipped))
 
 
 def _layer(lake: Lake, options: Namespace) -> Schema:
@@ -229,7 +252,7 @@ def _layer(lake: Lake, options: Namespace) -> Schema:
 
 
 def _tables(lake: Lake, options: Namespace) -> list[Table]:
-    tables = _layer(lake, options).open(options.tables)
+    tables = SkipLog(lake.metadata, options.job.__name__).open(_layer(lake, options), options.tables)
     if not tables:
         raise SystemExit(f"There is no such table in {_layer(lake, options).name}")
     return tables
@@ -254,20 +277,27 @@ def _contract(spark: SparkSession, source: str | None) -> DataFrame | None:
     return read_contract_file(spark, source) if source and source.endswith(".json") else _read(spark, source)
 
 
+def _replies(spark: SparkSession, options: Namespace, inputs: int) -> list[DataFrame]:
+    if len(options.replies) != inputs:
+        raise SystemExit(f"For this job, --replies takes {inputs} INPUT")
+    return [_read(spark, source) for source in options.replies]
+
+
 def _judge_columns(lake: Lake, options: Namespace, from_data: Callable, from_replies: Callable) -> DataFrame:
     if options.replies:
-        return from_replies(*[_read(lake.spark, source) for source in options.replies], lake.metadata, options.tables)
+        return from_replies(*_replies(lake.spark, options, 2), lake.metadata, options.tables)
     return from_data(_layer(lake, options), lake.metadata, options.tables)
 
 
 def _user_rules(spark: SparkSession, options: Namespace, tables: Sequence[Table]) -> DataFrame:
     if options.rules:
         return _read(spark, options.rules)
-    rows = [(1, options.condition, options.condition, None)] if options.condition else []
+    rows = [(1, options.condition, options.condition, None, None)] if options.condition else []
     if options.sentence:
         sentences = local_frame(spark, [(2, options.sentence)], "rule_id bigint, sentence string")
         read = rules_from_sentences(sentences, tables).first()
         if read.status != TRANSLATED:
-            raise SystemExit(f"The sentence gives {read.status.replace('_', ' ')}; please put it another way")
-        rows.append((read.rule_id, read.rule, read.rule_display_name, read.rule_description))
-    return local_frame(spark, rows, USER_RULE_SCHEMA)
+            unknown = f" (unknown: {read.unknown_words})" if read.unknown_words else ""
+            raise SystemExit(f"The sentence gives {read.status.replace('_', ' ')}{unknown}; please put it another way")
+        rows.append((read.rule_id, read.rule, read.rule_display_name, read.rule_description, read.table_name))
+    return local_frame(spark, rows, f"{USER_RULE_SCHEMA}, table_name string")

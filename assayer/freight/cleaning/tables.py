@@ -8,7 +8,7 @@ from assayer.cleaning.proposals import propose_cleaning
 from assayer.cleaning.steps import SKIPPED, clean_table, read_proposals
 from assayer.freight.data import FreightData
 from assayer.isolation import for_each
-from assayer.plans.clean import clean_to_silver
+from assayer.plans.clean import clean_from_replies, clean_to_silver
 from assayer.rules.catalog import ROW_RULES
 from assayer.rules.specs import read_specs
 from assayer.rules.suite import run_suite
@@ -34,11 +34,20 @@ def silver_cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.selectExpr(*_LOG_COLUMNS, "reason_if_skipped")
 
 
+def replied_cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver tables by a model's latest reply on each column, and return counts before and after."""
+    data, lake = FreightData(spark, data_dir), Lake.sandbox(spark)
+    bronze = data.register_bronze(lake.bronze)
+    log = clean_from_replies(bronze, lake.silver, lake.metadata, data.frame("bronze_replies"))
+    names, figures = _LOG_COLUMNS[:2], _LOG_COLUMNS[2:]
+    return log.selectExpr(*names, "proposal_id AS reply_id", *figures, "changed_rows", "reason_if_skipped")
+
+
 def self_cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the silver tables as their own profiles suggest, and return what that did to each touched column."""
-    lake = Lake.sandbox(spark)
-    bronze = FreightData(spark, data_dir).register_bronze(lake.bronze)
-    log = clean_to_silver(bronze, lake.silver, lake.metadata, profile_skipped=False)
+    data, lake = FreightData(spark, data_dir), Lake.sandbox(spark)
+    bronze = data.register_bronze(lake.bronze)
+    log = clean_to_silver(bronze, lake.silver, lake.metadata, profile_skipped=False, approved=data.approved())
     return log.where(log.status != SKIPPED).selectExpr(*_LOG_COLUMNS, "changed_rows")
 
 

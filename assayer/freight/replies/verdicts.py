@@ -5,15 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.freight.data import FreightData
-from assayer.plans.metadata import check_types_from_replies, detect_anomalies_from_replies, label_columns_from_replies
+from assayer.plans.metadata import (
+    check_types_from_replies,
+    detect_anomalies_from_replies,
+    label_columns_from_replies,
+    store_anomaly_requests,
+    store_model_requests,
+)
 from assayer.replies.proposals import cleaning_proposals, rule_proposals
-from assayer.replies.requests import model_requests
 from assayer.sources.lake import Lake
 
 
 def questions_on_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The questions to ask a model about the bronze tables, each with the profile that it needs to answer."""
-    return model_requests(FreightData(spark, data_dir).bronze())
+    lake = Lake.sandbox(spark)
+    return store_model_requests(FreightData(spark, data_dir).register_bronze(lake.bronze), lake.metadata)
+
+
+def sampled_anomaly_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly question on each bronze column, with the values that its table's sample has for it."""
+    lake = Lake.sandbox(spark)
+    return store_anomaly_requests(FreightData(spark, data_dir).register_bronze(lake.bronze), lake.metadata)
 
 
 def replied_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.freight.data import FreightData
-from assayer.plans.gold import log_user_rules
+from assayer.operators.frames import union_all
+from assayer.plans.gold import log_rule_replies, log_user_rules
 from assayer.session import pin
 from assayer.sources.lake import Lake
 from assayer.user_rules.conditions import apply_user_rules
 from assayer.user_rules.guard import vet_rules
 from assayer.user_rules.plain_text import rules_from_sentences
 
+_DESCRIPTION = "coalesce(rule_description, rule_display_name)"
+
 
 def vetted_user_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each submitted condition may run, which columns it needs and which tables have them."""
@@ -27,25 +30,35 @@ def user_rule_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_user_rules(data.register_bronze(lake.silver), lake.gold, data.frame("user_rules"))
 
 
+def replied_rule_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the rules in a model's replies find in the silver tables, as appended to the gold log."""
+    data, lake = FreightData(spark, data_dir), Lake.sandbox(spark)
+    return log_rule_replies(data.register_bronze(lake.silver), lake.gold, data.frame("bronze_replies"))
+
+
 def user_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: how many rows each rule would log for each table, or why it would log nothing."""
     data = FreightData(spark, data_dir)
     return apply_user_rules(data.frame("user_rules"), data.bronze()).coverage()
 
 
-def rules_from_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The condition that each user's description in words stands for, tried on the tables before it is adopted.
+def rules_in_plain_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condition that each request or description in words stands for, tried on the tables before it is adopted.
 
-    ``checked_tables`` are those that have its column, and ``failing_rows`` is what it would flag in them.
+    ``source`` is the table that a sentence and its id come from. ``checked_tables`` are those that the rule applies
+    to, and ``failing_rows`` is what it would flag in them.
     """
     data = FreightData(spark, data_dir)
-    sentences = data.frame("user_rules").selectExpr(
-        "rule_id", "coalesce(rule_description, rule_display_name) AS sentence"
-    )
+    texts = {"rule_requests": ("request_id", "sentence"), "user_rules": ("rule_id", _DESCRIPTION)}
+    sentences = union_all(
+        data.frame(name).selectExpr(f"'{name}' AS source", f"{key} AS source_id", f"{text} AS sentence")
+        for name, (key, text) in texts.items()
+    ).withColumn("rule_id", F.xxhash64("source", "source_id"))
     rules = pin(rules_from_sentences(sentences, data.bronze()))
     trials = apply_user_rules(rules, data.bronze()).coverage().where("failing_rows IS NOT NULL").groupBy("rule_id")
     reach = trials.agg(
         F.expr("listagg(table_name, ',') WITHIN GROUP (ORDER BY table_name) AS checked_tables"),
         F.sum("failing_rows").alias("failing_rows"),
     )
-    return rules.join(reach, "rule_id", "left")
+    tried = sentences.drop("sentence").join(rules, "rule_id").join(reach, "rule_id", "left")
+    return tried.drop("rule_id").withColumnRenamed("source_id", "rule_id")

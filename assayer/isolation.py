@@ -18,6 +18,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 6
+# More rules than this in one plan cost more to compile than another scan does.
+ITEMS_PER_SCAN = 500
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,11 @@ def attempt_jointly(
 ) -> list[Attempt[Item, Result]]:
     """Let the items share one call of ``work``, and so one scan; it returns a result for each.
 
-    If that fails, the items are halved until the ones that cause it stand alone.
+    If that fails, the items are halved until the ones that cause it stand alone. A long list goes in batches.
     """
+    if len(items) > ITEMS_PER_SCAN:
+        batches = [items[start : start + ITEMS_PER_SCAN] for start in range(0, len(items), ITEMS_PER_SCAN)]
+        return [attempt for batch in batches for attempt in attempt_jointly(spark, batch, work)]
     try:
         return [Attempt(item, result) for item, result in zip(items, work(items), strict=True)] if items else []
     except Exception as error:

@@ -16,8 +16,6 @@ from assayer.functions.sql_text import quote_name
 
 Item = TypeVar("Item")
 
-CONFIGURATION_LIMIT = 100_000
-
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows of metadata.
@@ -87,11 +85,3 @@ def take_if_few(frame: DataFrame, limit: int) -> list[Row] | None:
     """All rows of a frame that has at most ``limit``, otherwise None."""
     rows = frame.take(limit + 1)
     return rows if len(rows) <= limit else None
-
-
-def read_configuration(frame: DataFrame, what: str, limit: int = CONFIGURATION_LIMIT) -> list[Row]:
-    """The rows of a table of rules or settings, which become expressions and so have to be few."""
-    rows = take_if_few(frame, limit)
-    if rows is None:
-        raise ValueError(f"More than {limit} {what}; run them in several parts")
-    return rows

@@ -6,10 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from assayer.cleaning.proposals import propose_cleaning
-from assayer.cleaning.steps import LOG_SCHEMA, Proposal, clean_table, cleaning_log, read_proposals
-from assayer.isolation import for_each, survivors, together
+from assayer.cleaning.proposals import keeping_spellings, propose_cleaning
+from assayer.cleaning.steps import LOG_SCHEMA, Proposal, clean_table, cleaning_log, measure, read_proposals
+from assayer.isolation import for_each, together
 from assayer.operators.frames import local_frame, union_all
+from assayer.plans.skips import SkipLog
+from assayer.replies.proposals import latest_cleaning_proposals
+from assayer.rules.lists import ApprovedValues
 from assayer.runs import Run
 from assayer.sources.lake import Schema, TableNames
 from assayer.tables import Table
@@ -26,26 +29,40 @@ def clean_to_silver(
     run: Run | None = None,
     profile_skipped: bool = True,
     must_succeed: bool = False,
+    approved: ApprovedValues | None = None,
 ) -> DataFrame:
     """Overwrite each table's silver twin, cleaned or not, and overwrite and return the cleaning log.
 
-    Without ``proposals`` each table is cleaned as its own profile suggests. A column whose expression fails
-    stays as it is. A table that fails is logged and left out, or with ``must_succeed`` raises once the
-    others are stored.
+    Without ``proposals`` each table is cleaned as its own profile suggests, keeping ``approved`` spellings. A column
+    whose expression fails stays as it is. A table that fails is noted and left out, or with ``must_succeed`` raises
+    once the others are stored. ``profile_skipped=False`` spares the costly statistics of untouched columns.
     """
     spark, run = source.spark, run or Run()
-    opened = source.open(tables)
+    skips = SkipLog(metadata, "clean", run)
+    opened = skips.open(source, tables)
     chosen = read_proposals(proposals, opened) if isinstance(proposals, DataFrame) else proposals
 
     def clean(table: Table) -> DataFrame:
-        own = read_proposals(propose_cleaning(table.columns()), [table]) if chosen is None else chosen
-        cleaning = clean_table(table, own)
-        _, log = together(
+        own = _suggested(table, approved) if chosen is None else chosen
+        touched = {(proposal.table_name, proposal.column_name) for proposal in own if proposal.cleaning_expression}
+        cleaning, before = together(
             spark,
-            lambda: silver.overwrite(table.name, cleaning.cleaned.frame),
-            lambda: cleaning_log(cleaning, run, profile_skipped),
+            lambda: clean_table(table, own, lambda rows: silver.overwrite(table.name, rows)),
+            lambda: measure([column for column in table.columns() if profile_skipped or column.label in touched]),
         )
-        return log
+        return cleaning_log(cleaning, before, run)
 
-    logs = (for_each if must_succeed else survivors)(spark, opened, clean)
+    logs = for_each(spark, opened, clean) if must_succeed else skips.survivors(opened, clean)
     return metadata.overwrite(CLEANING_LOG, union_all([local_frame(spark, [], LOG_SCHEMA), *logs]))
+
+
+def clean_from_replies(
+    source: Schema, silver: Schema, metadata: Schema, replies: DataFrame, tables: TableNames = None
+) -> DataFrame:
+    """:func:`clean_to_silver` by a model's latest reply on each column, whose id the log has as ``proposal_id``."""
+    return clean_to_silver(source, silver, metadata, latest_cleaning_proposals(replies), tables)
+
+
+def _suggested(table: Table, approved: ApprovedValues | None) -> list[Proposal]:
+    proposals = propose_cleaning(table.columns())
+    return read_proposals(keeping_spellings(proposals, approved.entries) if approved else proposals, [table])

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from assayer.isolation import together
-from assayer.operators.frames import rows_missing_from
-from assayer.rules.history import RULE_KEYS, STATUS_SCHEMA, advance_statuses, as_log
+from assayer.operators.frames import local_frame, rows_missing_from
+from assayer.operators.lookups import lookup_join
+from assayer.operators.ordering import latest_rows
+from assayer.plans.skips import SkipLog
+from assayer.replies.proposals import vetted_rule_replies
+from assayer.rules.history import RULE_KEYS, STATUS_SCHEMA, advance_statuses, as_log, checks_in, runs_in, scorecard_of
 from assayer.runs import Run
 from assayer.sources.lake import Lake, Schema, TableNames
+from assayer.sources.logs import EXECUTION, RecordLog
 from assayer.sources.merges import MergedTable, hash_shard
-from assayer.user_rules.conditions import USER_METRIC, apply_user_rules
+from assayer.user_rules.conditions import USER_METRIC, UserRuleResult, apply_user_rules, apply_vetted_rules
 
 GOLD_LOG = "user_generated_rule_for_logging"
 COVERAGE_LOG = "user_generated_rule_coverage"
 DASHBOARD_TABLE = "user_generated_rule_saved_data_for_dashboard"
 STATUS_TABLE = "rule_status"
 STATUS_SHARDS = 8
+CHECKS_TABLE = "rule_checks"
+REPORTED_FILES = "reported_files"
 
 # The dashboard's columns, in the order that it expects.
 DASHBOARD_COLUMNS = (
@@ -48,27 +55,50 @@ def log_user_rules(
     why the other rules were skipped.
     """
     run = run or Run()
-    result = apply_user_rules(rules, silver.open(tables))
+    return log_findings(gold, apply_user_rules(rules, SkipLog(gold, "rule", run).open(silver, tables)), run)
+
+
+def log_rule_replies(
+    silver: Schema, gold: Schema, replies: DataFrame, tables: TableNames = None, run: Run | None = None
+) -> DataFrame:
+    """:func:`log_user_rules` for the rules in a model's replies. The returned records also have their ``reply_id``."""
+    run = run or Run()
+    opened = SkipLog(gold, "rule", run).open(silver, tables)
+    result = apply_vetted_rules(vetted_rule_replies(replies, opened), opened)
+    origins = local_frame(gold.spark, result.execution_ids(run).items(), f"reply_id bigint, {EXECUTION} string")
+    records = log_findings(gold, result, run)
+    return lookup_join(records, origins, [EXECUTION]).select("reply_id", *records.columns)
+
+
+def log_findings(gold: Schema, result: UserRuleResult, run: Run, as_one_execution: bool = False) -> DataFrame:
+    """Append the records and the coverage of applied rules, and return the records as stored."""
+    records, execution_ids = result.records(run), result.execution_ids(run).values()
+    if as_one_execution:
+        records, execution_ids = records.withColumn(EXECUTION, F.lit(run.execution_id)), [run.execution_id]
     coverage = result.coverage().withColumns({"run_id": F.lit(run.execution_id), "run_at": F.lit(run.timestamp)})
-    records, _ = together(
-        gold.spark,
-        lambda: append_once(gold, result.records(run), result.execution_ids(run)),
-        lambda: gold.append(COVERAGE_LOG, coverage),
-    )
-    return records
+    if gold.has(COVERAGE_LOG):
+        coverage = rows_missing_from(coverage, gold.read(COVERAGE_LOG).where(F.col("run_id") == run.execution_id))
+    jobs = lambda: append_once(gold, records, execution_ids), lambda: gold.append(COVERAGE_LOG, coverage)
+    return together(gold.spark, *jobs)[0]
 
 
-def append_once(gold: Schema, records: DataFrame, execution_ids: Sequence[str]) -> DataFrame:
+def append_once(gold: Schema, records: DataFrame, execution_ids: Collection[str]) -> DataFrame:
     """Append the records of some executions to the gold log, and return them as stored.
 
-    What an earlier attempt at the same executions already stored is not appended again.
+    What an earlier attempt at the same executions already stored is not appended again. The files of other runs are
+    never opened, so the cost does not grow with the log.
     """
-    is_own = F.col("Execution_ID").isin(list(execution_ids))
-    if gold.has(GOLD_LOG):
-        stored = gold.read(GOLD_LOG).where(is_own)
-        if not stored.isEmpty():
-            records = records.exceptAll(stored.select(*records.columns))
-    return gold.append(GOLD_LOG, records).where(is_own)
+    log, is_own = RecordLog(gold, GOLD_LOG), F.col(EXECUTION).isin(list(execution_ids))
+    earlier = log.files_with(local_frame(gold.spark, zip(execution_ids), "id string"))
+    if earlier:
+        records = records.exceptAll(log.read(earlier).where(is_own).select(*records.columns))
+    return log.read(earlier | log.append(records)).where(is_own)
+
+
+def records_of(gold: Schema, executions: DataFrame) -> DataFrame:
+    """All that the gold log has on the executions, which are given as a frame of ids."""
+    log, ids = RecordLog(gold, GOLD_LOG), executions.toDF(EXECUTION).distinct()
+    return lookup_join(log.read(log.files_with(ids)), ids, [EXECUTION], "left_semi")
 
 
 def set_up_lake(lake: Lake) -> None:
@@ -79,12 +109,32 @@ def set_up_lake(lake: Lake) -> None:
 
 
 def load_dashboard(lake: Lake, log: DataFrame) -> DataFrame:
-    """Add the log's user-rule records that the dashboard table lacks, each once, and return the table."""
+    """Add the log's user-rule records that the dashboard table lacks, each once, and return the table.
+
+    They are compared only with the table's files that hold the same executions.
+    """
     set_up_lake(lake)
     user_records = as_log(log).where(F.col("metric") == USER_METRIC)
     renamed = user_records.withColumnsRenamed({"table_name": "Table", "column_name": "Column"})
-    added = rows_missing_from(renamed.select(*DASHBOARD_COLUMNS), lake.validation.read(DASHBOARD_TABLE))
-    return lake.validation.append(DASHBOARD_TABLE, added)
+    dashboard = RecordLog(lake.validation, DASHBOARD_TABLE)
+    known = dashboard.read(dashboard.files_with(renamed.select(EXECUTION)))
+    dashboard.append(rows_missing_from(renamed.select(*DASHBOARD_COLUMNS), known))
+    return lake.validation.read(DASHBOARD_TABLE)
+
+
+def refresh_reports(lake: Lake) -> DataFrame:
+    """Carry the executions that the gold log has gained into the dashboard and status tables; return the scorecard.
+
+    The log's files are noted as reported last, and every step before that can be repeated.
+    """
+    gold, log = lake.gold, RecordLog(lake.gold, GOLD_LOG)
+    new = log.files_missing_from(REPORTED_FILES)
+    records = as_log(records_of(gold, log.read(new).select(EXECUTION)))
+    load_dashboard(lake, records)
+    merge_rule_statuses(gold, runs_in(records))
+    checks = gold.append(CHECKS_TABLE, checks_in(records).withColumn("reported_at", F.current_timestamp()))
+    gold.append(REPORTED_FILES, log.as_rows(new))
+    return scorecard_of(latest_rows(checks, ["execution_id", *RULE_KEYS], ["reported_at"]))
 
 
 def merge_rule_statuses(gold: Schema, runs: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from assayer.cleaning.steps import Proposal
@@ -13,30 +14,39 @@ from assayer.functions.verdicts import FAILED
 from assayer.isolation import for_each
 from assayer.operators.frames import local_frame, union_all
 from assayer.plans.clean import CLEANING_LOG, clean_to_silver
-from assayer.plans.gold import GOLD_LOG, append_once
+from assayer.plans.gold import log_findings, records_of
+from assayer.plans.ingest import ingest_folder
 from assayer.plans.validate import FAILED_TABLE, validate_specs
 from assayer.rules.lists import ApprovedValues
-from assayer.rules.specs import RuleSpec
+from assayer.rules.specs import RuleSpec, standard_specs
 from assayer.runs import Run
-from assayer.sources.lake import Lake
+from assayer.sources.lake import Lake, TableNames
 from assayer.tables import Table
-from assayer.user_rules.conditions import apply_user_rules
+from assayer.user_rules.conditions import USER_RULE_SCHEMA, apply_user_rules
+
+log = logging.getLogger(__name__)
 
 STAGES = ("bronze", "validation", "silver", "gold")
 PROGRESS_TABLE = "medallion_progress"
-_PROGRESS_SCHEMA = "execution_id string, started timestamp_ntz, stage string"
+_PROGRESS_SCHEMA = "execution_id string, started timestamp_ntz, stage string, tables array<string>"
 
 
 @dataclass(frozen=True)
 class Medallion:
-    """Source tables, the lake they go to, and what each stage does with them."""
+    """Source tables, the lake they go to, and what each stage does with them.
+
+    ``sources`` may also be a landing folder, of which ``tables`` or else all are loaded with an audit log. A file that
+    fails there takes no part in the later stages. Without ``specs`` the standard rules apply, and with ``proposals``
+    set to None, each table is cleaned as its profile suggests.
+    """
 
     lake: Lake
-    sources: Sequence[Table]
-    specs: Sequence[RuleSpec]
-    proposals: DataFrame | Sequence[Proposal] | None
-    user_rules: DataFrame
+    sources: Sequence[Table] | str
+    specs: Sequence[RuleSpec] | None = None
+    proposals: DataFrame | Sequence[Proposal] | None = ()
+    user_rules: DataFrame | None = None
     approved: ApprovedValues | None = None
+    tables: TableNames = None
 
     def run(self, execution_id: str | None = None, stop_after: str = STAGES[-1]) -> Run:
         """Run the stages that this execution has not finished yet. Each reads only what earlier ones stored.
@@ -45,58 +55,77 @@ class Medallion:
         that broke off anywhere is resumed by passing its ``execution_id``.
         """
         run, finished = self._progress(execution_id)
-        jobs = dict(zip(STAGES, (self._load, self._validate, self._clean, self._log_findings), strict=True))
+        jobs = dict(zip(STAGES[1:], (self._validate, self._clean, self._log_findings), strict=True))
+        names = self.loaded_tables(run) if finished else self._load(run)
         for stage in STAGES[: STAGES.index(stop_after) + 1]:
             if stage not in finished:
-                jobs[stage](run)
-                note = local_frame(self.lake.spark, [(run.execution_id, run.started, stage)], _PROGRESS_SCHEMA)
+                if stage in jobs:
+                    jobs[stage](run, names)
+                note = local_frame(self.lake.spark, [(run.execution_id, run.started, stage, names)], _PROGRESS_SCHEMA)
                 self.lake.metadata.append(PROGRESS_TABLE, note)
         return run
 
+    def loaded_tables(self, run: Run) -> list[str]:
+        """The tables that the run's bronze stage stored."""
+        return self._notes(run.execution_id)[0].tables
+
     def report(self, run: Run) -> DataFrame:
         """Per table of a finished run, the rows and findings of each stage, counted from the stored tables."""
-        lake, one = self.lake, F.lit(1)
-        is_finding = (F.col("Execution_ID") == run.execution_id) & (F.col("Status") == FAILED)
+        lake, names, one = self.lake, self.loaded_tables(run), F.lit(1)
+        logged = records_of(lake.gold, local_frame(lake.spark, [(run.execution_id,)], "id string"))
         counted = {
-            "bronze_rows": [(lake.bronze.read(name), F.lit(name), one) for name in self._names],
+            "bronze_rows": [(lake.bronze.read(name), F.lit(name), one) for name in names],
             "validation_failures": [(lake.validation.read(FAILED_TABLE), F.col("Table"), one)],
-            "silver_rows": [(lake.silver.read(name), F.lit(name), one) for name in self._names],
+            "silver_rows": [(lake.silver.read(name), F.lit(name), one) for name in names],
             "cleaned_values": [(lake.metadata.read(CLEANING_LOG), F.col("table_name"), F.col("changed_rows"))],
-            "gold_failures": [(lake.gold.read(GOLD_LOG).where(is_finding), F.col("Table"), one)],
+            "gold_failures": [(logged.where(F.col("Status") == FAILED), F.col("Table"), one)],
         }
         parts = [
             frame.select(table.alias("table_name"), amount.alias(measure))
             for measure, sources in counted.items()
             for frame, table, amount in sources
         ]
-        every_table = local_frame(lake.spark, [(name,) for name in self._names], "table_name string")
+        every_table = local_frame(lake.spark, [(name,) for name in names], "table_name string")
         totals = [F.zeroifnull(F.sum(measure)).alias(measure) for measure in counted]
         return union_all([every_table, *parts]).groupBy("table_name").agg(*totals)
 
-    @property
-    def _names(self) -> list[str]:
-        return [table.name for table in self.sources]
+    def _notes(self, execution_id: str) -> list[Row]:
+        if not self.lake.metadata.has(PROGRESS_TABLE):
+            return []
+        return self.lake.metadata.read(PROGRESS_TABLE).where(F.col("execution_id") == execution_id).collect()
 
     def _progress(self, execution_id: str | None) -> tuple[Run, set[str]]:
         """The run with the start time of its first attempt, and its finished stages."""
         if execution_id is None:
             return Run(), set()
-        metadata, notes = self.lake.metadata, []
-        if metadata.has(PROGRESS_TABLE):
-            notes = metadata.read(PROGRESS_TABLE).where(F.col("execution_id") == execution_id).collect()
+        notes = self._notes(execution_id)
         return Run(execution_id, notes[0].started) if notes else Run(execution_id), {note.stage for note in notes}
 
-    def _load(self, run: Run) -> None:
-        for_each(self.lake.spark, self.sources, lambda table: self.lake.bronze.overwrite(table.name, table.frame))
-
-    def _validate(self, run: Run) -> None:
-        specs = [spec for spec in self.specs if spec.table_name in self._names]
-        validate_specs(self.lake.bronze, self.lake.validation, specs, self.approved, run)
-
-    def _clean(self, run: Run) -> None:
+    def _load(self, run: Run) -> list[str]:
+        bronze = self.lake.bronze
+        if not isinstance(self.sources, str):
+            for_each(bronze.spark, self.sources, lambda table: bronze.overwrite(table.name, table.frame))
+            return [table.name for table in self.sources]
+        audit = ingest_folder(self.sources, bronze, run=run, tables=self.tables).collect()
+        for row in audit:
+            if row.error:
+                log.error("Left out %s: %s", row.file_name, row.error)
+        if all(row.error for row in audit):
+            raise ValueError(f"No file of {self.sources} could be loaded")
+        return [row.table_name.rpartition(".")[2] for row in audit if not row.error]
+
+    def _validate(self, run: Run, names: Sequence[str]) -> None:
+        bronze = self.lake.bronze
+        specs = standard_specs(list(map(bronze.table, names))) if self.specs is None else self.specs
+        own = [spec for spec in specs if spec.table_name in names]
+        validate_specs(bronze, self.lake.validation, own, self.approved, run)
+
+    def _clean(self, run: Run, names: Sequence[str]) -> None:
         schemas = (self.lake.bronze, self.lake.silver, self.lake.metadata)
-        clean_to_silver(*schemas, self.proposals, self._names, run, profile_skipped=False, must_succeed=True)
+        options = {"profile_skipped": False, "must_succeed": True, "approved": self.approved}
+        clean_to_silver(*schemas, self.proposals, names, run, **options)
 
-    def _log_findings(self, run: Run) -> None:
-        records = apply_user_rules(self.user_rules, self.lake.silver.open(self._names)).records(run)
-        append_once(self.lake.gold, records.withColumn("Execution_ID", F.lit(run.execution_id)), [run.execution_id])
+    def _log_findings(self, run: Run, names: Sequence[str]) -> None:
+        rules = local_frame(self.lake.spark, [], USER_RULE_SCHEMA) if self.user_rules is None else self.user_rules
+        result = apply_user_rules(rules, list(map(self.lake.silver.table, names)))
+        log_findings(self.lake.gold, result, run, as_one_execution=True)

@@ -11,13 +11,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.isolation import survivors, together
+from assayer.isolation import together
 from assayer.learning.columns import learn_roles
 from assayer.operators.frames import local_frame, union_all
+from assayer.plans.skips import SkipLog
 from assayer.profiling.anomalies import VERDICT_SCHEMA, column_verdicts
 from assayer.profiling.roles import LABEL_SCHEMA, column_roles
 from assayer.profiling.types import TYPE_CHECK_SCHEMA, infer_types
 from assayer.replies.columns import proposed_labels, proposed_types, reported_anomalies
+from assayer.replies.requests import REQUEST_SCHEMA, SAMPLE_REQUEST_SCHEMA, model_requests, sample_requests
 from assayer.rules.catalog import catalog_frame
 from assayer.runs import Run
 from assayer.session import pin
@@ -29,6 +31,8 @@ TYPE_CHECKS = "inferred_schema_validation"
 COLUMN_LABELS = "column_metadata_labels_silverlayer"
 UNLABELLED_TABLES = "tables_without_labels"
 ANOMALY_LOG = "ai_anomaly_detection_log"
+MODEL_REQUESTS = "model_requests"
+ANOMALY_REQUESTS = "anomaly_requests"
 
 
 def publish_rule_catalog(metadata: Schema) -> DataFrame:
@@ -38,21 +42,29 @@ def publish_rule_catalog(metadata: Schema) -> DataFrame:
 
 def check_types(source: Schema, metadata: Schema, tables: TableNames = None) -> DataFrame:
     """Compare each column's declared type with the one that its values suggest."""
-    checks = _per_table(source, tables, lambda table: pin(infer_types(table.columns())), TYPE_CHECK_SCHEMA)
-    return metadata.overwrite(TYPE_CHECKS, checks)
+    return _store(source, metadata, tables, TYPE_CHECKS, TYPE_CHECK_SCHEMA, lambda own: pin(infer_types(own.columns())))
 
 
 def label_columns(source: Schema, metadata: Schema, tables: TableNames = None) -> DataFrame:
     """Give each column one role, from its name, type and values."""
-    labels = _per_table(source, tables, lambda table: column_roles(table.columns()), LABEL_SCHEMA)
-    return metadata.overwrite(COLUMN_LABELS, labels)
+    return _store(source, metadata, tables, COLUMN_LABELS, LABEL_SCHEMA, lambda table: column_roles(table.columns()))
 
 
 def detect_anomalies(source: Schema, metadata: Schema, tables: TableNames = None, run: Run | None = None) -> DataFrame:
     """Give each column one anomaly verdict, from all of its values."""
     run = run or Run()
-    verdicts = _per_table(source, tables, lambda table: column_verdicts(table, run), VERDICT_SCHEMA)
-    return metadata.overwrite(ANOMALY_LOG, verdicts)
+    return _store(source, metadata, tables, ANOMALY_LOG, VERDICT_SCHEMA, lambda table: column_verdicts(table, run))
+
+
+def store_model_requests(source: Schema, metadata: Schema, tables: TableNames = None) -> DataFrame:
+    """Store the questions for a language model on each table and column, with their profiles."""
+    return _store(source, metadata, tables, MODEL_REQUESTS, REQUEST_SCHEMA, lambda table: pin(model_requests([table])))
+
+
+def store_anomaly_requests(source: Schema, metadata: Schema, tables: TableNames = None) -> DataFrame:
+    """Store one anomaly question per column, with the column's values in a sample of its table."""
+    columns = SAMPLE_REQUEST_SCHEMA
+    return _store(source, metadata, tables, ANOMALY_REQUESTS, columns, lambda table: pin(sample_requests(table)))
 
 
 def check_types_from_replies(
@@ -89,9 +101,13 @@ def label_columns_like_stewards(catalog: DataFrame, metadata: Schema) -> DataFra
     return metadata.overwrite(COLUMN_LABELS, labels)
 
 
-def _per_table(source: Schema, tables: TableNames, report: Callable[[Table], DataFrame], columns: str) -> DataFrame:
-    """The reports of all tables that can be read. ``report`` has to do its reading before it returns."""
-    return union_all([local_frame(source.spark, [], columns), *survivors(source.spark, source.open(tables), report)])
+def _store(
+    source: Schema, metadata: Schema, tables: TableNames, name: str, columns: str, report: Callable[[Table], DataFrame]
+) -> DataFrame:
+    """Store the reports of all tables that can be read. ``report`` has to do its reading before it returns."""
+    skips = SkipLog(metadata, name)
+    reports = skips.survivors(skips.open(source, tables), report)
+    return metadata.overwrite(name, union_all([local_frame(source.spark, [], columns), *reports]))
 
 
 def _about(frame: DataFrame, tables: TableNames) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from assayer.isolation import for_each, together
 from assayer.operators.frames import union_all
+from assayer.plans.skips import SkipLog
 from assayer.rules.lists import ApprovedValues
 from assayer.rules.records import error_records, failed_records, passed_records
 from assayer.rules.rows import RowCheck, with_broken_rules
 from assayer.rules.specs import RuleSpec, standard_specs
 from assayer.rules.suite import SuiteResult, run_suite
 from assayer.runs import Run
-from assayer.sources.lake import Schema, TableNames
+from assayer.sources.lake import Schema, TableNames, storable_name
 
 PASSED_TABLE = "dq_validation_passed"
 FAILED_TABLE = "dq_validation_failed"
@@ -32,7 +33,8 @@ def validate_tables(
     run: Run | None = None,
 ) -> DataFrame:
     """Run the four standard rules on every column of the tables, and store and return the records."""
-    opened = source.open(tables)
+    run = run or Run()
+    opened = SkipLog(results, "validate", run).open(source, tables)
     return store_records(run_suite(source.spark, opened, standard_specs(opened, contract), approved), results, run)
 
 
@@ -44,8 +46,9 @@ def validate_specs(
     run: Run | None = None,
 ) -> DataFrame:
     """Run configured specs of any catalog rules, and store and return the records."""
-    needed = {name for spec in specs for name in spec.table_names}
-    opened = source.open([name for name in source.table_names() if name in needed])
+    run, stored = run or Run(), source.table_names()
+    needed = {name for spec in specs for name in spec.table_names if storable_name(name) in stored}
+    opened = SkipLog(results, "validate", run).survivors(sorted(needed), source.table)
     return store_records(run_suite(source.spark, opened, specs, approved), results, run)
 
 

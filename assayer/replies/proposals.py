@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.cleaning.steps import NO_PROPOSAL, SKIPPED
 from assayer.functions.json_text import json_field, json_text_field, strict_object, strip_code_fence
 from assayer.functions.text import strip_white_space
+from assayer.operators.cells import LABEL_COLUMNS
 from assayer.operators.frames import any_of
+from assayer.operators.ordering import latest_rows
+from assayer.session import pin
+from assayer.tables import Table
+from assayer.user_rules.guard import ACCEPTED, FROM_A_MODEL, vet_rules
 
 PROPOSED = "Proposed"
 
@@ -42,6 +49,12 @@ def cleaning_proposals(replies: DataFrame) -> DataFrame:
     )
 
 
+def latest_cleaning_proposals(replies: DataFrame) -> DataFrame:
+    """The latest cleaning reply on each column, as a proposal in call form. Older ones never stand in for it."""
+    latest = latest_rows(replies.where("task = 'cleaning'"), LABEL_COLUMNS, ["received_at", "reply_id"])
+    return cleaning_proposals(latest).withColumns({"proposal_id": F.col("reply_id"), "in_call_form": F.lit(True)})
+
+
 def rule_proposals(replies: DataFrame) -> DataFrame:
     """Per rule reply: whether it is ``accepted`` and, if so, the rule with its bare ``where_clause``.
 
@@ -56,3 +69,17 @@ def rule_proposals(replies: DataFrame) -> DataFrame:
         *[F.when(accepted, F.col(name)).alias(name) for name in RULE_FIELDS[:-1]],
         F.when(accepted, F.regexp_replace("rule_expression", QUERY_OPENING, "")).alias("where_clause"),
     )
+
+
+def vetted_rule_replies(replies: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Each rule reply as a vetted rule under its own id, whose ``condition`` is the reply's WHERE clause.
+
+    Both that and the ``rule`` have to pass, and the required columns are the rule's. A reply that cannot be read has
+    the verdict unusable_reply.
+    """
+    proposals = pin(rule_proposals(replies).withColumnRenamed("reply_id", "rule_id"))
+    conditions = vet_rules(proposals.selectExpr("rule_id", "where_clause AS rule"), tables, FROM_A_MODEL)
+    both = vet_rules(proposals, tables).join(conditions.selectExpr("rule_id", "verdict AS second"), "rule_id")
+    verdict = F.expr(f"IF(accepted, IF(verdict = '{ACCEPTED}', second, verdict), 'unusable_reply')")
+    eligible = F.when(verdict == ACCEPTED, F.col("eligible_tables"))
+    return both.withColumns({"verdict": verdict, "eligible_tables": eligible, "condition": F.col("where_clause")})

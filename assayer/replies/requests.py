@@ -10,11 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from assayer.cleaning.expressions import FUNCTIONS
-from assayer.operators.cells import COLUMN_NO, labelled, per_column_text
+from assayer.cleaning.calls import CALLS
+from assayer.operators.cells import COLUMN_NO, labelled, per_column_text, with_every_column
 from assayer.operators.distinct import column_statistics
 from assayer.operators.frames import local_frame, union_all
+from assayer.operators.sampling import adaptive_sample
 from assayer.profiling.columns import sample_values
 from assayer.profiling.roles import ROLES
 from assayer.tables import Table, all_columns
@@ -25,15 +27,49 @@ TABLE_QUESTIONS = {
 }
 COLUMN_QUESTIONS = {
     "anomaly": (
-        "What is most odd about this column's values? "
+        "Which is the most relevant anomaly of this column: nulls, outliers or unusual values? "
         "Answer with one JSON object {reason, severity, confidence_score}; severity is Low, Medium or High."
     ),
     "cleaning": (
-        f"Which SQL expression of CASE, operators, {', '.join(FUNCTIONS)} cleans this column, or None? "
+        f"Which PySpark expression of col, lit, when, operators, {', '.join(CALLS)} cleans this column, or None? "
         "Answer with one JSON object {column_name, cleaning_expression, description, reason_if_skipped}."
     ),
 }
 
+REQUEST_SCHEMA = "task string, table_name string, column_name string, request string"
+SAMPLE_REQUEST_SCHEMA = """
+    table_name string, column_name string, data_type string, table_rows bigint, sample_rows bigint, sample_json string,
+    request string
+"""
+_UNCHANGED_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def sample_requests(table: Table) -> DataFrame:
+    """The anomaly question for each column, with its values in the table's adaptive sample; none if it is empty.
+
+    ``sample_json`` has an object for each drawn row, in the same order for all columns. The sample's cap bounds it.
+    """
+    sample = adaptive_sample(table)
+    columns = sample.table.columns()
+    objects = F.array(*[F.to_json(F.struct(column.value.alias(column.name)), _UNCHANGED_JSON) for column in columns])
+    cells = sample.table.frame.select(objects.alias("objects")).select(
+        F.sha2(F.array_join("objects", ""), 256).alias("place"), F.posexplode("objects").alias(COLUMN_NO, "value")
+    )
+    arrays = with_every_column(cells, columns).groupBy(COLUMN_NO)
+    facts = arrays.agg(
+        per_column_text(column.type_name for column in columns).alias("data_type"),
+        F.lit(sample.table_rows).cast("bigint").alias("table_rows"),
+        F.count("value").alias("sample_rows"),
+        F.expr("concat_ws('', '[', listagg(value, ',') WITHIN GROUP (ORDER BY place), ']') AS sample_json"),
+    )
+    wording = f"{COLUMN_QUESTIONS['anomaly']}\nColumn: %s\nType: %s\nSample: %s"
+    request = F.format_string(wording, "column_name", "data_type", "sample_json")
+    return labelled(facts.where("table_rows > 0"), columns).withColumn("request", request)
+
 
 def model_requests(tables: Sequence[Table]) -> DataFrame:
     """One ``request`` per task and table or column: a question, and on its next line the facts as JSON.
@@ -55,8 +91,9 @@ def _table_requests(tables: Sequence[Table]) -> DataFrame:
 
 
 def _column_requests(tables: Sequence[Table]) -> DataFrame:
-    columns = [column for column in all_columns(tables) if not column.is_nested]
-    profiles = column_statistics(columns).join(sample_values(columns), COLUMN_NO)
+    columns = all_columns(tables)
+    flat = [own.derive(f"to_json({own.sql})", StringType()) if own.is_nested else own for own in columns]
+    profiles = column_statistics(flat).join(sample_values(flat), COLUMN_NO)
     facts = labelled(profiles.withColumn("data_type", per_column_text(column.type_name for column in columns)), columns)
     return facts.select("table_name", "column_name", _asking(COLUMN_QUESTIONS))
 

@@ -39,14 +39,22 @@ def monthly_scorecard(log: DataFrame) -> DataFrame:
 
     A check belongs to the month of its last record. Repeated records change nothing.
     """
+    return scorecard_of(checks_in(log))
+
+
+def checks_in(log: DataFrame) -> DataFrame:
+    """One row per check, with all that a scorecard needs of it."""
     failure_type = F.col("failure_type")
     failing_row = F.when(failure_type.isin(ROW_LEVEL, RULE_FAILED), F.col("failed_row_id"))
-    checks = log.groupBy("execution_id", *RULE_KEYS).agg(
+    return log.groupBy("execution_id", *RULE_KEYS).agg(
         F.substring(F.max("run_timestamp"), 1, len("yyyy-MM")).alias("run_month"),
         (F.count_if(F.col("status") == FAILED) == 0).alias("passed"),
         (F.count_if(failure_type.isin(ERROR, UNKNOWN)) > 0).alias("erred"),
         F.count_distinct(failing_row).alias("failing_rows"),
     )
+
+
+def scorecard_of(checks: DataFrame) -> DataFrame:
     months = checks.groupBy("table_name", "run_month").agg(
         F.count("*").alias("checks"),
         F.count_if("passed").alias("passed_checks"),

@@ -14,7 +14,7 @@ from assayer.functions.sql_text import quote_text
 from assayer.functions.verdicts import status
 from assayer.isolation import for_each
 from assayer.operators.cells import COLUMN_NO, LABEL_COLUMNS, labelled, melt
-from assayer.operators.frames import local_frame, read_configuration, rows_missing_from, take_if_few
+from assayer.operators.frames import local_frame, rows_missing_from, take_if_few
 from assayer.operators.lookups import Lookup
 from assayer.rules.rows import RowCheck, count_failures, failing_rows
 from assayer.session import pin
@@ -39,6 +39,7 @@ class ApprovedValues:
         typed = {name: F.col(name).cast(kind) for name, kind in _ENTRY_TYPES.items() if name in entries.columns}
         self.entries = entries.where("approved_value IS NOT NULL").withColumns(typed)
         self.inline_entries = inline_entries
+        self._lists_by_table: dict[Table, Mapping[Label, list[str] | None]] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, lists: Mapping[Label, Iterable[str]]) -> ApprovedValues:
@@ -52,19 +53,31 @@ class ApprovedValues:
         values = labelled(melt([column.as_text() for column in columns]).distinct(), columns)
         return cls(pin(values.withColumnRenamed("value", "approved_value")))
 
-    @cached_property
-    def _lists(self) -> dict[Label, list[str] | None]:
-        """The values of every list, or None for each if together they are too many to hold here."""
-        entries = self.entries.select(F.struct(*LABEL_COLUMNS).alias("label"), "approved_value")
-        rows = take_if_few(entries, self.inline_entries)
+    def _inlined(self, entries: DataFrame) -> dict[Label, list[str]] | None:
+        """The values of each list among the entries, unless together they are too many to hold here."""
+        rows = take_if_few(entries.select(*LABEL_COLUMNS, "approved_value"), self.inline_entries)
         if rows is None:
-            labels = read_configuration(entries.select("label").distinct(), "approved lists")
-            return {tuple(row.label): None for row in labels}
-        by_label = grouped(rows, lambda row: tuple(row.label))
+            return None
+        by_label = grouped(rows, lambda row: row[:2])
         return {label: sorted({row.approved_value for row in own}) for label, own in by_label.items()}
 
+    @cached_property
+    def _all_lists(self) -> dict[Label, list[str]] | None:
+        return self._inlined(self.entries)
+
+    def _lists(self, table: Table) -> Mapping[Label, list[str] | None]:
+        """At least the table's own lists, with None for their values if even those are too many."""
+        if self._all_lists is not None:
+            return self._all_lists
+        if table not in self._lists_by_table:
+            names = [column.name for column in all_columns([table], with_fields=True)]
+            own = self.entries.where((F.col("table_name") == table.name) & F.col("column_name").isin(names))
+            labels = own.select(*LABEL_COLUMNS).distinct()
+            self._lists_by_table[table] = self._inlined(own) or dict.fromkeys(map(tuple, labels.collect()))
+        return self._lists_by_table[table]
+
     def covers(self, column: TableColumn) -> bool:
-        return column.label in self._lists
+        return column.label in self._lists(column.table)
 
     def text_columns(self, tables: Iterable[Table]) -> list[TableColumn]:
         """The top-level text columns of the tables that have a list."""
@@ -87,7 +100,7 @@ class ApprovedValues:
     def check(self, column: TableColumn) -> RowCheck:
         """Fails the non-null values that, as text, are not on the column's list; all of them without a list."""
         text = column.as_text()
-        values = self._lists.get(column.label, [])
+        values = self._lists(column.table).get(column.label, [])
         if values is None:
             return check_against(text, self.entries_for([column]).select("value").distinct(), fail_if_found=False)
         unlisted = f"{text.sql} NOT IN ({', '.join(map(quote_text, values))})" if values else f"{text.sql} IS NOT NULL"

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from assayer.functions.numbers import Bounds
 from assayer.functions.verdicts import FAILED, PASSED
-from assayer.operators.cells import LABEL_COLUMNS
-from assayer.operators.frames import read_configuration
 from assayer.rules.catalog import EXISTS, KS_TEST, STANDARD_RULES, Rule
 from assayer.rules.rows import RowCheck
 from assayer.tables import Table, all_columns
@@ -88,12 +86,17 @@ class Finding:
         return FAILED if self.failure_type else PASSED
 
 
-def read_specs(specs: DataFrame, only: Iterable[Rule] | None = None) -> list[RuleSpec]:
-    """The specs of a table whose columns are named like the fields of :class:`RuleSpec`."""
+def read_specs(specs: DataFrame, only: Iterable[Rule] | None = None, tables: Sequence[str] = ()) -> list[RuleSpec]:
+    """The specs in a frame whose columns are named like the fields of :class:`RuleSpec`.
+
+    Those for other rules than ``only``, or other ``tables``, are left out before any is fetched.
+    """
     if only is not None:
         specs = specs.where(F.col("rule").isin([rule.name for rule in only]))
+    if tables:
+        specs = specs.where(F.col("table_name").isin(list(tables)))
     typed = [F.col(name).cast(kind) for name, kind in _SPEC_TYPES.items() if name in specs.columns]
-    return [RuleSpec(**row.asDict()) for row in read_configuration(specs.select(*typed), "rule specs")]
+    return [RuleSpec(**row.asDict()) for row in specs.select(*typed).collect()]
 
 
 def standard_specs(tables: Sequence[Table], contract: DataFrame | None = None) -> list[RuleSpec]:
@@ -104,8 +107,9 @@ def standard_specs(tables: Sequence[Table], contract: DataFrame | None = None) -
     if contract is not None:
         spelling = {table.name.lower(): table.name for table in tables}
         found = {(table, column.lower()) for table, column in present}
-        rows = read_configuration(contract.select(*LABEL_COLUMNS), "required columns")
-        required = {(spelling[table.lower()], column) for table, column in rows if table.lower() in spelling}
+        relevant = contract.where(F.lower("table_name").isin(list(spelling)))
+        once_each = relevant.groupBy(F.lower("table_name"), F.lower("column_name")).agg(F.min("column_name"))
+        required = [(spelling[table], column) for table, _, column in once_each.collect()]
         absent = [(table, column) for table, column in sorted(required) if (table, column.lower()) not in found]
         wanted += [(*label, EXISTS.name) for label in absent]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from assayer.functions.sql_text import without_variables
 from assayer.functions.verdicts import ERROR, FAILED, PASSED, RULE_FAILED
 from assayer.isolation import attempt_each, attempt_jointly, error_text, for_each
-from assayer.operators.frames import empty_like, local_frame, read_configuration, union_all
+from assayer.operators.frames import empty_like, local_frame, union_all
 from assayer.rules.records import RECORD_COLUMNS, RECORD_SCHEMA
 from assayer.rules.rows import RowCheck, count_failures, failing_rows
 from assayer.runs import Run
@@ -50,9 +50,9 @@ class UserRuleResult:
         schema = "rule_id bigint, table_name string, status string, failing_rows bigint, detail string"
         return local_frame(self.spark, rows, schema)
 
-    def execution_ids(self, run: Run) -> list[str]:
-        """Each rule is logged under an id of its own, which follows from the run's."""
-        return sorted({_execution_id(done.rule, run) for done in self.applications})
+    def execution_ids(self, run: Run) -> dict[int, str]:
+        """By ``rule_id``, the id that each rule is logged under, which follows from the run's."""
+        return {done.rule.rule_id: _execution_id(done.rule, run) for done in self.applications}
 
     def records(self, run: Run) -> DataFrame:
         """One record per failing row and required column, and one per table in which a rule found nothing."""
@@ -83,7 +83,12 @@ def apply_user_rules(rules: DataFrame, tables: Sequence[Table]) -> UserRuleResul
 
     A rule that cannot be evaluated on a table is reported for that table and affects nothing else.
     """
-    vetted = read_configuration(vet_rules(rules, tables, BEFORE_RUNNING), "user rules")
+    return apply_vetted_rules(vet_rules(rules, tables, BEFORE_RUNNING).withColumn("condition", F.col("rule")), tables)
+
+
+def apply_vetted_rules(rules: DataFrame, tables: Sequence[Table]) -> UserRuleResult:
+    """:func:`apply_user_rules` for rules that have their verdicts, and the ``condition`` to run in their name."""
+    vetted = rules.collect()
     applications = [
         Application(rule, SKIPPED, detail="no_table" if rule.verdict == ACCEPTED else rule.verdict)
         for rule in vetted
@@ -98,7 +103,7 @@ def _apply_to(table: Table, vetted: Sequence[Row]) -> list[Application]:
     eligible = [rule for rule in vetted if table.name.lower() in (rule.eligible_tables or ())]
     # Most mistakes show without any data, which spares the shared scan a second attempt.
     no_rows = empty_like(table.frame)
-    trials = attempt_each(table.spark, eligible, lambda rule: no_rows.where(without_variables(rule.rule)).collect())
+    trials = attempt_each(table.spark, eligible, lambda rule: no_rows.where(_condition(rule)).collect())
     counts = attempt_jointly(
         table.spark,
         [trial.item for trial in trials if trial.error is None],
@@ -112,12 +117,16 @@ def _apply_to(table: Table, vetted: Sequence[Row]) -> list[Application]:
     ]
 
 
+def _condition(rule: Row) -> str:
+    return without_variables(rule.condition)
+
+
 def _required_columns(rule: Row, table: Table) -> list[TableColumn]:
     return [column for column in table.columns() if column.name.lower() in rule.required_columns]
 
 
 def _check_per_column(rule: Row, table: Table) -> list[RowCheck]:
-    fails, rule_id = F.expr(without_variables(rule.rule)), F.lit(rule.rule_id).cast("bigint")
+    fails, rule_id = F.expr(_condition(rule)), F.lit(rule.rule_id).cast("bigint")
     return [
         RowCheck(column, fails, {"rule_id": rule_id, "failed_value": column.as_text().value}, checks_nulls=True)
         for column in _required_columns(rule, table)

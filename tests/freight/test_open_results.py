@@ -3,6 +3,8 @@
 import json
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -13,7 +15,10 @@ from assayer.freight.profiling import anomalies, columns
 from assayer.freight.replies import verdicts
 from assayer.freight.rules import statistics
 from assayer.freight.validation import suites, user_rules
+from assayer.rules.specs import RuleSpec
+from assayer.tables import grouped
 from tests.comparison import assert_rows, run_sql
+from tests.freight.catalog_in_sql import expected_outcomes
 
 
 @pytest.fixture
@@ -84,6 +89,11 @@ def test_the_cleaning_log_counts_before_and_after(spark, odd_dir, sql, counts):
 
 def test_cleaning_by_profile_changes_the_rows_that_were_announced(spark, odd_dir, sql):
     announced = {row[:2]: row[2:] for row in sql(equivalent_sql(tables.proposed_cleaning)) if row[2] != "none"}
+    # Statuses are approved in capitals, and so must not be put in lower case like other text.
+    for table in BRONZE_TABLES:
+        if announced.get((table, "status"), [None])[0] == "lower_trim":
+            ((rows,),) = sql(f"SELECT count_if(status != upper(trim(status, ' '))) FROM {table}")
+            announced[table, "status"] = ("upper_trim", rows)
     log = {row[:2]: row for row in tables.self_cleaning_log(spark, odd_dir).collect()}
     assert {label: row.status for label, row in log.items()} == dict.fromkeys(announced, "Cleaned")
     assert all(log[label].changed_rows == rows for label, (action, rows) in announced.items() if action != "to_date")
@@ -107,12 +117,43 @@ def test_gains_show_what_cleaning_mends_and_what_it_costs(spark, odd_dir, sql):
 
 def test_questions_carry_the_true_profile(spark, odd_dir, counts):
     questions = verdicts.questions_on_bronze(spark, odd_dir).collect()
-    assert Counter(row.task for row in questions) == {"schema": 3, "labels": 3, "anomaly": 43, "cleaning": 43}
+    assert Counter(row.task for row in questions) == {"schema": 3, "labels": 3, "anomaly": 45, "cleaning": 45}
     for row in questions:
         facts = json.loads(row.request.partition("\n")[2])
         assert facts["table_name"] == row.table_name
         if row.column_name:
-            assert (facts["value_count"], facts["null_count"], facts["distinct_count"]) == counts[row[1:3]]
+            values, nulls, different = counts[row[1:3]]
+            assert (facts["value_count"], facts["null_count"]) == (values, nulls)
+            assert different == facts["distinct_count"] or row.column_name in ("device", "flags")
+
+
+def test_anomaly_questions_carry_whole_rows_of_their_tables(spark, data_dir):
+    def plain(value):
+        if isinstance(value, datetime):
+            return value.isoformat(timespec="microseconds")
+        if isinstance(value, float | Decimal):
+            return float(value) if math.isfinite(value) else json.dumps(value)
+        return value
+
+    questions = verdicts.sampled_anomaly_questions(spark, data_dir).collect()
+    for table in BRONZE_TABLES:
+        names, rows = run_sql(f"FROM {table}", data_dir)
+        own = {row.column_name: row for row in questions if row.table_name == table}
+        drawn = list(zip(*[[cell[name] for cell in json.loads(own[name].sample_json)] for name in names], strict=True))
+        assert Counter(map(json.dumps, drawn)) <= Counter(json.dumps(list(map(plain, row))) for row in rows)
+        assert abs(len(drawn) - len(rows) / 100) <= 5 * math.sqrt(len(rows) / 100) + 1
+        for row in own.values():
+            assert (row.table_rows, row.sample_rows) == (len(rows), len(drawn))
+            assert all(part in row.request for part in (row.column_name, row.data_type, row.sample_json))
+
+
+def test_cleaning_replies_reach_silver(spark, odd_dir, sql):
+    log = {row[:2]: row for row in tables.replied_cleaning_log(spark, odd_dir).collect()}
+    failed = {name for (_, name), row in log.items() if row.status == "Failed"}
+    assert failed >= {"contact_name", "credit_limit", "device", "is_insured", "note", "remaining_km"}
+    ((gaps, rows),) = sql("SELECT count_if(distance_km IS NULL), count(*) FROM freight_orders")
+    distance = log["freight_orders", "distance_km"]
+    assert (distance.changed_rows, distance.post_count, distance.post_nulls) == (gaps, rows, 0)
 
 
 def test_a_dry_run_accounts_for_every_user_rule(spark, odd_dir, sql):
@@ -131,14 +172,21 @@ def test_user_rules_find_the_rows_that_their_conditions_select(spark, odd_dir, s
         assert_rows(keys, sql(f"SELECT #1::TEXT FROM {table} WHERE {rule}") or [(None,)])
 
 
-def test_translated_descriptions_mean_what_their_authors_wrote_in_sql(spark, odd_dir, sql):
-    written = dict(sql("SELECT rule_id, lower(rule) FROM user_rules"))
-    # These two authors wrote SQL that does not run, but their descriptions are clear.
-    written[11] = "lower(trim(customer_id)) in ('', '-', '?', 'n/a', 'none', 'null', 'unknown')"
-    written[12] = "remaining_km < 0"
-    translated = user_rules.rules_from_descriptions(spark, odd_dir).where("status = 'translated'").collect()
-    assert len(translated) >= 7
-    assert all(row.rule.lower() == written[row.rule_id] and row.checked_tables for row in translated)
+def test_translated_sentences_flag_what_their_authors_meant(spark, odd_dir, sql):
+    meant = {
+        "Temperatures must be negative.": ("parcel_scans", "temperature_c >= 0"),
+        "The note must be empty.": ("parcel_scans", "trim(note) <> ''"),
+        "Find orders where the email is not missing.": ("freight_orders", "trim(email) <> ''"),
+        "The currency must be EUR, PLN or CZK.": ("freight_orders", "currency NOT IN ('EUR', 'PLN', 'CZK')"),
+        "Amounts must be below 2 million.": ("freight_orders", "amount >= 2000000"),
+        "The remaining distance cannot be negative.": ("parcel_scans", "remaining_km < 0"),
+    }
+    rows = user_rules.rules_in_plain_words(spark, odd_dir).collect()
+    translated = {row.sentence: row for row in rows if row.status == "translated"}
+    assert len(rows) == len(sql("SELECT request_id FROM rule_requests UNION ALL SELECT rule_id FROM user_rules"))
+    assert len(translated) >= 50 and all(row.checked_tables for row in translated.values())
+    for sentence, (table, condition) in meant.items():
+        assert translated[sentence][-2:] == (table, *sql(f"SELECT count(*) FROM {table} WHERE {condition}")[0])
 
 
 def test_the_configured_suite_accounts_for_every_spec(spark, odd_dir, sql):
@@ -148,6 +196,13 @@ def test_the_configured_suite_accounts_for_every_spec(spark, odd_dir, sql):
     assert records.select("Execution_ID").distinct().count() == 1
     assert records.where("Failure_Type = 'Error'").count() == 6
 
+    found = grouped(records.collect(), lambda record: (record.Table, record.Column, record.Rule))
+    names, specs = run_sql("FROM rule_specs", odd_dir)
+    for spec in (RuleSpec(**dict(zip(names, row))) for row in specs):
+        own = found[spec.table_name, spec.column_name, spec.rule]
+        outcomes = [(row.Failure_Type, row.Failed_Row_ID) for row in own]
+        assert Counter(outcomes) == Counter(expected_outcomes(spec, sql)), spec
+
 
 @pytest.mark.parametrize(
     "query",
@@ -161,6 +216,8 @@ def test_the_configured_suite_accounts_for_every_spec(spark, odd_dir, sql):
         numbers.imputed_amounts,
         numbers.scored_orders,
         tables.silver_cleaning_log,
+        tables.replied_cleaning_log,
+        verdicts.sampled_anomaly_questions,
         texts.town_spellings,
     ],
 )

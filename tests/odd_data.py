@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-CONFIGURATION = {"approved_values", "cleaning_rules", "rule_specs", "schema_contract", "user_rules"}
+CONFIGURATION = {"approved_values", "bronze_replies", "cleaning_rules", "rule_specs", "schema_contract", "user_rules"}
 PIECES = 3
 
 LONG_TEXT = "x" * 30_000 + "\nwrite to a.b@c.example.,d@e.test@f.test or +999 (12) 345-678 "

@@ -49,6 +49,41 @@ def test_only_the_allowed_sql_runs(make_table, expression, status):
         assert_rows(cleaning.cleaned.frame, ROWS)
 
 
+@pytest.mark.parametrize(
+    ("expression", "names"),
+    [
+        ('F.upper(F.trim(F.col("NAME")))', ["ANN", "ANN", None]),
+        ('trim("name")', ["Ann", "ann", None]),
+        ("coalesce(alias, lit('name'), 'F.x')", ["name", "x", "name"]),
+        ('when(~name.rlike("^a") & (id % 2 == 1), None).when(id.isin([2, 3]), "b").otherwise(name)', [None, "b", "b"]),
+        ("(-id + 2 * 3).cast('string')", ["5", "4", "4"]),
+        (r'regexp_replace(name, r"\s", "${env:HOME}"[0])', None),
+        *[(text, None) for text in ("initcap(name)", "name and alias", "1 < id < 3", "name.cast('int')", "trim(name")],
+        *[(text, None) for text in ("__import__('os').getpid()", "name._jc", "lit(len(name))", "F.expr('name')", "x")],
+    ],
+)
+def test_call_form_means_its_sql_and_anything_else_fails(make_table, expression, names):
+    cleaning = clean_table(make_table(SCHEMA, ROWS), [Proposal("things", "name", expression, in_call_form=True)])
+    assert cleaning.steps[1].status == ("Cleaned" if names else "Failed")
+    assert [row.name for row in cleaning.cleaned.frame.collect()] == (names or [row[1] for row in ROWS])
+
+
+def test_rows_are_cleaned_in_one_job_when_nothing_fails(spark, make_table):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "cleaning")
+    cleaning = clean_table(make_table(SCHEMA, ROWS), [Proposal("things", name, "'x'") for name in ("name", "alias")])
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert [step.changed_rows for step in cleaning.steps] == [None, 3, 2, None, None]
+    assert len(context.statusTracker().getJobIdsForGroup("cleaning")) == 1
+
+
+def test_an_expression_that_reads_a_failing_one_sees_the_original(make_table):
+    proposals = [Proposal("things", "name", "name + 1"), Proposal("things", "alias", "upper(name)")]
+    cleaning = clean_table(make_table(SCHEMA, ROWS), proposals)
+    assert [step.status for step in cleaning.steps[1:3]] == ["Failed", "Cleaned"]
+    assert_rows(cleaning.cleaned.frame.select("alias"), [(" ANN ",), ("ANN",), (None,)])
+
+
 def test_silver_gets_the_newest_proposals_in_column_order(lake, make_table):
     lake.bronze.overwrite("things", make_table(SCHEMA, ROWS).frame)
     proposals = make_table(

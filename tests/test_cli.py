@@ -7,6 +7,7 @@ import pytest
 
 from assayer import SchemaNames
 from assayer.cli import main
+from assayer.plans.gold import COVERAGE_LOG
 
 
 @pytest.fixture
@@ -63,8 +64,26 @@ def test_a_stream_takes_only_new_files(spark, assayer, tmp_path):
 
 
 def test_the_whole_chain_in_another_table_format(assayer, tmp_path):
-    printed = assayer("--format=orc", "run", "{}/landing", "--approved={}/approved.csv", "--condition=amount < 0")
-    assert "|orders|3|4|3|3|1|" in printed
+    options = "--approved={}/approved.csv", "--auto-clean", "--condition=status = 'NEW'"
+    assert "|orders|3|4|3|1|2|" in assayer("--format=orc", "run", "{}/landing", *options)
     assert {path.suffix for path in (tmp_path / "lake").rglob("part-*")} == {".orc"}
     with pytest.raises(SystemExit, match="no condition"):
         assayer("rule", "--sentence=Make it nice")
+
+
+def test_the_chain_audits_a_bad_file_keeps_spellings_and_notes_an_erring_rule(spark, assayer, tmp_path):
+    (tmp_path / "landing" / "torn.parquet").write_text("deliberately corrupted")
+    rules = ["rule_id,rule,rule_display_name,rule_description", "1,status = 'LOST',a,b", "2,status > 5,c,d"]
+    (tmp_path / "rules.csv").write_text("\n".join(rules))
+    assert "|orders|3|0|3|0|1|" in assayer("run", "{}/landing", "--rules={}/rules.csv")
+    audit = spark.read.json(str(tmp_path / "landing" / "_audit" / "audit_log_*"))
+    assert dict(audit.select("file_name", "status").collect()) == {"Orders.csv": "Success", "torn.parquet": "Failed"}
+    coverage = spark.read.parquet(str(tmp_path / "lake" / "gold*" / COVERAGE_LOG))
+    assert dict(coverage.select("rule_id", "status").collect()) == {1: "Failed", 2: "Error"}
+
+
+def test_a_skipped_table_fails_the_command_after_the_others_are_done(assayer):
+    assayer("ingest", "{}/landing")
+    with pytest.raises(SystemExit, match="Left out odrers"):
+        assayer("ask", "--with-samples", "--tables=orders,odrers")
+    assert "|orders|amount|double|3|" in assayer("describe")

@@ -11,10 +11,13 @@ from assayer.freight.equivalents import equivalent_sql
 from assayer.freight.lake.batches import medallion_counts, status_chain
 from assayer.plans import gold, validate
 from assayer.plans.medallion import PROGRESS_TABLE, STAGES
+from assayer.plans.skips import SKIPPED_TABLES
 from assayer.rules import rows
 from assayer.rules.history import runs_in
 from assayer.rules.lists import ApprovedValues
 from assayer.session import pin
+from assayer.sources import lake as lake_module
+from assayer.sources.merges import MergedTable, range_shard, replace_by_key
 from tests.comparison import assert_rows, run_sql
 
 
@@ -49,6 +52,70 @@ def test_foreign_files_in_the_place_of_a_table_are_left_alone(spark, tmp_path):
     assert notes.read_text() == "keep"
 
 
+@pytest.mark.parametrize("managed", [False, True])
+def test_an_overwrite_that_fails_midway_leaves_the_old_rows(spark, tmp_path, managed):
+    lake = Lake(spark, SchemaNames().with_suffix(f"_failing_{managed}".lower()), None if managed else str(tmp_path))
+    for count in (2, 3):
+        lake.gold.overwrite("log", spark.range(count))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        lake.gold.overwrite("log", spark.range(0, 9, 1, 3).selectExpr("1 / (id - 8) AS other"))
+    if not managed:
+        spark.sql(f"DROP TABLE {lake.gold.sql_name('log')}")
+        lake.attach()
+    assert lake.gold.table_names() == ["log"]
+    assert_rows(lake.gold.overwrite("log", lake.gold.read("log").where("id > 0")), [(1,), (2,)])
+
+
+def test_attaching_finishes_an_overwrite_that_broke_off_between_its_moves(spark, lake, monkeypatch):
+    def crash_on_the_way_in(spark, source, target, move=lake_module.move):
+        if lake_module.STAGED_FOLDER in source:
+            raise OSError("crash")
+        move(spark, source, target)
+
+    lake.gold.overwrite("log", spark.range(2))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(lake_module, "move", crash_on_the_way_in)
+        lake.gold.overwrite("log", spark.range(5))
+    lake.attach()
+    assert lake.gold.read("log").count() == 5
+
+
+def test_a_merge_that_lost_a_shard_while_committing_is_finished_by_the_next_job(spark, lake, tmp_path, monkeypatch):
+    old, new = spark.range(4).selectExpr("id", "1 AS version"), spark.range(1).selectExpr("id", "2 AS version")
+
+    def opened():
+        return MergedTable(lake.silver, "things", old.schema, range_shard(F.col("id"), 2))
+
+    def crash(*_):
+        lake_module.move(spark, f"{lake.silver.folder_of('things')}/shard=0", f"{tmp_path}/lost")
+        raise OSError("crash")
+
+    opened().merge(old, replace_by_key(["id"]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(lake_module.Schema, "replace_partitions", crash)
+        opened().merge(new, replace_by_key(["id"]))
+    assert_rows(opened().read(), enumerate([2, 1, 1, 1]))
+
+
+def test_a_mistyped_table_is_noted_and_costs_no_earlier_results(spark, lake):
+    lake.bronze.overwrite("things", spark.range(3).selectExpr("string(id) AS code"))
+    assert validate.validate_tables(lake.bronze, lake.validation, "things,thigns").count() == 4
+    with pytest.raises(Exception, match="NOT_FOUND"):
+        validate.validate_tables(lake.bronze, lake.validation, "thigns")
+    assert lake.validation.read(validate.PASSED_TABLE).count() == 4
+    assert_rows(lake.validation.read(SKIPPED_TABLES).select("job", "table_name"), [("validate", "thigns")] * 2)
+
+
+def test_one_table_is_validated_however_large_the_contract_and_lists_of_the_lake(spark, lake, make_table):
+    lake.bronze.overwrite("things", make_table("code string", ["A", "b"]).frame)
+    own = [("things", "code", "A"), ("things", "size", None), ("THINGS", "SIZE", None)]
+    others = spark.range(200_000).selectExpr("concat('table', id)", "'code'", "'b'")
+    entries = make_table("table_name string, column_name string, approved_value string", own).frame.union(others)
+    records = validate.validate_tables(lake.bronze, lake.validation, "things", entries, ApprovedValues(entries))
+    failures = records.where("Status = 'Failed'").select("Column", "Failure_Type")
+    assert_rows(failures, [("SIZE", "Schema"), ("code", "RowLevel"), ("code", "RowLevel")])
+
+
 def test_partitions_are_not_replaced_where_that_would_empty_the_table(lake, make_table):
     frame = make_table("a int, day int", [(1, 1), (2, 2)]).frame
     lake.gold.create()

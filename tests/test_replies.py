@@ -5,7 +5,8 @@ from datetime import datetime
 
 import pytest
 
-from assayer.plans import metadata
+from assayer.plans import gold, metadata
+from assayer.plans.clean import clean_from_replies
 from assayer.replies.proposals import cleaning_proposals, rule_proposals
 from tests.comparison import assert_rows
 
@@ -109,3 +110,29 @@ def test_rule_replies(make_replies):
     proposals = rule_proposals(make_replies("rule", [(None, None, text) for text in expected])).orderBy("reply_id")
     found = proposals.select("accepted", "where_clause").collect()
     assert found == [(clause is not None, clause) for clause in expected.values()]
+
+
+def test_the_latest_cleaning_reply_decides_even_if_it_is_unusable(lake, make_table, make_replies):
+    lake.bronze.overwrite("t", make_table("a string, b string, c string", [("x", "y", "z")]).frame)
+    said = [("a", 'upper(col("a"))'), ("a", "lit('older')"), ("b", None), ("b", "upper(b)")]
+    texts = [("t", name, text and json.dumps({"cleaning_expression": text})) for name, text in said]
+    log = clean_from_replies(lake.bronze, lake.silver, lake.metadata, make_replies("cleaning", texts))
+    assert_rows(lake.silver.read("t"), [("X", "y", "z")])
+    expected = [("a", 0, "Cleaned", 1), ("b", 2, "Skipped", None), ("c", None, "Skipped", None)]
+    assert_rows(log.select("column_name", "proposal_id", "status", "changed_rows"), expected)
+
+
+def test_rule_replies_run_their_where_clause_if_both_forms_pass(lake, make_table, make_replies):
+    def reply(rule: str, where: str) -> tuple:
+        about = {"rule_display_name": "name", "rule_description": "why"}
+        return None, None, json.dumps({"rule": rule, **about, "rule_expression": f"SELECT * FROM table WHERE {where}"})
+
+    lake.silver.overwrite("t", make_table("id int, a int", [(1, -1), (2, 5)]).frame)
+    said = [("a < 0", "id = 2"), ("a > 9", "a > 9"), ("a < 0", "a < id"), ("a < id", "a < 0"), ("a < 0", "a <")]
+    replies = make_replies("rule", [*(reply(*pair) for pair in said), (None, None, "Sorry")])
+    records = gold.log_rule_replies(lake.silver, lake.gold, replies)
+    expected = [(0, "a < 0", "a", "Failed", "2", "5"), (1, "a > 9", "a", "Passed", None, None)]
+    assert_rows(records.select("reply_id", "Rule", "Column", "Status", "Failed_Row_ID", "Failed_Value"), expected)
+    assert_rows(lake.gold.read(gold.GOLD_LOG), records.drop("reply_id"))
+    reasons = lake.gold.read(gold.COVERAGE_LOG).selectExpr("rule_id", "IF(status = 'Skipped', detail, status)")
+    assert_rows(reasons, enumerate(["Failed", "Passed", "two_columns", "two_columns", "Error", "unusable_reply"]))

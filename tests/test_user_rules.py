@@ -1,12 +1,14 @@
-"""Users' rules, from a sentence to the gold log. The contacts and hostile rules are made up for the tests."""
+"""Users' rules, from vetting to the gold log. The contacts and hostile rules are made up for the tests."""
+
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from assayer import Run, Table
-from assayer.plans.gold import COVERAGE_LOG, GOLD_LOG, log_user_rules
-from assayer.user_rules.conditions import USER_RULE_SCHEMA
+from assayer import Run, isolation
+from assayer.plans.gold import COVERAGE_LOG, DASHBOARD_TABLE, GOLD_LOG, log_user_rules, refresh_reports
+from assayer.user_rules.conditions import USER_RULE_SCHEMA, apply_user_rules
 from assayer.user_rules.guard import vet_rules
-from assayer.user_rules.plain_text import rules_from_sentences
 from tests.comparison import assert_rows
 
 
@@ -52,6 +54,15 @@ def test_verdicts_on_conditions(tables, make_rules):
         "0 > amount OR email IS NULL": "accepted",
         "amount + id > 3": "accepted",
         "amount <": "accepted",
+        "if(amount > 100, id < 1, false)": "accepted",
+        "coalesce(amount < 0, id < 0)": "accepted",
+        "CASE WHEN code = 'x' THEN amount ELSE id END > 5": "accepted",
+        "amount BETWEEN if(1 < 2 AND true, 0, 1) AND 5 AND id = 1": "accepted",
+        "CASE WHEN code = 'EUR' THEN amount ELSE 0 END > id": "two_columns",
+        "CASE code WHEN 'x' THEN true WHEN email THEN false END": "two_columns",
+        "greatest(amount, 0) > least(1, abs((id)))": "two_columns",
+        "if(code IN ('x', email), true, false)": "two_columns",
+        "amount > (id": "two_columns",
     }
     assert_rows(vet_rules(make_rules(expected), tables).select("rule", "verdict"), expected.items())
 
@@ -101,67 +112,20 @@ def test_the_log_keeps_earlier_runs_and_takes_no_run_twice(spark, lake, silver,
     assert lake.gold.read(GOLD_LOG).count() == 4
 
 
-def test_codes_in_the_subject_narrow_a_rule(spark, make_table):
-    orders = spark.range(9).selectExpr("id AS amount", "IF(id < 5, 'EXPRESS', 'ECONOMY') AS service", "'Lost' AS state")
-    scans = spark.range(20).selectExpr("id AS weight", "'DAMAGED' AS flag")
-    expected = {
-        "Express orders must have an amount above 2": "lower(trim(service)) IN ('express') AND (amount <= 2)",
-        "Find lost economy orders with a negative amount": (
-            "lower(trim(service)) IN ('economy') AND lower(trim(state)) IN ('lost') AND (amount < 0)"
-        ),
-        "Amounts are never negative, so no money gets lost": "amount < 0",
-    }
-    sentences = make_table("rule_id bigint, sentence string", enumerate(expected)).frame
-    rules = rules_from_sentences(sentences, [Table("orders", orders), Table("scans", scans)])
-    assert_rows(rules.select("sentence", "rule"), expected.items())
+def test_the_files_of_earlier_runs_are_not_opened(lake, silver, make_rules):
+    rules = make_rules(["amount < 0"])
+    for _ in range(3):
+        log_user_rules(silver, lake.gold, rules)
+    refresh_reports(lake)
+    # Deliberately corrupted, so that opening any of these files would fail.
+    for path in lake.gold.read(GOLD_LOG).inputFiles() + lake.validation.read(DASHBOARD_TABLE).inputFiles():
+        Path(urlparse(path).path).write_text("unreadable")
 
+    assert log_user_rules(silver, lake.gold, rules).count() == 2
+    assert refresh_reports(lake).groupBy().sum("checks", "failing_rows").first() == (4, 4)
 
-def test_sentences_become_conditions_for_bad_rows(make_table):
-    expected = {
-        "Charges are never negative.": "amount < 0",
-        "Find orders with a negative amount": "amount < 0",
-        "The amount must be positive": "amount <= 0",
-        "Amounts must not exceed 5000.50.": "amount > 5000.50",
-        "Flag rows where the weight is over 2500": "weight_kg > 2500",
-        "Weight should be between 1 and 30": "weight_kg NOT BETWEEN 1 AND 30",
-        "The remaining distance is at least zero": "remaining_km < 0",
-        "No distance is below -1": "distance_km < -1",
-        "Countries are written as two letters": "length(country_code) <> 2",
-        "Remarks can't be longer than 500 characters": "length(remarks) > 500",
-        "email should not be empty": "email IS NULL OR trim(email) = ''",
-        "Every order has a customer": "customer_id IS NULL",
-        "Mail addresses must contain '@'": "NOT contains(email, '@')",
-        'Remarks never start with "# no $1"': "startswith(remarks, '# no $1')",
-        "Status is one of 'NEW', 'Sent' or 'one'": "status NOT IN ('NEW', 'Sent', 'one')",
-        "List orders whose status is 'LOST'": "status = 'LOST'",
-        "Nothing is created in the future": "created_at > current_timestamp()",
-        "Find orders created before 2018-01-01": "created_at < '2018-01-01'",
-        "Amounts are above 0 and less than or equal to 9": "amount <= 0 OR amount > 9",
-        "The amount is positive and the weight is below 100": "amount <= 0 OR weight_kg >= 100",
-        "Find orders whose status is 'lost and found' and that have no email; ask Ops": (
-            "(status = 'lost and found') AND (email IS NULL OR trim(email) = '')"
-        ),
-        "Find weights below 0 or above 100": "no_condition",
-        "The amount is positive and the customer is happy": "no_condition",
-        "Amounts are not negative unless refunded": "no_condition",
-        "Show remarks that are null or empty": "remarks IS NULL OR trim(remarks) = ''",
-        "The loyalty tier is required": "no_column",
-        "Every order must have a tier": "no_column",
-        "Find orders with a negative height": "no_column",
-        "The amount is positive and the height is below 5": "no_column",
-        "Make the data nice": "no_condition",
-        " ": "no_sentence",
-    }
-    orders = make_table(
-        """order_id bigint, customer_id bigint, amount decimal(12,2), weight_kg double, distance_km int,
-           remaining_km int, country_code string, email string, remarks string, status string, created_at timestamp""",
-        [],
-        "orders",
-    )
-    sentences = make_table("rule_id bigint, sentence string", enumerate(expected)).frame
-    rules = rules_from_sentences(sentences, [orders]).collect()
-    assert {row.sentence: row.rule or row.status for row in rules} == expected
-    for row in rules:
-        if row.rule:
-            assert orders.frame.where(row.rule).isEmpty()
-            assert row.rule_display_name and len(row.rule_description.split()) >= 10
+
+def test_a_long_list_of_rules_is_worked_through_in_batches(tables, make_rules, monkeypatch):
+    monkeypatch.setattr(isolation, "ITEMS_PER_SCAN", 2)
+    coverage = apply_user_rules(make_rules([f"amount < {limit}" for limit in (-9, 0, 5, 10, 20)]), tables).coverage()
+    assert_rows(coverage.select("rule_id", "failing_rows"), enumerate([0, 2, 2, 3, 3]))
