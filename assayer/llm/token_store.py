@@ -20,11 +20,13 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import accumulate, chain, groupby
+from operator import itemgetter
 from pathlib import Path
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -57,14 +59,15 @@ DICTIONARY_FILE, MANIFEST_FILE, INDEX_FOLDER = "dictionary.zdict", "manifest.jso
 SHORT_DOCUMENT_BYTES = 16 << 10
 
 _INDEX_COLUMNS = "shard int, offset bigint, length bigint, start_in_shard bigint, n_tokens bigint"
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+_REMEMBERED_WORDS = 500_000
 
 
 class IdSerialiser:
     """Turns each text into the bytes of its ids, by a ``tokenizers`` file, and appends ``end_id``.
 
-    The tokeniser adds no special tokens, and neither truncates nor pads. ``by_words`` declares that it treats a word
-    and the space before it the same wherever they stand; then each different word is tokenised only once.
+    The tokeniser adds no special tokens, and neither truncates nor pads. ``by_words`` declares that it cuts texts at
+    spaces and line breaks and drops them, as CLIP's and BERT's do; then repeats of a word are not tokenised again.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int, by_words: bool = False):
@@ -72,12 +75,15 @@ class IdSerialiser:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words, pa.list_(pa.int32())) if by_words else None
+        self._memo = WordMemo(self._encode_words, pa.list_(pa.int32()), _REMEMBERED_WORDS) if by_words else None
         self.end_id, self.tokenizer_sha256 = end_id, hashlib.sha256(definition).hexdigest()
         self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
-        ids = self._memo.concatenations(texts) if self._memo else self._encode_texts(texts.to_pylist())
+        if self._memo:
+            ids = self._memo.concatenations(pc.replace_substring(texts, "\n", " "))
+        else:
+            ids = self._encode_texts(texts.to_pylist())
         sizes = sizes_of(ids)
         ended = np.insert(ids.flatten().to_numpy().astype(f"<u{self.id_bytes}"), borders_of(sizes)[1:], self.end_id)
         return as_binaries(ended, self.id_bytes * borders_of(sizes + 1))
@@ -87,13 +93,15 @@ class IdSerialiser:
         return pa.array(ids, pa.list_(pa.int32()))
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, sizes = [], np.zeros(len(words), np.int64)
+        """A call costs more than a word does, so words go in as lines, and the tokens' offsets tell them apart."""
+        ids, firsts = [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            line = [word if word[0] == " " else f" {word}" for word in words[start : start + _WORDS_PER_CALL]]
+            encoding = self._tokenizer.encode("".join(line), add_special_tokens=False)
+            places = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            firsts.append(len(ids) + places.searchsorted(list(accumulate(map(len, line[:-1]), initial=0))))
             ids += encoding.ids
-            sizes[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some))
-        return as_lists(np.array(ids, np.int32), borders_of(sizes))
+        return as_lists(pa.array(ids, pa.int32()), np.concatenate([*firsts, [len(ids)]]))
 
 
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:

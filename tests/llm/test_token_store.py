@@ -1,10 +1,12 @@
 """The token store gives back what the tokenizers library makes of each whole text."""
 
+import random
 import zlib
 from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -37,6 +39,13 @@ def test_odd_documents_come_back_in_id_order(spark, tmp_path, as_if_large, ids_o
     assert sorted(store.read().collect()) == list(zip(range(len(expected)), starts, expected))
 
 
+def test_words_are_told_apart_however_normalising_changes_their_length(ids_of, serialiser):
+    characters = "   \n\t\xa0\u2000ae's1.İ\u0301\u0323\u0344\u0958\u0f73\u1e69\u2adc\u212b\u1100\u1161\u11a8\ufb2c😀"
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(characters, k=chance.randint(0, 20))) for _ in range(5000)]
+    assert serialiser(pa.array(texts)).to_pylist() == [np.array(ids_of(text), "<u2").tobytes() for text in texts]
+
+
 def test_repeated_rows_and_null_ids_are_stored_too(spark, tmp_path, ids_of, serialiser):
     store = write_token_store(documents(spark, ["b", "b", "a"], [5, 5, None]), str(tmp_path), serialiser)
     assert store.read().orderBy("start").collect() == [(None, 0, ids_of("a")), (5, 2, ids_of("b")), (5, 4, ids_of("b"))]
