@@ -72,7 +72,10 @@ def apply_to_column(
 
     @F.arrow_udf(result_type)
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(batch[rows]) for rows in slices(sizes_of(batch), slice_size)])
+        results = pa.concat_arrays([shared.value(batch[rows]) for rows in slices(sizes_of(batch), slice_size)])
+        # Workers outlive their tasks, and Arrow would keep all that they ever needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return in_slices(values)
 

@@ -31,6 +31,7 @@ from assayer.llm.batches import (
     named,
     packed_ids,
     sizes_of,
+    slices,
     unpacked_ids,
     whole_text,
     with_results,
@@ -111,6 +112,11 @@ class BytePairCodec:
     def decode_packed(self, packed: pa.Array) -> pa.BinaryArray:
         return self.decode(unpacked_ids(packed))
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode_packed(texts)
+        decoded = [self.decode_packed(ids[rows]) for rows in slices(sizes_of(ids), _DECODED_AT_ONCE)]
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded)], ["ids", "decoded"])
+
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes behind each list of ids, or null if the vocabulary lacks one of them."""
         flat, borders = ids.flatten().fill_null(-1).to_numpy(), borders_of(sizes_of(ids))
@@ -208,3 +214,9 @@ def with_decoded_bytes(encoded: DataFrame, codec: BytePairCodec, ids: str = "ids
         values, decode = F.when(F.octet_length(values) % 4 != 0, no_token).otherwise(values), codec.decode_packed
     decoded = apply_to_column(encoded.sparkSession, decode, values, "binary", _DECODED_AT_ONCE)
     return with_results(encoded, F.struct(decoded.alias("decoded")))
+
+
+def with_round_trip(documents: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """Adds packed ``ids`` and their ``decoded`` bytes, with one Python worker per task where two steps need two."""
+    both = apply_to_column(documents.sparkSession, codec.round_trip, whole_text(text), "ids binary, decoded binary")
+    return with_results(documents, both)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm.byte_bpe import BytePairCodec, with_decoded_bytes, with_token_ids
+from assayer.llm.byte_bpe import BytePairCodec, with_round_trip
 from assayer.llm.decontamination import contaminated_documents
 from assayer.llm.language import LanguageFilters, with_language
 from assayer.llm.neighbour_graph import NeighbourGraph
@@ -87,7 +87,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def round_trips(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's packed BPE ``ids`` and their number, with digests of them and of what they decode to."""
     codec = BytePairCodec.from_rank_file(tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    return with_decoded_bytes(with_token_ids(documents, codec, packed=True), codec).select(
+    return with_round_trip(documents, codec).select(
         "doc_id",
         _packed_count(),
         F.sha2("ids", 256).alias("ids_sha256"),

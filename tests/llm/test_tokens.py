@@ -93,7 +93,7 @@ def test_ids_outside_the_vocabulary_decode_to_null(spark, codec, tiktoken_ids):
     lists = [None, [], [1, None], [-1], [50256], tiktoken_ids("fine")]
     frame = local_frame(spark, enumerate(lists), "doc_id int, ids array<int>")
     assert by_id(with_decoded_bytes(frame, codec), "decoded") == [b"", b"", None, None, None, b"fine"]
-    packed = [None, b"", b"cut", np.array(tiktoken_ids("fine"), "<u4").tobytes()]
+    packed = [None, b"", b"cut", *by_id(with_token_ids(documents(spark, ["fine"]), codec, packed=True), "ids")]
     frame = local_frame(spark, enumerate(packed), "doc_id int, ids binary")
     assert by_id(with_decoded_bytes(frame, codec), "decoded") == [b"", b"", None, b"fine"]
 
