@@ -1,5 +1,7 @@
 """The stages in order, on a made-up corpus in which each has something to remove, and all queries on empty tables."""
 
+import hashlib
+
 import pytest
 
 import corpus_pipeline
@@ -38,7 +40,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         kept = spark.read.parquet(f"{tmp_path}/out/{name}")
         assert kept.columns == queries.read_table(spark, tmp_path, "documents").columns
         assert sorted((row[:3] for row in kept.collect()), key=str) == sorted(remaining, key=str)
-    assert {row.doc_id for row in tokens.collect() if row.n_tokens == len(row.ids) > 0} == {row[0] for row in clean}
+    decoded = {row.doc_id: row.decoded_sha256 for row in tokens.collect() if 4 * row.n_tokens == len(row.ids)}
+    assert decoded == {doc: hashlib.sha256(text.encode()).hexdigest() for doc, text, _ in clean}
 
 
 @pytest.fixture(scope="module")
