@@ -28,17 +28,22 @@ class SkipLog:
     run: Run = field(default_factory=Run)
 
     def open(self, source: Schema, names: TableNames = None) -> list[Table]:
-        """The tables of a comma list, or all of them, as far as they can be opened."""
-        return self.survivors(table_list(names) or source.table_names(), source.table)
+        """The tables of a comma list, or all of them, as far as they can be opened.
+
+        If none can, the job ends here, so that a mistyped name does not cost it its earlier results.
+        """
+        chosen = table_list(names) or source.table_names()
+        opened = self.survivors(chosen, source.table)
+        if chosen and not opened:
+            raise LookupError(f"None of {', '.join(chosen)} can be opened; see {self.results.name}.{SKIPPED_TABLES}")
+        return opened
 
     def survivors(self, tables: Iterable[Item], work: Callable[[Item], Result]) -> list[Result]:
-        """The results for the tables that work. If all fail, that is raised, so that earlier results stay."""
+        """The results for the tables that work."""
         attempts = attempt_each(self.results.spark, tables, work)
         failures = [attempt for attempt in attempts if attempt.error is not None]
         if failures:
             stamp = (self.run.execution_id, self.run.iso_time)
             rows = [(self.job, str(failure.item), error_text(failure.error), *stamp) for failure in failures]
             self.results.append(SKIPPED_TABLES, local_frame(self.results.spark, rows, _SKIPPED_SCHEMA))
-            if len(failures) == len(attempts):
-                raise failures[0].error
         return [attempt.result for attempt in attempts if attempt.error is None]

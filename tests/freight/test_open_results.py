@@ -89,11 +89,11 @@ def test_the_cleaning_log_counts_before_and_after(spark, odd_dir, sql, counts):
 
 def test_cleaning_by_profile_changes_the_rows_that_were_announced(spark, odd_dir, sql):
     announced = {row[:2]: row[2:] for row in sql(equivalent_sql(tables.proposed_cleaning)) if row[2] != "none"}
-    # Statuses are approved in capitals, and so must not be put in lower case like other text.
-    for table in BRONZE_TABLES:
-        if announced.get((table, "status"), [None])[0] == "lower_trim":
-            ((rows,),) = sql(f"SELECT count_if(status != upper(trim(status, ' '))) FROM {table}")
-            announced[table, "status"] = ("upper_trim", rows)
+    # Codes are approved in capitals, and so must not be put in lower case like other text.
+    for table, column in sql("SELECT DISTINCT table_name, column_name FROM approved_values"):
+        if announced.get((table, column), [None])[0] == "lower_trim":
+            ((rows,),) = sql(f"SELECT count_if({column} != upper(trim({column}, ' '))) FROM {table}")
+            announced[table, column] = ("upper_trim", rows)
     log = {row[:2]: row for row in tables.self_cleaning_log(spark, odd_dir).collect()}
     assert {label: row.status for label, row in log.items()} == dict.fromkeys(announced, "Cleaned")
     assert all(log[label].changed_rows == rows for label, (action, rows) in announced.items() if action != "to_date")

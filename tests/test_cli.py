@@ -8,6 +8,7 @@ import pytest
 from assayer import SchemaNames
 from assayer.cli import main
 from assayer.plans.gold import COVERAGE_LOG
+from assayer.plans.metadata import ANOMALY_REQUESTS
 
 
 @pytest.fixture
@@ -82,8 +83,8 @@ def test_the_chain_audits_a_bad_file_keeps_spellings_and_notes_an_erring_rule(sp
     assert dict(coverage.select("rule_id", "status").collect()) == {1: "Failed", 2: "Error"}
 
 
-def test_a_skipped_table_fails_the_command_after_the_others_are_done(assayer):
+def test_a_skipped_table_fails_the_command_after_the_others_are_done(spark, assayer, tmp_path):
     assayer("ingest", "{}/landing")
     with pytest.raises(SystemExit, match="Left out odrers"):
         assayer("ask", "--with-samples", "--tables=orders,odrers")
-    assert "|orders|amount|double|3|" in assayer("describe")
+    assert spark.read.parquet(str(tmp_path / "lake" / "dq_metadata*" / ANOMALY_REQUESTS)).count() == 3

@@ -100,7 +100,7 @@ def test_a_merge_that_lost_a_shard_while_committing_is_finished_by_the_next_job(
 def test_a_mistyped_table_is_noted_and_costs_no_earlier_results(spark, lake):
     lake.bronze.overwrite("things", spark.range(3).selectExpr("string(id) AS code"))
     assert validate.validate_tables(lake.bronze, lake.validation, "things,thigns").count() == 4
-    with pytest.raises(Exception, match="NOT_FOUND"):
+    with pytest.raises(LookupError, match="thigns"):
         validate.validate_tables(lake.bronze, lake.validation, "thigns")
     assert lake.validation.read(validate.PASSED_TABLE).count() == 4
     assert_rows(lake.validation.read(SKIPPED_TABLES).select("job", "table_name"), [("validate", "thigns")] * 2)
