@@ -98,6 +98,10 @@ def _named_type(shape: str) -> T.DataType:
 def _settled(shape: T.DataType, values: DataFrame) -> T.DataType:
     """A type that can be stored, for the variants in ``value``. They are read again only where their shapes clash."""
     value = F.col("value")
+
+    def inner(kind: T.DataType, parts: Column) -> T.DataType:
+        return _settled(kind, values.select(parts.alias("value")) if "variant" in kind.simpleString() else values)
+
     if isinstance(shape, T.VariantType):
         kind = F.regexp_extract(F.schema_of_variant(value), "^(OBJECT|ARRAY|VOID)", 1).alias("kind")
         kinds = values.groupBy(kind).agg(F.count("*"), F.schema_of_variant_agg(value)).where("kind != 'VOID'")
@@ -105,11 +109,10 @@ def _settled(shape: T.DataType, values: DataFrame) -> T.DataType:
         return _settled(_named_type(found), values) if commonest else T.StringType()
     if isinstance(shape, T.StructType):
         members = value.try_cast("map<string, variant>")
-        own = {field.name: values.select(members[field.name].alias("value")) for field in shape}
-        fields = [T.StructField(field.name, _settled(field.dataType, own[field.name])) for field in shape]
+        fields = [T.StructField(field.name, inner(field.dataType, members[field.name])) for field in shape]
         return T.StructType(fields) if fields else T.StringType()
     if isinstance(shape, T.ArrayType):
-        return T.ArrayType(_settled(shape.elementType, values.select(F.explode(json_elements(value)).alias("value"))))
+        return T.ArrayType(inner(shape.elementType, F.explode(json_elements(value))))
     if isinstance(shape, T.DecimalType) and (shape.scale or shape.precision <= _BIGINT_DIGITS):
         return T.DoubleType()
     return T.StringType() if isinstance(shape, T.NullType) else shape
