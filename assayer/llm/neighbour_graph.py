@@ -4,7 +4,8 @@ A neighbour's neighbour is likely to be a neighbour. So, starting from random li
 every node's neighbours onto it, introduces those neighbours to each other, and lets each node keep its best links.
 
 Nodes are dealt into blocks of bounded size. A vector travels to a block once, however many nodes there point to it,
-and a node takes a bounded number of links back, so a hub weighs on no task.
+and a node takes a bounded number of links back, so a hub weighs on no task. Links need only rough scores, so vectors
+travel with one byte for each component; a search scores the original ones.
 """
 
 from __future__ import annotations
@@ -15,16 +16,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from assayer.llm.batches import named, prepare_workers
 from assayer.operators.ordering import running_totals
 from assayer.session import pin
 
+# A block has at most so many nodes, and fewer if the vectors of their neighbours could take more than so many bytes.
 BLOCK_NODES = 4096
+BLOCK_BYTES = 64 << 20
 
 # Descent stops early once fewer than this share of the links are new.
 SETTLED_SHARE = 0.01
 
+_LARGEST_CODE = 127
 _PIVOTS_AT_ONCE = 16
 
 
@@ -32,9 +37,11 @@ def usable_vectors(frame: DataFrame, key: str, vector: str) -> DataFrame:
     """``id`` and ``vector`` of the rows that take part.
 
     Null ids do not, nor vectors that are null, empty, zero, or hold a null or non-finite component. An id with
-    several rows counts once, with the vector that sorts last.
+    several rows counts once, with the vector that sorts last. Floats stay floats, and other numbers become doubles.
     """
     values = named(vector)
+    if frame.select(values).schema[0].dataType.elementType != FloatType():
+        values = values.cast("array<double>")
     is_finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
     usable = frame.where(named(key).isNotNull() & is_finite & F.exists(values, lambda value: value != 0))
     return usable.groupBy(named(key).alias("id")).agg(F.max(values).alias("vector"))
@@ -46,7 +53,7 @@ def resized(vector: str, dimensions: int) -> Column:
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def top_scoring(rows: DataFrame, owner: str, item: str, limit: int) -> DataFrame:
@@ -105,13 +112,18 @@ class NeighbourGraph:
         the rows alone, not on their order or partitioning.
         """
         nodes = pin(_numbered_nodes(usable_vectors(vectors, key, vector), most_results + 1))
-        size, dimensions = nodes.select(F.count("*"), F.zeroifnull(F.max(F.array_size("vector")))).first()
+        longest = F.zeroifnull(F.max(F.array_size("vector")))
+        size, dimensions, highest_peak = nodes.select(F.count("*"), longest, F.max(_peak())).first()
         nodes = nodes.withColumn("vector", resized("vector", dimensions))
-        blocks = max(size // BLOCK_NODES + 1, 2 * vectors.sparkSession.sparkContext.defaultParallelism)
+        blocks = max(
+            size // BLOCK_NODES + 1,
+            2 * degree * size * dimensions // BLOCK_BYTES + 1,
+            vectors.sparkSession.sparkContext.defaultParallelism,
+        )
 
-        edges = _random_edges(nodes, size, degree)
+        edges, coded = _random_edges(nodes, size, degree), _quantised(nodes, highest_peak)
         for _ in range(rounds):
-            offered = _introductions(_both_ways(edges, degree), nodes, blocks, degree)
+            offered = _introductions(_both_ways(edges, degree), coded, blocks, degree)
             edges = pin(merge_best(edges, offered, "node", "neighbour", degree).drop("rank"))
             if edges.where("is_new").count() <= SETTLED_SHARE * size * degree:
                 break
@@ -126,6 +138,19 @@ def _numbered_nodes(usable: DataFrame, ids_per_node: int) -> DataFrame:
     return running_totals(distinct, [], ["least"], ["nodes"]).selectExpr("nodes_upto - 1 AS node", "vector", "ids")
 
 
+def _peak() -> Column:
+    """The size of a vector's largest component."""
+    return F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
+
+
+def _quantised(nodes: DataFrame, highest_peak: float | None) -> DataFrame:
+    """Each node as ``member``. Its ``codes`` times its ``scale`` are about its vector, up to a factor common to all."""
+    peak = F.col("peak")
+    codes = F.transform("vector", lambda value: F.rint(value / peak * _LARGEST_CODE).cast("tinyint")).alias("codes")
+    scale = (peak / highest_peak).cast("float").alias("scale")
+    return nodes.withColumn("peak", _peak()).select(F.col("node").alias("member"), codes, scale)
+
+
 def _random_edges(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     """Links without a score, which give way to any scored one."""
     draws = nodes.select("node", F.explode(F.sequence(F.lit(1), F.lit(degree))).alias("draw"))
@@ -140,12 +165,12 @@ def _both_ways(edges: DataFrame, degree: int) -> DataFrame:
     return edges.unionByName(top_scoring(turned, "node", "neighbour", degree).drop("rank")).drop("score")
 
 
-def _introductions(neighbourhoods: DataFrame, nodes: DataFrame, blocks: int, degree: int) -> DataFrame:
+def _introductions(neighbourhoods: DataFrame, coded: DataFrame, blocks: int, degree: int) -> DataFrame:
     """Scored links between nodes that are neighbours of the same node."""
     members = neighbourhoods.withColumn("block", F.col("node") % blocks)
     needed = members.selectExpr("block AS destination", "neighbour AS member").distinct()
-    vectors = needed.join(nodes.selectExpr("node AS member", "vector"), "member")
-    prepare_workers(nodes.sparkSession)
+    vectors = needed.join(coded, "member")
+    prepare_workers(coded.sparkSession)
     return (
         members.groupBy("block")
         .cogroup(vectors.groupBy("destination"))
@@ -157,7 +182,8 @@ def _introduce(members: pa.Table, vectors: pa.Table, degree: int) -> pa.Table:
     """In each neighbourhood of a block, offers every member the best other member that it has not met there yet."""
     members = members.sort_by([("node", "ascending"), ("neighbour", "ascending")])
     vectors = vectors.sort_by("member")
-    names, matrix = vectors["member"].to_numpy(), as_matrix(vectors["vector"].combine_chunks())
+    names, scales = vectors["member"].to_numpy(), vectors["scale"].to_numpy()
+    codes = as_matrix(vectors["codes"].combine_chunks())
 
     # One padded row for each neighbourhood, holding its members' rows in the matrix.
     columns = places_in_runs(members["node"].to_numpy())
@@ -170,7 +196,8 @@ def _introduce(members: pa.Table, vectors: pa.Table, degree: int) -> pa.Table:
     partners, scores = np.empty_like(seats), np.empty(seats.shape)
     for start in range(0, len(seats), _PIVOTS_AT_ONCE):
         some = slice(start, start + _PIVOTS_AT_ONCE)
-        seated, old, present = seats[some], is_old[some], matrix[seats[some]]
+        seated, old = seats[some], is_old[some]
+        present = codes[seated] * scales[seated, None]
         is_barred = (seated[:, :, None] == seated[:, None]) | (seated < 0)[:, None] | old[:, :, None] & old[:, None]
         products = np.where(is_barred, -np.inf, present @ present.transpose(0, 2, 1))
         best = products.argmax(axis=2)

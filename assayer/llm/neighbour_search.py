@@ -27,6 +27,9 @@ from assayer.llm.neighbour_graph import (
 from assayer.operators.lookups import Lookup
 from assayer.session import pin
 
+# Up to so many open nodes, of three numbers each, are broadcast, which spares a step the shuffle of all links.
+BROADCAST_OPEN_NODES = 300_000
+
 _PAIRS_AT_ONCE = 512
 
 
@@ -58,9 +61,13 @@ def nearest_neighbours(
     beam = found.limit(0)
     while True:
         beam = pin(merge_best(beam, found, "query_id", "node", width).withColumns(progress))
-        if beam.where("is_open").isEmpty():
+        frontier = beam.where("is_open").select("query_id", "node", "floor")
+        open_nodes = frontier.count()
+        if not open_nodes:
             return _results(graph, beam, k, skip_own_id)
-        probes = beam.where("is_open").join(graph.links, "node").groupBy("query_id").agg(*reached)
+        if open_nodes <= BROADCAST_OPEN_NODES:
+            frontier = F.broadcast(frontier)
+        probes = graph.links.join(frontier, "node").groupBy("query_id").agg(*reached)
         found = _scored(_by_block(probes.join(asked, "query_id"), graph), blocks, graph, width)
 
 
@@ -91,24 +98,22 @@ def _usable_queries(graph: NeighbourGraph, queries: DataFrame, k: int, key: str,
     if k > graph.most_results:
         raise ValueError(f"This graph was built for at most {graph.most_results} results")
     usable = usable_vectors(queries, key, vector).where(F.lit(graph.size > 0))
-    fitted = resized("vector", graph.dimensions).cast("array<double>")
-    return pin(usable.select(F.col("id").alias("query_id"), fitted.alias("vector")))
+    return pin(usable.select(F.col("id").alias("query_id"), resized("vector", graph.dimensions).alias("vector")))
 
 
 def _packed_blocks(graph: NeighbourGraph) -> DataFrame:
     """One row for each block, whose ``vector`` is those of its nodes end to end."""
     in_order = F.sort_array(F.collect_list(F.struct("node", "vector")))["vector"]
     by_block = graph.nodes.groupBy((F.col("node") % graph.blocks).alias("block"))
-    return pin(by_block.agg(F.flatten(in_order).cast("array<double>").alias("vector")))
+    return pin(by_block.agg(F.flatten(in_order).alias("vector")))
 
 
 def _entry_probes(graph: NeighbourGraph, asked: DataFrame, width: int) -> DataFrame:
     """Enough different ``candidates`` to fill each query's beam."""
-    size = max(graph.size, 1)
-    count, offset = min(width, size), F.pmod(F.xxhash64("vector"), F.lit(size))
+    size, content = max(graph.size, 1), F.xxhash64(F.col("vector").cast("array<double>"))
+    count, offset = min(width, size), F.pmod(content, F.lit(size))
     steps = F.sequence(offset, offset + (count - 1) * (size // count), F.lit(size // count))
-    homes = graph.nodes.select(F.xxhash64(F.col("vector").cast("array<double>")).alias("content"), "node")
-    placed = Lookup(homes, ["content"]).join(asked, "left", on=[F.xxhash64("vector")])
+    placed = Lookup(graph.nodes.select(content.alias("content"), "node"), ["content"]).join(asked, "left", on=[content])
     entries = F.array_compact(F.array_append(F.transform(steps, lambda step: step % size), F.col("node")))
     return placed.select("query_id", "vector", entries.alias("candidates"), F.lit(-np.inf).alias("floor"))
 
@@ -127,8 +132,8 @@ def _by_block(probes: DataFrame, graph: NeighbourGraph) -> DataFrame:
         travellers = batch.select(["query_id", "vector", "floor"]).take(rows)
         return [travellers.append_column("block", pa.array(visited)).append_column("candidates", candidates)]
 
-    columns = "vector array<double>, floor double, block bigint, candidates array<bigint>"
-    return map_batches(probes, split, f"{_query_column(probes)}, {columns}")
+    columns = f"{_declared(probes, 'query_id', 'vector', 'floor')}, block bigint, candidates array<bigint>"
+    return map_batches(probes, split, columns)
 
 
 def _scored(probes: DataFrame, blocks: DataFrame, graph: NeighbourGraph, limit: int) -> DataFrame:
@@ -144,18 +149,19 @@ def _scored(probes: DataFrame, blocks: DataFrame, graph: NeighbourGraph, limit:
             is_probe = batch["floor"].is_valid().to_numpy(zero_copy_only=False)
             for start, end in pairwise(np.union1d([0, len(batch)], np.flatnonzero(~is_probe))):
                 if not is_probe[start]:
-                    matrix, start = batch["vector"][start].values.to_numpy().reshape(-1, dimensions), start + 1
+                    matrix = batch["vector"][start].values.to_numpy().astype(float).reshape(-1, dimensions)
+                    start += 1
                 if start < end:
                     yield _score_probes(batch[start:end], matrix, block_count, limit)
 
     both = probes.unionByName(blocks, allowMissingColumns=True)
     ordered = both.repartition("block").sortWithinPartitions("block", F.col("floor").isNotNull())
-    return ordered.mapInArrow(score, f"{_query_column(probes)}, node bigint, score double")
+    return ordered.mapInArrow(score, f"{_declared(probes, 'query_id')}, node bigint, score double")
 
 
 def _score_probes(probes: pa.RecordBatch, matrix: np.ndarray, blocks: int, limit: int) -> pa.RecordBatch:
     nodes, owners = probes["candidates"].flatten().to_numpy(), owners_of(sizes_of(probes["candidates"]))
-    vectors, places, scores = as_matrix(probes["vector"]), nodes // blocks, np.empty(len(nodes))
+    vectors, places, scores = as_matrix(probes["vector"]).astype(float), nodes // blocks, np.empty(len(nodes))
     for start in range(0, len(nodes), _PAIRS_AT_ONCE):
         some = slice(start, start + _PAIRS_AT_ONCE)
         scores[some] = np.einsum("ij,ij->i", matrix.take(places[some], axis=0), vectors.take(owners[some], axis=0))
@@ -165,8 +171,8 @@ def _score_probes(probes: pa.RecordBatch, matrix: np.ndarray, blocks: int, limit
     return pa.record_batch({"query_id": query_ids, "node": nodes[kept], "score": scores[kept]})
 
 
-def _query_column(frame: DataFrame) -> str:
-    return f"query_id {frame.schema['query_id'].dataType.simpleString()}"
+def _declared(frame: DataFrame, *names: str) -> str:
+    return ", ".join(f"{name} {frame.schema[name].dataType.simpleString()}" for name in names)
 
 
 def _results(graph: NeighbourGraph, beam: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
