@@ -6,7 +6,9 @@ yet, and travels to the blocks where they lead to be scored there. Neither graph
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.llm.batches import as_lists, map_batches, owners_of, sizes_of
+from assayer.llm.fitting import bounded_sample
 from assayer.llm.neighbour_graph import (
     NeighbourGraph,
     as_matrix,
@@ -27,12 +30,29 @@ from assayer.llm.neighbour_graph import (
 from assayer.operators.lookups import Lookup
 from assayer.session import pin
 
+log = logging.getLogger(__name__)
+
+# From the probes of one block, its vectors, the number of blocks and a limit to each probe's best nodes.
+_Scorer = Callable[[pa.RecordBatch, np.ndarray, int, int], pa.RecordBatch]
+
 # Up to so many open nodes, of three numbers each, are broadcast, which spares a step the shuffle of all links.
 BROADCAST_OPEN_NODES = 300_000
 
 _PAIRS_AT_ONCE = 512
 
 
+@dataclass(frozen=True)
+class RecallTarget:
+    """The ``recall`` to reach, measured against brute force on a sample of at most ``queries`` queries.
+
+    A search that has not reached it with a beam of ``widest_beam`` nodes logs a warning and returns what it found.
+    """
+
+    recall: float = 0.92
+    queries: int = 200
+    widest_beam: int = 3_200
+
+
 def nearest_neighbours(
     graph: NeighbourGraph,
     queries: DataFrame,
@@ -41,54 +61,76 @@ def nearest_neighbours(
     vector: str = "embedding",
     beam_width: int = 100,
     skip_own_id: bool = True,
+    target: RecallTarget | None = RecallTarget(),
 ) -> DataFrame:
     """Each usable query's ``k`` nearest rows found, or all if there are fewer.
 
     Columns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go to
     the lesser id, and ``skip_own_id`` leaves out the row with the query's id. A query starts from nodes spread over
     the graph, and from its own vector's node if there is one. It ends once it has followed the links of all its
-    results. A greater ``beam_width`` raises the recall.
+    results. A fixed effort finds less as collections grow, so while the ``target`` is missed, all queries search
+    again with a beam twice as wide, and follow twice as many of its nodes to the end.
     """
     asked, blocks = _usable_queries(graph, queries, k, key, vector), _packed_blocks(graph)
-    width, of_query = max(beam_width, k + 1), Window.partitionBy("query_id")
+    width, settled = max(beam_width, k + 1), k + 1
+    while True:
+        found = _results(graph, _greedy_search(graph, asked, blocks, width, settled), k, skip_own_id)
+        if target is None or width >= graph.size:
+            return found
+        found = pin(found)
+        recall = _recall(graph, bounded_sample(asked, target.queries), blocks, found, k, skip_own_id)
+        if recall >= target.recall or width >= target.widest_beam:
+            level = logging.INFO if recall >= target.recall else logging.WARNING
+            log.log(level, "Recall is %.3f with a beam of %d nodes; the target is %.3f", recall, width, target.recall)
+            return found
+        width, settled = min(2 * width, target.widest_beam), 2 * settled
+
+
+def measure_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    found: DataFrame,
+    k: int,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    skip_own_id: bool = True,
+) -> float:
+    """The share of the queries' true ``k`` nearest rows that are among those ``found``; 1 if there are none.
+
+    Every query is scored against every block, so pass a sample of the queries.
+    """
+    return _recall(graph, _usable_queries(graph, queries, k, key, vector), _packed_blocks(graph), found, k, skip_own_id)
+
+
+def _greedy_search(graph: NeighbourGraph, asked: DataFrame, blocks: DataFrame, width: int, settled: int) -> DataFrame:
+    """Each query's beam of ``width`` nodes, once the links of the best ``settled`` have all been followed."""
+    of_query = Window.partitionBy("query_id")
     reached = F.flatten(F.collect_list("neighbours")).alias("candidates"), F.max("floor").alias("floor")
     progress = {
-        "is_open": F.col("is_new") & F.max(F.col("is_new") & (F.col("rank") <= k + 1)).over(of_query),
+        "is_open": F.col("is_new") & F.max(F.col("is_new") & (F.col("rank") <= settled)).over(of_query),
         "floor": F.min("score").over(of_query),
     }
 
-    found = _scored(_by_block(_entry_probes(graph, asked, width), graph), blocks, graph, width)
+    found = _scored(_by_block(_entry_probes(graph, asked, width), graph), blocks, graph, _score_candidates, width)
     beam = found.limit(0)
     while True:
         beam = pin(merge_best(beam, found, "query_id", "node", width).withColumns(progress))
         frontier = beam.where("is_open").select("query_id", "node", "floor")
         open_nodes = frontier.count()
         if not open_nodes:
-            return _results(graph, beam, k, skip_own_id)
+            return beam
         if open_nodes <= BROADCAST_OPEN_NODES:
             frontier = F.broadcast(frontier)
         probes = graph.links.join(frontier, "node").groupBy("query_id").agg(*reached)
-        found = _scored(_by_block(probes.join(asked, "query_id"), graph), blocks, graph, width)
+        found = _scored(_by_block(probes.join(asked, "query_id"), graph), blocks, graph, _score_candidates, width)
 
 
-def measure_recall(
-    graph: NeighbourGraph,
-    queries: DataFrame,
-    found: DataFrame,
-    k: int,
-    key: str = "vec_id",
-    vector: str = "embedding",
-    skip_own_id: bool = True,
+def _recall(
+    graph: NeighbourGraph, asked: DataFrame, blocks: DataFrame, found: DataFrame, k: int, skip_own_id: bool
 ) -> float:
-    """The share of the queries' true ``k`` nearest rows that are among those ``found``; 1 if there are none.
-
-    Every query is scored against every block, so pass a sample of the queries.
-    """
     block = F.explode(F.sequence(F.lit(0), F.lit(max(min(graph.blocks, graph.size) - 1, 0))).cast("array<bigint>"))
-    all_nodes = F.sequence("block", F.lit(max(graph.size - 1, 0)), F.lit(graph.blocks))
-    visits = _usable_queries(graph, queries, k, key, vector).withColumn("block", block)
-    probes = visits.withColumns({"candidates": all_nodes, "floor": F.lit(-np.inf)})
-    nearest = top_scoring(_scored(probes, _packed_blocks(graph), graph, k + 1), "query_id", "node", k + 1)
+    probes = asked.withColumn("block", block).withColumn("floor", F.lit(-np.inf))
+    nearest = top_scoring(_scored(probes, blocks, graph, _score_block, k + 1), "query_id", "node", k + 1)
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     compared = _results(graph, nearest, k, skip_own_id).join(hits, ["query_id", "vec_id"], "left")
     return compared.select(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
@@ -136,8 +178,8 @@ def _by_block(probes: DataFrame, graph: NeighbourGraph) -> DataFrame:
     return map_batches(probes, split, columns)
 
 
-def _scored(probes: DataFrame, blocks: DataFrame, graph: NeighbourGraph, limit: int) -> DataFrame:
-    """``query_id``, ``node`` and ``score`` of each probe's ``limit`` best candidates that reach its floor.
+def _scored(probes: DataFrame, blocks: DataFrame, graph: NeighbourGraph, scorer: _Scorer, limit: int) -> DataFrame:
+    """``query_id``, ``node`` and ``score`` of the ``limit`` best nodes that ``scorer`` finds for each probe.
 
     A block's vectors sort ahead of its probes, which then stream past them, so a popular block needs no more memory.
     """
@@ -152,14 +194,27 @@ def _scored(probes: DataFrame, blocks: DataFrame, graph: NeighbourGraph, limit:
                     matrix = batch["vector"][start].values.to_numpy().astype(float).reshape(-1, dimensions)
                     start += 1
                 if start < end:
-                    yield _score_probes(batch[start:end], matrix, block_count, limit)
+                    yield scorer(batch[start:end], matrix, block_count, limit)
 
     both = probes.unionByName(blocks, allowMissingColumns=True)
     ordered = both.repartition("block").sortWithinPartitions("block", F.col("floor").isNotNull())
     return ordered.mapInArrow(score, f"{_declared(probes, 'query_id')}, node bigint, score double")
 
 
-def _score_probes(probes: pa.RecordBatch, matrix: np.ndarray, blocks: int, limit: int) -> pa.RecordBatch:
+def _score_block(probes: pa.RecordBatch, matrix: np.ndarray, blocks: int, limit: int) -> pa.RecordBatch:
+    """Looks at all nodes of the block."""
+    places, scores = [], []
+    for vector in as_matrix(probes["vector"]).astype(float):
+        products = np.einsum("ij,j->i", matrix, vector)
+        places.append(np.argsort(-products, kind="stable")[:limit].copy())
+        scores.append(products[places[-1]])
+    query_ids = probes["query_id"].take(owners_of(list(map(len, places))))
+    nodes = np.concatenate(places) * blocks + probes["block"][0].as_py()
+    return pa.record_batch({"query_id": query_ids, "node": nodes, "score": np.concatenate(scores)})
+
+
+def _score_candidates(probes: pa.RecordBatch, matrix: np.ndarray, blocks: int, limit: int) -> pa.RecordBatch:
+    """Looks at each probe's ``candidates``, and leaves out those below its ``floor``."""
     nodes, owners = probes["candidates"].flatten().to_numpy(), owners_of(sizes_of(probes["candidates"]))
     vectors, places, scores = as_matrix(probes["vector"]).astype(float), nodes // blocks, np.empty(len(nodes))
     for start in range(0, len(nodes), _PAIRS_AT_ONCE):

@@ -5,7 +5,7 @@ import pytest
 
 from assayer.llm import queries
 from assayer.llm.neighbour_graph import NeighbourGraph
-from assayer.llm.neighbour_search import measure_recall, nearest_neighbours
+from assayer.llm.neighbour_search import RecallTarget, measure_recall, nearest_neighbours
 from assayer.operators.frames import local_frame
 from tests.comparison import assert_rows
 from tests.llm.samples import with_clashing_columns
@@ -42,7 +42,7 @@ def test_a_sparse_graph_finds_most_neighbours_among_clusters_and_a_flood_of_copi
     vectors = dict(enumerate(chance.permutation(np.vstack([clustered, clustered[[0] * 700]])).tolist()))
     table = embeddings(spark, vectors.items())
     graph, asked = NeighbourGraph.build(table, degree=12, rounds=3, most_results=10), table.where("vec_id < 100")
-    found = nearest_neighbours(graph, asked, 10, beam_width=24)
+    found = nearest_neighbours(graph, asked, 10, beam_width=24, target=None)
     share = recall(found.collect(), brute_force(vectors, range(100), 10))
     assert share >= 0.9
     assert measure_recall(graph, asked, found, 10) == pytest.approx(share)
@@ -50,6 +50,20 @@ def test_a_sparse_graph_finds_most_neighbours_among_clusters_and_a_flood_of_copi
         nearest_neighbours(graph, asked, 11)
 
 
+def test_a_search_widens_until_it_reaches_its_recall_or_says_that_it_did_not(spark, caplog):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(40, 16)).tolist()))
+    table = embeddings(spark, vectors.items())
+    poor_graph, expected = NeighbourGraph.build(table, degree=1, rounds=0), list(brute_force(vectors, vectors, 2))
+
+    narrow = nearest_neighbours(poor_graph, table, 2, beam_width=20, target=RecallTarget(0.95, widest_beam=20))
+    share = recall(narrow.collect(), expected)
+    assert share < 0.95
+    assert f"Recall is {share:.3f}" in caplog.text
+
+    widened = nearest_neighbours(poor_graph, table, 2, beam_width=20, target=RecallTarget(0.95))
+    assert recall(widened.collect(), expected) >= 0.95
+
+
 def test_the_embeddings_table_reaches_the_recall_with_exact_scores(spark, data_dir):
     vectors = dict(queries.read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").collect())
     expected = list(brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20))
