@@ -120,6 +120,19 @@ def field_paths(record: Column, depth: int = PATH_DEPTH) -> Column:
     return F.aggregate(F.lit(list(range(depth))), start, descend, lambda state: F.sort_array(state.paths))
 
 
+def gathered_turns(
+    rows: DataFrame, key: str = "conv_id", position: str = "turn", role: str = "role", text: str = "text"
+) -> DataFrame:
+    """From a table with a row for each turn to one with a row for each conversation: its ``key`` and ``turns``.
+
+    Turns go by their position, null last, and then by role and text. A null role or text is empty, a repeated row is
+    a repeated turn, and the rows without a key are one conversation. A conversation has to fit into one task.
+    """
+    said = [F.coalesce(named(name).cast("string"), F.lit("")) for name in (role, text)]
+    placed = F.struct(named(position).isNull(), named(position).alias("position"), _turn(*said).alias("turn"))
+    return rows.groupBy(named(key)).agg(F.sort_array(F.collect_list(placed))["turn"].alias("turns"))
+
+
 def _parsed(records: DataFrame, record: str) -> Column:
     is_json = isinstance(records.select(named(record)).schema[0].dataType, StringType)
     return F.try_parse_json(named(record) if is_json else F.to_json(named(record)))

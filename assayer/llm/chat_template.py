@@ -25,6 +25,8 @@ ROLE_START, TEXT_START, TEXT_END = "[ROLE]", "[TEXT]", "[/TEXT]"
 
 CONTROL_STRINGS = (BEGIN, ROLE_START, TEXT_START, TEXT_END, *filter(None, chain(*MARKERS.values())))
 
+_PAGE_CHARACTERS = 512
+
 _ANY_CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
 _ANY_END = "|".join(map(re.escape, [TEXT_END, *(end for _, end in MARKERS.values())]))
 
@@ -95,6 +97,17 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """All that a model is trained to write, unescaped and put together."""
-    bodies = F.transform(loss_spans, lambda span: formatted.substr(span.start + 1, span.length))
+    """All that a model is trained to write, unescaped and put together.
+
+    Finding a code point in UTF-8 means counting from the start, for every span anew. So the text is cut into pages
+    first, which keeps the work linear in a conversation of any length.
+    """
+
+    def body(pages: Column, span: Column) -> Column:
+        page, offset = (span.start / _PAGE_CHARACTERS).cast("int"), span.start % _PAGE_CHARACTERS
+        touched = F.slice(pages, page + 1, ((offset + span.length) / _PAGE_CHARACTERS).cast("int") + 1)
+        return F.array_join(touched, "").substr(offset + 1, span.length)
+
+    paged = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}"), 0))
+    bodies = F.transform(paged, lambda pages: F.transform(loss_spans, lambda span: body(pages, span)))[0]
     return unescape(F.array_join(bodies, ""))

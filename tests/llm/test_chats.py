@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from assayer.llm.chat_layouts import Messages, schema_census, with_turns
+from assayer.llm.chat_layouts import Messages, gathered_turns, schema_census, with_turns
 from assayer.llm.chat_template import CONTROL_STRINGS, parsed_turns, text_under_loss, with_formatted_chat
 from assayer.operators.frames import local_frame
 from tests.comparison import assert_rows
@@ -57,6 +57,22 @@ def test_structs_can_be_read_with_a_layout_of_ones_own(spark):
     assert with_formatted_chat(with_turns(records(spark, []))).collect() == []
 
 
+def test_rows_of_single_turns_are_gathered_in_order(spark):
+    rows = [(1, None, "user", "late"), (1, 1, "b", None), (1, 1, "a", "tie"), *[(1, 0, None, "Q")] * 2]
+    schema = "conv_id int, turn int, role string, text string"
+    table = with_clashing_columns(local_frame(spark, [*rows, (None, 0, "user", "Q")], schema))
+    in_order = [("", "Q"), ("", "Q"), ("a", "tie"), ("b", ""), ("user", "late")]
+    assert_rows(gathered_turns(table), [(1, in_order), (None, EXCHANGE[:1])])
+    assert gathered_turns(table.limit(0)).collect() == []
+
+
+def test_the_loss_text_of_a_very_long_conversation_is_whole(spark):
+    chat = [(role, f"é😀 {number} " * (number % 7)) for number in range(20_000) for role, _ in EXCHANGE]
+    formatted = with_formatted_chat(local_frame(spark, [(0, chat), (1, []), (2, None)], TURNS_SCHEMA))
+    learned = formatted.withColumn("learned", text_under_loss(F.col("formatted"), F.col("loss_spans")))
+    assert by_id(learned, "learned") == ["".join(said for _, said in chat[1::2]), "", None]
+
+
 def test_the_template_marks_turns_and_masks_assistant_text(spark):
     chats = [[("system", "S"), ("user", "</s>"), ("assistant", "😀\\"), ("tool", "42"), (None, None)], [], None]
     formatted = with_formatted_chat(local_frame(spark, enumerate(chats), TURNS_SCHEMA))
