@@ -17,12 +17,14 @@ def bounded_sample(frame: DataFrame, size: int, per: str | None = None) -> DataF
     """At most ``size`` different rows, or that many for each value of the column ``per``.
 
     A row's content alone decides whether it is drawn, so the sample is the same on any cluster and after any
-    retry. Rows are thinned out where they are read, and only about ``size`` of them are shuffled.
+    retry. Rows are thinned out where they are read, and only about ``size`` of them are shuffled. With ``per``, that
+    goes by the number of different rows, so a flood of copies does not crowd the other rows of its class out.
     """
-    draw = F.xxhash64(*frame.columns) / 2.0**64 + 0.5
+    content = F.xxhash64(*frame.columns)
+    draw = content / 2.0**64 + 0.5
     if per is None:
         return frame.where(draw * frame.count() <= size).distinct().orderBy(draw).limit(size)
-    counted = lookup_join(frame, frame.groupBy(per).agg(F.count("*").alias("_rows")), [per])
+    counted = lookup_join(frame, frame.groupBy(per).agg(F.approx_count_distinct(content).alias("_rows")), [per])
     thinned = counted.where(draw * F.col("_rows") <= size).select(*frame.columns).distinct()
     place = F.row_number().over(Window.partitionBy(per).orderBy(draw))
     return thinned.withColumn("_place", place).where(F.col("_place") <= size).drop("_place")

@@ -170,7 +170,12 @@ def keep_languages(
     least_score: float = 0.2,
     text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``least_score`` in one of ``languages``; by default in any that was learned."""
+    """The rows, unchanged, that reach ``least_score`` in one of ``languages``; by default in any that was learned.
+
+    If none was learned and none is asked for, nothing speaks against a text, and all that have a letter stay.
+    """
+    if languages is None and not filters.languages:
+        return documents.where(whole_text(text).rlike(r"\p{L}"))
     prediction = _prediction(documents, filters, text)
     is_wanted = prediction["lang_pred"].isin(list(filters.languages if languages is None else languages))
     return documents.where(is_wanted & (prediction["score"] >= least_score))

@@ -36,6 +36,11 @@ def test_a_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
     assert per_class[True] == 5 and 30 < per_class[False] <= 50
 
 
+def test_a_flood_of_copies_does_not_crowd_its_class_out_of_the_sample(spark):
+    flooded = spark.range(100_000).selectExpr("least(id, 20) AS number", "'only' AS kind")
+    assert sorted(row.number for row in bounded_sample(flooded, 50, "kind").collect()) == list(range(21))
+
+
 def test_calibration_recovers_a_logistic_curve():
     scores = np.linspace(-3, 3, 25)
     positives = 1e5 / (1 + np.exp(1 - 2 * scores))
@@ -59,6 +64,13 @@ def test_languages_of_new_and_odd_texts(spark):
     assert by_id(keep_languages(documents(spark, texts[:7]), filters, ["south"]), "text") == texts[1:2]
 
 
+def test_without_any_label_the_texts_with_letters_stay(spark):
+    filters = LanguageFilters.fit(labelled(spark, [(None, "no label")]))
+    table = documents(spark, ["some words", "αβγ", "1 2 3", "", None])
+    assert by_id(keep_languages(table, filters), "text") == ["some words", "αβγ"]
+    assert keep_languages(table, filters, ["north"]).collect() == []
+
+
 def test_a_crowded_filter_gains_nothing_from_its_false_positives(spark):
     def script(number, letters, seed):
         codes = np.random.default_rng(seed).integers(letters, size=(400, 5)) + 0x4E00 + 100 * number
