@@ -24,7 +24,7 @@ from assayer.sources.folders import literal_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learns the languages from ``lang`` where it is set, and drops texts that are null, lack letters or fit none.
 
-    If no row has a ``lang``, there is no language to fit and all rows go.
+    If no row has a ``lang``, there is no language to hold a text against, and all texts with a letter stay.
     """
     return keep_languages(docs, LanguageFilters.fit(docs))
 
