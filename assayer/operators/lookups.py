@@ -34,6 +34,11 @@ class Lookup:
         self.frame = pin(frame)
         self.bytes, self.has_null_key = _measure(self.frame, self.keys)
 
+    def is_small(self) -> bool:
+        """Whether the frame may be broadcast."""
+        limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.bytes <= int(limit)
+
     def join(self, rows: DataFrame, how: str = "inner", on: Sequence[Column] | None = None) -> DataFrame:
         """``rows`` with the lookup's other columns added; ``how`` is any left or inner join type.
 
@@ -46,7 +51,7 @@ class Lookup:
         pairs = zip(sought, map(F.col, twins), strict=True)
         condition = [key.eqNullSafe(twin) if self.has_null_key else key == twin for key, twin in pairs]
 
-        if self.bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        if self.is_small():
             lookup = F.broadcast(lookup)
         elif not rows.isStreaming:
             row_salt, lookup_salt = _salt_hot_keys(rows, sought, lookup, twins)
