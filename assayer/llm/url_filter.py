@@ -1,45 +1,26 @@
 """Allow or block URLs: by rules where one fits, and elsewhere by how much a URL resembles those that rules decided.
 
-Two character Markov models are counted, one on allowed URLs and one on blocked ones. Their order varies: a long
-context is kept only where it is frequent, and Witten-Bell smoothing blends it with the shorter ones. The difference
-of a URL's log-likelihoods, per character, is calibrated into a probability on URLs that the models did not see.
+Two variable-order character Markov models are counted, one on allowed URLs and one on blocked ones. The difference of
+a URL's log-likelihoods, per character, is calibrated into a probability on URLs that the models did not see.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.batches import (
-    CACHED_BYTES,
-    apply_to_column,
-    borders_of,
-    flat_bytes,
-    map_batches,
-    named,
-    sizes_of,
-    slices,
-    whole_text,
-    with_results,
-)
+from assayer.llm.batches import named, whole_text, with_results
 from assayer.llm.fitting import Calibration
+from assayer.llm.markov import MarkovPair
 from assayer.session import pin
 
 ALLOW, BLOCK = "allow", "block"
-
-# A context holds up to four characters. With nine bits for each, an n-gram is its own exact key.
-LONGEST_GRAM = 5
 CALIBRATE_EVERY = 5
 
-_SYMBOL_BITS = 9
-_SYMBOLS = _END = 257
-_COUNTED_BYTES = 1 << 20
 _SMALL_LETTERS = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -80,93 +61,33 @@ def with_rule_verdicts(pages: DataFrame, rules: Sequence[UrlRule], url: str = "u
     return with_results(parsed, F.coalesce(*map(outcome, ranked), undecided))
 
 
-def _grams(urls: pa.Array) -> Iterator[np.ndarray]:
-    """For each length, the key of the n-gram that ends at each UTF-8 byte of the URLs, and at each one's end.
-
-    The end symbol also pads the start. The last symbol is lowest, so shifting it out leaves the key of the context.
-    """
-    data, borders = flat_bytes(urls)
-    grams = symbols = np.insert(data.astype(np.int64) + 1, borders[1:], _END)
-    padding = 0
-    yield symbols
-    for _ in range(1, LONGEST_GRAM):
-        padding = padding << _SYMBOL_BITS | _END
-        grams = np.roll(np.where(symbols == _END, padding, grams), 1) << _SYMBOL_BITS | symbols
-        yield grams
-
-
-class MarkovModel:
-    """The probability of each next character, from counts of n-grams of every length."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        self._grams, self._counts = grams[order], counts[order]
-        self._contexts, self._variety = np.unique(self._grams >> _SYMBOL_BITS, return_counts=True)
-        self._totals = np.diff(borders_of(self._counts)[borders_of(self._variety)])
-
-    def mean_log_likelihoods(self, urls: pa.Array) -> np.ndarray:
-        sizes = sizes_of(urls) + 1
-        probabilities = np.full(sizes.sum(), 1 / _SYMBOLS)
-        for grams in _grams(urls) if len(self._grams) else ():
-            # The nearest key at or below the sought one; place -1 wraps around to a key that cannot match.
-            context = np.searchsorted(self._contexts, grams >> _SYMBOL_BITS, side="right") - 1
-            gram = np.searchsorted(self._grams, grams, side="right") - 1
-            seen, variety = self._counts[gram] * (self._grams[gram] == grams), self._variety[context]
-            blended = (seen + variety * probabilities) / (self._totals[context] + variety)
-            probabilities = np.where(self._contexts[context] == grams >> _SYMBOL_BITS, blended, probabilities)
-        return np.add.reduceat(np.log(probabilities), borders_of(sizes)[:-1]) / sizes
-
-
 @dataclass(frozen=True)
 class UrlModel:
-    allowed: MarkovModel
-    blocked: MarkovModel
+    """The models of allowed and blocked URLs, and the curve from their ratio to the probability of a block."""
+
+    models: MarkovPair
     calibration: Calibration = Calibration()
 
     @classmethod
-    def fit(cls, judged: DataFrame, url: str = "url", verdict: str = "verdict", most_grams: int = 500_000) -> UrlModel:
+    def fit(cls, judged: DataFrame, url: str = "url", verdict: str = "verdict") -> UrlModel:
         """Learns from every different URL whose verdict is allow or block. One in five is kept for calibration.
 
-        The models keep the ``most_grams`` most frequent n-grams. Both classes weigh the same in the calibration,
-        so a rule for one huge host does not tilt the others. If it lacks a class, every URL gets even odds.
+        Both classes weigh the same in the calibration, so a rule for one huge host does not tilt the others. If it
+        lacks a class, every URL gets even odds.
         """
-        decided = judged.where(named(verdict).isin(ALLOW, BLOCK))
-        urls = pin(decided.select(whole_text(url).alias("url"), (named(verdict) == BLOCK).alias("blocked")).distinct())
-        is_held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATE_EVERY)) == 0
-
-        counts = _gram_counts(urls.where(~is_held_out)).where("times > 1")
-        frequent = counts.orderBy(F.desc("times"), "gram", "blocked").limit(most_grams).toArrow()
-        blocked, grams, times = (column.to_numpy() for column in frequent.columns)
-        models = MarkovModel(grams[~blocked], times[~blocked]), MarkovModel(grams[blocked], times[blocked])
+        decided, is_blocked = judged.where(named(verdict).isin(ALLOW, BLOCK)), named(verdict) == BLOCK
+        urls = pin(decided.select(whole_text(url).alias("text"), is_blocked.alias("is_rejected")).distinct())
+        is_held_out, is_rejected = F.pmod(F.xxhash64("text"), F.lit(CALIBRATE_EVERY)) == 0, F.col("is_rejected")
+        models = MarkovPair(urls.where(~is_held_out))
 
         # Ratios per character lie within a few dozen of zero, so their histogram is small at any corpus size.
-        ratios = urls.where(is_held_out).withColumn("ratio", F.round(_log_ratio(urls, cls(*models), "url"), 2))
-        histogram = ratios.groupBy("ratio").agg(F.count_if("blocked"), F.count_if(~F.col("blocked"))).toArrow()
+        ratios = models.with_log_ratio(urls.where(is_held_out), "text").groupBy(F.round("log_ratio", 2).alias("ratio"))
+        histogram = ratios.agg(F.count_if(is_rejected), F.count_if(~is_rejected)).toArrow()
         scores, blocks, allows = (column.to_numpy() for column in histogram.sort_by("ratio").columns)
         if not (blocks.any() and allows.any()):
-            return cls(*models)
+            return cls(models)
         rarer = min(blocks.sum(), allows.sum())
-        return cls(*models, Calibration.fit(scores, blocks / blocks.sum() * rarer, allows / allows.sum() * rarer))
-
-    def log_ratios(self, urls: pa.Array) -> pa.DoubleArray:
-        return pa.array(self.blocked.mean_log_likelihoods(urls) - self.allowed.mean_log_likelihoods(urls))
-
-
-def _gram_counts(urls: DataFrame) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for blocked in False, True:
-            of_class = batch["url"].filter(batch["blocked"].to_numpy(zero_copy_only=False) == blocked)
-            for rows in slices(sizes_of(of_class), _COUNTED_BYTES):
-                for grams in _grams(of_class[rows]):
-                    found, times = np.unique(grams, return_counts=True)
-                    yield pa.record_batch({"blocked": np.full(len(found), blocked), "gram": found, "times": times})
-
-    partial = map_batches(urls, count, "blocked boolean, gram bigint, times bigint")
-    return partial.groupBy("blocked", "gram").agg(F.sum("times").alias("times"))
-
-
-def _log_ratio(pages: DataFrame, model: UrlModel, url: str) -> Column:
-    return apply_to_column(pages.sparkSession, model.log_ratios, whole_text(url), "double", CACHED_BYTES)
+        return cls(models, Calibration.fit(scores, blocks / blocks.sum() * rarer, allows / allows.sum() * rarer))
 
 
 def judge_urls(
@@ -183,7 +104,7 @@ def judge_urls(
     """
     ruled = with_rule_verdicts(pages, rules, url)
     model = model or UrlModel.fit(ruled, url)
-    scored = with_results(ruled, F.struct(_log_ratio(pages, model, url).alias("log_ratio")))
+    scored = model.models.with_log_ratio(ruled, url)
     probability = model.calibration.probability(F.col("log_ratio"))
     verdict = F.coalesce("verdict", F.when(probability > block_above, BLOCK).otherwise(ALLOW))
     return scored.withColumns({"verdict": verdict, "block_probability": probability})

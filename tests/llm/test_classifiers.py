@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from assayer.llm import queries
 from assayer.llm.fitting import Calibration, bounded_sample
 from assayer.llm.language import LanguageFilters, keep_languages, with_language
+from assayer.llm.markov import MarkovModel, MarkovPair, gram_keys
 from assayer.llm.quality import QualityModel, _dual_coordinate_descent, gram_features, with_quality
-from assayer.llm.url_filter import ALLOW, BLOCK, MarkovModel, UrlRule, _grams, judge_urls, with_rule_verdicts
+from assayer.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, with_rule_verdicts
 from assayer.operators.frames import local_frame
 from tests.comparison import assert_rows, run_sql
 from tests.llm.samples import ODD_TEXTS, SYLLABLES, by_id, documents, junk, prose, with_clashing_columns, words
@@ -26,6 +27,10 @@ def pages(spark, urls):
     return with_clashing_columns(local_frame(spark, enumerate(urls), "doc_id int, url string"))
 
 
+def gram_counts(texts):
+    return np.unique(np.concatenate(list(gram_keys(pa.array(texts)))), return_counts=True)
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
     def drawn(partitions, per):
         numbers = spark.range(0, 3000, 1, partitions).selectExpr("id", "id < 5 AS rare")
@@ -166,9 +171,25 @@ def test_the_markov_model_is_witten_bell_smoothing():
         shorter = probability(gram[1:])
         return (counts[gram] + len(following) * shorter) / (sum(following) + len(following)) if following else shorter
 
-    model = MarkovModel(*np.unique(np.concatenate(list(_grams(pa.array(known)))), return_counts=True))
     expected = [np.mean([math.log(probability(gram)) for gram in longest_grams(url)]) for url in new]
-    assert model.mean_log_likelihoods(pa.array(new)) == pytest.approx(expected)
+    assert MarkovModel(*gram_counts(known)).mean_log_likelihoods(pa.array(new)) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_all_grams_are_kept_and_give_the_same_ratios_whether_broadcast_or_joined(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    rejected, accepted = words(30, 1, "south"), [*words(30, 2, "north"), "", "é"]
+    examples = [*((text, True) for text in rejected), *((text, False) for text in accepted)]
+    pair = MarkovPair(local_frame(spark, examples, "text string, is_rejected boolean"))
+    assert pair.counts.is_small() != is_large
+    assert pair.counts.frame.count() == len(gram_counts([*rejected, *accepted])[0])
+
+    urls = [*rejected[:3], *accepted[:3] * 2, *ODD_TEXTS]
+    texts = pa.array([url or "" for url in urls])
+    bad, good = (MarkovModel(*gram_counts(known)).mean_log_likelihoods(texts) for known in (rejected, accepted))
+    scored = pair.with_log_ratio(pages(spark, urls).withColumns({"log_ratio": F.lit(7), "digest": F.lit(8)}), "url")
+    assert by_id(scored, "log_ratio") == pytest.approx(bad - good)
 
 
 def test_urls_without_a_rule_follow_those_they_resemble(spark):
