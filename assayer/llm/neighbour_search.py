@@ -45,7 +45,8 @@ _PAIRS_AT_ONCE = 512
 class RecallTarget:
     """The ``recall`` to reach, measured against brute force on a sample of at most ``queries`` queries.
 
-    A search that has not reached it with a beam of ``widest_beam`` nodes logs a warning and returns what it found.
+    A beam holds at most ``widest_beam`` nodes. If the graph is too poor even for that, the search logs a warning and
+    is completed exactly, by scoring its queries in every block.
     """
 
     recall: float = 0.92
@@ -79,10 +80,12 @@ def nearest_neighbours(
             return found
         found = pin(found)
         recall = _recall(graph, bounded_sample(asked, target.queries), blocks, found, k, skip_own_id)
-        if recall >= target.recall or width >= target.widest_beam:
-            level = logging.INFO if recall >= target.recall else logging.WARNING
-            log.log(level, "Recall is %.3f with a beam of %d nodes; the target is %.3f", recall, width, target.recall)
+        log.info("Recall is %.3f with a beam of %d nodes; the target is %.3f", recall, width, target.recall)
+        if recall >= target.recall:
             return found
+        if width >= target.widest_beam:
+            log.warning("Recall is %.3f with the widest beam, so all blocks are scored; build a denser graph", recall)
+            return _exact_results(graph, asked, blocks, k, skip_own_id)
         width, settled = min(2 * width, target.widest_beam), 2 * settled
 
 
@@ -125,14 +128,19 @@ def _greedy_search(graph: NeighbourGraph, asked: DataFrame, blocks: DataFrame, w
         found = _scored(_by_block(probes.join(asked, "query_id"), graph), blocks, graph, _score_candidates, width)
 
 
-def _recall(
-    graph: NeighbourGraph, asked: DataFrame, blocks: DataFrame, found: DataFrame, k: int, skip_own_id: bool
-) -> float:
+def _exact_results(graph: NeighbourGraph, asked: DataFrame, blocks: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """The true nearest rows. Each query visits every block, which passes on only its best nodes."""
     block = F.explode(F.sequence(F.lit(0), F.lit(max(min(graph.blocks, graph.size) - 1, 0))).cast("array<bigint>"))
     probes = asked.withColumn("block", block).withColumn("floor", F.lit(-np.inf))
     nearest = top_scoring(_scored(probes, blocks, graph, _score_block, k + 1), "query_id", "node", k + 1)
+    return _results(graph, nearest, k, skip_own_id)
+
+
+def _recall(
+    graph: NeighbourGraph, asked: DataFrame, blocks: DataFrame, found: DataFrame, k: int, skip_own_id: bool
+) -> float:
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-    compared = _results(graph, nearest, k, skip_own_id).join(hits, ["query_id", "vec_id"], "left")
+    compared = _exact_results(graph, asked, blocks, k, skip_own_id).join(hits, ["query_id", "vec_id"], "left")
     return compared.select(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 

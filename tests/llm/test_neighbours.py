@@ -50,14 +50,16 @@ def test_a_sparse_graph_finds_most_neighbours_among_clusters_and_a_flood_of_copi
         nearest_neighbours(graph, asked, 11)
 
 
-def test_a_search_widens_until_it_reaches_its_recall_or_says_that_it_did_not(spark, caplog):
+def test_a_search_widens_until_it_reaches_its_recall_or_is_completed_exactly(spark, caplog):
     vectors = dict(enumerate(np.random.default_rng(1).normal(size=(40, 16)).tolist()))
     table = embeddings(spark, vectors.items())
     poor_graph, expected = NeighbourGraph.build(table, degree=1, rounds=0), list(brute_force(vectors, vectors, 2))
 
-    narrow = nearest_neighbours(poor_graph, table, 2, beam_width=20, target=RecallTarget(0.95, widest_beam=20))
-    share = recall(narrow.collect(), expected)
+    share = recall(nearest_neighbours(poor_graph, table, 2, beam_width=20, target=None).collect(), expected)
     assert share < 0.95
+
+    completed = nearest_neighbours(poor_graph, table, 2, beam_width=20, target=RecallTarget(0.95, widest_beam=20))
+    assert_rows(completed, expected)
     assert f"Recall is {share:.3f}" in caplog.text
 
     widened = nearest_neighbours(poor_graph, table, 2, beam_width=20, target=RecallTarget(0.95))
