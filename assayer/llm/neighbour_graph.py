@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from assayer.llm.batches import named, prepare_workers
+from assayer.llm.batches import as_lists, map_batches, named
+from assayer.llm.link_parcels import PARCEL_SCHEMA, Links, best_links, places_in_runs, run_borders
 from assayer.operators.ordering import running_totals
 from assayer.session import pin
 
@@ -56,31 +57,6 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def top_scoring(rows: DataFrame, owner: str, item: str, limit: int) -> DataFrame:
-    """Each owner's ``limit`` rows of highest ``score``, ties to the lesser item, with their ``rank`` from 1."""
-    rank = F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("score"), item))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
-
-
-def merge_best(known: DataFrame, offered: DataFrame, owner: str, item: str, limit: int) -> DataFrame:
-    """Each owner's best different items of both frames; ``is_new`` tells those that were not known."""
-    old, new = (rows.select(owner, item, "score", F.lit(rows is offered).alias("is_new")) for rows in (known, offered))
-    merged = old.union(new).repartition(owner).groupBy(owner, item)
-    return top_scoring(merged.agg(F.max("score").alias("score"), F.min("is_new").alias("is_new")), owner, item, limit)
-
-
-def places_in_runs(values: np.ndarray) -> np.ndarray:
-    """For sorted values, how many equal ones come before each."""
-    positions = np.arange(len(values))
-    return positions - np.maximum.accumulate(positions * (values != np.roll(values, 1)))
-
-
-def best_positions(owners: np.ndarray, scores: np.ndarray, limit: int) -> np.ndarray:
-    """The positions of each owner's ``limit`` highest scores, ties to the earlier position."""
-    order = np.lexsort((-scores, owners))
-    return order[places_in_runs(owners[order]) < limit]
-
-
 @dataclass(frozen=True)
 class NeighbourGraph:
     """Equal vectors are one ``node``. Nodes are numbered from 0 in the order of their least ids.
@@ -121,13 +97,15 @@ class NeighbourGraph:
             vectors.sparkSession.sparkContext.defaultParallelism,
         )
 
-        edges, coded = _random_edges(nodes, size, degree), _quantised(nodes, highest_peak)
+        edges, coded = pin(_random_edges(nodes, size, blocks, degree)), pin(_quantised(nodes, highest_peak))
+        new_links = F.zeroifnull(F.sum(F.array_size(F.array_remove("is_new", False))))
         for _ in range(rounds):
-            offered = _introductions(_both_ways(edges, degree), coded, blocks, degree)
-            edges = pin(merge_best(edges, offered, "node", "neighbour", degree).drop("rank"))
-            if edges.where("is_new").count() <= SETTLED_SHARE * size * degree:
+            offered = _introductions(pin(_both_ways(edges, blocks, degree)), coded, blocks, degree)
+            known = edges.withColumn("is_new", F.array_repeat(F.lit(False), F.array_size("is_new")))
+            edges = pin(best_links(known.union(offered), blocks, degree))
+            if edges.select(new_links).first()[0] <= SETTLED_SHARE * size * degree:
                 break
-        links = _both_ways(edges, degree).groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
+        links = _by_node(_both_ways(edges, blocks, degree))
         return cls(nodes, pin(links), size, dimensions, blocks, most_results)
 
 
@@ -151,61 +129,72 @@ def _quantised(nodes: DataFrame, highest_peak: float | None) -> DataFrame:
     return nodes.withColumn("peak", _peak()).select(F.col("node").alias("member"), codes, scale)
 
 
-def _random_edges(nodes: DataFrame, size: int, degree: int) -> DataFrame:
-    """Links without a score, which give way to any scored one."""
+def _random_edges(nodes: DataFrame, size: int, blocks: int, degree: int) -> DataFrame:
+    """Parcels of links without a score, which give way to any scored one."""
+
+    def pack(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        unscored = np.full(len(batch), -np.inf, np.float32), np.ones(len(batch), bool)
+        return [Links(batch["node"].to_numpy(), batch["neighbour"].to_numpy(), *unscored).parcels(blocks)]
+
     draws = nodes.select("node", F.explode(F.sequence(F.lit(1), F.lit(degree))).alias("draw"))
     neighbour = F.pmod(F.xxhash64("node", "draw"), F.lit(max(size, 1))).alias("neighbour")
-    edges = draws.select("node", neighbour, F.lit(-np.inf).cast("float").alias("score"), F.lit(True).alias("is_new"))
-    return edges.where("node != neighbour")
+    return map_batches(draws.select("node", neighbour).where("node != neighbour"), pack, PARCEL_SCHEMA)
 
 
-def _both_ways(edges: DataFrame, degree: int) -> DataFrame:
-    """Each node's own links, and the best ``degree`` of those that point to it."""
-    turned = edges.selectExpr("neighbour AS node", "node AS neighbour", "score", "is_new")
-    return edges.unionByName(top_scoring(turned, "node", "neighbour", degree).drop("rank")).drop("score")
+def _both_ways(edges: DataFrame, blocks: int, degree: int) -> DataFrame:
+    """Each node's neighbourhood: the best ``2 * degree`` of its own links and those that point to it."""
+
+    def turn(parcels: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [Links.unpack(parcels).turned().best(2 * degree).parcels(blocks)]
+
+    return best_links(edges.union(map_batches(edges, turn, PARCEL_SCHEMA)), blocks, 2 * degree)
+
+
+def _by_node(neighbourhoods: DataFrame) -> DataFrame:
+    def unpack(parcels: pa.RecordBatch) -> list[pa.RecordBatch]:
+        links = Links.unpack(parcels)
+        borders = run_borders(links.node)
+        return [pa.record_batch({"node": links.node[borders[:-1]], "neighbours": as_lists(links.neighbour, borders)})]
+
+    return map_batches(neighbourhoods, unpack, "node bigint, neighbours array<bigint>")
 
 
 def _introductions(neighbourhoods: DataFrame, coded: DataFrame, blocks: int, degree: int) -> DataFrame:
-    """Scored links between nodes that are neighbours of the same node."""
-    members = neighbourhoods.withColumn("block", F.col("node") % blocks)
-    needed = members.selectExpr("block AS destination", "neighbour AS member").distinct()
-    vectors = needed.join(coded, "member")
-    prepare_workers(coded.sparkSession)
-    return (
-        members.groupBy("block")
-        .cogroup(vectors.groupBy("destination"))
-        .applyInArrow(lambda left, right: _introduce(left, right, degree), "node bigint, neighbour bigint, score float")
-    )
-
-
-def _introduce(members: pa.Table, vectors: pa.Table, degree: int) -> pa.Table:
+    """Parcels of scored links between nodes that are neighbours of the same node."""
+
+    def introduce(parcels: pa.Table, vectors: pa.Table) -> pa.Table:
+        return pa.table(_offers(Links.unpack(parcels), vectors).best(degree).parcels(blocks))
+
+    needed = neighbourhoods.selectExpr("block AS destination", "explode(array_distinct(neighbour)) AS member")
+    met = neighbourhoods.groupBy("block").cogroup(needed.join(coded, "member").groupBy("destination"))
+    return met.applyInArrow(introduce, PARCEL_SCHEMA)
+
+
+def _offers(members: Links, vectors: pa.Table) -> Links:
     """In each neighbourhood of a block, offers every member the best other member that it has not met there yet."""
-    members = members.sort_by([("node", "ascending"), ("neighbour", "ascending")])
     vectors = vectors.sort_by("member")
     names, scales = vectors["member"].to_numpy(), vectors["scale"].to_numpy()
     codes = as_matrix(vectors["codes"].combine_chunks())
 
     # One padded row for each neighbourhood, holding its members' rows in the matrix.
-    columns = places_in_runs(members["node"].to_numpy())
+    columns = places_in_runs(members.node)
     rows = np.cumsum(columns == 0) - 1
-    seats = np.full((rows[-1] + 1, 2 * degree), -1)
+    seats = np.full((rows[-1] + 1, columns.max() + 1), -1)
     is_old = np.ones(seats.shape, bool)
-    seats[rows, columns] = np.searchsorted(names, members["neighbour"].to_numpy())
-    is_old[rows, columns] = ~members["is_new"].to_numpy()
+    seats[rows, columns], is_old[rows, columns] = np.searchsorted(names, members.neighbour), ~members.is_new
 
-    partners, scores = np.empty_like(seats), np.empty(seats.shape)
+    partners, scores = np.empty_like(seats), np.empty(seats.shape, np.float32)
+    is_oneself = np.eye(seats.shape[1], dtype=bool)
     for start in range(0, len(seats), _PIVOTS_AT_ONCE):
         some = slice(start, start + _PIVOTS_AT_ONCE)
         seated, old = seats[some], is_old[some]
-        present = codes[seated] * scales[seated, None]
-        is_barred = (seated[:, :, None] == seated[:, None]) | (seated < 0)[:, None] | old[:, :, None] & old[:, None]
-        products = np.where(is_barred, -np.inf, present @ present.transpose(0, 2, 1))
+        present = codes[seated].astype(np.float32)
+        products = present @ present.transpose(0, 2, 1).copy() * scales[seated][:, None]
+        np.putmask(products, is_oneself | (seated < 0)[:, None] | old[:, :, None] & old[:, None], -np.inf)
         best = products.argmax(axis=2)
         partners[some] = np.take_along_axis(seated, best, axis=1)
         scores[some] = np.take_along_axis(products, best[:, :, None], axis=2)[:, :, 0]
 
     is_offer = (seats >= 0) & (scores > -np.inf)
-    pairs, firsts = np.unique((seats * len(names) + partners)[is_offer], return_index=True)
-    (node, neighbour), score = np.divmod(pairs, len(names)), scores[is_offer][firsts].astype(np.float32)
-    kept = best_positions(node, score, degree)
-    return pa.table({"node": names[node[kept]], "neighbour": names[neighbour[kept]], "score": score[kept]})
+    offered, partners = seats[is_offer], partners[is_offer]
+    return Links(names[offered], names[partners], scores[is_offer] * scales[offered], np.ones(len(offered), bool))

@@ -18,15 +18,8 @@ from pyspark.sql import functions as F
 
 from assayer.llm.batches import as_lists, map_batches, owners_of, sizes_of
 from assayer.llm.fitting import bounded_sample
-from assayer.llm.neighbour_graph import (
-    NeighbourGraph,
-    as_matrix,
-    best_positions,
-    merge_best,
-    resized,
-    top_scoring,
-    usable_vectors,
-)
+from assayer.llm.link_parcels import best_positions, run_borders
+from assayer.llm.neighbour_graph import NeighbourGraph, as_matrix, resized, usable_vectors
 from assayer.operators.lookups import Lookup
 from assayer.session import pin
 
@@ -115,9 +108,10 @@ def _greedy_search(graph: NeighbourGraph, asked: DataFrame, blocks: DataFrame, w
     }
 
     found = _scored(_by_block(_entry_probes(graph, asked, width), graph), blocks, graph, _score_candidates, width)
-    beam = found.limit(0)
+    # The poorer entries only fill the beam: their links lead nowhere better than chance would.
+    beam = _top_scoring(found, "node", width).where(F.col("rank") > settled)
     while True:
-        beam = pin(merge_best(beam, found, "query_id", "node", width).withColumns(progress))
+        beam = pin(_merged_beams(beam, found, width).withColumns(progress))
         frontier = beam.where("is_open").select("query_id", "node", "floor")
         open_nodes = frontier.count()
         if not open_nodes:
@@ -128,11 +122,24 @@ def _greedy_search(graph: NeighbourGraph, asked: DataFrame, blocks: DataFrame, w
         found = _scored(_by_block(probes.join(asked, "query_id"), graph), blocks, graph, _score_candidates, width)
 
 
+def _top_scoring(rows: DataFrame, item: str, limit: int) -> DataFrame:
+    """Each query's ``limit`` rows of highest ``score``, ties to the lesser item, with their ``rank`` from 1."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), item))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+
+def _merged_beams(beam: DataFrame, found: DataFrame, width: int) -> DataFrame:
+    """Each query's best different nodes of both frames; ``is_new`` tells those that were not in its beam."""
+    old, new = (rows.select("query_id", "node", "score", F.lit(rows is found).alias("new")) for rows in (beam, found))
+    merged = old.union(new).repartition("query_id").groupBy("query_id", "node")
+    return _top_scoring(merged.agg(F.max("score").alias("score"), F.min("new").alias("is_new")), "node", width)
+
+
 def _exact_results(graph: NeighbourGraph, asked: DataFrame, blocks: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
     """The true nearest rows. Each query visits every block, which passes on only its best nodes."""
     block = F.explode(F.sequence(F.lit(0), F.lit(max(min(graph.blocks, graph.size) - 1, 0))).cast("array<bigint>"))
     probes = asked.withColumn("block", block).withColumn("floor", F.lit(-np.inf))
-    nearest = top_scoring(_scored(probes, blocks, graph, _score_block, k + 1), "query_id", "node", k + 1)
+    nearest = _top_scoring(_scored(probes, blocks, graph, _score_block, k + 1), "node", k + 1)
     return _results(graph, nearest, k, skip_own_id)
 
 
@@ -176,9 +183,9 @@ def _by_block(probes: DataFrame, graph: NeighbourGraph) -> DataFrame:
         places, homes = np.divmod(batch["candidates"].flatten().to_numpy(), blocks)
         keys = np.sort((owners_of(sizes_of(batch["candidates"])) * blocks + homes) * block_size + places)
         visits, places = np.divmod(keys[np.diff(keys, prepend=-1) != 0], block_size)
-        firsts = np.flatnonzero(np.diff(visits, prepend=-1))
-        candidates = as_lists(places * blocks + visits % blocks, np.append(firsts, len(visits)))
-        rows, visited = np.divmod(visits[firsts], blocks)
+        borders = run_borders(visits)
+        candidates = as_lists(places * blocks + visits % blocks, borders)
+        rows, visited = np.divmod(visits[borders[:-1]], blocks)
         travellers = batch.select(["query_id", "vector", "floor"]).take(rows)
         return [travellers.append_column("block", pa.array(visited)).append_column("candidates", candidates)]
 
@@ -243,4 +250,4 @@ def _results(graph: NeighbourGraph, beam: DataFrame, k: int, skip_own_id: bool)
     best = beam.where(F.col("rank") <= k + 1).join(graph.nodes, "node")
     rows = best.select("query_id", F.explode("ids").alias("vec_id"), "score")
     others = rows.where("vec_id != query_id") if skip_own_id else rows
-    return top_scoring(others, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", "score")
+    return _top_scoring(others, "vec_id", k).select("query_id", "rank", "vec_id", "score")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from assayer.llm import queries
+from assayer.llm.link_parcels import Links
 from assayer.llm.neighbour_graph import NeighbourGraph
 from assayer.llm.neighbour_search import RecallTarget, measure_recall, nearest_neighbours
 from assayer.operators.frames import local_frame
@@ -28,6 +29,22 @@ def recall(found, expected) -> float:
     return len(wanted & {(row[0], row[2]) for row in found}) / len(wanted)
 
 
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_the_best_links_are_the_same_however_they_are_portioned_and_packed(count):
+    chance = np.random.default_rng(count)
+    scores = chance.choice(np.array([-np.inf, -1, 0, 2], np.float32), count)
+    links = Links(*chance.integers(9, size=(2, count)) << 34, scores, chance.random(count) < 0.5)
+
+    expected: dict[int, dict[int, tuple]] = {}
+    for link in sorted(zip(*links, strict=True), key=lambda link: (link[0], -link[2], link[1], link[3])):
+        expected.setdefault(link[0], {}).setdefault(link[1], link)
+    best = [link for own in expected.values() for link in list(own.values())[:3]]
+
+    first, second = (links.take(half) for half in np.array_split(chance.permutation(count), 2))
+    in_portions = Links.unpack(first.best(3).parcels(5)).plus(second)
+    assert list(zip(*links.best(3), strict=True)) == list(zip(*in_portions.best(3), strict=True)) == best
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lesser_id(spark):
     usable = {0: [1, 0], 1: [2, 5], 2: [2, -5], 3: [2, 5], 4: [-1, 0], 5: [3, 0], 6: [2, 5]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
