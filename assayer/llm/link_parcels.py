@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assayer.llm.batches import as_lists, prepare_workers
+from assayer.session import shuffle_partitions
 
-PARCEL_SCHEMA = "block bigint, node array<bigint>, neighbour array<bigint>, score array<float>, is_new array<boolean>"
+PARCEL_SCHEMA = "block int, node array<bigint>, neighbour array<bigint>, score array<float>, is_new array<boolean>"
 
 
 def places_in_runs(values: np.ndarray) -> np.ndarray:
@@ -56,9 +58,10 @@ class Links(NamedTuple):
     def parcels(self, blocks: int) -> pa.RecordBatch:
         """One parcel for each block that holds the ``node`` of some link."""
         dealt = self.take(np.argsort(self.node % blocks, kind="stable"))
-        borders = run_borders(dealt.node % blocks)
+        homes = (dealt.node % blocks).astype(np.int32)
+        borders = run_borders(homes)
         fields = {name: as_lists(values, borders) for name, values in dealt._asdict().items()}
-        return pa.record_batch({"block": dealt.node[borders[:-1]] % blocks, **fields})
+        return pa.record_batch({"block": homes[borders[:-1]], **fields})
 
     def take(self, positions: np.ndarray) -> Links:
         return Links(*[values[positions] for values in self])
@@ -84,6 +87,11 @@ class Links(NamedTuple):
         return different.take(best_positions(different.node, score, limit))
 
 
+def dealt_by_block(frame: DataFrame, blocks: int, block: str = "block") -> DataFrame:
+    """Gives the tasks their blocks in turn; hashing would send several to some tasks and none to others."""
+    return frame.repartitionById(min(blocks, shuffle_partitions(frame.sparkSession)), F.col(block).cast("int"))
+
+
 def best_links(parcels: DataFrame, blocks: int, limit: int) -> DataFrame:
     """One parcel for each block, with the :meth:`Links.best` of all that were sent there.
 
@@ -98,4 +106,4 @@ def best_links(parcels: DataFrame, blocks: int, limit: int) -> DataFrame:
         yield kept.parcels(blocks)
 
     prepare_workers(parcels.sparkSession)
-    return parcels.groupBy("block").applyInArrow(merge, PARCEL_SCHEMA)
+    return dealt_by_block(parcels, blocks).groupBy("block").applyInArrow(merge, PARCEL_SCHEMA)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from assayer.llm.batches import as_lists, map_batches, named
-from assayer.llm.link_parcels import PARCEL_SCHEMA, Links, best_links, places_in_runs, run_borders
+from assayer.llm.link_parcels import PARCEL_SCHEMA, Links, best_links, dealt_by_block, places_in_runs, run_borders
 from assayer.operators.ordering import running_totals
 from assayer.session import pin
 
@@ -166,7 +166,8 @@ def _introductions(neighbourhoods: DataFrame, coded: DataFrame, blocks: int, deg
         return pa.table(_offers(Links.unpack(parcels), vectors).best(degree).parcels(blocks))
 
     needed = neighbourhoods.selectExpr("block AS destination", "explode(array_distinct(neighbour)) AS member")
-    met = neighbourhoods.groupBy("block").cogroup(needed.join(coded, "member").groupBy("destination"))
+    vectors = dealt_by_block(needed.join(coded, "member"), blocks, "destination").groupBy("destination")
+    met = dealt_by_block(neighbourhoods, blocks).groupBy("block").cogroup(vectors)
     return met.applyInArrow(introduce, PARCEL_SCHEMA)
 
 

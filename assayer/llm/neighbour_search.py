@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.batches import as_lists, map_batches, owners_of, sizes_of
 from assayer.llm.fitting import bounded_sample
-from assayer.llm.link_parcels import best_positions, run_borders
+from assayer.llm.link_parcels import best_positions, dealt_by_block, run_borders
 from assayer.llm.neighbour_graph import NeighbourGraph, as_matrix, resized, usable_vectors
 from assayer.operators.lookups import Lookup
 from assayer.session import pin
@@ -161,8 +161,8 @@ def _usable_queries(graph: NeighbourGraph, queries: DataFrame, k: int, key: str,
 def _packed_blocks(graph: NeighbourGraph) -> DataFrame:
     """One row for each block, whose ``vector`` is those of its nodes end to end."""
     in_order = F.sort_array(F.collect_list(F.struct("node", "vector")))["vector"]
-    by_block = graph.nodes.groupBy((F.col("node") % graph.blocks).alias("block"))
-    return pin(by_block.agg(F.flatten(in_order).alias("vector")))
+    placed = graph.nodes.withColumn("block", (F.col("node") % graph.blocks).cast("int"))
+    return pin(dealt_by_block(placed, graph.blocks).groupBy("block").agg(F.flatten(in_order).alias("vector")))
 
 
 def _entry_probes(graph: NeighbourGraph, asked: DataFrame, width: int) -> DataFrame:
@@ -212,7 +212,7 @@ def _scored(probes: DataFrame, blocks: DataFrame, graph: NeighbourGraph, scorer:
                     yield scorer(batch[start:end], matrix, block_count, limit)
 
     both = probes.unionByName(blocks, allowMissingColumns=True)
-    ordered = both.repartition("block").sortWithinPartitions("block", F.col("floor").isNotNull())
+    ordered = dealt_by_block(both, block_count).sortWithinPartitions("block", F.col("floor").isNotNull())
     return ordered.mapInArrow(score, f"{_declared(probes, 'query_id')}, node bigint, score double")
 
 

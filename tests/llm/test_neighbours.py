@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from assayer.llm import queries
-from assayer.llm.link_parcels import Links
-from assayer.llm.neighbour_graph import NeighbourGraph
+from assayer.llm.link_parcels import PARCEL_SCHEMA, Links, best_links
+from assayer.llm.neighbour_graph import NeighbourGraph, _introductions
 from assayer.llm.neighbour_search import RecallTarget, measure_recall, nearest_neighbours
 from assayer.operators.frames import local_frame
 from tests.comparison import assert_rows
@@ -45,6 +45,13 @@ def test_the_best_links_are_the_same_however_they_are_portioned_and_packed(count
     assert list(zip(*links.best(3), strict=True)) == list(zip(*in_portions.best(3), strict=True)) == best
 
 
+def test_parcels_that_were_dealt_to_their_tasks_are_not_shuffled_again(spark):
+    parcels = local_frame(spark, [(0, [0], [1], [1.0], [True]), (1, [1], [0], [1.0], [True])], PARCEL_SCHEMA)
+    coded = local_frame(spark, [(0, [1], 1.0), (1, [2], 1.0)], "member bigint, codes array<tinyint>, scale float")
+    plan = best_links(_introductions(parcels, coded, 2, 1), 2, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lesser_id(spark):
     usable = {0: [1, 0], 1: [2, 5], 2: [2, -5], 3: [2, 5], 4: [-1, 0], 5: [3, 0], 6: [2, 5]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
