@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 FENCE_REACH = 1.5
 # Keeps a value that sits on a fence from being judged by rounding noise.
 FENCE_TOLERANCE = 1e-9
+# In this unit the squares of all finite doubles, and their sums, stay finite.
+_HUGE_UNIT = 2.0**600
 
 
 def is_finite(number: Column) -> Column:
@@ -35,9 +37,13 @@ def non_negative(number: Column) -> Column:
 
 
 def sample_deviation(number: Column) -> Column:
-    """Aggregate: the standard deviation with divisor n-1, exactly 0 when all values are equal."""
+    """Aggregate: the standard deviation with divisor n-1, exactly 0 when all values are equal.
+
+    It is taken in a huge unit as well, in the same pass, for groups whose squares overflow.
+    """
     constant = (F.min(number) == F.max(number)) & (F.count(number) > 1)
-    return F.when(constant, 0.0).otherwise(F.stddev_samp(number))
+    deviation = F.coalesce(finite(F.stddev_samp(number)), F.stddev_samp(number / _HUGE_UNIT) * _HUGE_UNIT)
+    return F.when(constant, 0.0).otherwise(deviation)
 
 
 def fences(first_quartile: Column, third_quartile: Column) -> tuple[Column, Column]:

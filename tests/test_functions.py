@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayer.functions.json_text import json_text_field, strict_json, strip_code_fence
-from assayer.functions.numbers import Bounds, non_negative
+from assayer.functions.numbers import Bounds, non_negative, sample_deviation
 from assayer.functions.parsing import parse_date, parse_double, parse_int, parse_timestamp, with_strict_end
 from assayer.functions.sql_text import quote_number, quote_text
 from assayer.functions.text import tidy_code, tidy_email, tidy_flag, tidy_phone, tidy_text
@@ -96,3 +96,10 @@ def test_severity_steps(check):
 def test_quoted_values_read_back_unchanged(spark):
     text, number = "it's \\n ${env:HOME} \\${x}\n", 0.1 + 0.2
     assert spark.range(1).select(F.expr(quote_text(text)), F.expr(quote_number(number))).first() == (text, number)
+
+
+def test_a_deviation_survives_values_whose_squares_overflow(make_table):
+    groups = {"huge": [1e200, -1e200, 0.0], "usual": [1.0, 2.0, 3.0], "equal": [1e300, 1e300], "single": [5.0]}
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    found = make_table("name string, value double", rows).frame.groupBy("name").agg(sample_deviation(F.col("value")))
+    assert dict(found.collect()) == {"huge": pytest.approx(1e200), "usual": 1.0, "equal": 0.0, "single": None}
